@@ -54,36 +54,33 @@ class Curation(StreamJob):
         messages = spread(rows, "msg_offset")
         if self.dropped is not None:
             self.dropped.append(dead_letters(messages).hint("rebalance"), batch)
-        self.curated.publish(encode(decode(messages)), batch)
+        self._pass_on(decode(messages), batch)
+
+    def _pass_on(self, records: DataFrame, batch: BatchId) -> None:
+        self.curated.publish(encode(records), batch)
 
 
 @dataclass(kw_only=True)
-class ChangeFilter(StreamJob):
+class ChangeFilter(Curation):
     """Curation that passes a message on only if it differs from its staff id's message before.
 
     Each id's last record is kept beside the checkpoint, in a table and not in a per-key state
-    function, so that the messages of a very busy id are compared in parallel. A batch takes all
-    that has arrived, which keeps batches in offset order. If a message still turns up after a
-    later one of its id, it is superseded and not passed on.
-    """
-
-    raw: Topic
-    curated: Topic
+    function, so that the messages of a very busy id are compared in parallel.
 
-    def open(self) -> DataFrame:
-        self.raw.create()
-        self.curated.create()
-        return self.raw.stream()
+    Batches follow the offsets on a broker, and in a folder as long as no `batch_size` divides its
+    files. A message that does turn up after a later one of its id is superseded and not passed
+    on, which leaves the reporting table the same.
+    """
 
-    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
+    def _pass_on(self, records: DataFrame, batch: BatchId) -> None:
         last_seen = KeyedTable(current_pass(self.progress) / "last_seen", _LAST_SEEN_SCHEMA, KEY)
         if last_seen.has(batch):
             return
-        keyed = decode(spread(rows, "msg_offset")).where(F.col(KEY).isNotNull())
+        keyed = records.where(F.col(KEY).isNotNull())
         columns = [KEY, "msg_offset", "msg_time", record_values().alias("record")]
         with cached(keyed.select(*columns)) as arrived:
             sequence = _continue_from(last_seen, arrived) if last_seen.exists() else arrived
-            changes = with_previous(sequence, block_width(rows)).where(
+            changes = with_previous(sequence, block_width(arrived)).where(
                 "msg_offset IS NOT NULL AND NOT record <=> previous"
             )
             fields = changes.select("msg_offset", "msg_time", KEY, "record.*")

@@ -51,11 +51,15 @@ class IngestMonitor(StatefulJob):
     output_mode = "update"
 
     @property
-    def table(self) -> KeyedTable:
+    def _table(self) -> KeyedTable:
         return KeyedTable(self.output, _WINDOW_SCHEMA, "window_start")
 
+    def read(self) -> DataFrame:
+        """The counts after the last batch."""
+        return self._table.read()
+
     def open(self) -> DataFrame:
-        self.table.create()
+        self._table.create()
         dropped = F.col("body").isNull()
         return (
             parse(self.topic.stream(self.batch_size), (KEY,))
@@ -69,10 +73,10 @@ class IngestMonitor(StatefulJob):
         )
 
     def is_written(self, batch: BatchId) -> bool:
-        return self.table.has(batch)
+        return self._table.has(batch)
 
     def write_result(self, rows: DataFrame, batch: BatchId) -> None:
-        self.table.upsert(rows, batch)
+        self._table.upsert(rows, batch)
 
 
 @dataclass(kw_only=True)
@@ -90,15 +94,19 @@ class ExportRunMonitor(StatefulJob):
     output_mode = "update"
 
     @property
-    def table(self) -> KeyedTable:
+    def _table(self) -> KeyedTable:
         return KeyedTable(self.output, _RUN_SCHEMA, "run_start")
 
     @property
     def _slices(self) -> KeyedTable:
         return KeyedTable(current_pass(self.progress) / "slices", _SLICE_SCHEMA, "slice_start")
 
+    def read(self) -> DataFrame:
+        """The runs after the last batch."""
+        return self._table.read()
+
     def open(self) -> DataFrame:
-        self.table.create()
+        self._table.create()
         time_slice = F.window("msg_time", f"{self.gap_seconds} seconds")
         return (
             self.topic.stream(self.batch_size)
@@ -131,14 +139,14 @@ class ExportRunMonitor(StatefulJob):
                 F.max("last_offset").alias("last_offset"),
             )
         )
-        self.table.overwrite(runs, batch)
+        self._table.overwrite(runs, batch)
 
 
 def _watch(job: type[IngestMonitor | ExportRunMonitor], data_dir: str, work: Folder) -> DataFrame:
     topic = stored_topic(work.spark, data_dir, RAW_TOPIC)
     monitor = job(topic=topic, output=work / "table", progress=work / "progress")
     monitor.run()
-    return monitor.table.read()
+    return monitor.read()
 
 
 def stream_ingest_windows(
