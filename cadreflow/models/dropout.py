@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadreflow.functions.text import clean_label, strict_integer
 from cadreflow.schemas import KEY, PRE_TEST, REPORTING_TABLE
+from cadreflow.sources.folders import Folder
 from cadreflow.sources.tables import Source, read_table
 from cadreflow.sources.workspace import cached, output_folder, save
 
@@ -61,8 +62,13 @@ def fit_dropout(training: DataFrame) -> PipelineModel:
         return PipelineModel([hasher, regression.fit(examples)])
 
 
+def load_dropout_model(output: Folder) -> PipelineModel:
+    """The model that `dropout_model` stored in `output`."""
+    return PipelineModel.load((output / "model").path)
+
+
 def with_risk(records: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each trainee's ``risk`` of dropping out. A stored model loads with PipelineModel.load."""
+    """Add each trainee's ``risk`` of dropping out."""
     scored = model.transform(records.withColumns(_features()))
     return scored.select(*records.columns, vector_to_array("probability")[1].alias("risk"))
 
@@ -107,7 +113,7 @@ def dropout_model(spark: SparkSession, source: Source, output: str | None = None
     )
     fit_dropout(starters.where("NOT held_out")).save((work / "model").path)
     # A freshly fitted model holds on to the session, which cannot always be sent to executors.
-    model = PipelineModel.load((work / "model").path)
+    model = load_dropout_model(work)
 
     columns = [KEY, "held_out", "dropped_out", "risk"]
     scored = save(with_risk(starters, model).select(*columns, "training_type"), work / "risks")

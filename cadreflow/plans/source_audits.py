@@ -101,7 +101,9 @@ def registration_profile(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("rows"))
     )
-    return frequencies.groupBy("column_name").agg(
+    # One weightless row per column lists the columns of an empty table too.
+    listed = spark.range(1).select(F.explode(F.lit(columns)), F.lit(None), F.lit(0))
+    return frequencies.union(listed).groupBy("column_name").agg(
         F.expr("sum(if(value IS NULL, rows, 0)) AS null_count"),
         F.expr("sum(if(trim(value) = '', rows, 0)) AS blank_count"),
         F.expr("count(value) AS distinct_count"),

@@ -11,6 +11,7 @@ from cadreflow.schemas import KEY
 from cadreflow.settings import PREFIX, secret, setting
 from cadreflow.sources.folders import BatchId
 
+CONNECTOR = "kafka"
 PROTOCOLS = ("PLAINTEXT", "SSL", "SASL_PLAINTEXT", "SASL_SSL")
 
 # What a client with credentials uses unless told otherwise.
@@ -119,14 +120,14 @@ class KafkaTopic:
             keyed.repartition(sender)
             .sortWithinPartitions("msg_offset")
             .select("key", F.col("msg_value").alias("value"))
-            .write.format("kafka")
+            .write.format(CONNECTOR)
             .options(**self.broker.options(), **PRODUCER_OPTIONS, topic=self.name)
             .mode("append")
             .save()
         )
 
     def _messages(self, reader) -> DataFrame:
-        records = reader.format("kafka").load(
+        records = reader.format(CONNECTOR).load(
             subscribe=self.name,
             startingOffsets="earliest",
             minPartitions=self.spark.sparkContext.defaultParallelism,

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from cadreflow.operators.sizing import estimated_bytes, fits_broadcast
 from cadreflow.schemas import BIGINT, schema_of
 from cadreflow.sources.folders import BatchId, Folder
+from cadreflow.sources.tables import SourceError
 
 # The newest row is the greatest in these columns. An era is a series of batches from one writer:
 # within it the higher offset wins, in whichever batch it came. Offsets of different writers are
@@ -143,6 +144,8 @@ class KeyedTable:
 
     def _current(self, keys: DataFrame | None = None) -> DataFrame:
         live = self._live()
+        if not live:
+            raise SourceError(f"there is no table at {self.folder.path}")
         if keys is not None:
             return self._fold(self._scan(live).join(keys.select(self.key), self.key, "left_semi"))
         if len(live) <= 1:
