@@ -1,7 +1,12 @@
-"""The batch jobs that the command line can run by name. Each takes a session and a source."""
+"""The batch jobs and live views that the command line can run by name."""
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable, Iterator
+from datetime import datetime
+from typing import NamedTuple, get_args, get_type_hints
+
 from cadreflow.models import difficulty, dropout, estimates, matching, people, post_score
 from cadreflow.plans import (
     assessments,
@@ -13,7 +18,14 @@ from cadreflow.plans import (
     table_care,
     topic_care,
 )
+from cadreflow.streaming.arrivals import PaperMatcher, RegistrationEnricher
+from cadreflow.streaming.monitors import ExportRunMonitor, IngestMonitor
+from cadreflow.streaming.totals import RegionTotals
+
+TOPIC_VIEWS = {"ingest": IngestMonitor, "runs": ExportRunMonitor, "totals": RegionTotals}
+SOURCE_VIEWS = {"registrations": RegistrationEnricher, "pairs": PaperMatcher}
 
+# Each takes a session and a source, and returns a DataFrame.
 _JOBS = (
     export.enrich_registrations,
     export.export_single_page,
@@ -28,6 +40,8 @@ _JOBS = (
     message_audits.upsert_batch_log,
     message_audits.stage_counts,
     message_audits.bypass_difference,
+    message_audits.rejection_summary,
+    message_audits.blocked_staff,
     history.upsert_change_feed,
     history.staff_history,
     history.target_as_of,
@@ -44,6 +58,7 @@ _JOBS = (
     table_care.source_target_reconcile,
     table_care.target_derived_repair,
     table_care.target_age_migration,
+    table_care.target_prune_deleted,
     reports.trainees_by_period_region,
     reports.learning_gain,
     reports.training_funnel,
@@ -67,3 +82,22 @@ _JOBS = (
 )
 
 BATCH_JOBS = {job.__name__: job for job in _JOBS}
+
+_PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
+
+
+class Setting(NamedTuple):
+    """An optional parameter of a job, and how to read it from text."""
+
+    name: str
+    parse: Callable[[str], object]
+    default: object
+
+
+def job_settings(job: Callable) -> Iterator[Setting]:
+    """The job's optional parameters that can be given as text, going by its type hints."""
+    hints = get_type_hints(job)
+    for name, parameter in inspect.signature(job).parameters.items():
+        kind, *_ = get_args(hints[name]) or (hints[name],)
+        if parameter.default is not parameter.empty and kind in _PARSERS:
+            yield Setting(name, _PARSERS[kind], parameter.default)

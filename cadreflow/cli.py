@@ -8,39 +8,26 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from typing import get_args, get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from cadreflow.catalog import BATCH_JOBS
-from cadreflow.functions.scoring import Marking
-from cadreflow.plans.custom_export import choose_statement, export_statement
-from cadreflow.plans.export import due_since_last_load, export_records
-from cadreflow.schemas import CURATED_TOPIC, RAW_TOPIC, REPORTING_TABLE, SOURCE_TABLES
-from cadreflow.settings import PAGE_SIZE, STRICT_BATCH_SIZE
-from cadreflow.sources.database import JDBC_SCHEME, Database, land_tables
-from cadreflow.sources.database_table import DatabaseTable
-from cadreflow.sources.folders import Folder
-from cadreflow.sources.reporting_table import RecordStore, ReportingTable
-from cadreflow.sources.tables import SourceError, read_table, read_tables, stored_table
-from cadreflow.sources.topics import open_topic
-from cadreflow.sources.workspace import save, scratch_folder
-from cadreflow.streaming.arrivals import PaperMatcher, RegistrationEnricher
-from cadreflow.streaming.chain import Chain
-from cadreflow.streaming.consumer import Consumer, StrictConsumer
-from cadreflow.streaming.curation import ChangeFilter, Curation
-from cadreflow.streaming.job import reset_progress
-from cadreflow.streaming.monitors import ExportRunMonitor, IngestMonitor
-from cadreflow.streaming.totals import RegionTotals
+from cadreflow import commands
+from cadreflow.catalog import BATCH_JOBS, SOURCE_VIEWS, TOPIC_VIEWS, job_settings
+from cadreflow.schemas import SOURCE_TABLES
+from cadreflow.settings import PAGE_SIZE, require_positive
+from cadreflow.sources.tables import SourceError
 
-EXIT_BAD_INPUT = 2
-EXIT_HALTED = 3
+log = logging.getLogger(__name__)
+
+
+def positive_number(text: str) -> int:
+    """A size given as an argument."""
+    require_positive(size=int(text))
+    return int(text)
 
-_TOPIC_WATCHERS = {"ingest": IngestMonitor, "runs": ExportRunMonitor, "totals": RegionTotals}
-_SOURCE_WATCHERS = {"registrations": RegistrationEnricher, "pairs": PaperMatcher}
 
 _OPTIONS = {
     "source": {"help": "folder with the tables as NAME.parquet, or a jdbc: URL"},
@@ -55,174 +42,54 @@ _OPTIONS = {
     "output": {"help": "folder to write to"},
     "result": {"help": "new folder for the result as Parquet (default: show its first rows)"},
     "tables": {"nargs": "+", "default": SOURCE_TABLES, "help": "default: all nine"},
-    "page-size": {"type": int, "default": PAGE_SIZE, "help": "rows per page"},
-    "batch-size": {"type": int, "help": "messages per batch"},
+    "page-size": {"type": positive_number, "default": PAGE_SIZE, "help": "rows per page"},
+    "batch-size": {"type": positive_number, "help": "messages per batch"},
     "clock": {"type": datetime.fromisoformat, "help": "time to stamp (default: the present)"},
     "follow": {"metavar": "INTERVAL", "help": "keep running, with a batch every INTERVAL"},
     "statement": {"help": "Spark SQL to export instead of the training records"},
     "statement-file": {"help": "file with such a statement, used if --statement is blank"},
     "since-table": {"help": "export only what is newer than this reporting table"},
+    "differing-from": {"help": "export only what this reporting table lacks or has wrong"},
     "loose-marking": {"action": "store_true", "help": "ignore case and trailing spaces in replies"},
     "changes-only": {"action": "store_true", "help": "leave out unchanged records"},
     "no-create-table": {"action": "store_true", "help": "fail if the table is absent"},
     "stop-on-error": {"action": "store_true", "help": "halt at the first bad message"},
 }
-_PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
-
-Command = Callable[[SparkSession, Namespace], int | None]
-
-
-def _open_table(spark: SparkSession, location: str) -> RecordStore:
-    if location.startswith(JDBC_SCHEME):
-        return DatabaseTable(Database.configured(spark, location, "target"))
-    return ReportingTable(Folder(spark, location))
-
-
-class _Inputs(dict):
-    """The tables that the arguments name, each opened when a job first asks for it."""
-
-    def __init__(self, spark: SparkSession, source: str | None, **live: str | None):
-        super().__init__()
-        self.spark, self.source, self.live = spark, source, live
-
-    def __missing__(self, name: str) -> DataFrame:
-        if location := self.live.get(name):
-            opener = _open_table if name == REPORTING_TABLE else open_topic
-            self[name] = opener(self.spark, location).read()
-        elif self.source is None:
-            raise KeyError(name)
-        elif self.source.startswith(JDBC_SCHEME):
-            database = Database.configured(self.spark, self.source, "source")
-            self.update(land_tables(database, scratch_folder(self.spark), [name]))
-        else:
-            self[name] = stored_table(self.spark, self.source, name)
-        return self[name]
-
-
-def _export(spark: SparkSession, args: Namespace) -> None:
-    """Publish the training records, or the result of a statement, to a topic."""
-    source, topic = _Inputs(spark, args.source), open_topic(spark, args.topic)
-    clock = args.clock or datetime.now()
-    if statement := choose_statement(args.statement, args.statement_file):
-        export = export_statement(spark, source, statement, topic, clock, args.page_size)
-    else:
-        if args.since_table:
-            loaded = _open_table(spark, args.since_table).read()
-            source = due_since_last_load(read_tables(spark, source, SOURCE_TABLES), loaded, clock)
-        marking = Marking.IGNORE_CASE_AND_PADDING if args.loose_marking else Marking.EXACT
-        export = export_records(spark, source, topic, clock, args.page_size, marking)
-    for number, rows in export.pages():
-        print(f"page {number}: {rows} rows")
-    print(export)
-
-
-def _curate(spark: SparkSession, args: Namespace) -> None:
-    """Decode the raw topic leniently and publish it to the curated topic."""
-    shared = {
-        "raw": open_topic(spark, args.raw_topic),
-        "curated": open_topic(spark, args.curated_topic),
-        "dropped": Folder(spark, args.dead_letters) if args.dead_letters else None,
-        "progress": Folder(spark, args.progress),
-        "batch_size": args.batch_size,
-    }
-    (ChangeFilter if args.changes_only else Curation)(**shared).run(args.follow)
-
-
-def _consume(spark: SparkSession, args: Namespace) -> int | None:
-    """Upsert a topic into the reporting table. Name the raw topic to bypass curation."""
-    shared = {
-        "topic": open_topic(spark, args.topic),
-        "table": _open_table(spark, args.table),
-        "progress": Folder(spark, args.progress),
-        "create_table": not args.no_create_table,
-        "clock": args.clock,
-    }
-    if args.stop_on_error:
-        halt = StrictConsumer(**shared, batch_size=args.batch_size or STRICT_BATCH_SIZE).run()
-        print(f"halted at offset {halt.msg_offset}: {halt.reasons}" if halt else "no bad message")
-        return EXIT_HALTED if halt else None
-    quarantine = Folder(spark, args.quarantine or f"{args.progress}/quarantine")
-    consumer = Consumer(**shared, quarantine=quarantine, batch_size=args.batch_size)
-    consumer.run(args.follow)
-    print(f"{consumer.upserted} rows upserted, {consumer.quarantined} messages quarantined")
-    return None
-
-
-def _reset(spark: SparkSession, args: Namespace) -> None:
-    """Make a stopped job read from the earliest message again, for a backfill."""
-    reset_progress(Folder(spark, args.progress))
-
-
-def _load(spark: SparkSession, args: Namespace) -> None:
-    """Run the stages together: the export if there is a source, curation and the consumer."""
-    raw, curated = (place and open_topic(spark, place) for place in (args.raw_topic, args.curated_topic))
-    table = _open_table(spark, args.table)
-    chain = Chain.within(Folder(spark, args.work), table, raw, curated, args.clock)
-    if args.source:
-        print(f"{chain.load(_Inputs(spark, args.source), args.page_size)} messages sent")
-    else:
-        chain.drain()
-    print(f"{chain.consumer.upserted} rows upserted")
-    if args.follow:
-        chain.follow(args.follow)
-
 
-def _land(spark: SparkSession, args: Namespace) -> None:
-    """Copy source tables from a database to Parquet."""
-    database = Database.configured(spark, args.source, "source")
-    land_tables(database, Folder(spark, args.output), args.tables)
-
-
-def _create_table(spark: SparkSession, args: Namespace) -> None:
-    """Create the reporting table if it is absent: empty, or as a copy of that in a source."""
-    rows = read_table(spark, args.source, REPORTING_TABLE) if args.source else None
-    _open_table(spark, args.table).create(rows)
-
-
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge a reporting table's batches into a snapshot, and list the folders no longer needed."""
-    table = ReportingTable(Folder(spark, args.table))
-    table.compact()
-    print(*table.obsolete_paths(), sep="\n")
-
-
-def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live view of a topic or of arriving source rows."""
-    folders = {"output": Folder(spark, args.output), "progress": Folder(spark, args.progress)}
-    if args.view in _TOPIC_WATCHERS:
-        job, origin = _TOPIC_WATCHERS[args.view], {"topic": open_topic(spark, args.topic)}
-    else:
-        job, origin = _SOURCE_WATCHERS[args.view], {"data_dir": args.source}
-    view = job(**origin, **folders, batch_size=args.batch_size)
-    view.run(args.follow)
-    view.read().show()
-
-
-def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, audit, model or maintenance job."""
-    live = {REPORTING_TABLE: args.table, RAW_TOPIC: args.raw_topic, CURATED_TOPIC: args.curated_topic}
-    job = BATCH_JOBS[args.job]
-    settings = {name: getattr(args, name) for name in _job_settings(job)}
-    result = job(spark, _Inputs(spark, args.source, **live), **settings)
-    if args.result:
-        save(result, Folder(spark, args.result))
-    else:
-        result.show(truncate=60)
-
-
-def _job_settings(job: Callable) -> dict[str, dict]:
-    """The job's optional parameters that can be given as text, as arguments for add_argument."""
-    hints, settings = get_type_hints(job), {}
-    for name, parameter in inspect.signature(job).parameters.items():
-        kind = next(iter(get_args(hints[name])), hints[name])
-        if parameter.default is not parameter.empty and kind in _PARSERS:
-            settings[name] = {"type": _PARSERS[kind], "default": parameter.default}
-    return settings
+# The required and the optional options of each command. Its name is that of its function.
+_COMMANDS = {
+    commands.export: (
+        "source topic",
+        "page-size statement statement-file since-table differing-from loose-marking clock",
+    ),
+    commands.curate: (
+        "raw-topic curated-topic progress",
+        "dead-letters changes-only batch-size follow",
+    ),
+    commands.consume: (
+        "topic table progress",
+        "quarantine batch-size no-create-table stop-on-error clock follow",
+    ),
+    commands.load: (
+        "work table",
+        "source raw-topic curated-topic page-size batch-size clock follow",
+    ),
+    commands.reset: ("progress", ""),
+    commands.land: ("source output", "tables"),
+    commands.create_table: ("table", "source"),
+    commands.create_indexes: ("table", ""),
+    commands.compact: ("table", ""),
+    commands.watch: ("", ""),
+    commands.run: ("", ""),
+}
 
 
-def _add(group, name: str, documented: object, required: str = "", optional: str = ""):
-    summary = inspect.getdoc(documented)
-    parser = group.add_parser(name, help=summary.splitlines()[0].replace("%", "%%"), description=summary)
+def _add_choice(
+    choices, name: str, documented: Callable, required: str, optional: str
+) -> ArgumentParser:
+    description = inspect.getdoc(documented)
+    summary = description.splitlines()[0].replace("%", "%%")
+    parser = choices.add_parser(name, help=summary, description=description)
     for option in required.split():
         parser.add_argument(f"--{option}", required=True, **_OPTIONS[option])
     for option in optional.split():
@@ -230,38 +97,36 @@ def _add(group, name: str, documented: object, required: str = "", optional: str
     return parser
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands."""
-    parser = ArgumentParser(prog="cadreflow", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _add_views(watch: ArgumentParser) -> None:
+    choices = watch.add_subparsers(required=True, dest="view", metavar="VIEW")
+    for origin, views in (("topic", TOPIC_VIEWS), ("source", SOURCE_VIEWS)):
+        for name, view in views.items():
+            _add_choice(choices, name, view, f"{origin} output progress", "batch-size follow")
 
-    def command(name: str, run: Command, required: str = "", optional: str = "") -> ArgumentParser:
-        added = _add(commands, name, run, required, optional)
-        added.set_defaults(command=run)
-        return added
 
-    export_options = "page-size statement statement-file since-table loose-marking clock"
-    consume_options = "quarantine batch-size no-create-table stop-on-error clock follow"
-    curate_options = "dead-letters changes-only batch-size follow"
-    command("export", _export, "source topic", export_options)
-    command("curate", _curate, "raw-topic curated-topic progress", curate_options)
-    command("consume", _consume, "topic table progress", consume_options)
-    command("reset", _reset, "progress")
-    command("load", _load, "work table", "source raw-topic curated-topic page-size clock follow")
-    command("land", _land, "source output", "tables")
-    command("create-table", _create_table, "table", "source")
-    command("compact", _compact, "table")
+def _add_jobs(run: ArgumentParser) -> None:
+    choices = run.add_subparsers(required=True, dest="job", metavar="JOB")
+    for name, job in BATCH_JOBS.items():
+        parser = _add_choice(choices, name, job, "", "source table raw-topic curated-topic result")
+        for setting in job_settings(job):
+            parser.add_argument(
+                f"--{setting.name.replace('_', '-')}",
+                type=setting.parse,
+                default=setting.default,
+                help="default: %(default)s",
+            )
 
-    views = command("watch", _watch).add_subparsers(required=True, dest="view", metavar="VIEW")
-    for origin, watchers in (("topic", _TOPIC_WATCHERS), ("source", _SOURCE_WATCHERS)):
-        for name, watcher in watchers.items():
-            _add(views, name, watcher, f"{origin} output progress", "batch-size follow")
 
-    jobs = command("run", _run).add_subparsers(required=True, dest="job", metavar="JOB")
-    for name, job in BATCH_JOBS.items():
-        options = _add(jobs, name, job, optional="source table raw-topic curated-topic result")
-        for setting, how in _job_settings(job).items():
-            options.add_argument(f"--{setting.replace('_', '-')}", help="default: %(default)s", **how)
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="cadreflow", description=__doc__)
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    added = {}
+    for command, options in _COMMANDS.items():
+        added[command] = _add_choice(choices, command.__name__.replace("_", "-"), command, *options)
+        added[command].set_defaults(command=command)
+    _add_views(added[commands.watch])
+    _add_jobs(added[commands.run])
     return parser
 
 
@@ -269,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if getattr(args, "stop_on_error", False) and args.follow:
+    if args.command is commands.consume and args.stop_on_error and args.follow:
         parser.error("--stop-on-error consumes what is there and ends, so it cannot --follow")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -277,5 +142,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return args.command(spark, args) or 0
     except SourceError as problem:
-        logging.getLogger(__name__).error("%s", problem)
-        return EXIT_BAD_INPUT
+        log.error("%s", problem)
+        return commands.EXIT_BAD_INPUT

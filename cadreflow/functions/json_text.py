@@ -31,8 +31,8 @@ _STANDARD = {
 # Random, so that no message can imitate the envelope that `_parse_whole` puts around it.
 _SEAL = f"seal_{uuid4().hex}"
 
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "s"
+# A space after a quote is legal inside and outside a string, and no other value starts with one.
+_STRING_TAG = " "
 
 
 def _parse_whole(text: Column, kind: str, seal_key: str | None) -> Column:
@@ -72,28 +72,19 @@ def is_json_value(text: Column) -> Column:
 
 
 def tagged_members(text: Column) -> Column:
-    """The members of a JSON object as an array of (key, value); null if `text` is no object.
+    """The members of a JSON object as a map, repeated keys included; null if `text` is no object.
 
-    Of a repeated key only the last member is kept. Every string starts with a tag, which tells
-    "7" from 7: read keys and values with `untagged` and `json_kind`.
+    Every string starts with a tag, which tells "7" from 7: read keys and values with `untagged`
+    and `json_kind`.
     """
-    tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_TAG}$1"')
-    parsed = _parse_whole(tagged, "map<string, string>", "seal")
-
-    def last_of_each_key(members: Column) -> Column:
-        keys, entries = F.map_keys(members), F.map_entries(members)
-        last = F.filter(
-            entries,
-            lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at,
-        )
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
-
-    return F.get(F.transform(F.array(parsed), last_of_each_key), 0)
+    tagged = F.replace(text, F.lit('"'), F.lit(f'"{_STRING_TAG}'))
+    return _parse_whole(tagged, "map<string, string>", "seal")
 
 
 def untagged(tagged: Column) -> Column:
     """The text of a key or value from `tagged_members`."""
-    return F.when(tagged.startswith(_STRING_TAG), F.substr(tagged, F.lit(2))).otherwise(tagged)
+    text = F.when(tagged.startswith(_STRING_TAG), F.substr(tagged, F.lit(2))).otherwise(tagged)
+    return F.replace(text, F.lit(f'"{_STRING_TAG}'), F.lit('"'))
 
 
 def json_kind(tagged: Column) -> Column:
@@ -121,7 +112,9 @@ def _wire_value(field: StructField) -> Column:
 def sent_schema(columns: StructType) -> StructType:
     """The types that `columns` have inside a `json_object`."""
     as_text = (TimestampNTZType, TimestampType, DecimalType)
-    return schema_of({f.name: TEXT if isinstance(f.dataType, as_text) else f.dataType for f in columns})
+    return schema_of(
+        {f.name: TEXT if isinstance(f.dataType, as_text) else f.dataType for f in columns}
+    )
 
 
 def json_object(columns: StructType) -> Column:

@@ -15,12 +15,20 @@ def record_values() -> Column:
     return F.expr(f"struct({', '.join(VALUE_FIELDS)})")
 
 
+def _joined_labels(conditions: Mapping[str, str]) -> Column:
+    held = ", ".join(f"if({conditions[label]}, '{label}', NULL)" for label in sorted(conditions))
+    return F.expr(f"concat_ws(',', {held})")
+
+
 def labels_that_hold(conditions: Mapping[str, str]) -> Column:
     """The labels whose SQL condition is true, sorted and joined by commas; null if none is."""
-    held = ", ".join(f"if({conditions[label]}, '{label}', NULL)" for label in sorted(conditions))
-    return F.expr(f"nullif(concat_ws(',', {held}), '')")
+    return F.nullif(_joined_labels(conditions), F.lit(""))
 
 
 def differing_fields(left: str, right: str) -> Column:
-    """The fields in which two `record_values` columns differ. Null equals only null."""
-    return labels_that_hold({name: f"NOT {left}.{name} <=> {right}.{name}" for name in VALUE_FIELDS})
+    """The fields in which two `record_values` columns differ, sorted and joined by commas.
+
+    A null field equals only a null. The result is null if the records are equal or one is missing.
+    """
+    differs = {name: f"NOT {left}.{name} <=> {right}.{name}" for name in VALUE_FIELDS}
+    return F.when(F.col(left) != F.col(right), _joined_labels(differs))

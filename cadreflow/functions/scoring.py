@@ -30,6 +30,30 @@ def paper_marks(test: Assessment) -> Column:
     return F.expr(f"array({', '.join(_marks(test, Marking.EXACT))})")
 
 
+def paper_pattern(test: Assessment) -> Column:
+    """The `paper_marks` as the bits of a number, with the first question in the lowest."""
+    marks = _marks(test, Marking.EXACT)
+    return F.expr(" + ".join(f"{1 << bit} * {mark}" for bit, mark in enumerate(marks)))
+
+
+def paper_replies(test: Assessment) -> Column:
+    """An array of the replies, in question order."""
+    return F.expr(f"array({', '.join(f'question_{k}' for k in test.question_numbers)})")
+
+
 def paper_score(test: Assessment, marking: Marking = Marking.EXACT) -> Column:
     """The number of correct replies."""
     return F.expr(" + ".join(_marks(test, marking)))
+
+
+def paper_content(test: Assessment) -> Column:
+    """All replies and answers as one short value, equal for two papers only if all of them are.
+
+    The bytes that separate the values and stand for null never occur in UTF-8.
+    """
+    values = ", ".join(
+        f"coalesce({side}_{k}, string(X'FE'))"
+        for side in ("question", "answer")
+        for k in test.question_numbers
+    )
+    return F.expr(f"binary(concat_ws(string(X'FF'), {values}))")

@@ -7,16 +7,20 @@ right and wrong replies. Spark counts these; a test has at most 1024 of them, wh
 
 from __future__ import annotations
 
+import logging
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cadreflow.plans.assessments import marked_papers
+from cadreflow.functions.scoring import paper_pattern
+from cadreflow.plans.assessments import measured_papers
 from cadreflow.schemas import ASSESSMENTS
 from cadreflow.sources.tables import Source
 
+log = logging.getLogger(__name__)
+
 _RESULT = pa.schema(
     {
         "test_name": pa.string(),
@@ -35,17 +39,14 @@ def question_difficulty_fit(spark: SparkSession, source: Source) -> DataFrame:
     It is null throughout a test whose papers don't determine a finite estimate. ``papers_used``
     leaves out papers that are all right or all wrong, which say nothing about the questions.
     """
-    counted = (
-        marked_papers(spark, source)
-        .where("score > 0 AND score < size(marks)")
-        .groupBy("test_name", "marks")
-        .count()
-        .collect()
-    )
+    marked = measured_papers(spark, source, pattern=paper_pattern)
+    counted = marked.groupBy("test_name", "pattern").count().collect()
     rows = []
     for test in ASSESSMENTS:
-        own = [row for row in counted if row.test_name == test.table]
-        patterns = np.array([row.marks for row in own]).reshape(-1, test.questions)
+        mixed = range(1, 2**test.questions - 1)
+        own = [row for row in counted if row.test_name == test.table and row.pattern in mixed]
+        numbers = np.array([row.pattern for row in own], dtype=int)
+        patterns = (numbers[:, np.newaxis] >> np.arange(test.questions)) & 1
         papers = np.array([row["count"] for row in own])
         difficulties = fit_difficulties(patterns, papers) or [None] * test.questions
         rows += [
@@ -85,11 +86,13 @@ def fit_difficulties(patterns: np.ndarray, papers: np.ndarray) -> list[float] |
         logs -= logs.mean()
         if length < _TOLERANCE:
             break
+    else:
+        log.warning("the difficulties still moved by %g after %d steps", length, _MAX_STEPS)
     return np.exp(logs).tolist()
 
 
 def _is_estimable(patterns: np.ndarray) -> bool:
-    """Fischer's (1981) condition: from each question, "right here, wrong there" reaches all others."""
+    """Fischer's (1981) condition: "right here, wrong there" leads from each question to all."""
     questions = patterns.shape[1]
     leads_to = (patterns.T @ (1 - patterns) > 0) | np.eye(questions, dtype=bool)
     return bool(np.linalg.matrix_power(leads_to, questions).all())

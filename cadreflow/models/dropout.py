@@ -15,7 +15,7 @@ from cadreflow.functions.text import clean_label, strict_integer
 from cadreflow.schemas import KEY, PRE_TEST, REPORTING_TABLE
 from cadreflow.sources.folders import Folder
 from cadreflow.sources.tables import Source, read_table
-from cadreflow.sources.workspace import cached, output_folder, save
+from cadreflow.sources.workspace import cached, materialize, output_folder, save
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +51,14 @@ def fit_dropout(training: DataFrame) -> PipelineModel:
     features = _features()
     seen = training.withColumns(features).groupBy(*features, "dropped_out").count()
     prior = training.sparkSession.sql("VALUES (true, 0.5D), (false, 0.5D) AS t(dropped_out, count)")
-    rows = seen.unionByName(prior.coalesce(1), allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    examples = hasher.transform(rows).selectExpr("features", "double(dropped_out) AS label", "count")
-    with cached(examples):
+    rows = seen.unionByName(prior, allowMissingColumns=True).withColumn(
+        "label", F.col("dropped_out").cast("double")
+    )
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS
+    )
+    # Sorted, so that sums are taken in one order and a repeated fit gives the same model.
+    with cached(hasher.transform(materialize(rows.orderBy(*features, "label")))) as examples:
         trainees = examples.agg(F.sum("count")).first()[0]
         regression = LogisticRegression(
             weightCol="count", regParam=_PENALTY / trainees, standardization=False

@@ -1,57 +1,73 @@
-"""Estimates from sketches. Each reads its table once and shuffles only the fixed-size sketches."""
+"""Quick figures. Each reads its table once and shuffles only summaries of a bounded size."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadreflow.functions.text import card_number
 from cadreflow.operators.codec import decode
 from cadreflow.schemas import KEY, RAW_TOPIC, REPORTING_TABLE
 from cadreflow.sources.tables import Source, read_messages, read_table
+from cadreflow.sources.workspace import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
 # A frequent-items sketch with this many counters is off by less than 0.04% of all messages.
 _TRACKED_IDS = 10_000
+# Each scan task makes its own sketches. They are merged in this many lanes before the final merge.
+_MERGE_LANES = 256
+
+_WAIT_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
 
 
 def approx_people_reached(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different card numbers each province has, and the whole programme."""
-    provinces = (
-        read_table(spark, source, "registration")
-        .groupBy("province_id")
+    lanes = (
+        _in_lanes(read_table(spark, source, "registration").select("province_id", "nrc"))
+        .groupBy("province_id", "lane")
         .agg(
             F.count("*").alias("registrations"),
             F.hll_sketch_agg(card_number("nrc"), _REGISTER_BITS).alias("cards"),
         )
     )
-    programme = provinces.agg(
+    merged = [
         F.coalesce(F.sum("registrations"), F.lit(0)).alias("registrations"),
         F.hll_union_agg("cards").alias("cards"),
-    )
+    ]
+    provinces = lanes.groupBy("province_id").agg(*merged)
     people = "hll_sketch_estimate(cards) AS people"
     return provinces.selectExpr("false AS is_total", "province_id", "registrations", people).union(
-        programme.selectExpr("true", "NULL", "registrations", people)
+        provinces.agg(*merged).selectExpr("true", "NULL", "registrations", people)
     )
 
 
 def approx_days_to_post_test(spark: SparkSession, source: Source) -> DataFrame:
-    """Per province, about how many days half, 90% and 99% of trainees wait for their post-test."""
-    quantiles = F.percentile_approx("wait", [0.5, 0.9, 0.99], _RANK_ACCURACY)
+    """Per province, how many days half, 90% and 99% of trainees wait for their post-test.
+
+    Waits are whole days, so their histogram is as small as a sketch and gives exact quantiles.
+    """
+    province = Window.partitionBy("isocode")
+    quantiles = (
+        F.min(F.when(F.col("so_far") >= share * F.col("trainees"), F.col("wait"))).alias(name)
+        for name, share in _WAIT_QUANTILES.items()
+    )
     return (
         read_table(spark, source, REPORTING_TABLE)
         .select("isocode", F.datediff("posttestdate", "reg_date").alias("wait"))
         .where("wait >= 0")
-        .groupBy("isocode")
-        .agg(F.count("*").alias("trainees"), quantiles.alias("days"))
-        .selectExpr(
-            "isocode", "trainees", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days"
-        )
+        .groupBy("isocode", "wait")
+        .count()
+        .withColumn("so_far", F.sum("count").over(province.orderBy("wait")))
+        .withColumn("trainees", F.sum("count").over(province))
+        .groupBy("isocode", "trainees")
+        .agg(*quantiles)
     )
 
 
@@ -62,11 +78,14 @@ def approx_hot_staff(spark: SparkSession, source: Source, share: float = 0.01) -
     """
     if not 20 / _TRACKED_IDS <= share <= 1:
         raise ValueError(f"the sketch can find shares from {20 / _TRACKED_IDS} to 1, not {share}")
-    frequent = f"approx_top_k({KEY}, {math.ceil(2 / share)}, {_TRACKED_IDS}) AS frequent"
+    keyed = decode(read_messages(spark, source, RAW_TOPIC), (KEY,)).select(KEY).dropna()
+    # An id that isn't listed in a lane has less than a tenth of `share` of that lane's messages.
+    frequent = F.expr(f"approx_top_k({KEY}, {math.ceil(10 / share)}, {_TRACKED_IDS}) AS frequent")
+    lanes = materialize(_in_lanes(keyed).groupBy("lane").agg(frequent, F.count("*").alias("rows")))
     return (
-        decode(read_messages(spark, source, RAW_TOPIC), (KEY,))
-        .where(F.col(KEY).isNotNull())
-        .selectExpr(frequent, "count(*) AS keyed_messages")
-        .selectExpr(f"inline(frequent) AS ({KEY}, messages)", "keyed_messages")
+        lanes.select(F.inline("frequent").alias(KEY, "messages"))
+        .groupBy(KEY)
+        .agg(F.sum("messages").alias("messages"))
+        .withColumn("keyed_messages", lanes.select(F.sum("rows")).scalar())
         .where(F.col("messages") >= 0.75 * share * F.col("keyed_messages"))
     )

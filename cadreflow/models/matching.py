@@ -1,39 +1,67 @@
 """Registrations of one person despite misspelt or changed names and mistyped card numbers.
 
-Each rule in `_marks` is written as a set of marks, such that two registrations meet the rule if
-they share a mark. A registration is compared with the first holder of each of its marks. So the
-work is linear even if a third of all rows share one, and yet every registration that meets a rule
-together with an earlier one is compared with such a one.
-
-A comparison adds up weights of evidence in the manner of Fellegi and Sunter (1969). The weights
-are set by judgement, so the confidence ranks matches but is not a calibrated probability.
+Two registrations match if they meet one of the `RULES` and their shared values are rare enough.
+Each rule is turned into marks, such that all holders of a mark match one another. Linking each
+holder to the first therefore joins the same people as a comparison of all pairs would, and the
+work stays linear even if a third of all rows share a mark.
+
+The confidence weighs the chance of a repeated sign-up against the number of strangers expected to
+share the same values, going by how common each value is. It takes the traits to be independent,
+so it ranks matches well but is not a calibrated probability.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadreflow.functions.text import card_number, clean_label, name_letters
-from cadreflow.models.people import link_to_first
-from cadreflow.operators.joins import lookup_join
+from cadreflow.functions.records import labels_that_hold
+from cadreflow.functions.text import card_number, clean_label, full_name, name_letters
+from cadreflow.operators.groups import in_shared_groups
+from cadreflow.operators.joins import union_all, with_lookups
 from cadreflow.operators.sizing import spread
 from cadreflow.schemas import KEY
 from cadreflow.sources.tables import Source, read_table
 from cadreflow.sources.workspace import materialize
 
-# Log2 of the odds that two registrations are one person, before looking at them.
-PRIOR_BITS = -20
 
-# What each finding adds to those odds. A value that is missing on either side adds nothing.
-EVIDENCE_BITS = {
-    "card": {"same": 26, "similar": 17, "half_same": 5, "different": -5},
-    "given_name": {"same": 8, "similar": 6, "different": -5},
-    "surname": {"same": 10, "similar": 8, "different": -3},
-    "facility": {"same": 6, "different": -2},
-    "sex": {"same": 1, "different": -4},
-    "age": {"same": 3, "different": -3},
-}
+@dataclass(frozen=True)
+class Rule:
+    """Traits that must be the `same`, and one that may differ by a `slip`. None may be missing."""
+
+    name: str
+    same: tuple[str, ...]
+    slip: str | None = None
+
+
+# The trait "names" is both names, in either order.
+RULES = (
+    Rule("card", ("card",)),
+    Rule("near_card_and_given_name", ("given_name",), slip="card"),
+    Rule("near_card_and_surname", ("surname",), slip="card"),
+    Rule("names_and_facility", ("names", "facility")),
+    Rule("names_sex_and_age", ("names", "sex", "age")),
+    Rule("near_given_name_at_facility", ("surname", "facility", "sex"), slip="given_name"),
+    Rule("near_surname_at_facility", ("given_name", "facility", "sex"), slip="surname"),
+)
+
+# Two texts differ by a slip if they start or end with this many equal characters, and their rests
+# are equal after each has lost at most one. In a text of more than twice this length, that covers
+# any one character changed, added, dropped or swapped with its neighbour.
+INTACT_END = {"card": 4, "given_name": 2, "surname": 2}
+
+# The assumed share of registrations that repeat another in the way that a rule describes.
+REPEAT_RATE = 0.01
+
+# Exact copies count as one holder of a value, and one person may have this many spellings.
+_OWN_SPELLINGS = 5
+_COUNTED = ("card", "given_name", "surname", "facility")
+# About how many card numbers lie within a slip of a given one.
+_NEAR_MISSES = 1000
+# The chance that a stranger shares a trait whose values aren't counted.
+_FIXED_CHANCES = {"sex": 1 / 2, "age": 1 / 30}
 
 
 def _traits(registration: DataFrame) -> DataFrame:
@@ -44,80 +72,89 @@ def _traits(registration: DataFrame) -> DataFrame:
         card_number("nrc").alias("card"),
         name_letters("first_name").alias("given_name"),
         name_letters("last_name").alias("surname"),
-        F.col("facility_id").alias("facility"),
+        F.col("facility_id").cast("string").alias("facility"),
         F.when(sex.isin("f", "female", "m", "male"), F.left(sex, F.lit(1))).alias("sex"),
         years.try_cast("int").alias("age"),
+    ).withColumn(
+        "names", F.least(full_name("given_name", "surname"), full_name("surname", "given_name"))
     )
 
 
-def _slips(text: str) -> str:
-    """SQL for `text` and all ways to leave one character out of it.
-
-    Two texts share one of these if a character was changed, added, dropped or moved.
-    """
-    without = f"if(i = 0, {text}, overlay({text}, '', i, 1))"
-    return f"transform(sequence(0, length({text})), i -> {without})"
-
-
-def _marks(traits: DataFrame) -> DataFrame:
-    """Rows of (id, mark). Marks are hashed; a collision only adds a comparison."""
-
-    def rule(number: int, variants: str, *fixed: str) -> str:
-        known = " AND ".join(f"{part} IS NOT NULL" for part in (*fixed, "v"))
-        mark = f"if({known}, xxhash64({number}, {', '.join((*fixed, 'v'))}), NULL)"
-        return f"coalesce(transform({variants}, v -> {mark}), array())"
-
-    card_thirds = "array('a' || left(card, 4), 'b' || substr(card, 5, 4), 'c' || right(card, 4))"
-    rules = (
-        # The same card, whatever the names.
-        rule(1, "array(card)"),
-        # One slip in the card, and one name unchanged.
-        rule(2, "card_slips", "given_name"),
-        rule(2, "card_slips", "surname"),
-        # One slip in the name, at the same facility.
-        rule(3, _slips("given_name"), "surname", "facility"),
-        rule(3, _slips("surname"), "given_name", "facility"),
-        # The same names, in either order, and either a third of the card or sex and age.
-        rule(4, card_thirds, "names"),
-        rule(5, "array(sex)", "names", "age"),
+def _with_chances(traits: DataFrame) -> DataFrame:
+    """Add ``people``, and as ``TRAIT_chance`` the chance that one of them shares each trait."""
+    holders = (
+        traits.select(*_COUNTED)
+        .distinct()
+        .withColumn("everyone", F.lit(""))
+        .unpivot([], [*_COUNTED, "everyone"], "trait", "value")
+        .groupBy("trait", "value")
+        .count()
     )
+    common = materialize(holders.where(f"count > {_OWN_SPELLINGS} OR trait = 'everyone'"))
+    people = common.where("trait = 'everyone'").agg(F.sum("count")).first()[0] or 1
+    shares = {
+        trait: common.where(F.col("trait") == trait).selectExpr(
+            f"value AS {trait}", f"count / {people} AS {trait}_chance"
+        )
+        for trait in _COUNTED
+    }
+    if_rare = {f"{trait}_chance": min(1.0, _OWN_SPELLINGS / people) for trait in _COUNTED}
+    by_accident = _NEAR_MISSES / F.pow(10, F.length("card"))
     return (
-        traits.selectExpr(
-            "*",
-            f"{_slips('card')} AS card_slips",
-            "least(given_name || ' ' || surname, surname || ' ' || given_name) AS names",
+        with_lookups(traits, shares)
+        .fillna(if_rare | {"card_chance": 0.0})
+        .withColumns(
+            {
+                "people": F.lit(people),
+                "card_chance": F.col("card_chance") + by_accident,
+                "names_chance": F.col("given_name_chance") * F.col("surname_chance"),
+                **{f"{trait}_chance": F.lit(chance) for trait, chance in _FIXED_CHANCES.items()},
+            }
         )
-        .selectExpr("id", f"explode(concat({', '.join(rules)})) AS mark")
-        .where("mark IS NOT NULL")
     )
 
 
-def _finding(same: Column, **degrees: Column) -> Column:
-    """'same', else the first of `degrees` that holds, else 'different'; null if `same` is."""
-    finding = F.when(same, "same")
-    for degree, holds in degrees.items():
-        finding = finding.when(holds, degree)
-    return finding.when(~same, "different")
+def _blocks(traits: DataFrame, rule: Rule) -> DataFrame:
+    """Rows of (id, rule, confidence, block, rest). Only rows of one block can meet the rule.
 
+    A block is the hash of all that must be equal, and ``rest`` is the text that may hold a slip.
+    """
+    number, compared, cuts = RULES.index(rule), rule.same, "1, '', ''"
+    if text := rule.slip:
+        compared, n = (*rule.same, text), INTACT_END[text]
+        cuts = (
+            f"2, '^' || left({text}, {n}), substr({text}, {n + 1}), "
+            f"right({text}, {n}) || '$', left({text}, length({text}) - {n})"
+        )
+    strangers = " * ".join(["people", *(f"{trait}_chance" for trait in compared)])
+    return (
+        traits.dropna(subset=compared)
+        .selectExpr("*", f"stack({cuts}) AS (intact, rest)")
+        .selectExpr(
+            "id",
+            f"{number} AS rule",
+            f"{REPEAT_RATE}D / ({REPEAT_RATE}D + {strangers}) AS confidence",
+            f"xxhash64({number}, {', '.join(rule.same)}, intact) AS block",
+            "rest",
+        )
+    )
 
-def _text_finding(one: str, other: str, **degrees: Column) -> Column:
-    similar = F.expr(f"arrays_overlap({_slips(one)}, {_slips(other)})")
-    return _finding(F.expr(f"{one} = {other}"), similar=similar, **degrees)
 
+def _marks(blocks: DataFrame) -> DataFrame:
+    """Rows of (id, rule, confidence, mark), for each way to leave a character out of the rest.
 
-def _findings() -> dict[str, Column]:
-    """How the traits in the structs ``a`` and ``b`` compare."""
-    swapped = "a.given_name = b.surname OR a.surname = b.given_name"
-    half_same = F.expr("2 * levenshtein(a.card, b.card) <= length(a.card)")
-    return {
-        "card": _text_finding("a.card", "b.card", half_same=half_same),
-        "given_name": _text_finding("a.given_name", f"if({swapped}, b.surname, b.given_name)"),
-        "surname": _text_finding("a.surname", f"if({swapped}, b.given_name, b.surname)"),
-        "facility": _finding(F.expr("a.facility = b.facility")),
-        "sex": _finding(F.expr("a.sex = b.sex")),
-        # People age between sign-ups.
-        "age": _finding(F.expr("abs(a.age - b.age) <= 2")),
-    }
+    Most blocks have one holder, or the same rest throughout, and so need no such variants.
+    """
+    spelling = F.xxhash64("rest")
+    shared = in_shared_groups(blocks, "block", varied=F.min(spelling) < F.max(spelling))
+    return shared.selectExpr(
+        "*", "explode(sequence(0, if(varied, length(rest), 0))) AS left_out"
+    ).selectExpr(
+        "id",
+        "rule",
+        "confidence",
+        "xxhash64(block, if(left_out = 0, rest, overlay(rest, '', left_out, 1))) AS mark",
+    )
 
 
 def fuzzy_trainee_matching(
@@ -125,24 +162,25 @@ def fuzzy_trainee_matching(
 ) -> DataFrame:
     """Links from a registration to earlier ones that are probably the same person.
 
-    Each row has staffid, the lower matched_staffid, a confidence from 0 to 1, and what was found
-    for each trait. To group the links into people, pass them to `connected_components`.
+    Each row has staffid, the lower matched_staffid, a confidence from 0 to 1, and the rules that
+    made the link. To group the links into people, pass them to `connected_components`.
     """
     traits = materialize(_traits(spread(read_table(spark, source, "registration"), "id")))
-    pairs = link_to_first(_marks(traits)).distinct()
-    compared = lookup_join(
-        pairs.join(traits.selectExpr("id", "struct(*) AS a"), "id"),
-        traits.selectExpr("id AS first_id", "struct(*) AS b"),
-        "first_id",
-    ).withColumns(_findings())
-
-    weights = (
-        f"CASE {trait} {' '.join(f'WHEN {found!r} THEN {n}' for found, n in bits.items())} ELSE 0 END"
-        for trait, bits in EVIDENCE_BITS.items()
+    traits = materialize(_with_chances(traits))
+    blocks = union_all(_blocks(traits, rule) for rule in RULES)
+    holders = in_shared_groups(
+        materialize(_marks(blocks.where(F.col("confidence") >= min_confidence))),
+        "mark",
+        matched_staffid=F.min("id"),
+        matched_confidence=F.min_by("confidence", "id"),
+    )
+    met = {rule.name: f"getbit(rules, {number}) = 1" for number, rule in enumerate(RULES)}
+    return (
+        holders.where("id > matched_staffid")
+        .groupBy(F.col("id").alias(KEY), "matched_staffid")
+        .agg(
+            F.max(F.least("confidence", "matched_confidence")).alias("confidence"),
+            F.expr("bit_or(shiftleft(1, rule)) AS rules"),
+        )
+        .withColumn("rules", labels_that_hold(met))
     )
-    return compared.selectExpr(
-        f"id AS {KEY}",
-        "first_id AS matched_staffid",
-        f"1 / (1 + pow(2, -({PRIOR_BITS} + {' + '.join(weights)}))) AS confidence",
-        *EVIDENCE_BITS,
-    ).where(F.col("confidence") >= min_confidence)

@@ -7,28 +7,14 @@ from pyspark.sql import functions as F
 
 from cadreflow.functions.text import card_number, clean_label
 from cadreflow.operators.components import connected_components
-from cadreflow.operators.joins import lookup_join
+from cadreflow.operators.groups import in_shared_groups
+from cadreflow.operators.joins import lookup_join, shuffled
 from cadreflow.operators.sizing import spread
 from cadreflow.schemas import KEY
 from cadreflow.sources.tables import Source, read_table
 from cadreflow.sources.workspace import materialize
 
 
-def link_to_first(marks: DataFrame) -> DataFrame:
-    """From rows of (id, mark), link each ``id`` to the lowest other one with its mark, ``first_id``.
-
-    That connects all ids with one mark by a link each, where all pairs would be quadratic.
-    """
-    shared = (
-        marks.groupBy("mark")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
-    )
-    links = lookup_join(marks, materialize(shared), "mark", "inner")
-    return links.where("id > first_id").select("id", "first_id")
-
-
 def repeat_trainees(spark: SparkSession, source: Source) -> DataFrame:
     """The card numbers with several registrations, which a table keyed by staff id counts twice."""
     arrival = F.struct("reg_date", "id")
@@ -68,14 +54,17 @@ def person_clusters(spark: SparkSession, source: Source) -> DataFrame:
     marks = spread(registration, "id").select(
         "id", F.explode(F.array(card_number("nrc"), name_at_work)).alias("mark")
     )
-    members = connected_components(link_to_first(marks.where("mark IS NOT NULL")).toDF("a", "b"))
-
-    people = members.groupBy("root").agg((F.count("*") + 1).alias("registrations"))
-    linked = lookup_join(members, people, "root", "inner").unionByName(
-        people.withColumn("node", F.col("root"))
+    # Each group of equal marks is named by its lowest id, and a registration is in at most two.
+    # So the graph has a node per group and an edge only where a registration bridges two of them.
+    groups = materialize(
+        in_shared_groups(marks, "mark", first_id=F.min("id"))
+        .groupBy("id")
+        .agg(F.min("first_id").alias("a"), F.max("first_id").alias("b"))
     )
-    return registration.join(linked, F.col("id") == F.col("node"), "left").selectExpr(
-        f"id AS {KEY}",
-        "coalesce(root, id) AS person_id",
-        "coalesce(registrations, 1) AS registrations",
+    roots = connected_components(groups).withColumnRenamed("node", "a")
+    members = lookup_join(groups, roots, "a").selectExpr("id", "coalesce(root, a) AS person_id")
+    return registration.join(shuffled(in_shared_groups(members, "person_id")), "id", "left").select(
+        F.col("id").alias(KEY),
+        F.coalesce("person_id", "id").alias("person_id"),
+        F.coalesce("size", F.lit(1)).alias("registrations"),
     )

@@ -8,11 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadreflow.functions.json_text import is_json_value, json_object, object_fields
+from cadreflow.functions.json_text import (
+    is_json_value,
+    json_kind,
+    json_object,
+    object_fields,
+    tagged_members,
+    untagged,
+)
 from cadreflow.functions.text import strict_integer
 from cadreflow.schemas import FIELDS, INTEGER_FIELDS, KEY, MESSAGE_COLUMNS, RECORD_TYPES
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as a generator of one row.
+
+    Spark copies a column's expression into each filter on it, but not through a generator.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def encode(rows: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One message per row, holding its `fields`. The rows bring msg_offset and msg_time."""
     value = json_object(StructType([rows.schema[name] for name in fields]))
@@ -21,9 +36,33 @@ def encode(rows: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 
 def parse(messages: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
     """Add ``body``, a struct of the `fields` as text. It is null unless msg_value is an object."""
-    # Filters are not pushed through a generator, so they cannot make Spark parse a second time.
-    body = F.explode_outer(F.array(object_fields(F.col("msg_value"), fields)))
-    return messages.withColumn("body", body)
+    return messages.withColumn("body", computed_once(object_fields(F.col("msg_value"), fields)))
+
+
+def members(messages: DataFrame) -> DataFrame:
+    """One row per top-level key of each JSON object: msg_offset, field_name, text and json_kind.
+
+    Of a repeated key the last value counts, and an empty object gives a row without a field_name.
+    ``closes`` is true in exactly one row of each object.
+    """
+    objects = messages.select(
+        "msg_offset", computed_once(tagged_members(F.col("msg_value"))).alias("object")
+    )
+    keys = F.map_keys("object")
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return (
+        objects.where("object IS NOT NULL")
+        .withColumns({"size": F.size(keys), "backwards": F.when(has_repeats, F.reverse(keys))})
+        .selectExpr("msg_offset", "size", "backwards", "posexplode_outer(object)")
+        .where("backwards IS NULL OR array_position(backwards, key) = size - pos")
+        .select(
+            "msg_offset",
+            F.expr("size = 0 OR pos = size - 1").alias("closes"),
+            untagged(F.col("key")).alias("field_name"),
+            untagged(F.col("value")).alias("text"),
+            json_kind(F.col("value")).alias("json_kind"),
+        )
+    )
 
 
 def integer_field(name: str) -> Column:

@@ -33,7 +33,8 @@ def _time(name: str) -> str:
 def members_sql(messages: str) -> str:
     """The last value of each top-level key of each message that is an object."""
     return f"""
-    SELECT msg_offset, member.key AS field_name, member.value ->> '$' AS content, member.type AS kind
+    SELECT msg_offset, member.key AS field_name, member.value ->> '$' AS content,
+           member.type AS kind
     FROM {messages}, json_each(CASE WHEN {IS_OBJECT} THEN msg_value ELSE '{{}}' END) AS member
     QUALIFY row_number() OVER (PARTITION BY msg_offset, member.key ORDER BY member.id DESC) = 1"""
 

@@ -35,8 +35,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(arcs: DataFrame, salted: bool) -> DataFrame:
     lowest = arcs.groupBy("node").agg(F.min("other").alias("lowest"))
-    hubs = hot_keys(arcs, "node") if salted else ()
-    return salted_join(arcs, lowest, ["node"], "inner", hot_left=hubs)
+    if not salted:
+        return arcs.join(lowest, "node")
+    return salted_join(arcs, lowest, ["node"], "inner", hot_left=hot_keys(arcs, "node"))
 
 
 def _large_star(links: DataFrame, salted: bool) -> DataFrame:
@@ -53,5 +54,10 @@ def _small_star(links: DataFrame, salted: bool) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points at a lower one has no other link."""
-    degrees = _both_ways(links).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("links"))
-    return degrees.where("lowest < node AND links > 1").isEmpty()
+    return (
+        _both_ways(links)
+        .groupBy("node")
+        .agg(F.min("other").alias("lowest"), F.count("*").alias("links"))
+        .where("lowest < node AND links > 1")
+        .isEmpty()
+    )

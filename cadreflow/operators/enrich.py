@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadreflow.functions.regions import province_code
 from cadreflow.functions.scoring import Marking, paper_score
 from cadreflow.functions.text import full_name
 from cadreflow.functions.times import quarter_label, year_label
-from cadreflow.operators.joins import hottest, lookup_join, salted_join, union_all
+from cadreflow.operators.joins import (
+    HotKeys,
+    hottest,
+    left_join_all,
+    shuffled,
+    union_all,
+    with_lookups,
+)
 from cadreflow.operators.sizing import fits_broadcast
 from cadreflow.schemas import (
     ASSESSMENTS,
@@ -23,6 +29,7 @@ from cadreflow.schemas import (
     SCORE_FIELDS,
     Assessment,
 )
+from cadreflow.sources.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -36,43 +43,37 @@ def derived_columns() -> dict[str, Column]:
     }
 
 
+def staff_details(registration: DataFrame) -> DataFrame:
+    """The registrations with their own values under the names that a record gives them."""
+    renamed = registration.withColumnsRenamed({"id": KEY, "role": "job_role"})
+    named = renamed.withColumn("fullname", full_name("first_name", "last_name"))
+    return named.drop("first_name", "last_name")
+
+
 def staff_profiles(tables: Tables) -> DataFrame:
     """One row per registration, with its lookup names, periods and province code."""
-    rows = tables["registration"].withColumnsRenamed({"id": KEY, "role": "job_role"})
-    for lookup in LOOKUPS:
-        names = tables[lookup.table].withColumnRenamed("id", lookup.foreign_key)
-        rows = lookup_join(rows, names, lookup.foreign_key)
-    added = {"fullname": full_name("first_name", "last_name"), **derived_columns()}
-    return rows.withColumns(added).selectExpr(*PROFILE_FIELDS)
+    names = {
+        lookup.foreign_key: tables[lookup.table].withColumnRenamed("id", lookup.foreign_key)
+        for lookup in LOOKUPS
+    }
+    named = with_lookups(staff_details(tables["registration"]), names)
+    return named.withColumns(derived_columns()).selectExpr(*PROFILE_FIELDS)
 
 
 def attempts(papers: DataFrame, test: Assessment, marking: Marking = Marking.EXACT) -> DataFrame:
     """Each paper as staff id, date and score, so that joins shuffle three columns and not 22."""
-    return papers.where(F.col("id").isNotNull()).select(
+    return papers.where("id IS NOT NULL").select(
         F.col("id").alias(KEY),
         F.col("test_date").alias(test.date),
         paper_score(test, marking).alias(test.score),
     )
 
 
-def latest_attempts(papers: DataFrame, test: Assessment) -> DataFrame:
-    """Per staff id the latest paper, ties going to the higher score, and the number of papers."""
-    count = f"{test.prefix}attempts"
-    return (
-        attempts(papers, test)
-        .groupBy(KEY)
-        .agg(F.max(F.struct(test.date, test.score)).alias("latest"), F.count("*").alias(count))
-        .select(KEY, "latest.*", count)
-    )
-
-
 def paper_counts(tables: Tables) -> DataFrame:
     """Per staff id with a paper, its number of rows in each test table, named after the table."""
-    ids = union_all(
-        tables[name].selectExpr(f"id AS {KEY}", f"{index} AS test")
-        for index, name in enumerate(PAPER_TABLES)
-    )
-    counts = (F.expr(f"count_if(test = {index}) AS {name}") for index, name in enumerate(PAPER_TABLES))
+    numbered = list(enumerate(PAPER_TABLES))
+    ids = union_all(tables[name].selectExpr(f"id AS {KEY}", f"{n} AS test") for n, name in numbered)
+    counts = (F.expr(f"count_if(test = {n}) AS {name}") for n, name in numbered)
     return ids.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*counts)
 
 
@@ -81,46 +82,56 @@ def combinations() -> Column:
     return F.expr(" * ".join(f"greatest({name}, 1L)" for name in PAPER_TABLES))
 
 
-def training_records(tables: Tables, marking: Marking = Marking.EXACT) -> DataFrame:
-    """The 28-column record of each registration, once for every combination of its papers.
+def _busy_staff(tables: Tables) -> dict[str, HotKeys]:
+    """The ids with too many records for one task, under the test that has most of their papers."""
+    busy = {name: {} for name in PAPER_TABLES}
+    for counts in hottest(paper_counts(tables).withColumn("size", combinations())):
+        fullest = max(PAPER_TABLES, key=counts.asDict().get)
+        busy[fullest][counts[KEY]] = min(counts.parts, counts[fullest])
+    return busy
+
+
+def with_attempts(staff: DataFrame, tables: Tables, marking: Marking = Marking.EXACT) -> DataFrame:
+    """Repeat each staff id's row for every combination of its papers, with their dates and scores.
 
-    A test that wasn't taken has a null date and the score 0. The four joins share one shuffle of
-    the registrations. Staff ids with very many records take a salted path of their own.
+    A test that wasn't taken has a null date and the score 0.
     """
-    profiles = staff_profiles(tables)
     scored = {test.table: attempts(tables[test.table], test, marking) for test in ASSESSMENTS}
-    small = all(fits_broadcast(tables[name]) for name in PAPER_TABLES)
-    busy = [] if small else hottest(paper_counts(tables), combinations())
-    if busy:
-        is_busy = F.col(KEY).isin([counts[KEY] for counts in busy])
-        records = union_all(
-            _join_attempts(
-                profiles.where(chosen),
-                {name: papers.where(chosen) for name, papers in scored.items()},
-                salted,
-            )
-            for chosen, salted in ((~is_busy, []), (is_busy, busy))
-        )
+    if all(fits_broadcast(tables[name]) for name in PAPER_TABLES):
+        for papers in scored.values():
+            staff = staff.join(F.broadcast(papers), KEY, "left")
     else:
-        records = _join_attempts(profiles, scored, [])
-    return records.fillna(0, list(SCORE_FIELDS))
-
-
-def _join_attempts(records: DataFrame, scored: Tables, busy: Sequence[Row]) -> DataFrame:
-    """Join the tests in turn. For each `busy` id, the side that has more of its rows is split."""
-    for step, name in enumerate(PAPER_TABLES):
-        hot_left, hot_right = [], []
-        for counts in busy:
-            rows_so_far = math.prod(max(counts[joined], 1) for joined in PAPER_TABLES[:step])
-            (hot_right if counts[name] > rows_so_far else hot_left).append(counts[KEY])
-        records = salted_join(
-            records, scored[name], [KEY], "left", hot_left=hot_left, hot_right=hot_right
+        busy = _busy_staff(tables)
+        staff = left_join_all(staff, [(scored[name], busy[name]) for name in PAPER_TABLES], KEY)
+    return staff.fillna(0, list(SCORE_FIELDS))
+
+
+def training_records(tables: Tables, marking: Marking = Marking.EXACT) -> DataFrame:
+    """The 28-column record of each registration, once for every combination of its papers."""
+    return with_attempts(staff_profiles(tables), tables, marking)
+
+
+def with_latest_attempts(staff: DataFrame, scored: Mapping[Assessment, DataFrame]) -> DataFrame:
+    """Add each test's latest result and number of attempts to a table with one row per staff id.
+
+    `scored` holds the `attempts` of each test. Of two at the same time the higher score counts.
+    """
+    for test, papers in scored.items():
+        count = f"{test.prefix}attempts"
+        latest = papers.groupBy(KEY).agg(
+            F.max(F.struct(test.date, test.score)).alias("latest"), F.count("*").alias(count)
         )
-    return records
+        joined = staff.join(shuffled(latest.select(KEY, "latest.*", count)), KEY, "left")
+        staff = joined.fillna(0, [test.score, count])
+    return staff
 
 
-def with_latest_attempts(staff: DataFrame, tables: Tables) -> DataFrame:
-    """Add date, score and number of attempts for each test to a table with one row per staff id."""
-    for test in ASSESSMENTS:
-        staff = staff.join(latest_attempts(tables[test.table], test), KEY, "left")
-    return staff.fillna(0, [*SCORE_FIELDS, *(f"{test.prefix}attempts" for test in ASSESSMENTS)])
+def restricted_to(tables: Tables, ids: DataFrame) -> Tables:
+    """The source tables with only the registrations whose ``id`` is among `ids`.
+
+    If the ids are few enough to broadcast, other people's papers are also dropped at the scan.
+    """
+    ids, narrowed = materialize(ids.select("id")), ("registration",)
+    if fits_broadcast(ids):
+        ids, narrowed = F.broadcast(ids), ("registration", *PAPER_TABLES)
+    return {**tables, **{name: tables[name].join(ids, "id", "left_semi") for name in narrowed}}

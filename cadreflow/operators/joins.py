@@ -1,23 +1,29 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows.
 
 Adaptive execution splits a skewed partition only on the preserved side of an outer join, and only
-if both sides come straight from a shuffle. The joins here salt the hot keys instead, which works
-on either side, after an aggregation and in streams. All other keys join as usual.
+if both sides come straight from a shuffle. The joins here salt the hot keys instead: a key's rows
+are divided into parts on the side where it is hot, and its rows on the other side are copied to
+every part. All other keys join as usual, so the result is that of the plain join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cadreflow.operators.sizing import fits_broadcast
 
-# A key is worth splitting from this many rows on. Beyond the largest MAX_HOT_KEYS, each key has
-# less than a thousandth of the rows and is joined without salt.
-HOT_KEY_ROWS = 20_000
+# The number of parts into which the rows of each hot key are divided.
+HotKeys = Mapping[Hashable, int]
+NO_HOT_KEYS: HotKeys = MappingProxyType({})
+
+# A key is hot with more rows than this. Beyond the largest MAX_HOT_KEYS, each key has less than a
+# thousandth of the rows and is joined without salt.
+HOT_KEY_ROWS = 1000
 MAX_HOT_KEYS = 1000
 
 
@@ -26,35 +32,61 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
-def hottest(sizes: DataFrame, size: Column) -> list[Row]:
-    """Of a table with one row per key, the rows whose `size` makes the key hot."""
-    return sizes.where(size >= HOT_KEY_ROWS).orderBy(size.desc()).take(MAX_HOT_KEYS)
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that the join is a sort-merge and can spill.
 
+    Spark scales a table's file size down by the columns left out. For a few columns of a wide
+    table that estimate is far too low, and it would broadcast millions of rows.
+    """
+    return rows.hint("merge")
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null among them, that have too many rows for one task."""
-    return [row[key] for row in hottest(rows.groupBy(key).count(), F.col("count"))]
 
+def hottest(sizes: DataFrame) -> list[Row]:
+    """Of a table with each key's ``size``, the rows of the hot keys, with their ``parts``."""
+    most_parts = 4 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.least(F.ceil(F.col("size") / HOT_KEY_ROWS), F.lit(most_parts))
+    hot = sizes.where(F.col("size") > HOT_KEY_ROWS).withColumn("parts", parts)
+    return hot.orderBy(F.desc("size")).take(MAX_HOT_KEYS)
 
-def salt_ways(rows: DataFrame) -> int:
-    """Into how many parts a hot key is split: enough to reach every shuffle partition."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of `key`, null among them, that have too many rows. Reads only that column."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+    return {row[key]: row.parts for row in hottest(sizes)}
 
-def _is_among(key: str, values: Sequence) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
+def _parts(key: str, hot: HotKeys) -> Column:
+    """The number of parts of each row's key, which is 1 unless the key is hot."""
+    value = F.col(key)
+    parts = F.when(value.isNull(), hot.get(None, 1))
+    if listed := {each: count for each, count in hot.items() if each is not None}:
+        counts = F.create_map(*(F.lit(item) for pair in listed.items() for item in pair))
+        # A map is searched from its start, so the set test comes first.
+        parts = parts.when(value.isin(*listed), F.element_at(counts, value))
+    return parts.otherwise(1)
 
-def _with_salt(rows: DataFrame, key: str, split: Sequence, copied: Sequence, ways: int) -> DataFrame:
-    # The partition id separates identical rows. Unlike a random number, it is the same on a retry.
-    own_part = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways)
-    rows = rows.withColumn("_salt", F.when(_is_among(key, split), own_part).otherwise(0))
-    if not copied:
-        return rows
-    every_part = F.sequence(F.lit(0), F.lit(ways - 1))
-    salts = F.when(_is_among(key, copied), every_part).otherwise(F.array("_salt"))
-    return rows.withColumn("_salt", F.explode(salts))
+
+def _with_salt(rows: DataFrame, key: str, divided: HotKeys, copied: HotKeys) -> DataFrame:
+    own_part = F.lit(0)
+    if divided:
+        # The partition id separates identical rows. Unlike a random number, a retry repeats it.
+        scattered, parts = F.hash(*rows.columns, F.spark_partition_id()), _parts(key, divided)
+        own_part = F.when(parts > 1, F.pmod(scattered, parts)).otherwise(0)
+    rows = rows.withColumn("_salt", own_part)
+    if copied:
+        last_part = F.col("_salt") + _parts(key, copied) - 1
+        rows = rows.withColumn("_salt", F.explode(F.sequence("_salt", last_part)))
+    return rows
+
+
+def _join_salted(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot_right: HotKeys
+) -> DataFrame:
+    """Join sides that have their salt. A left row's copy that meets an empty part is dropped."""
+    if how == "inner" or not hot_right:
+        return left.join(shuffled(right), [*on, "_salt"], how)
+    joined = left.join(shuffled(right.withColumn("_matched", F.lit(True))), [*on, "_salt"], how)
+    return joined.where(F.col("_matched") | (_parts(on[0], hot_right) == 1)).drop("_matched")
 
 
 def salted_join(
@@ -63,36 +95,58 @@ def salted_join(
     on: Sequence[str],
     how: str,
     *,
-    hot_left: Sequence = (),
-    hot_right: Sequence = (),
-    ways: int | None = None,
+    hot_left: HotKeys = NO_HOT_KEYS,
+    hot_right: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """An inner or left join that splits the given values of the first `on` column `ways` ways.
+    """An inner or left sort-merge join that divides the given values of the first `on` column.
 
-    The rows of a hot key are divided on the side where it is hot, and its rows on the other side
-    are copied to every part. For a left join, each of `hot_right` must have rows in `right`.
+    A key that is hot on both sides is divided where it has more parts. For a left join, each of
+    `hot_right` must have rows in `right`.
     """
     if how not in ("inner", "left") or (how == "left" and hot_right and len(on) > 1):
         raise ValueError(f"cannot salt a {how} join on {on}")
-    hot_right = [value for value in hot_right if value is not None and value not in hot_left]
+    hot_right = {k: n for k, n in hot_right.items() if k is not None and n > hot_left.get(k, 1)}
+    hot_left = {k: n for k, n in hot_left.items() if k not in hot_right}
     if not hot_left and not hot_right:
-        return left.join(right, list(on), how)
-    key, ways = on[0], ways or salt_ways(left)
-    joined = _with_salt(left, key, hot_left, hot_right, ways).join(
-        _with_salt(right, key, hot_right, hot_left, ways).withColumn("_matched", F.lit(True)),
-        [*on, "_salt"],
-        how,
-    )
-    spare_copy = _is_among(key, hot_right) & F.col("_matched").isNull()
-    return joined.where(~spare_copy).drop("_salt", "_matched")
+        return left.join(shuffled(right), list(on), how)
+    left = _with_salt(left, on[0], divided=hot_left, copied=hot_right)
+    right = _with_salt(right, on[0], divided=hot_right, copied=hot_left)
+    return _join_salted(left, right, on, how, hot_right).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows` to a table with at most one row per `key`.
+def left_join_all(
+    rows: DataFrame, others: Sequence[tuple[DataFrame, HotKeys]], key: str
+) -> DataFrame:
+    """Left-join several tables to `rows` on one key, with a single shuffle of each table.
 
-    If either side is small enough, Spark can broadcast it or give it to one task. Otherwise one
-    pass over the key column finds the hot keys, which are salted.
+    Each table comes with the keys that are divided by its rows. No key may be listed twice.
     """
-    if fits_broadcast(lookup) or fits_broadcast(rows):
-        return rows.join(lookup, key, how)
-    return salted_join(rows, lookup, [key], how, hot_left=hot_keys(rows, key))
+    hot = {value: parts for _, divided in others for value, parts in divided.items()}
+    if not hot:
+        for other, _ in others:
+            rows = rows.join(shuffled(other), key, "left")
+        return rows
+    rows = _with_salt(rows, key, NO_HOT_KEYS, copied=hot)
+    for other, divided in others:
+        copied = {value: parts for value, parts in hot.items() if value not in divided}
+        rows = _join_salted(rows, _with_salt(other, key, divided, copied), [key], "left", divided)
+    return rows.drop("_salt")
+
+
+def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+    """Join `rows` to tables with at most one row per key, each given under the name of its key.
+
+    A lookup is broadcast if its size allows. Otherwise the keys that are hot in `rows` are salted.
+    """
+    joined = rows
+    for key, lookup in lookups.items():
+        if fits_broadcast(lookup):
+            joined = joined.join(F.broadcast(lookup), key, how)
+        else:
+            joined = salted_join(joined, lookup, [key], how, hot_left=hot_keys(rows, key))
+    return joined
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`with_lookups` for a single lookup."""
+    return with_lookups(rows, {key: lookup}, how)

@@ -15,7 +15,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadreflow.operators.joins import shuffled
 from cadreflow.schemas import KEY
+from cadreflow.sources.workspace import materialize
 
 MIN_BLOCK_WIDTH = 1024
 
@@ -51,7 +53,7 @@ def versions(rows: DataFrame, width: int) -> DataFrame:
     Returns staffid, record, version_no, from_offset, from_time, to_offset and messages, where
     to_offset is the offset at which the next version starts.
     """
-    pieces = _runs_within_blocks(rows, width)
+    pieces = materialize(_runs_within_blocks(rows, width))
     at_end = (F.col("piece_no") == 1) | F.col("to_offset").isNull()
     ends = _number_block_ends(pieces.where(at_end))
 
@@ -65,7 +67,7 @@ def versions(rows: DataFrame, width: int) -> DataFrame:
     block_starts = ends.where("piece_no = 1").selectExpr(KEY, "_block", "version_no AS opening")
     middles = (
         pieces.where(~at_end)
-        .join(block_starts, [KEY, "_block"])
+        .join(shuffled(block_starts), [KEY, "_block"])
         .withColumn("version_no", F.expr("opening + piece_no - 1"))
     )
     columns = [KEY, "record", "version_no", "from_offset", "from_time", "to_offset", "messages"]

@@ -17,7 +17,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark broadcasts such a side by itself, so the library needs no broadcast hints.
+    Ask this of a stored table with all its columns, for which the estimate is the true file size.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit

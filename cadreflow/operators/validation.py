@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadreflow.functions.records import labels_that_hold
 from cadreflow.functions.times import strict_time
-from cadreflow.operators.codec import integer_field, parse
+from cadreflow.operators.codec import computed_once, integer_field, parse
 from cadreflow.schemas import (
     BIGINT,
     INTEGER_FIELDS,
@@ -46,9 +46,7 @@ def validate(messages: DataFrame) -> DataFrame:
         name: strict_time(F.col(name)) for name in TIME_FIELDS
     }
     records = parse(messages).select("*", "body.*").withColumns(typed)
-    # As in `parse`, the generator keeps a filter on the reasons from repeating the conversions.
-    reasons = F.explode_outer(F.array(labels_that_hold(_VIOLATIONS)))
-    return records.withColumn("reasons", reasons).drop("body")
+    return records.withColumn("reasons", computed_once(labels_that_hold(_VIOLATIONS))).drop("body")
 
 
 def accepted(validated: DataFrame) -> DataFrame:

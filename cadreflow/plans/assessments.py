@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadreflow.functions.scoring import Marking, paper_marks, paper_score
+from cadreflow.functions.scoring import (
+    Marking,
+    paper_content,
+    paper_marks,
+    paper_replies,
+    paper_score,
+)
 from cadreflow.operators.enrich import with_latest_attempts
 from cadreflow.operators.joins import union_all
-from cadreflow.schemas import ASSESSMENTS, KEY, PAPER_TABLES
+from cadreflow.schemas import ASSESSMENTS, KEY, PAPER_TABLES, Assessment
 from cadreflow.sources.tables import Source, read_tables
 
+Measure = Callable[[Assessment], Column]
+
+
+def _different_papers(papers: DataFrame, test: Assessment, **measures: Measure) -> DataFrame:
+    """The id, test_date and `measures` of each paper, with double submissions counted once.
+
+    Papers are measured and packed before the shuffle, which then carries a few columns, not 22.
+    """
+    measured = (measure(test).alias(name) for name, measure in measures.items())
+    packed = papers.select("id", "test_date", paper_content(test).alias("content"), *measured)
+    return packed.distinct().drop("content")
 
-def marked_papers(spark: SparkSession, source: Source) -> DataFrame:
-    """The papers of all tests, double submissions once: test_name, replies, marks and score."""
+
+def measured_papers(spark: SparkSession, source: Source, **measures: Measure) -> DataFrame:
+    """The test_name and `measures` of the papers of all tests, double submissions once."""
     tables = read_tables(spark, source, PAPER_TABLES)
     return union_all(
-        tables[test.table]
-        .distinct()
-        .select(
-            F.lit(test.table).alias("test_name"),
-            F.array(*(f"question_{k}" for k in test.question_numbers)).alias("replies"),
-            paper_marks(test).alias("marks"),
-            paper_score(test).alias("score"),
+        _different_papers(tables[test.table], test, **measures).selectExpr(
+            f"'{test.table}' AS test_name", *measures
         )
         for test in ASSESSMENTS
     )
 
 
-def up_to_question_count(spark: SparkSession, column: str, first: int) -> DataFrame:
+def _up_to_question_count(spark: SparkSession, column: str, first: int) -> DataFrame:
     """A row for each test_name and each `column` value from `first` to its number of questions."""
     tests = ", ".join(f"('{test.table}', {test.questions})" for test in ASSESSMENTS)
     return spark.sql(
@@ -40,8 +55,13 @@ def up_to_question_count(spark: SparkSession, column: str, first: int) -> DataFr
 def latest_attempt_scores(spark: SparkSession, source: Source) -> DataFrame:
     """One set of results per registration, from its latest attempts, with the attempts counted."""
     tables = read_tables(spark, source, ("registration", *PAPER_TABLES))
-    papers = {name: tables[name].distinct() for name in PAPER_TABLES}
-    return with_latest_attempts(tables["registration"].selectExpr(f"id AS {KEY}"), papers)
+    scored = {
+        test: _different_papers(tables[test.table], test, score=paper_score).toDF(
+            KEY, test.date, test.score
+        )
+        for test in ASSESSMENTS
+    }
+    return with_latest_attempts(tables["registration"].selectExpr(f"id AS {KEY}"), scored)
 
 
 def score_collation_difference(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,11 +82,11 @@ def score_collation_difference(spark: SparkSession, source: Source) -> DataFrame
 
 def score_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Papers per test and possible score, with the pass rate if that score were the pass mark."""
-    counts = marked_papers(spark, source).groupBy("test_name", "score").count()
+    counts = measured_papers(spark, source, score=paper_score).groupBy("test_name", "score").count()
     test = Window.partitionBy("test_name")
     at_least = F.sum("papers").over(test.orderBy(F.desc("score")))
     return (
-        up_to_question_count(spark, "score", first=0)
+        _up_to_question_count(spark, "score", first=0)
         .join(counts, ["test_name", "score"], "left")
         .selectExpr("test_name", "score", "coalesce(count, 0) AS papers")
         .withColumn("share_at_least", F.try_divide(at_least, F.sum("papers").over(test)))
@@ -80,9 +100,10 @@ def question_analysis(spark: SparkSession, source: Source) -> DataFrame:
     others. It is computed from whole-number sums, so a constant column gives exactly null.
     """
     replies = (
-        marked_papers(spark, source)
+        measured_papers(spark, source, score=paper_score, marks=paper_marks, replies=paper_replies)
         .selectExpr("test_name", "score", "replies", "posexplode(marks) AS (at, mark)")
-        .groupBy("test_name", F.expr("at + 1 AS question_no"), F.expr("replies[at] AS reply"), "mark")
+        .selectExpr("test_name", "score", "mark", "at + 1 AS question_no", "replies[at] AS reply")
+        .groupBy("test_name", "question_no", "reply", "mark")
         .agg(
             F.count("*").alias("n"),
             F.expr("sum(score - mark) AS rest"),
@@ -103,11 +124,12 @@ def question_analysis(spark: SparkSession, source: Source) -> DataFrame:
     covariance = F.expr("double(papers * rest_if_correct - correct * rest)")
     mark_variance = F.expr("double(correct) * (papers - correct)")
     rest_variance = F.expr("double(papers * rest_squared - rest * rest)")
+    correlation = F.try_divide(covariance, F.sqrt(mark_variance * rest_variance))
     counts = ["papers", "correct", "unanswered"]
     return (
-        up_to_question_count(spark, "question_no", first=1)
+        _up_to_question_count(spark, "question_no", first=1)
         .join(questions, ["test_name", "question_no"], "left")
-        .withColumn("discrimination", F.try_divide(covariance, F.sqrt(mark_variance * rest_variance)))
+        .withColumn("discrimination", correlation)
         .select("test_name", "question_no", *counts, "top_wrong_reply", "discrimination")
         .fillna(0, counts)
     )

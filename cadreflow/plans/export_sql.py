@@ -1,6 +1,7 @@
 """The results of the standard and the custom export, in DuckDB SQL."""
 
 from cadreflow.operators.enrich_sql import TRAINING_RECORDS_SQL
+from cadreflow.plans.table_care_sql import DISAGREEMENTS_SQL
 from cadreflow.schemas import ASSESSMENTS, PAPER_TABLES, TIME_FIELDS
 
 
@@ -45,6 +46,9 @@ WHERE staffid IN (
     WHERE dated <= TIMESTAMP '2025-12-01'
       AND dated > (SELECT coalesce(max(updated_at), '-infinity') FROM capacity_building))"""
 
+OUT_OF_DATE_RECORDS_SQL = f"""
+SELECT * FROM ({TRAINING_RECORDS_SQL}) SEMI JOIN ({DISAGREEMENTS_SQL}) USING (staffid)"""
+
 RECENT_REGISTRATIONS_SQL = f"""
 SELECT id AS staffid, {_as_text("reg_date")}, training_type, role AS job_role, facility_id
 FROM registration

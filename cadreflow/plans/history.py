@@ -31,16 +31,15 @@ def _on_top_of(stored: DataFrame, messages: DataFrame) -> DataFrame:
 def upsert_change_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store what each accepted message does: insert a row, update some columns, or nothing."""
     messages, stored = read_tables(spark, source, (CURATED_TOPIC, REPORTING_TABLE)).values()
-    known = F.col("previous").isNotNull()
     effect = (
-        F.when(~known, "insert")
+        F.when(F.col("previous").isNull(), "insert")
         .when(F.col("changed_columns").isNull(), "unchanged")
         .otherwise("update")
     )
     feed = (
         with_previous(_on_top_of(stored, messages), block_width(messages))
         .where(F.col("msg_offset").isNotNull())
-        .withColumn("changed_columns", F.when(known, differing_fields("record", "previous")))
+        .withColumn("changed_columns", differing_fields("record", "previous"))
         .select("msg_offset", KEY, effect.alias("effect"), "changed_columns")
     )
     return save(feed, output_folder(spark, output, "change_feed"))

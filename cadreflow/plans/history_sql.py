@@ -39,7 +39,8 @@ QUALIFY row_number() OVER (PARTITION BY staffid ORDER BY source_offset DESC NULL
 STALE_OVERWRITES_SQL = f"""
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY staffid ORDER BY msg_offset DESC) AS by_offset,
-           row_number() OVER (PARTITION BY staffid ORDER BY msg_time DESC, msg_offset DESC) AS by_time
+           row_number() OVER (PARTITION BY staffid ORDER BY msg_time DESC, msg_offset DESC)
+           AS by_time
     FROM ({_ACCEPTED}))
 SELECT staffid, w.msg_offset AS winner_offset, w.msg_time AS winner_time,
        n.msg_offset AS newest_offset, n.msg_time AS newest_time,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadreflow.functions.json_text import json_kind, tagged_members, untagged
 from cadreflow.functions.text import strict_integer
+from cadreflow.operators.codec import members
 from cadreflow.operators.joins import union_all
 from cadreflow.operators.numbering import POSITION, number_rows
 from cadreflow.operators.validation import MALFORMED, accepted_once_curated, validate
@@ -19,42 +19,23 @@ from cadreflow.schemas import (
     KEY,
     RAW_TOPIC,
     REPORTING_TABLE,
+    TOPICS,
 )
-from cadreflow.settings import STRICT_BATCH_SIZE
+from cadreflow.settings import STRICT_BATCH_SIZE, require_positive
 from cadreflow.sources.tables import Source, read_messages, read_table
 from cadreflow.sources.workspace import materialize
 
 _OUTCOMES = ("json_null", "lost", "converted", "intact")
 
 
-def _members(messages: DataFrame) -> DataFrame:
-    """One row per top-level key of each JSON object. An empty object gives a row of nulls.
-
-    ``opens`` is true in exactly one row of each object.
-    """
-    members = F.explode_outer(F.array(tagged_members(F.col("msg_value"))))
-    return (
-        messages.select("msg_offset", members.alias("members"))
-        .where(F.col("members").isNotNull())
-        .select("msg_offset", F.posexplode_outer("members").alias("place", "member"))
-        .select(
-            "msg_offset",
-            F.expr("coalesce(place, 0) = 0").alias("opens"),
-            untagged(F.col("member.key")).alias("field_name"),
-            untagged(F.col("member.value")).alias("text"),
-            json_kind(F.col("member.value")).alias("json_kind"),
-        )
-    )
-
-
 def message_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Every key and kind of value in both topics, to find fields that the fixed schema loses."""
-    members = union_all(
-        _members(read_messages(spark, source, topic)).withColumn("topic", F.lit(topic))
-        for topic in (RAW_TOPIC, CURATED_TOPIC)
+    found = union_all(
+        members(read_messages(spark, source, topic)).withColumn("topic", F.lit(topic))
+        for topic in TOPICS
     )
     return (
-        members.groupBy("topic", "field_name", "json_kind")
+        found.groupBy("topic", "field_name", "json_kind")
         .agg(
             F.count("field_name").alias("messages"),
             F.min("msg_offset").alias("first_offset"),
@@ -78,9 +59,9 @@ def curation_field_loss(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Unknown keys share the null group, which leaves at most 29 rows.
     counts = (
-        _members(read_messages(spark, source, RAW_TOPIC))
+        members(read_messages(spark, source, RAW_TOPIC))
         .groupBy(F.when(name.isin(*FIELDS), name).alias("field_name"), outcome.alias("outcome"))
-        .agg(F.count("*").alias("members"), F.count_if("opens").alias("objects"))
+        .agg(F.count("*").alias("members"), F.count_if("closes").alias("objects"))
     )
     entry = F.when(name.isNotNull(), F.struct(F.struct("field_name", "outcome"), "members"))
     summary = counts.agg(
@@ -105,6 +86,7 @@ def upsert_batch_log(
     spark: SparkSession, source: Source, batch_size: int = STRICT_BATCH_SIZE
 ) -> DataFrame:
     """The consumer's batches with their first bad message: all that would halt a strict run."""
+    require_positive(batch_size=batch_size)
     verdicts = validate(read_messages(spark, source, CURATED_TOPIC)).selectExpr(
         "msg_offset", f"if(reasons IS NULL, {KEY}, NULL) AS accepted_id"
     )
@@ -162,3 +144,41 @@ def bypass_difference(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("NOT curated_offset <=> bypass_offset")
     )
+
+
+def rejection_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Per topic and reason, the messages that the table would refuse: what to fix first.
+
+    A message with several reasons counts under each. ``staff`` counts the different usable ids.
+    """
+    faults = union_all(
+        validate(read_messages(spark, source, topic)).selectExpr(
+            f"'{topic}' AS topic", "explode(split(reasons, ',')) AS reason", KEY, "msg_offset"
+        )
+        for topic in TOPICS
+    )
+    return faults.groupBy("topic", "reason").agg(
+        F.count("*").alias("messages"),
+        F.count_distinct(KEY).alias("staff"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+
+
+def blocked_staff(spark: SparkSession, source: Source) -> DataFrame:
+    """The staff whose last curated message was rejected, so that their row is old or missing.
+
+    These are the quarantined messages worth repairing; a later one has replaced all the others.
+    ``accepted_offset`` is the last message that did get through, or null.
+    """
+    offset = F.col("msg_offset")
+    return (
+        validate(read_messages(spark, source, CURATED_TOPIC))
+        .groupBy(KEY)
+        .agg(
+            F.max(F.when(F.col(KEY).isNotNull(), offset)).alias("rejected_offset"),
+            F.max_by("reasons", offset).alias("reasons"),
+            F.max(F.when(F.col("reasons").isNull(), offset)).alias("accepted_offset"),
+        )
+        .where("rejected_offset IS NOT NULL AND reasons IS NOT NULL")
+    )

@@ -71,3 +71,20 @@ FROM (SELECT staffid, max(msg_offset) AS curated_offset
 FULL JOIN (SELECT staffid, max(msg_offset) AS bypass_offset
            FROM ({accepted_sql("training_raw")}) GROUP BY staffid) USING (staffid)
 WHERE curated_offset IS DISTINCT FROM bypass_offset"""
+
+REJECTION_SUMMARY_SQL = f"""
+SELECT topic, reason, count(*) AS messages, count(DISTINCT staffid) AS staff,
+       min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM (SELECT 'training_raw' AS topic, * FROM ({validated_sql("training_raw")})
+      UNION ALL
+      SELECT 'training_curated', * FROM ({validated_sql("training_curated")})),
+     unnest(string_split(reasons, ',')) AS listed(reason)
+GROUP BY topic, reason"""
+
+BLOCKED_STAFF_SQL = f"""
+SELECT staffid, msg_offset AS rejected_offset, reasons,
+       max(msg_offset) FILTER (reasons IS NULL) OVER person AS accepted_offset
+FROM ({validated_sql("training_curated")})
+WHERE staffid IS NOT NULL
+WINDOW person AS (PARTITION BY staffid)
+QUALIFY msg_offset = max(msg_offset) OVER person AND reasons IS NOT NULL"""

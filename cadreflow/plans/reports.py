@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cadreflow.functions.text import clean_label
 from cadreflow.functions.times import financial_year
+from cadreflow.operators.joins import shuffled
 from cadreflow.schemas import REPORTING_TABLE, TRACKS
 from cadreflow.sources.tables import Source, read_table, read_tables
 
@@ -118,7 +119,7 @@ def facility_coverage(spark: SparkSession, source: Source) -> DataFrame:
         "using_now": F.count_if(clean_label("currently_using") == "yes"),
     }
     reached = (
-        registration.join(finished.withColumn("finished", F.lit(True)), "id", "left")
+        registration.join(shuffled(finished.withColumn("finished", F.lit(True))), "id", "left")
         .groupBy("facility_id")
         .agg(
             *(count.alias(name) for name, count in counts.items()),
@@ -126,11 +127,11 @@ def facility_coverage(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     facilities = facility.withColumnRenamed("id", "facility_id")
-    return facilities.join(reached, "facility_id", "left").fillna(0, list(counts))
+    return facilities.join(shuffled(reached), "facility_id", "left").fillna(0, list(counts))
 
 
 def trainee_demographics(spark: SparkSession, source: Source) -> DataFrame:
-    """Each year's trainees by sex, ten-year age band and education, with their share of the year."""
+    """Each year's trainees by sex, ten-year age band and education, with their share of it."""
     sex = clean_label("sex")
     sex_group = (
         F.when(sex.isin("f", "female"), "female")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cadreflow.functions.regions import province_code
 from cadreflow.functions.times import financial_year, year_label
-from cadreflow.operators.enrich import combinations, paper_counts, staff_profiles
-from cadreflow.operators.joins import union_all
-from cadreflow.operators.sizing import spread
+from cadreflow.operators.enrich import combinations, paper_counts, staff_details
+from cadreflow.operators.joins import lookup_join, shuffled, union_all
+from cadreflow.operators.sizing import fits_broadcast, spread
 from cadreflow.schemas import (
     KEY,
     LOOKUP_TABLES,
@@ -30,7 +30,7 @@ def duplicate_test_ids(spark: SparkSession, source: Source) -> DataFrame:
     return (
         paper_counts(tables)
         .where(F.greatest(*PAPER_TABLES) > 1)
-        .join(registered, KEY, "left")
+        .join(shuffled(registered), KEY, "left")
         .select(
             KEY,
             F.col("pre_test").alias("pre_rows"),
@@ -42,15 +42,26 @@ def duplicate_test_ids(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _overlong_values(rows: DataFrame, key: str) -> DataFrame:
+    """A row with `key` for each value that exceeds the limit of the record field of its name."""
+    limits = {name: TEXT_LIMITS[name] for name in rows.columns if name in TEXT_LIMITS}
+    # No text has more code points than bytes, and bytes need no counting.
+    suspect = " OR ".join(f"octet_length({name}) > {most}" for name, most in limits.items())
+    lengths = ", ".join(f"'{name}', char_length({name}), {most}" for name, most in limits.items())
+    fields = f"stack({len(limits)}, {lengths}) AS (field_name, actual_length, max_length)"
+    return rows.where(suspect).selectExpr(key, fields).where("actual_length > max_length")
+
+
 def export_preflight(spark: SparkSession, source: Source) -> DataFrame:
     """The values too long for the reporting table, so that they can be fixed before an export."""
-    profiles = staff_profiles(read_tables(spark, source, ("registration", *LOOKUP_TABLES)))
-    too_long = " OR ".join(f"char_length({name}) > {most}" for name, most in TEXT_LIMITS.items())
-    lengths = ", ".join(
-        f"'{name}', char_length({name}), {most}" for name, most in TEXT_LIMITS.items()
-    )
-    fields = f"stack({len(TEXT_LIMITS)}, {lengths}) AS (field_name, actual_length, max_length)"
-    return profiles.where(too_long).selectExpr(KEY, fields).where("actual_length > max_length")
+    tables = read_tables(spark, source, ("registration", *LOOKUP_TABLES))
+    staff = staff_details(tables["registration"])
+    findings = [_overlong_values(staff, KEY)]
+    for lookup in LOOKUPS:
+        link = lookup.foreign_key
+        names = _overlong_values(tables[lookup.table].withColumnRenamed("id", link), link)
+        findings.append(lookup_join(staff.select(KEY, link), names, link, "inner").drop(link))
+    return union_all(findings)
 
 
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +77,8 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
         )
         # Counting first leaves the join one row per id, however popular that id is.
         counted = references.groupBy(*references.columns).agg(F.count("*").alias("row_count"))
-        return counted.join(tables[target], F.col("missing_id") == F.col("id"), "left_anti")
+        known = tables[target] if fits_broadcast(tables[target]) else shuffled(tables[target])
+        return counted.join(known, F.col("missing_id") == F.col("id"), "left_anti")
 
     nameless = [unmatched(("registration",), each.foreign_key, each.table) for each in LOOKUPS]
     return union_all([*nameless, unmatched(PAPER_TABLES, "id", "registration")])
@@ -86,9 +98,8 @@ def unmapped_provinces(spark: SparkSession, source: Source) -> DataFrame:
     return (
         counts.join(province, F.col("province_id") == F.col("id"), "left")
         .where(province_code("province_name").isNull())
-        .select(
-            "province_id", "province_name", cause.alias("cause"), "registrations", share.alias("share")
-        )
+        .withColumns({"cause": cause, "share": share})
+        .select("province_id", "province_name", "cause", "registrations", "share")
     )
 
 
@@ -103,7 +114,8 @@ def registration_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
     # One weightless row per column lists the columns of an empty table too.
     listed = spark.range(1).select(F.explode(F.lit(columns)), F.lit(None), F.lit(0))
-    return frequencies.union(listed).groupBy("column_name").agg(
+    frequencies = frequencies.union(listed)
+    return frequencies.groupBy("column_name").agg(
         F.expr("sum(if(value IS NULL, rows, 0)) AS null_count"),
         F.expr("sum(if(trim(value) = '', rows, 0)) AS blank_count"),
         F.expr("count(value) AS distinct_count"),

@@ -8,14 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadreflow.functions.records import differing_fields, labels_that_hold, record_values
+from cadreflow.functions.scoring import Marking
 from cadreflow.functions.text import strict_integer
 from cadreflow.functions.times import time_literal
-from cadreflow.operators.enrich import derived_columns, staff_profiles, with_latest_attempts
-from cadreflow.schemas import KEY, REPORTING_SCHEMA, REPORTING_TABLE, SOURCE_TABLES, TRACKS
+from cadreflow.operators.enrich import (
+    attempts,
+    derived_columns,
+    staff_profiles,
+    with_latest_attempts,
+)
+from cadreflow.operators.joins import shuffled
+from cadreflow.schemas import (
+    ASSESSMENTS,
+    KEY,
+    REPORTING_SCHEMA,
+    REPORTING_TABLE,
+    SOURCE_TABLES,
+    TRACKS,
+)
 from cadreflow.settings import TRIAL_CLOCK
 from cadreflow.sources.layout import read_arranged, write_arranged
 from cadreflow.sources.tables import Source, read_table, read_tables
-from cadreflow.sources.workspace import output_folder, save
+from cadreflow.sources.workspace import materialize, output_folder, save
 
 
 def verify_target(spark: SparkSession, source: Source, sample_size: int = 10) -> DataFrame:
@@ -62,10 +76,13 @@ def target_test_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def source_target_reconcile(spark: SparkSession, source: Source) -> DataFrame:
+def source_target_reconcile(
+    spark: SparkSession, source: Source, marking: Marking = Marking.EXACT
+) -> DataFrame:
     """The staff who are missing from the table, left over in it, or out of date there."""
     tables = read_tables(spark, source, (*SOURCE_TABLES, REPORTING_TABLE))
-    expected = with_latest_attempts(staff_profiles(tables), tables)
+    scored = {test: attempts(tables[test.table], test, marking) for test in ASSESSMENTS}
+    expected = with_latest_attempts(staff_profiles(tables), scored)
     both = expected.select(KEY, record_values().alias("expected")).join(
         tables[REPORTING_TABLE].select(KEY, record_values().alias("stored")), KEY, "full"
     )
@@ -74,7 +91,7 @@ def source_target_reconcile(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("expected").isNull(), "extra")
         .otherwise("differs")
     )
-    differing = F.when(status == "differs", differing_fields("expected", "stored"))
+    differing = differing_fields("expected", "stored")
     return both.where("NOT expected <=> stored").select(
         KEY, status.alias("status"), differing.alias("differing_columns")
     )
@@ -99,7 +116,9 @@ def target_derived_repair(
     return table.select(KEY, *derived, "repaired", "updated_at")
 
 
-def target_age_migration(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def target_age_migration(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Write the table with age as an integer, set aside ages that don't convert, and list both."""
     work = output_folder(spark, output, "age_migration")
     status = (
@@ -116,3 +135,19 @@ def target_age_migration(spark: SparkSession, source: Source, output: str | None
     invalid = table.where("status = 'invalid'").select(KEY, "age_text")
     save(invalid.hint("rebalance"), work / "invalid_ages")
     return table.select(KEY, "age_text", "age", "status")
+
+
+def target_prune_deleted(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Write the table without the staff deleted at the source, and archive and return their rows.
+
+    An upsert never deletes, so such people would be counted for ever. Only ids are shuffled to
+    find them, and the table's rows only if they are too many to broadcast.
+    """
+    table, registration = read_tables(spark, source, (REPORTING_TABLE, "registration")).values()
+    work = output_folder(spark, output, "pruned_table")
+    registered = shuffled(registration.selectExpr(f"id AS {KEY}"))
+    deleted = materialize(table.select(KEY).join(registered, KEY, "left_anti"))
+    save(table.join(deleted, KEY, "left_anti"), work / "table")
+    return save(table.join(deleted, KEY, "left_semi").hint("rebalance"), work / "archive")

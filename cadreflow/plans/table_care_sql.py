@@ -52,3 +52,5 @@ CONVERTED_AGES_SQL = f"""
 SELECT staffid, age_text, {integer_sql("age_text", "INTEGER")} AS age,
        if(age_text IS NULL, 'missing', if(age IS NULL, 'invalid', 'converted')) AS status
 FROM (SELECT staffid, age AS age_text FROM capacity_building)"""
+
+DELETED_STAFF_SQL = "FROM capacity_building WHERE staffid NOT IN (SELECT id FROM registration)"

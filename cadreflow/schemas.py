@@ -120,6 +120,7 @@ RECORD_TYPES = PROFILE_TYPES | {
 
 PROFILE_FIELDS = tuple(PROFILE_TYPES)
 FIELDS = tuple(RECORD_TYPES)
+RESULT_FIELDS = FIELDS[len(PROFILE_FIELDS) :]
 VALUE_FIELDS = tuple(name for name in FIELDS if name != KEY)
 TIME_FIELDS = tuple(name for name in FIELDS if RECORD_TYPES[name] == TIME)
 SCORE_FIELDS = tuple(test.score for test in ASSESSMENTS)
@@ -175,6 +176,7 @@ REPORTING_SCHEMA = schema_of(RECORD_TYPES | {"inserted_at": TIME, "updated_at":
 
 RAW_TOPIC = "training_raw"
 CURATED_TOPIC = "training_curated"
+TOPICS = (RAW_TOPIC, CURATED_TOPIC)
 REPORTING_TABLE = "capacity_building"
 
 LOOKUP_TABLES = tuple(lookup.table for lookup in LOOKUPS)

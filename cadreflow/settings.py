@@ -17,6 +17,13 @@ TRIAL_CLOCK = datetime(2025, 12, 1)
 PREFIX = "spark.cadreflow"
 
 
+def require_positive(**sizes: int | None) -> None:
+    """Refuse a size or number below 1 before a job starts. None stands for its default."""
+    for name, size in sizes.items():
+        if size is not None and size < 1:
+            raise ValueError(f"{name} must be positive, not {size}")
+
+
 def setting(spark: SparkSession, name: str) -> str | None:
     """The value of ``spark.cadreflow.<name>``, or None if it is unset or empty."""
     return spark.conf.get(f"{PREFIX}.{name}", None) or None

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Without a batch size, a micro-batch takes at most this much per core. A long backlog is then
+# committed in steps, and what a batch caches or shuffles fits on the executors.
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 @dataclass(frozen=True)
 class BatchId:
@@ -43,15 +47,25 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute form of the path, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
+    @property
+    def _parent(self) -> Folder:
+        return Folder(self.spark, self.uri.rpartition("/")[0])
+
     @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a folder or file at the path."""
         return self._files.exists(self._location)
 
     def create(self) -> None:
@@ -60,7 +74,7 @@ class Folder:
             raise OSError(f"cannot create {self.path}")
 
     def names(self) -> list[str]:
-        """The sorted names inside the folder, without hidden ones. None yet if it is absent."""
+        """The sorted names inside the folder, without hidden ones. A lone file lists itself."""
         if not self.exists():
             return []
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
@@ -91,17 +105,17 @@ class Folder:
             raise OSError(f"cannot publish {target.path}; is a second job writing there?")
         return written.get["rows"]
 
+    def part(self, batch: BatchId) -> Folder:
+        """Where `append` puts the rows of `batch`."""
+        return self / f"batch={batch}"
+
     def append(self, rows: DataFrame, batch: BatchId) -> int:
         """Add one batch to the table in this folder. Adding the same batch again does nothing."""
-        return self.publish(f"batch={batch}", rows)
-
-    def has(self, batch: BatchId) -> bool:
-        """Whether `batch` has been appended."""
-        return (self / f"batch={batch}").exists()
+        return self.publish(self.part(batch).name, rows)
 
     def write_json(self, value: object) -> None:
         """Store a small value as a new file at this path."""
-        draft = Folder(self.spark, f"{self.path}.draft-{uuid4().hex}")
+        draft = self._parent / f"_draft-{uuid4().hex}"
         with closing(self._files.create(draft._location, False)) as stream:
             stream.write(json.dumps(value).encode())
         if self.exists() or not self._files.rename(draft._location, self._location):
@@ -116,20 +130,28 @@ class Folder:
         """All Parquet data below the path, which may also be a single file."""
         return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, schema: StructType, batch_size: int | None = None) -> DataFrame:
+    def stream(
+        self, schema: StructType, batch_size: int | None = None, *, undivided: bool = False
+    ) -> DataFrame:
         """The Parquet data below the path, as a stream of the files that are there or arrive.
 
         A micro-batch holds whole files: as many as have about `batch_size` rows, judged by the
-        files present at the start, and at least one.
+        files present at the start, and at least one. If `undivided`, it holds all that are new.
         """
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         # Files are stamped when drafted, so one may appear long after younger ones.
-        reader = reader.option("maxFileAge", "36500d")
-        if batch_size is not None:
-            present = self.read(schema)
-            files = batch_size * len(present.inputFiles()) // max(1, present.count())
-            reader = reader.option("maxFilesPerTrigger", max(1, files))
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if not undivided:
+            options |= self._batch_limit(schema, batch_size)
+        reader = self.spark.readStream.schema(schema).options(**options)
         if self._files.isFile(self._location):
             # The file source takes a lone file only when it is named by a pattern.
-            return reader.parquet(f"{self._location.getParent().toString()}/{{{self.name}}}")
+            return reader.parquet((self._parent / f"{{{self.name}}}").path)
         return reader.parquet(self.path)
+
+    def _batch_limit(self, schema: StructType, batch_size: int | None) -> dict[str, int]:
+        if batch_size is None:
+            cores = self.spark.sparkContext.defaultParallelism
+            return {"maxBytesPerTrigger": cores * _BATCH_BYTES_PER_CORE}
+        present = self.read(schema)
+        files = batch_size * len(present.inputFiles()) // max(1, present.count())
+        return {"maxFilesPerTrigger": max(1, files)}

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cadreflow.schemas import KEY
 from cadreflow.settings import PREFIX, secret, setting
@@ -26,7 +27,11 @@ LOGIN_MODULES = {
 }
 
 # Wait for all replicas, never double or reorder a retried send, and batch for 25 ms.
-PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "kafka.linger.ms": "25"}
+PRODUCER_OPTIONS = {
+    "kafka.acks": "all",
+    "kafka.enable.idempotence": "true",
+    "kafka.linger.ms": "25",
+}
 
 
 def _jaas_string(text: str) -> str:
@@ -76,7 +81,10 @@ class Broker:
 
     def options(self) -> dict[str, str]:
         """The options that Spark's Kafka reader and writer need to connect."""
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.security.protocol": self.protocol}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "kafka.security.protocol": self.protocol,
+        }
         if self.uses_sasl:
             options["kafka.sasl.mechanism"] = self.mechanism
             options["kafka.sasl.jaas.config"] = self.jaas_config or (
@@ -88,7 +96,7 @@ class Broker:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker, written at least once.
+    """A `Topic` on a broker, written at least once.
 
     Messages are keyed by staff id, so each person's messages share a partition and their offsets
     can be compared. Offsets order the whole topic only if it has a single partition.
@@ -102,11 +110,15 @@ class KafkaTopic:
         """Nothing to do: the broker creates topics on first use, or its administrator does."""
 
     def read(self) -> DataFrame:
-        return self._messages(self.spark.read)
+        return _as_messages(self._records(self.spark.read))
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
+    def stream(self, batch_size: int | None = None, *, in_order: bool = False) -> DataFrame:
         limit = {} if batch_size is None else {"maxOffsetsPerTrigger": batch_size}
-        return self._messages(self.spark.readStream.options(**limit))
+        return _as_messages(self._records(self.spark.readStream.options(**limit)))
+
+    def has_single_order(self) -> bool:
+        partitions = self._records(self.spark.read).select("partition").distinct()
+        return partitions.count() <= 1
 
     def next_offset(self) -> int:
         """Always 0: the publisher's offsets only set the order, the broker assigns its own."""
@@ -126,15 +138,18 @@ class KafkaTopic:
             .save()
         )
 
-    def _messages(self, reader) -> DataFrame:
-        records = reader.format(CONNECTOR).load(
+    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.format(CONNECTOR).load(
             subscribe=self.name,
             startingOffsets="earliest",
             minPartitions=self.spark.sparkContext.defaultParallelism,
             **self.broker.options(),
         )
-        return records.select(
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").cast("timestamp_ntz").alias("msg_time"),
-            F.col("value").cast("string").alias("msg_value"),
-        )
+
+
+def _as_messages(records: DataFrame) -> DataFrame:
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").cast("timestamp_ntz").alias("msg_time"),
+        F.col("value").cast("string").alias("msg_value"),
+    )

@@ -1,9 +1,9 @@
 """Upserts on plain Parquet, which has no MERGE.
 
 A keyed table is a snapshot followed by batches of changed rows, each in its own folder. An upsert
-writes only its batch, whatever the size of the table. A read keeps the newest row of each key, and
-every so many batches that result becomes the next snapshot. Nothing is overwritten or removed, so
-readers are never disturbed. One job writes to a table at a time.
+writes only its batch, whatever the size of the table, and a read joins the changes to the
+snapshot. Nothing is overwritten or removed, so readers are never disturbed. One job writes to a
+table at a time.
 """
 
 from __future__ import annotations
@@ -17,14 +17,19 @@ from pyspark.sql.types import StructType
 from cadreflow.operators.sizing import estimated_bytes, fits_broadcast
 from cadreflow.schemas import BIGINT, schema_of
 from cadreflow.sources.folders import BatchId, Folder
-from cadreflow.sources.tables import SourceError
+from cadreflow.sources.tables import SourceError, conform
 
 # The newest row is the greatest in these columns. An era is a series of batches from one writer:
 # within it the higher offset wins, in whichever batch it came. Offsets of different writers are
 # unrelated (another topic, or the same one replayed), so a later era always wins.
 _PRECEDENCE = schema_of({"_era": BIGINT, "_offset": BIGINT, "_commit": BIGINT})
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# What a folder holds: all rows, the path of a table with all rows, one batch of changes, or all
+# changes since the snapshot.
+_SNAPSHOT, _LINK, _CHANGES, _MERGED = "snapshot", "link", "changes", "merged"
+
+# Until the changes reach this share of the snapshot's size, rewriting the snapshot isn't worth it.
+_FEW_CHANGES = 0.1
 
 
 @dataclass(frozen=True)
@@ -40,14 +45,40 @@ class _Commit:
         writer, batch_number = batch.rsplit(".", 1)
         return cls(int(number), kind, int(era), BatchId(writer, int(batch_number)))
 
+    @classmethod
+    def after(cls, commits: list[_Commit], kind: str, batch: BatchId) -> _Commit:
+        if not commits:
+            return cls(0, kind, 0, batch)
+        last = commits[-1]
+        era = last.era if last.batch.writer == batch.writer else last.era + 1
+        return cls(last.number + 1, kind, era, batch)
+
     @property
     def name(self) -> str:
         return f"{self.number:010d}.{self.kind}.{self.era}.{self.batch}"
 
 
+def _from_last(commits: list[_Commit], kind: str) -> list[_Commit]:
+    places = [at for at, commit in enumerate(commits) if commit.kind == kind]
+    return commits[max(places, default=0) :]
+
+
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that a read needs: the snapshot, then the changes."""
+    current = _from_last(commits, _SNAPSHOT)
+    return current[:1] + _from_last(current[1:], _MERGED)
+
+
+def _are_few(changes: DataFrame, snapshot: DataFrame) -> bool:
+    return estimated_bytes(changes) < _FEW_CHANGES * estimated_bytes(snapshot)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`. The `keep_first` columns keep the value first written."""
+    """A table with one row per `key`. The `keep_first` columns keep the value first written.
+
+    Every `compact_after` batches are merged, into the snapshot only if they are large beside it.
+    """
 
     folder: Folder
     schema: StructType
@@ -56,6 +87,7 @@ class KeyedTable:
     compact_after: int = 32
 
     def exists(self) -> bool:
+        """Whether the table has been created."""
         return bool(self._commits())
 
     def create(self, rows: DataFrame | None = None) -> None:
@@ -63,10 +95,19 @@ class KeyedTable:
         if self.exists():
             return
         if rows is None:
-            (self.folder / self._next(_SNAPSHOT, BatchId.fresh("create")).name).create()
+            (self.folder / _Commit.after([], _SNAPSHOT, BatchId.fresh("create")).name).create()
         else:
             self.overwrite(rows, BatchId.fresh("create"))
 
+    def create_as_clone(self, original: Folder) -> None:
+        """Make the table, unless it exists, as a shallow copy of a plain Parquet table.
+
+        The original is never written to. Its files must stay as they are until `compact` has run.
+        """
+        if not self.exists():
+            link = _Commit.after([], _LINK, BatchId.fresh("create"))
+            (self.folder / link.name).write_json(original.uri)
+
     def has(self, batch: BatchId) -> bool:
         """Whether `batch` is committed."""
         return any(commit.batch == batch for commit in self._commits())
@@ -77,20 +118,22 @@ class KeyedTable:
         Of several rows with one key, that with the highest `offset` column wins. Without `offset`
         the keys must be unique. A batch that is already committed is skipped.
         """
-        if self.has(batch):
+        earlier = self._commits()
+        if any(commit.batch == batch for commit in earlier):
             return 0
-        commit = self._next(_CHANGES, batch)
+        commit = _Commit.after(earlier, _CHANGES, batch)
         stamped = self._stamp(changes, commit, offset)
-        written = self.folder.publish(commit.name, self._fold(stamped) if offset else stamped)
-        if len(self._live()) > self.compact_after:
-            self.compact()
+        written = self.folder.publish(commit.name, self._newest(stamped) if offset else stamped)
+        live = _live([*earlier, commit])
+        if len(live) > max(1, self.compact_after):
+            self._merge_batches(live)
         return written
 
     def overwrite(self, rows: DataFrame, batch: BatchId) -> None:
         """Make `rows` the whole content of the table, unless `batch` is already committed."""
         if not self.has(batch):
-            commit = self._next(_SNAPSHOT, batch)
-            self.folder.publish(commit.name, self._stamp(rows, commit, None))
+            commit = _Commit.after(self._commits(), _SNAPSHOT, batch)
+            self.folder.publish(commit.name, self._stamp(rows, commit))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys`, only those whose key is in that table."""
@@ -98,36 +141,38 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, so that reads have nothing to merge."""
-        live = self._live()
-        if len(live) > 1:
-            snapshot = replace(live[-1], number=live[-1].number + 1, kind=_SNAPSHOT)
-            self.folder.publish(snapshot.name, self._current().hint("rebalance", self.key))
+        commits = self._commits()
+        if commits and commits[-1].kind != _SNAPSHOT:
+            self._restate(commits[-1], _SNAPSHOT, self._current().hint("rebalance", self.key))
 
     def obsolete_paths(self) -> list[str]:
-        """Folders older than the last snapshot. They can go once no running read needs them."""
+        """The folders that later ones replace. They can go once no running read needs them."""
         commits = self._commits()
-        return self._paths(commits[: len(commits) - len(self._live())])
+        live = _live(commits)
+        return self._paths([commit for commit in commits if commit not in live])
 
     def _commits(self) -> list[_Commit]:
         try:
             return [_Commit.named(name) for name in self.folder.names()]
         except ValueError:
-            raise ValueError(f"{self.folder.path} holds something other than a keyed table") from None
+            problem = f"{self.folder.path} holds something other than a keyed table"
+            raise SourceError(problem) from None
 
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+    def _paths(self, commits: list[_Commit]) -> list[str]:
+        return [(self.folder / commit.name).path for commit in commits]
 
-    def _next(self, kind: str, batch: BatchId) -> _Commit:
-        commits = self._commits()
-        if not commits:
-            return _Commit(0, kind, 0, batch)
-        last = commits[-1]
-        era = last.era if last.batch.writer == batch.writer else last.era + 1
-        return _Commit(last.number + 1, kind, era, batch)
+    def _merge_batches(self, live: list[_Commit]) -> None:
+        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+        if _are_few(changes, snapshot):
+            self._restate(live[-1], _MERGED, self._newest(changes))
+        else:
+            self.compact()
 
-    def _stamp(self, rows: DataFrame, commit: _Commit, offset: str | None) -> DataFrame:
+    def _restate(self, last: _Commit, kind: str, rows: DataFrame) -> None:
+        """Commit rows that the table holds already, so the writer and its era stay the same."""
+        self.folder.publish(replace(last, number=last.number + 1, kind=kind).name, rows)
+
+    def _stamp(self, rows: DataFrame, commit: _Commit, offset: str | None = None) -> DataFrame:
         return rows.selectExpr(
             *self.schema.names,
             f"{commit.era}L AS _era",
@@ -135,33 +180,59 @@ class KeyedTable:
             f"{commit.number}L AS _commit",
         )
 
-    def _paths(self, commits: list[_Commit]) -> list[str]:
-        return [(self.folder / commit.name).path for commit in commits]
-
     def _scan(self, commits: list[_Commit]) -> DataFrame:
+        reader, first = self.folder.spark.read, commits[0]
+        if first.kind == _LINK:
+            original = (self.folder / first.name).read_json()
+            return self._stamp(conform(reader.parquet(original), self.schema, original), first)
         stored = StructType([*self.schema, *_PRECEDENCE])
-        return self.folder.spark.read.schema(stored).parquet(*self._paths(commits))
+        return reader.schema(stored).parquet(*self._paths(commits))
 
     def _current(self, keys: DataFrame | None = None) -> DataFrame:
-        live = self._live()
+        live = _live(self._commits())
         if not live:
             raise SourceError(f"there is no table at {self.folder.path}")
-        if keys is not None:
-            return self._fold(self._scan(live).join(keys.select(self.key), self.key, "left_semi"))
-        if len(live) <= 1:
-            return self._scan(live)
-        base, changes = self._scan(live[:1]), self._scan(live[1:])
-        if not fits_broadcast(changes) or 10 * estimated_bytes(changes) > estimated_bytes(base):
-            return self._fold(self._scan(live))
+
+        def wanted(commits: list[_Commit]) -> DataFrame:
+            rows = self._scan(commits)
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+
+        snapshot = wanted(live[:1])
+        if len(live) == 1:
+            return snapshot
+        batches = wanted(live[1:])
+        changes = batches if len(live) == 2 else self._newest(batches)
+        if not (self.folder / live[0].name).names():
+            return changes
+        if not (fits_broadcast(batches) and _are_few(batches, snapshot)):
+            return self._overlay(snapshot, changes)
         # With few changes, the untouched rows need no shuffle and filters reach their scan.
-        touched = changes.select(self.key)
-        merged = self._fold(base.join(touched, self.key, "left_semi").unionByName(changes))
-        return base.join(touched, self.key, "left_anti").unionByName(merged)
+        touched = F.broadcast(batches.select(self.key))
+        changed = self._overlay(snapshot.join(touched, self.key, "left_semi"), changes)
+        return snapshot.join(touched, self.key, "left_anti").unionByName(changed)
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    @property
+    def _replaced(self) -> list[str]:
+        stored = (*self.schema.names, *_PRECEDENCE.names)
+        return [name for name in stored if name not in (self.key, *self.keep_first)]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         """The newest row of each key. Each task reduces its own rows before the shuffle."""
-        replaced = [name for name in rows.columns if name not in (self.key, *self.keep_first)]
-        newest = f"max_by(struct({', '.join(replaced)}), struct({', '.join(_PRECEDENCE.names)}))"
-        kept = [F.min_by(name, "_commit").alias(name) for name in self.keep_first]
-        folded = rows.groupBy(self.key).agg(F.expr(newest).alias("newest"), *kept)
+        values, precedence = ", ".join(self._replaced), ", ".join(_PRECEDENCE.names)
+        newest = F.expr(f"max_by(struct({values}), struct({precedence})) AS newest")
+        kept = (F.min_by(name, "_commit").alias(name) for name in self.keep_first)
+        folded = rows.groupBy(self.key).agg(newest, *kept)
         return folded.select(self.key, "newest.*", *self.keep_first)
+
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """The newer row of each key, from two tables that have at most one each."""
+        old, new = (
+            f"struct({', '.join(f'{side}.{name}' for name in _PRECEDENCE.names)})"
+            for side in ("old", "new")
+        )
+        # The missing side of the outer join is all null, and null sorts first inside a struct.
+        takes_new = dict.fromkeys(self._replaced, f"{new} > {old}")
+        takes_new |= dict.fromkeys(self.keep_first, "old._commit IS NULL")
+        chosen = (f"if({test}, new.{n}, old.{n}) AS {n}" for n, test in takes_new.items())
+        both = snapshot.alias("old").join(changes.alias("new"), self.key, "full")
+        return both.selectExpr(self.key, *chosen)

@@ -25,8 +25,14 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Every message that the topic holds now."""
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The messages from the earliest on, about `batch_size` at a time."""
+    def stream(self, batch_size: int | None = None, *, in_order: bool = False) -> DataFrame:
+        """The messages from the earliest on, about `batch_size` at a time.
+
+        With `in_order` the batches follow each staff id's offsets, even if that makes them larger.
+        """
+
+    def has_single_order(self) -> bool:
+        """Whether the offsets order all messages, and not only those of each staff id."""
 
     def next_offset(self) -> int:
         """The offset from which a publisher should number new messages."""
@@ -37,7 +43,7 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic stored as Parquet. Offsets are the publisher's, and each batch lands exactly once."""
+    """A `Topic` stored as Parquet. Offsets are the publisher's; each batch lands exactly once."""
 
     folder: Folder
 
@@ -47,8 +53,12 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.folder.read(MESSAGE_SCHEMA)
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        return self.folder.stream(MESSAGE_SCHEMA, batch_size)
+    def stream(self, batch_size: int | None = None, *, in_order: bool = False) -> DataFrame:
+        # Any file may hold any offsets, so only a batch of all new files keeps the order.
+        return self.folder.stream(MESSAGE_SCHEMA, batch_size, undivided=in_order)
+
+    def has_single_order(self) -> bool:
+        return True
 
     def next_offset(self) -> int:
         if not self.folder.names():

@@ -1,17 +1,20 @@
-"""Jobs on source rows as they arrive, for results that shouldn't wait for the next export."""
+"""Jobs on source rows as they arrive, for results that shouldn't wait for the next export.
+
+Both append to their output. After `reset_progress`, give them a new output folder.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cadreflow.operators.enrich import attempts, staff_profiles
-from cadreflow.operators.joins import hot_keys, salt_ways, salted_join
+from cadreflow.operators.joins import hot_keys, salted_join, union_all
 from cadreflow.operators.sizing import fits_broadcast
 from cadreflow.schemas import (
+    BIGINT,
     INT,
     KEY,
     LOOKUP_TABLES,
@@ -20,19 +23,21 @@ from cadreflow.schemas import (
     PROFILE_TYPES,
     RECORD_TYPES,
     REGISTRATION_SCHEMA,
+    TEXT,
+    TIME,
     Assessment,
     schema_of,
 )
 from cadreflow.sources.folders import BatchId, Folder
 from cadreflow.sources.tables import read_tables, table_folder
 from cadreflow.sources.workspace import output_folder
-from cadreflow.streaming.job import StatefulJob, StreamJob, current_pass
+from cadreflow.streaming.job import StreamJob, current_pass
 
 _PAIR_FIELDS = (KEY, PRE_TEST.date, PRE_TEST.score, POST_TEST.date, POST_TEST.score)
 _PAIR_SCHEMA = schema_of({name: RECORD_TYPES[name] for name in _PAIR_FIELDS} | {"gain": INT})
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SEEN_SCHEMA = schema_of(
+    {KEY: BIGINT, "sat": TIME, "score": INT, "test": TEXT, "day": INT, "arrived_in": BIGINT}
+)
 
 
 @dataclass(kw_only=True)
@@ -44,7 +49,6 @@ class RegistrationEnricher(StreamJob):
 
     data_dir: str
     output: Folder
-    batch_size: int | None = None
 
     def read(self) -> DataFrame:
         """The profiles written so far."""
@@ -63,84 +67,87 @@ class RegistrationEnricher(StreamJob):
 
 
 @dataclass(kw_only=True)
-class PaperMatcher(StatefulJob):
+class PaperMatcher(StreamJob):
     """Pair each pre-test with the same person's post-tests of the `max_days` days after it.
 
-    Either paper may come first and however late, so every paper stays in the join's state. That
-    state is kept in RocksDB, off the heap, unless the session names another store.
+    Either paper may come first and however late, so no watermark could ever clear the state of a
+    stream-stream join. The scored papers are kept as a table beside the checkpoint instead, and
+    each batch is joined to the days of it that are in reach, with its own hot ids salted.
     """
 
     data_dir: str
     output: Folder
     max_days: int = 30
-    batch_size: int | None = None
 
     def read(self) -> DataFrame:
         """The pairs written so far."""
         return self.output.read(_PAIR_SCHEMA)
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        conf = self.output.spark.conf
-        if conf.get(_STATE_STORE, None):
-            return super().start(interval)
-        # A query copies the session's settings as it starts.
-        conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super().start(interval)
-        finally:
-            conf.unset(_STATE_STORE)
-
     def open(self) -> DataFrame:
-        salting = self._salting()
+        read_tables(self.output.spark, self.data_dir, (PRE_TEST.table, POST_TEST.table))
         self.output.create()
-        # A post-test can only match pre-tests of its own period or the one before.
-        pre = self._papers(PRE_TEST).withColumn("period", self._period(PRE_TEST))
-        reach = F.array(self._period(POST_TEST), self._period(POST_TEST) - 1)
-        post = self._papers(POST_TEST).withColumn("period", F.explode(reach))
-        deadline = F.col(PRE_TEST.date) + F.make_dt_interval(F.lit(self.max_days))
-        return (
-            salted_join(pre, post, [KEY, "period"], "inner", **salting)
-            .where(F.col(POST_TEST.date).between(F.col(PRE_TEST.date), deadline))
-            .select(*_PAIR_FIELDS, (F.col(POST_TEST.score) - F.col(PRE_TEST.score)).alias("gain"))
-        )
+        return self._arriving(PRE_TEST).unionByName(self._arriving(POST_TEST))
 
-    def is_written(self, batch: BatchId) -> bool:
-        return self.output.has(batch)
-
-    def write_result(self, rows: DataFrame, batch: BatchId) -> None:
-        self.output.append(rows, batch)
-
-    def _papers(self, test: Assessment) -> DataFrame:
+    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
+        seen = current_pass(self.progress) / "papers"
+        seen.append(rows.withColumn("arrived_in", F.lit(batch.number).cast(BIGINT)), batch)
+        new = seen.part(batch).read(_SEEN_SCHEMA)
+        first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
+        if first_day is None:
+            return
+        in_reach = F.col("day").between(first_day - self.max_days, last_day + self.max_days)
+        known = seen.read(_SEEN_SCHEMA).where(in_reach)
+        pairs = [self._pairs(new, known)]
+        if batch.number > 0:
+            pairs.append(self._pairs(known.where(F.col("arrived_in") < batch.number), new))
+        self.output.append(union_all(pairs), batch)
+
+    def _arriving(self, test: Assessment) -> DataFrame:
         folder = table_folder(self.output.spark, self.data_dir, test.table)
-        return attempts(folder.stream(test.schema, self.batch_size), test).dropna(subset=test.date)
+        return (
+            attempts(folder.stream(test.schema, self.batch_size), test)
+            .toDF(KEY, "sat", "score")
+            .where("sat IS NOT NULL")
+            .withColumns({"test": F.lit(test.table), "day": F.unix_date(F.to_date("sat"))})
+        )
 
-    def _period(self, test: Assessment) -> Column:
-        return F.floor(F.unix_date(F.to_date(test.date)) / max(1, self.max_days))
+    def _pairs(self, with_pre_tests: DataFrame, with_post_tests: DataFrame) -> DataFrame:
+        """The pairs of a pre-test from the first table and a post-test from the second."""
 
-    def _salting(self) -> dict:
-        """Which ids are split, and how. The state depends on it, so the first choice is kept."""
-        saved = current_pass(self.progress) / "salting.json"
-        if not saved.exists():
-            names = (PRE_TEST.table, POST_TEST.table)
-            pre, post = read_tables(self.output.spark, self.data_dir, names).values()
-            left, right = ([] if fits_broadcast(t) else hot_keys(t, "id") for t in (pre, post))
-            saved.write_json({"hot_left": left, "hot_right": right, "ways": salt_ways(pre)})
-        return saved.read_json()
+        def papers_of(test: Assessment, papers: DataFrame) -> DataFrame:
+            return papers.where(F.col("test") == test.table).selectExpr(
+                KEY,
+                f"sat AS {test.date}",
+                f"score AS {test.score}",
+                f"floor(day / {max(1, self.max_days)}) AS period",
+            )
 
+        # A post-test can only match pre-tests of its own period or the one before.
+        pre, post = papers_of(PRE_TEST, with_pre_tests), papers_of(POST_TEST, with_post_tests)
+        post = post.withColumn("period", F.expr("explode(array(period, period - 1))"))
+        on = [KEY, "period"]
+        if fits_broadcast(with_pre_tests):
+            candidates = post.join(F.broadcast(pre), on)
+        elif fits_broadcast(with_post_tests):
+            candidates = pre.join(F.broadcast(post), on)
+        else:
+            hot_pre, hot_post = hot_keys(pre, KEY), hot_keys(post, KEY)
+            candidates = salted_join(pre, post, on, "inner", hot_left=hot_pre, hot_right=hot_post)
 
-def _results(
-    job: type[RegistrationEnricher | PaperMatcher], data_dir: str, work: Folder, **settings
-) -> DataFrame:
-    stream = job(data_dir=data_dir, output=work / "table", progress=work / "progress", **settings)
-    stream.run()
-    return stream.read()
+        deadline = F.col(PRE_TEST.date) + F.make_dt_interval(F.lit(self.max_days))
+        gain = F.col(POST_TEST.score) - F.col(PRE_TEST.score)
+        in_time = F.col(POST_TEST.date).between(F.col(PRE_TEST.date), deadline)
+        return candidates.where(in_time).select(*_PAIR_FIELDS, gain.alias("gain"))
 
 
 def stream_enrich_registrations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each registration with its lookup names, periods and province code, built as a stream."""
-    return _results(RegistrationEnricher, data_dir, output_folder(spark, output, "profiles"))
+    work = output_folder(spark, output, "profiles")
+    job = RegistrationEnricher(data_dir=data_dir, output=work / "table", progress=work / "progress")
+    job.run()
+    return job.read()
 
 
 def stream_test_pairs(
@@ -148,4 +155,8 @@ def stream_test_pairs(
 ) -> DataFrame:
     """Pairs of pre-test and post-test with their gain, while a course is still running."""
     work = output_folder(spark, output, "paper_pairs")
-    return _results(PaperMatcher, data_dir, work, max_days=max_days)
+    job = PaperMatcher(
+        data_dir=data_dir, output=work / "table", progress=work / "progress", max_days=max_days
+    )
+    job.run()
+    return job.read()

@@ -38,11 +38,15 @@ class Chain:
         raw: Topic | None = None,
         curated: Topic | None = None,
         clock: datetime | None = None,
+        batch_size: int | None = None,
     ) -> Chain:
         """A chain that keeps its progress, its quarantine and any topic not given in `work`."""
         raw, curated = raw or FolderTopic(work / "raw"), curated or FolderTopic(work / "curated")
-        curation = Curation(raw=raw, curated=curated, progress=work / "curation_progress")
-        return cls(curation, Consumer.within(work, curated, table, clock=clock))
+        progress = work / "curation_progress"
+        return cls(
+            Curation(raw=raw, curated=curated, progress=progress, batch_size=batch_size),
+            Consumer.within(work, curated, table, clock=clock, batch_size=batch_size),
+        )
 
     def drain(self) -> None:
         """Carry all that the raw topic holds into the table, and stop."""

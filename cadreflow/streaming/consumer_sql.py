@@ -34,5 +34,6 @@ HALTED_TABLE_SQL = upserted_sql(f"""
     halt AS (FROM batched WHERE reasons IS NOT NULL ORDER BY msg_offset LIMIT 1)
     FROM batched m WHERE NOT EXISTS (
         FROM halt
-        WHERE if(halt.reasons = 'malformed', m.msg_offset >= halt.msg_offset, m.batch >= halt.batch))
+        WHERE if(halt.reasons = 'malformed',
+                 m.msg_offset >= halt.msg_offset, m.batch >= halt.batch))
 """)

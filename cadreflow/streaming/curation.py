@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +44,12 @@ class Curation(StreamJob):
     raw: Topic
     curated: Topic
     dropped: Folder | None = None
-    batch_size: int | None = None
+    needs_order: ClassVar[bool] = False
 
     def open(self) -> DataFrame:
         self.raw.create()
         self.curated.create()
-        return self.raw.stream(self.batch_size)
+        return self.raw.stream(self.batch_size, in_order=self.needs_order)
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         messages = spread(rows, "msg_offset")
@@ -67,11 +68,12 @@ class ChangeFilter(Curation):
     Each id's last record is kept beside the checkpoint, in a table and not in a per-key state
     function, so that the messages of a very busy id are compared in parallel.
 
-    Batches follow the offsets on a broker, and in a folder as long as no `batch_size` divides its
-    files. A message that does turn up after a later one of its id is superseded and not passed
-    on, which leaves the reporting table the same.
+    Batches follow the offsets. Should a publisher add a message below an offset that its staff id
+    has already passed, it is superseded and held back, which leaves the reporting table the same.
     """
 
+    needs_order = True
+
     def _pass_on(self, records: DataFrame, batch: BatchId) -> None:
         last_seen = KeyedTable(current_pass(self.progress) / "last_seen", _LAST_SEEN_SCHEMA, KEY)
         if last_seen.has(batch):

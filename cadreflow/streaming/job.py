@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cadreflow.settings import require_positive
 from cadreflow.sources.folders import BatchId, Folder
 
 _PASS = "pass-"
@@ -41,15 +42,19 @@ def current_pass(progress: Folder) -> Folder:
 
 @dataclass(kw_only=True)
 class StreamJob(ABC):
-    """A stream whose micro-batches are written by `write_batch`.
+    """A stream whose micro-batches, of about `batch_size` rows, are written by `write_batch`.
 
     Spark saves progress only after `write_batch` returns, and otherwise repeats the batch with
     the same rows and id. The sinks skip an id that they already hold.
     """
 
     progress: Folder
+    batch_size: int | None = None
     output_mode: ClassVar[str] = "append"
 
+    def __post_init__(self) -> None:
+        require_positive(batch_size=self.batch_size)
+
     @abstractmethod
     def open(self) -> DataFrame:
         """Prepare the outputs and return the stream to process."""

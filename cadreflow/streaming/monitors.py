@@ -47,7 +47,6 @@ class IngestMonitor(StatefulJob):
     topic: Topic
     output: Folder
     window: str = "15 minutes"
-    batch_size: int | None = None
     output_mode = "update"
 
     @property
@@ -90,7 +89,6 @@ class ExportRunMonitor(StatefulJob):
     topic: Topic
     output: Folder
     gap_seconds: int = 900
-    batch_size: int | None = None
     output_mode = "update"
 
     @property

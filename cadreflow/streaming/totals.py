@@ -42,7 +42,6 @@ class RegionTotals(StreamJob):
 
     topic: Topic
     output: Folder
-    batch_size: int | None = None
 
     @property
     def _people(self) -> KeyedTable:
@@ -64,29 +63,30 @@ class RegionTotals(StreamJob):
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         if self._people.has(batch):
             return
-        with cached(self._moves(rows)) as moves:
+        with cached(_latest_standings(rows)) as arrived, cached(self._moves(arrived)) as moves:
             # The people go last: until they are written, a repeat finds the same moves.
             self._totals.overwrite(_shifted(self._totals.read(), moves), batch)
             self._people.upsert(moves, batch)
 
-    def _moves(self, messages: DataFrame) -> DataFrame:
+    def _moves(self, arrived: DataFrame) -> DataFrame:
         """Per staff id with a newer record: its new ``standing`` and its ``former`` one."""
-        standing = F.struct(
-            "msg_offset",
-            F.struct(*_REGION.names).alias("region"),
-            F.when(F.col("posttestdate").isNotNull(), F.col("posttestscore")).alias("post_score"),
-        )
-        arrived = (
-            accepted(validate(spread(messages, "msg_offset")))
-            .groupBy(KEY)
-            .agg(F.max_by(standing, "msg_offset").alias("standing"))
-        )
-        counted = self._people.read().withColumnRenamed("standing", "former")
+        counted = self._people.read(keys=arrived).withColumnRenamed("standing", "former")
         return arrived.join(counted, KEY, "left").where(
             "former IS NULL OR standing.msg_offset > former.msg_offset"
         )
 
 
+def _latest_standings(messages: DataFrame) -> DataFrame:
+    """Per staff id, all that the totals need of its last accepted message."""
+    standing = F.struct(
+        "msg_offset",
+        F.struct(*_REGION.names).alias("region"),
+        F.when(F.col("posttestdate").isNotNull(), F.col("posttestscore")).alias("post_score"),
+    )
+    records = accepted(validate(spread(messages, "msg_offset")))
+    return records.groupBy(KEY).agg(F.max_by(standing, "msg_offset").alias("standing"))
+
+
 def _shifted(totals: DataFrame, moves: DataFrame) -> DataFrame:
     """The totals with each move's former standing taken out and its new one added."""
     steps = (
@@ -108,7 +108,9 @@ def _shifted(totals: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def stream_region_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_region_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Trainees and mean post-test score per year and province, from the curated topic."""
     work = output_folder(spark, output, "region_totals")
     topic = stored_topic(spark, data_dir, CURATED_TOPIC)

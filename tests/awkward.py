@@ -116,7 +116,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"id": number, lookup.name_column: name} for number, name in enumerate(PROVINCES)
         ]
     for test in ASSESSMENTS:
-        sitters = dice.choices([*IDS, None, 999], k=50) + [BUSY_ID] * (25 if test == PRE_TEST else 2)
+        sitters = dice.choices([*IDS, None, 999], k=50)
+        sitters += [BUSY_ID] * (25 if test == PRE_TEST else 2)
         papers = [_paper(dice, staffid, test.questions) for staffid in sitters]
         tables[test.table] = papers + dice.choices(papers, k=8)
     tables[RAW_TOPIC], tables[CURATED_TOPIC] = _topic(dice, clean=0), _topic(dice, clean=130)

@@ -94,6 +94,7 @@ def failing_after(owner: type, method: str, calls: int = 1):
             raise RuntimeError("stopped on purpose")
         return result
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, dying)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

@@ -69,5 +69,6 @@ def as_if_large(spark, monkeypatch):
 @pytest.fixture
 def database(spark):
     """An empty Derby database in this process's memory. It needs no server."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=4)

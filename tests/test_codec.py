@@ -39,7 +39,8 @@ def python_verdict(value):
 def test_exactly_the_standard_objects_are_kept(spark):
     dice = random.Random(3)
     pieces = [*'{}[]",:\\ \t\n-+.e01a', "null", "true", '"staffid"', '"damaged"', "]}", "", ""]
-    seeds = ['{"staffid": 1, "a": [1.5, {"b": "c\\n"}], "age": null}', "{}", '[1, "a"]', '"a"', "12"]
+    seeds = ['{"staffid": 1, "a": [1.5, {"b": "c\\n"}], "age": null}']
+    seeds += ["{}", '[1, "a"]', '"a"', "12"]
     values = [*NOT_OBJECTS, *ODD_OBJECTS]
     for _ in range(20_000):
         text = dice.choice(seeds)
@@ -106,7 +107,8 @@ def test_strings_are_told_from_the_values_that_they_look_like(spark):
         spark, {RAW_TOPIC: topic(spark, [value]), CURATED_TOPIC: topic(spark, [])}
     )
     kinds = dict(rows_of(drift, "field_name", "json_kind"))
-    assert kinds == dict(a="string", b="number", c="string", d="array", s="boolean") | {"e:": "string"}
+    strings = dict.fromkeys(["a", "c", "e:"], "string")
+    assert kinds == strings | {"b": "number", "d": "array", "s": "boolean"}
 
 
 RECORDS = st.fixed_dictionaries(

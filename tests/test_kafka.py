@@ -23,6 +23,7 @@ from cadreflow.sources.reporting_table import ReportingTable
 from cadreflow.sources.topics import open_topic
 from cadreflow.streaming.chain import Chain
 from cadreflow.streaming.chain_sql import TABLE_FROM_SOURCE_SQL
+from cadreflow.streaming.consumer import StrictConsumer
 from tests.builders import DAY_ONE, rows_of, spark_settings
 from tests.comparison import assert_matches_sql
 
@@ -47,9 +48,10 @@ def connector(spark, tmp_path_factory):
     root, demanded = str(tmp_path_factory.mktemp("broker")), dict(CLIENT_OPTIONS)
 
     def records(topic):
-        for file in sorted(Path(root).glob(f"{topic}.*")):
-            for offset, value in enumerate(pickle.loads(file.read_bytes())):
-                yield offset, datetime(2025, 1, 1), None if value is None else value.encode()
+        for partition, file in enumerate(sorted(Path(root).glob(f"{topic}.*"))):
+            for offset, text in enumerate(pickle.loads(file.read_bytes())):
+                value = None if text is None else text.encode()
+                yield partition, offset, datetime(2025, 1, 1), value
 
     class Client:
         def __init__(self, topic):
@@ -86,7 +88,7 @@ def connector(spark, tmp_path_factory):
             return self.options[option]
 
         def schema(self):
-            return "offset long, timestamp timestamp, value binary"
+            return "partition int, offset long, timestamp timestamp, value binary"
 
         def writer(self, schema, overwrite):
             return Writer(self.topic("topic"))
@@ -141,7 +143,8 @@ def test_contradictory_settings_are_refused(settings):
 
 def test_without_a_broker_the_check_says_that_it_used_folders(spark, awkward_dir):
     assert rows_of(secured_topic_access(spark, awkward_dir)) == [
-        (topic, "folder", None, None, 450, 450, 0, 0) for topic in ("training_curated", "training_raw")
+        (topic, "folder", None, None, 450, 450, 0, 0)
+        for topic in ("training_curated", "training_raw")
     ]
 
 
@@ -162,3 +165,6 @@ def test_each_staff_id_keeps_its_order_through_partitioned_topics(spark, awkward
         raw, curated = open_topic(spark, "kafka:raw"), open_topic(spark, "kafka:curated")
     Chain.within(work, table, raw, curated, DAY_ONE).load(awkward_dir)
     assert_matches_sql(table.read(), TABLE_FROM_SOURCE_SQL, awkward_dir)
+
+    with pytest.raises(ValueError, match="single partition"):
+        StrictConsumer(topic=curated, table=table, progress=work / "strict").run()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadreflow.operators.components import connected_components
-from cadreflow.operators.joins import hot_keys, lookup_join, salted_join
+from cadreflow.operators.groups import in_shared_groups
+from cadreflow.operators.joins import hot_keys, left_join_all, lookup_join, salted_join
 from cadreflow.operators.numbering import POSITION, number_rows
 from cadreflow.operators.sequences import versions, with_previous
 from tests.builders import rows_of
@@ -28,14 +29,35 @@ def test_a_salted_join_equals_the_plain_join(spark, how):
     right = [(dice.choice([None, 1, 2, 2, 3, 5]), dice.randrange(5)) for _ in range(60)]
     left = spark.createDataFrame(left, "k long, a int")
     right = spark.createDataFrame(right, "k long, b int")
-    salted = salted_join(left, right, ["k"], how, hot_left=[None, 1, 4], hot_right=[1, 2, 5, None])
+    hot_left, hot_right = {None: 32, 1: 32, 3: 2, 4: 32}, {1: 32, 2: 32, 3: 7, 5: 32, None: 32}
+    salted = salted_join(left, right, ["k"], how, hot_left=hot_left, hot_right=hot_right)
     assert rows_of(salted) == rows_of(left.join(right, "k", how))
 
 
+def test_joining_several_tables_at_once_equals_the_plain_joins(spark):
+    dice = random.Random(6)
+    rows = spark.range(6).toDF("k")
+    a, b = (
+        spark.createDataFrame([(k, dice.randrange(4)) for k in keys], f"k long, {name} int")
+        for name, keys in (("a", [1] * 30 + [2, 2, 3, None]), ("b", [2, 4] * 15 + [1, 1, 9]))
+    )
+    joined = left_join_all(rows, [(a, {1: 32}), (b, {2: 5, 4: 32, 9: 3})], "k")
+    assert rows_of(joined) == rows_of(rows.join(a, "k", "left").join(b, "k", "left"))
+
+
+def test_rows_get_the_facts_of_their_group_and_a_large_group_is_divided(spark):
+    group = F.expr("CASE WHEN id < 2000 THEN 0 WHEN id < 2002 THEN 1 WHEN id < 2990 THEN id END")
+    shared = in_shared_groups(spark.range(3000).withColumn("k", group), "k", last=F.max("id"))
+    expected = [(n, 2000, 1999) for n in range(2000)] + [(2000, 2, 2001), (2001, 2, 2001)]
+    assert rows_of(shared, "id", "size", "last") == expected
+    assert largest_partition(shared) < 900
+
+
 @pytest.mark.parametrize("hot", [1, None])
 def test_a_lookup_join_divides_a_hot_key_among_the_tasks(spark, hot):
-    rows = spark.range(3000).withColumn("k", F.when(F.col("id") < 2000, hot).otherwise(F.col("id")))
-    assert hot_keys(rows, "k") == [hot]
+    key = F.when(F.col("id") < 2000, hot).otherwise(F.col("id"))
+    rows = spark.range(3000).withColumn("k", key)
+    assert hot_keys(rows, "k") == {hot: 32}
     joined = lookup_join(rows, spark.range(2500).selectExpr("id AS k", "-id AS name"), "k")
     assert joined.where("name = -k").count() == (2500 if hot else 500)
     assert joined.count() == 3000

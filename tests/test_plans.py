@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -30,13 +31,22 @@ def steps(plan, name):
 
 def test_enrichment_shuffles_each_large_table_once_and_no_replies(spark, sample_dir, plan_of):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" not in plan_of(enrich_registrations(spark, sample_dir))
         plan = plan_of(enrich_registrations(spark, sample_dir))
+    assert "Broadcast" not in plan
     exchanges = re.findall(r"^\(\d+\) Exchange\n(.*)\n(.*)", plan, re.MULTILINE)
     assert sum("hashpartitioning(staffid" in arguments for _, arguments in exchanges) == 5
     assert not any("question_" in columns for columns, _ in exchanges)
 
 
+def test_papers_over_the_limit_are_not_broadcast_however_few_columns_remain(
+    spark, sample_dir, plan_of
+):
+    limit = Path(sample_dir, "pre_test.parquet").stat().st_size - 1
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        plan = plan_of(enrich_registrations(spark, sample_dir))
+    assert (steps(plan, "BroadcastHashJoin"), steps(plan, "SortMergeJoin")) == (4, 4)
+
+
 def test_small_lookups_are_broadcast(spark, sample_dir, plan_of):
     plan = plan_of(enrich_registrations(spark, sample_dir))
     assert "hashpartitioning(facility_id" not in plan
@@ -48,7 +58,9 @@ def test_small_lookups_are_broadcast(spark, sample_dir, plan_of):
     [lambda rows: encode(decode(rows)), lambda rows: accepted(validate(rows)).where("staffid > 0")],
     ids=["curation", "validation"],
 )
-def test_messages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, sample_dir, plan_of, transform):
+def test_messages_are_parsed_once_in_the_jvm_without_a_shuffle(
+    spark, sample_dir, plan_of, transform
+):
     plan = plan_of(transform(read_table(spark, sample_dir, RAW_TOPIC)))
     assert plan.count("from_json(") == 1
     assert "Python" not in plan and "Exchange" not in plan
@@ -60,7 +72,8 @@ def test_audits_of_both_routes_parse_once(spark, sample_dir, plan_of, job):
 
 
 def test_columns_and_filters_reach_the_scan(spark, sample_dir, plan_of):
-    assert "ReadSchema: struct<reg_date:timestamp_ntz>" in plan_of(financial_year_audit(spark, sample_dir))
+    audit = plan_of(financial_year_audit(spark, sample_dir))
+    assert "ReadSchema: struct<reg_date:timestamp_ntz>" in audit
     ranking = plan_of(facility_ranking(spark, sample_dir))
     assert re.search(r"PushedFilters: .*IsNotNull\(isocode\)", ranking)
     assert steps(ranking, "WindowGroupLimit") == 2

@@ -42,6 +42,7 @@ STATED_IN_SQL = {
     export.enrich_registrations: export_sql.ENRICHED_REGISTRATIONS_SQL,
     export.export_raw_messages: export_sql.EXPORTED_MESSAGES_SQL,
     export.export_incremental: export_sql.DUE_RECORDS_SQL,
+    export.export_out_of_date: export_sql.OUT_OF_DATE_RECORDS_SQL,
     export.export_single_page: export_sql.MIDDLE_PAGE_SQL,
     export.export_page_log: export_sql.PAGE_LOG_SQL,
     custom_export.export_custom_query: export_sql.RECENT_REGISTRATIONS_SQL,
@@ -67,6 +68,8 @@ STATED_IN_SQL = {
     message_audits.upsert_batch_log: message_audits_sql.BATCH_LOG_SQL,
     message_audits.stage_counts: message_audits_sql.STAGE_COUNTS_SQL,
     message_audits.bypass_difference: message_audits_sql.BYPASS_DIFFERENCE_SQL,
+    message_audits.rejection_summary: message_audits_sql.REJECTION_SUMMARY_SQL,
+    message_audits.blocked_staff: message_audits_sql.BLOCKED_STAFF_SQL,
     history.upsert_change_feed: history_sql.CHANGE_FEED_SQL,
     history.staff_history: history_sql.STAFF_HISTORY_SQL,
     history.target_as_of: history_sql.TABLE_AS_OF_SQL,
@@ -83,6 +86,7 @@ STATED_IN_SQL = {
     table_care.source_target_reconcile: table_care_sql.DISAGREEMENTS_SQL,
     table_care.target_derived_repair: table_care_sql.REPAIRED_ROWS_SQL,
     table_care.target_age_migration: table_care_sql.CONVERTED_AGES_SQL,
+    table_care.target_prune_deleted: table_care_sql.DELETED_STAFF_SQL,
     reports.trainees_by_period_region: reports_sql.PERIOD_REGION_TOTALS_SQL,
     reports.learning_gain: reports_sql.LEARNING_GAIN_SQL,
     reports.training_funnel: reports_sql.SPONSOR_FUNNEL_SQL,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadreflow.schemas import BIGINT, REPORTING_TABLE, TEXT, schema_of
-from cadreflow.sources.folders import BatchId
+from cadreflow.sources.folders import BatchId, Folder
 from cadreflow.sources.keyed_table import KeyedTable
 from cadreflow.sources.layout import read_arranged, write_arranged
 from cadreflow.sources.tables import SourceError, read_table
@@ -70,7 +70,8 @@ def test_tables_take_their_declared_columns_and_types(spark):
 
 def test_the_highest_offset_wins_in_whichever_batch_it_comes(table):
     table.create()
-    assert upsert(table, "a", 0, (1, "old", "first", 5), (1, None, "first", 9), (2, "x", None, 1)) == 2
+    first = [(1, "old", "first", 5), (1, None, "first", 9), (2, "x", None, 1)]
+    assert upsert(table, "a", 0, *first) == 2
     upsert(table, "a", 1, (1, "late", "second", 7), (2, "y", "second", 2))
     assert rows_of(table.read()) == [(1, None, "first"), (2, "y", None)]
 
@@ -104,10 +105,40 @@ def test_few_changes_to_a_large_snapshot(spark, table):
     table.create(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v", "'0' AS born"))
     upsert(table, "a", 0, (5, "changed", "1", 1), (-1, "added", "1", 2))
     assert table.read().count() == 20_001
-    assert rows_of(table.read().where("length(v) < 32")) == [(-1, "added", "1"), (5, "changed", "0")]
+    changed = rows_of(table.read().where("length(v) < 32"))
+    assert changed == [(-1, "added", "1"), (5, "changed", "0")]
     assert rows_of(table.read(keys=spark.sql("SELECT 5L AS k"))) == [(5, "changed", "0")]
 
 
+def test_few_changes_are_merged_without_rewriting_a_large_snapshot(spark, table):
+    table.create(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v", "'0' AS born"))
+    for number in range(8):
+        label = f"batch {number}"
+        upsert(table, "a", number, (5, label, label, -abs(number - 4)), (-1, label, label, number))
+    assert sum(".snapshot." in name for name in table.folder.names()) == 1
+    assert len(table.folder.names()) - len(table.obsolete_paths()) <= table.compact_after
+    assert table.read().count() == 20_001
+    changed = rows_of(table.read().where("length(v) < 32"))
+    assert changed == [(-1, "batch 7", "batch 0"), (5, "batch 4", "0")]
+
+
+def test_a_clone_leaves_its_original_alone_and_outgrows_it(spark, table, tmp_path):
+    original = Folder(spark, str(tmp_path / "an original"))
+    before = [(1, "a", None), (2, "b", "0")]
+    save(spark.createDataFrame(before, SCHEMA), original)
+    table.create_as_clone(original)
+    assert rows_of(table.read()) == before
+
+    upsert(table, "a", 0, (1, None, "1", -7), (3, "c", "1", 1))
+    table.create_as_clone(original)
+    after = [(1, None, None), (2, "b", "0"), (3, "c", "1")]
+    assert (rows_of(table.read()), rows_of(original.read(SCHEMA))) == (after, before)
+
+    table.compact()
+    assert rows_of(table.read()) == after
+    assert all(table.folder.path in file for file in table.read().inputFiles())
+
+
 def test_a_folder_with_other_content_is_not_taken_for_a_table(spark, table):
     save(spark.range(1), table.folder)
     with pytest.raises(ValueError, match="other than a keyed table"):
