@@ -52,6 +52,7 @@ _OPTIONS = {
     "differing-from": {"help": "export only what this reporting table lacks or has wrong"},
     "loose-marking": {"action": "store_true", "help": "ignore case and trailing spaces in replies"},
     "changes-only": {"action": "store_true", "help": "leave out unchanged records"},
+    "integer-age": {"action": "store_true", "help": "store age as an integer and not as text"},
     "no-create-table": {"action": "store_true", "help": "fail if the table is absent"},
     "stop-on-error": {"action": "store_true", "help": "halt at the first bad message"},
 }
@@ -76,7 +77,7 @@ _COMMANDS = {
     ),
     commands.reset: ("progress", ""),
     commands.land: ("source output", "tables"),
-    commands.create_table: ("table", "source"),
+    commands.create_table: ("table", "source integer-age"),
     commands.create_indexes: ("table", ""),
     commands.compact: ("table", ""),
     commands.watch: ("", ""),

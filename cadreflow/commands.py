@@ -11,14 +11,21 @@ from cadreflow.catalog import BATCH_JOBS, SOURCE_VIEWS, TOPIC_VIEWS, job_setting
 from cadreflow.functions.scoring import Marking
 from cadreflow.plans.custom_export import choose_statement, export_statement
 from cadreflow.plans.export import due_since_last_load, export_records, out_of_date_in
-from cadreflow.schemas import CURATED_TOPIC, RAW_TOPIC, REPORTING_TABLE, SOURCE_TABLES
+from cadreflow.schemas import (
+    CURATED_TOPIC,
+    INTEGER_AGE_SCHEMA,
+    RAW_TOPIC,
+    REPORTING_SCHEMA,
+    REPORTING_TABLE,
+    SOURCE_TABLES,
+)
 from cadreflow.settings import STRICT_BATCH_SIZE
 from cadreflow.sources.database import Database, land_tables
 from cadreflow.sources.database_table import DatabaseTable
 from cadreflow.sources.folders import Folder
 from cadreflow.sources.locations import Inputs, open_table
 from cadreflow.sources.reporting_table import ReportingTable
-from cadreflow.sources.tables import read_table, read_tables
+from cadreflow.sources.tables import SourceError, conform, read_tables, stored_table
 from cadreflow.sources.topics import open_topic
 from cadreflow.sources.workspace import save
 from cadreflow.streaming.chain import Chain
@@ -113,13 +120,18 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def create_table(spark: SparkSession, args: Namespace) -> None:
     """Create the reporting table if it is absent: empty, or as a copy of that in a source."""
-    rows = read_table(spark, args.source, REPORTING_TABLE) if args.source else None
-    open_table(spark, args.table).create(rows)
+    definition = INTEGER_AGE_SCHEMA if args.integer_age else REPORTING_SCHEMA
+    rows = None
+    if args.source:
+        rows = conform(stored_table(spark, args.source, REPORTING_TABLE), definition, args.source)
+    open_table(spark, args.table, definition).create(rows)
 
 
 def create_indexes(spark: SparkSession, args: Namespace) -> None:
     """Index a reporting table in a database by year, province code and registration date."""
-    table = DatabaseTable(Database.configured(spark, args.table, "target"))
+    table = open_table(spark, args.table)
+    if not isinstance(table, DatabaseTable):
+        raise SourceError("a table in a folder has no indexes; run target_layout_read instead")
     print(f"indexes added on: {', '.join(table.create_indexes()) or 'none'}")
 
 

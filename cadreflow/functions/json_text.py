@@ -26,6 +26,9 @@ _STANDARD = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    # By default a long number or deep nesting anywhere would make the whole text count as damaged.
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 # Random, so that no message can imitate the envelope that `_parse_whole` puts around it.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +19,17 @@ from cadreflow.operators.joins import (
     union_all,
     with_lookups,
 )
-from cadreflow.operators.sizing import fits_broadcast
+from cadreflow.operators.sizing import fits_broadcast, is_tiny
 from cadreflow.schemas import (
     ASSESSMENTS,
+    FIELDS,
     KEY,
     LOOKUPS,
     PAPER_TABLES,
     PROFILE_FIELDS,
     SCORE_FIELDS,
     Assessment,
+    Lookup,
 )
 from cadreflow.sources.workspace import materialize
 
@@ -50,14 +52,28 @@ def staff_details(registration: DataFrame) -> DataFrame:
     return named.drop("first_name", "last_name")
 
 
-def staff_profiles(tables: Tables) -> DataFrame:
-    """One row per registration, with its lookup names, periods and province code."""
+def _with_names(staff: DataFrame, tables: Tables, lookups: Iterable[Lookup]) -> DataFrame:
     names = {
         lookup.foreign_key: tables[lookup.table].withColumnRenamed("id", lookup.foreign_key)
-        for lookup in LOOKUPS
+        for lookup in lookups
     }
-    named = with_lookups(staff_details(tables["registration"]), names)
-    return named.withColumns(derived_columns()).selectExpr(*PROFILE_FIELDS)
+    return with_lookups(staff, names)
+
+
+def joined_profiles(tables: Tables, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The registrations, put through a `join` by staff id, with their names, periods and code.
+
+    What needs no shuffle of its own is added after `join`, so that its shuffle needn't carry it.
+    """
+    small = [lookup for lookup in LOOKUPS if fits_broadcast(tables[lookup.table])]
+    large = [lookup for lookup in LOOKUPS if lookup not in small]
+    staff = _with_names(staff_details(tables["registration"]), tables, large)
+    return _with_names(join(staff), tables, small).withColumns(derived_columns())
+
+
+def staff_profiles(tables: Tables) -> DataFrame:
+    """One row per registration, with its lookup names, periods and province code."""
+    return joined_profiles(tables, lambda staff: staff).selectExpr(*PROFILE_FIELDS)
 
 
 def attempts(papers: DataFrame, test: Assessment, marking: Marking = Marking.EXACT) -> DataFrame:
@@ -97,7 +113,7 @@ def with_attempts(staff: DataFrame, tables: Tables, marking: Marking = Marking.E
     A test that wasn't taken has a null date and the score 0.
     """
     scored = {test.table: attempts(tables[test.table], test, marking) for test in ASSESSMENTS}
-    if all(fits_broadcast(tables[name]) for name in PAPER_TABLES):
+    if all(is_tiny(tables[name]) for name in PAPER_TABLES):
         for papers in scored.values():
             staff = staff.join(F.broadcast(papers), KEY, "left")
     else:
@@ -108,7 +124,8 @@ def with_attempts(staff: DataFrame, tables: Tables, marking: Marking = Marking.E
 
 def training_records(tables: Tables, marking: Marking = Marking.EXACT) -> DataFrame:
     """The 28-column record of each registration, once for every combination of its papers."""
-    return with_attempts(staff_profiles(tables), tables, marking)
+    records = joined_profiles(tables, lambda staff: with_attempts(staff, tables, marking))
+    return records.selectExpr(*FIELDS)
 
 
 def with_latest_attempts(staff: DataFrame, scored: Mapping[Assessment, DataFrame]) -> DataFrame:

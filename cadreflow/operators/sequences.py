@@ -2,8 +2,8 @@
 
 A window per staff id would do that, and one id may own a third of a topic. So the offsets are cut
 into blocks. A first window works within each id and block. A second one, per id, sees only the
-two ends of each block and carries what crosses the borders. With the width from `block_width`,
-neither window holds more than about twice the square root of the topic's offset range.
+two ends of each block and carries what crosses the borders. The cuts are quantiles of the offsets,
+so the blocks are even however the offsets are spaced.
 
 Inputs have the columns ``staffid``, ``msg_offset`` and ``record``, a struct of the values.
 """
@@ -11,34 +11,40 @@ Inputs have the columns ``staffid``, ``msg_offset`` and ``record``, a struct of
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadreflow.operators.joins import shuffled
+from cadreflow.operators.sizing import parts_for_all_tasks
 from cadreflow.schemas import KEY
 from cadreflow.sources.workspace import materialize
 
-MIN_BLOCK_WIDTH = 1024
+# More blocks than this would need a large quantile sketch and balance the tasks no better.
+_MOST_BLOCKS = 8192
 
 
-def block_width(messages: DataFrame) -> int:
-    """The width that balances the two windows. Reads only the offsets."""
-    low, high = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    return max(MIN_BLOCK_WIDTH, math.isqrt(high - low) if low is not None else 0)
+def offset_cuts(messages: DataFrame) -> list[float]:
+    """Offsets that divide `messages` into blocks of about equal size. Reads only that column."""
+    blocks = min(_MOST_BLOCKS, parts_for_all_tasks(messages.sparkSession))
+    shares = [number / blocks for number in range(1, blocks)]
+    return messages.approxQuantile("msg_offset", shares, relativeError=0.25 / blocks)
 
 
-def _block(width: int) -> Column:
-    return F.expr(f"msg_offset div {width}")
+def _in_blocks(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    splits = [-math.inf, *sorted(set(cuts) or {0}), math.inf]
+    return Bucketizer(splits=splits, inputCol="msg_offset", outputCol="_block").transform(rows)
 
 
-def with_previous(rows: DataFrame, width: int) -> DataFrame:
+def with_previous(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """Add ``previous``, the record of the staff id's row before; null for its first row.
 
     A row with a null offset comes before all others, which suits a stored starting state.
     """
     in_block = Window.partitionBy(KEY, "_block").orderBy("msg_offset")
-    local = rows.withColumn("_block", _block(width)).withColumns(
+    local = _in_blocks(rows, cuts).withColumns(
         {"previous": F.lag("record").over(in_block), "_next": F.lead("msg_offset").over(in_block)}
     )
     at_end = F.col("previous").isNull() | F.col("_next").isNull()
@@ -47,13 +53,13 @@ def with_previous(rows: DataFrame, width: int) -> DataFrame:
     return local.where(~at_end).unionByName(ends).drop("_block", "_next")
 
 
-def versions(rows: DataFrame, width: int) -> DataFrame:
+def versions(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """Collapse each run of equal records of a staff id into one row. `rows` also have msg_time.
 
     Returns staffid, record, version_no, from_offset, from_time, to_offset and messages, where
     to_offset is the offset at which the next version starts.
     """
-    pieces = materialize(_runs_within_blocks(rows, width))
+    pieces = materialize(_runs_within_blocks(rows, cuts))
     at_end = (F.col("piece_no") == 1) | F.col("to_offset").isNull()
     ends = _number_block_ends(pieces.where(at_end))
 
@@ -74,11 +80,11 @@ def versions(rows: DataFrame, width: int) -> DataFrame:
     return joined_ends.select(*columns).unionByName(middles.select(*columns))
 
 
-def _runs_within_blocks(rows: DataFrame, width: int) -> DataFrame:
+def _runs_within_blocks(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """One row per piece: the part of a run that lies in one block."""
     block = Window.partitionBy(KEY, "_block")
     in_block = block.orderBy("msg_offset")
-    marked = rows.withColumn("_block", _block(width)).withColumns(
+    marked = _in_blocks(rows, cuts).withColumns(
         {
             "place": F.row_number().over(in_block),
             "block_size": F.count("*").over(block),

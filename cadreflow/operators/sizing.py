@@ -2,25 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A Parquet row group cannot be split, so files with less than this per core leave cores idle.
 _BYTES_TO_FILL_A_CORE = 32 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
+# About how many times larger a row of a few numbers is in a hash table than in a Parquet file.
+_PACKING = 5
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: file sizes for stored tables, very large if unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Ask this of a stored table with all its columns, for which the estimate is the true file size.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Like `fits_broadcast` with a margin, for tables of short rows that Parquet packs tightly."""
+    return _PACKING * estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def parts_for_all_tasks(spark: SparkSession) -> int:
+    """Into how many parts to divide a hot group so that they reach every shuffle partition."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:

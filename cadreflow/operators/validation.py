@@ -12,41 +12,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadreflow.functions.records import labels_that_hold
+from cadreflow.functions.text import strict_integer
 from cadreflow.functions.times import strict_time
-from cadreflow.operators.codec import computed_once, integer_field, parse
+from cadreflow.operators.codec import computed_once, parse
 from cadreflow.schemas import (
     BIGINT,
-    INTEGER_FIELDS,
+    FIELDS,
     KEY,
+    REPORTING_SCHEMA,
     SCORE_FIELDS,
     TEXT,
     TEXT_LIMITS,
-    TIME_FIELDS,
+    TIME,
     schema_of,
 )
 
 MALFORMED = "malformed"
 QUARANTINE_SCHEMA = schema_of({"msg_offset": BIGINT, "msg_value": TEXT, "reasons": TEXT})
 
-_UNCONVERTED = "body.{0} IS NOT NULL AND {0} IS NULL"
-_VIOLATIONS = {
-    MALFORMED: "body IS NULL",
-    f"null:{KEY}": f"body IS NOT NULL AND body.{KEY} IS NULL",
-    **{f"int:{name}": _UNCONVERTED.format(name) for name in INTEGER_FIELDS},
-    **{f"time:{name}": _UNCONVERTED.format(name) for name in TIME_FIELDS},
-    **{f"length:{name}": f"char_length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()},
-}
-
-
-def validate(messages: DataFrame) -> DataFrame:
-    """Add the 28 typed fields and ``reasons``, which is null for an acceptable message."""
-    typed = {name: integer_field(name) for name in INTEGER_FIELDS} | {
-        name: strict_time(F.col(name)) for name in TIME_FIELDS
-    }
+
+def validate(messages: DataFrame, table: StructType = REPORTING_SCHEMA) -> DataFrame:
+    """Add the 28 fields, typed as in `table`, and ``reasons``: null for an acceptable message."""
+    typed = {}
+    faults = {MALFORMED: "body IS NULL", f"null:{KEY}": f"body IS NOT NULL AND body.{KEY} IS NULL"}
+    for name in FIELDS:
+        kind, unconverted = table[name].dataType, f"body.{name} IS NOT NULL AND {name} IS NULL"
+        if kind == TEXT:
+            faults[f"length:{name}"] = f"char_length({name}) > {TEXT_LIMITS[name]}"
+        elif kind == TIME:
+            typed[name], faults[f"time:{name}"] = strict_time(F.col(name)), unconverted
+        else:
+            typed[name], faults[f"int:{name}"] = strict_integer(F.col(name), kind), unconverted
     records = parse(messages).select("*", "body.*").withColumns(typed)
-    return records.withColumn("reasons", computed_once(labels_that_hold(_VIOLATIONS))).drop("body")
+    return records.withColumn("reasons", computed_once(labels_that_hold(faults))).drop("body")
 
 
 def accepted(validated: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadreflow.functions.records import differing_fields, record_values
 from cadreflow.functions.times import time_literal
-from cadreflow.operators.sequences import block_width, versions, with_previous
+from cadreflow.operators.sequences import offset_cuts, versions, with_previous
 from cadreflow.operators.sizing import spread
 from cadreflow.operators.validation import accepted, validate
 from cadreflow.schemas import CURATED_TOPIC, KEY, REPORTING_TABLE
@@ -37,7 +37,7 @@ def upsert_change_feed(spark: SparkSession, source: Source, output: str | None =
         .otherwise("update")
     )
     feed = (
-        with_previous(_on_top_of(stored, messages), block_width(messages))
+        with_previous(_on_top_of(stored, messages), offset_cuts(messages))
         .where(F.col("msg_offset").isNotNull())
         .withColumn("changed_columns", differing_fields("record", "previous"))
         .select("msg_offset", KEY, effect.alias("effect"), "changed_columns")
@@ -48,7 +48,7 @@ def upsert_change_feed(spark: SparkSession, source: Source, output: str | None =
 def staff_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store every version of each staff record with the range of offsets in which it held."""
     messages = read_table(spark, source, CURATED_TOPIC)
-    history = versions(_accepted_records(messages), block_width(messages)).select(
+    history = versions(_accepted_records(messages), offset_cuts(messages)).select(
         KEY, "record.*", "version_no", "from_offset", "from_time", "to_offset", "messages"
     )
     return save(history, output_folder(spark, output, "history"))

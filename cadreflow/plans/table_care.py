@@ -1,4 +1,7 @@
-"""Checking and maintaining the reporting table. Jobs that change it write a new copy."""
+"""Checking and maintaining the reporting table.
+
+Jobs that change it write a new copy. Their output folder can then serve as a source of the table.
+"""
 
 from __future__ import annotations
 
@@ -14,10 +17,11 @@ from cadreflow.functions.times import time_literal
 from cadreflow.operators.enrich import (
     attempts,
     derived_columns,
-    staff_profiles,
+    joined_profiles,
     with_latest_attempts,
 )
 from cadreflow.operators.joins import shuffled
+from cadreflow.operators.sizing import spread
 from cadreflow.schemas import (
     ASSESSMENTS,
     KEY,
@@ -27,11 +31,16 @@ from cadreflow.schemas import (
     TRACKS,
 )
 from cadreflow.settings import TRIAL_CLOCK
+from cadreflow.sources.folders import Folder
 from cadreflow.sources.layout import read_arranged, write_arranged
 from cadreflow.sources.tables import Source, read_table, read_tables
 from cadreflow.sources.workspace import materialize, output_folder, save
 
 
+def _save_table(table: DataFrame, work: Folder) -> None:
+    save(spread(table, KEY), work / f"{REPORTING_TABLE}.parquet")
+
+
 def verify_target(spark: SparkSession, source: Source, sample_size: int = 10) -> DataFrame:
     """The first rows of the table with their derived columns, and its size: did a load land?"""
     table = read_table(spark, source, REPORTING_TABLE)
@@ -82,7 +91,7 @@ def source_target_reconcile(
     """The staff who are missing from the table, left over in it, or out of date there."""
     tables = read_tables(spark, source, (*SOURCE_TABLES, REPORTING_TABLE))
     scored = {test: attempts(tables[test.table], test, marking) for test in ASSESSMENTS}
-    expected = with_latest_attempts(staff_profiles(tables), scored)
+    expected = joined_profiles(tables, lambda staff: with_latest_attempts(staff, scored))
     both = expected.select(KEY, record_values().alias("expected")).join(
         tables[REPORTING_TABLE].select(KEY, record_values().alias("stored")), KEY, "full"
     )
@@ -112,7 +121,7 @@ def target_derived_repair(
         .withColumn("repaired", wrong)
         .withColumns({**derived, "updated_at": stamp})
     )
-    save(table.drop("repaired"), output_folder(spark, output, "repaired_table"))
+    _save_table(table.drop("repaired"), output_folder(spark, output, "repaired_table"))
     return table.select(KEY, *derived, "repaired", "updated_at")
 
 
@@ -131,7 +140,7 @@ def target_age_migration(
         .withColumns({"age_text": F.col("age"), "age": strict_integer(F.col("age"))})
         .withColumn("status", status)
     )
-    save(table.selectExpr(*REPORTING_SCHEMA.names), work / "table")
+    _save_table(table.selectExpr(*REPORTING_SCHEMA.names), work)
     invalid = table.where("status = 'invalid'").select(KEY, "age_text")
     save(invalid.hint("rebalance"), work / "invalid_ages")
     return table.select(KEY, "age_text", "age", "status")
@@ -149,5 +158,5 @@ def target_prune_deleted(
     work = output_folder(spark, output, "pruned_table")
     registered = shuffled(registration.selectExpr(f"id AS {KEY}"))
     deleted = materialize(table.select(KEY).join(registered, KEY, "left_anti"))
-    save(table.join(deleted, KEY, "left_anti"), work / "table")
+    _save_table(table.join(deleted, KEY, "left_anti"), work)
     return save(table.join(deleted, KEY, "left_semi").hint("rebalance"), work / "archive")

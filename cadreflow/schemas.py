@@ -172,7 +172,11 @@ REGISTRATION_SCHEMA = schema_of(
 )
 MESSAGE_SCHEMA = schema_of({"msg_offset": BIGINT, "msg_time": TIME, "msg_value": TEXT})
 MESSAGE_COLUMNS = tuple(MESSAGE_SCHEMA.names)
-REPORTING_SCHEMA = schema_of(RECORD_TYPES | {"inserted_at": TIME, "updated_at": TIME})
+
+# The reporting table has two definitions, which differ only in the type of age.
+_REPORTING_TYPES = RECORD_TYPES | {"inserted_at": TIME, "updated_at": TIME}
+REPORTING_SCHEMA = schema_of(_REPORTING_TYPES)
+INTEGER_AGE_SCHEMA = schema_of(_REPORTING_TYPES | {"age": INT})
 
 RAW_TOPIC = "training_raw"
 CURATED_TOPIC = "training_curated"

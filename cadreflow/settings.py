@@ -33,3 +33,10 @@ def secret(spark: SparkSession, name: str) -> str | None:
     """Like `setting`, but a mounted file named by ``<name>File`` takes precedence."""
     mounted = setting(spark, f"{name}File")
     return Path(mounted).read_text("utf-8").rstrip("\r\n") if mounted else setting(spark, name)
+
+
+def settings_under(spark: SparkSession, group: str) -> dict[str, str]:
+    """All settings ``spark.cadreflow.<group>.<name>``, by their name."""
+    start = f"{PREFIX}.{group}."
+    found = spark.conf.getAll.items()
+    return {name.removeprefix(start): value for name, value in found if name.startswith(start)}

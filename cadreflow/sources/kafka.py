@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cadreflow.schemas import KEY
-from cadreflow.settings import PREFIX, secret, setting
+from cadreflow.settings import PREFIX, secret, setting, settings_under
 from cadreflow.sources.folders import BatchId
 
 CONNECTOR = "kafka"
@@ -41,7 +42,10 @@ def _jaas_string(text: str) -> str:
 
 @dataclass(frozen=True)
 class Broker:
-    """How to reach a broker and log in to it. Secrets stay out of the object's ``repr``."""
+    """How to reach a broker and log in to it. Secrets stay out of the object's ``repr``.
+
+    `client` holds further properties of the Kafka client, such as a trust store or a client id.
+    """
 
     servers: str
     protocol: str = "PLAINTEXT"
@@ -49,6 +53,7 @@ class Broker:
     username: str | None = None
     password: str | None = field(default=None, repr=False)
     jaas_config: str | None = field(default=None, repr=False)
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if self.protocol not in PROTOCOLS:
@@ -73,15 +78,18 @@ class Broker:
         usual = DEFAULT_SASL_PROTOCOL if username or password or jaas_config else "PLAINTEXT"
         protocol = setting(spark, "kafka.protocol") or usual
         mechanism = setting(spark, "kafka.mechanism") or DEFAULT_MECHANISM
-        return cls(servers, protocol, mechanism, username, password, jaas_config)
+        client = settings_under(spark, "kafka.client")
+        return cls(servers, protocol, mechanism, username, password, jaas_config, client)
 
     @property
     def uses_sasl(self) -> bool:
+        """Whether the protocol has a login step."""
         return self.protocol.startswith("SASL_")
 
     def options(self) -> dict[str, str]:
         """The options that Spark's Kafka reader and writer need to connect."""
         options = {
+            **{f"kafka.{name}": value for name, value in self.client.items()},
             "kafka.bootstrap.servers": self.servers,
             "kafka.security.protocol": self.protocol,
         }
@@ -133,7 +141,7 @@ class KafkaTopic:
             .sortWithinPartitions("msg_offset")
             .select("key", F.col("msg_value").alias("value"))
             .write.format(CONNECTOR)
-            .options(**self.broker.options(), **PRODUCER_OPTIONS, topic=self.name)
+            .options(**(PRODUCER_OPTIONS | self.broker.options()), topic=self.name)
             .mode("append")
             .save()
         )

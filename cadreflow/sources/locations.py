@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cadreflow.schemas import REPORTING_TABLE, SOURCE_TABLES, TABLE_SCHEMAS
+from cadreflow.schemas import REPORTING_SCHEMA, REPORTING_TABLE, SOURCE_TABLES, TABLE_SCHEMAS
+from cadreflow.settings import setting
 from cadreflow.sources.database import JDBC_SCHEME, Database, land_tables
 from cadreflow.sources.database_table import DatabaseTable
 from cadreflow.sources.folders import Folder
@@ -16,11 +18,17 @@ from cadreflow.sources.topics import open_topic
 from cadreflow.sources.workspace import scratch_folder
 
 
-def open_table(spark: SparkSession, location: str) -> RecordStore:
-    """The reporting table in the database at a ``jdbc:`` URL, or else in a folder."""
+def open_table(
+    spark: SparkSession, location: str, definition: StructType = REPORTING_SCHEMA
+) -> RecordStore:
+    """The reporting table in the database at a ``jdbc:`` URL, or else in a folder.
+
+    `definition` matters only if the table has yet to be created.
+    """
     if location.startswith(JDBC_SCHEME):
-        return DatabaseTable(Database.configured(spark, location, "target"))
-    return ReportingTable(Folder(spark, location))
+        name = setting(spark, "target.table") or REPORTING_TABLE
+        return DatabaseTable(Database.configured(spark, location, "target"), name, definition)
+    return ReportingTable(Folder(spark, location), definition)
 
 
 class Inputs(Mapping[str, DataFrame]):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadreflow.operators.enrich import attempts, staff_profiles
 from cadreflow.operators.joins import hot_keys, salted_join, union_all
-from cadreflow.operators.sizing import fits_broadcast
+from cadreflow.operators.sizing import is_tiny, spread
 from cadreflow.schemas import (
     BIGINT,
     INT,
@@ -63,7 +63,7 @@ class RegistrationEnricher(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         lookups = read_tables(rows.sparkSession, self.data_dir, LOOKUP_TABLES)
-        self.output.append(staff_profiles({"registration": rows, **lookups}), batch)
+        self.output.append(staff_profiles({"registration": spread(rows, "id"), **lookups}), batch)
 
 
 @dataclass(kw_only=True)
@@ -126,9 +126,9 @@ class PaperMatcher(StreamJob):
         pre, post = papers_of(PRE_TEST, with_pre_tests), papers_of(POST_TEST, with_post_tests)
         post = post.withColumn("period", F.expr("explode(array(period, period - 1))"))
         on = [KEY, "period"]
-        if fits_broadcast(with_pre_tests):
+        if is_tiny(with_pre_tests):
             candidates = post.join(F.broadcast(pre), on)
-        elif fits_broadcast(with_post_tests):
+        elif is_tiny(with_post_tests):
             candidates = pre.join(F.broadcast(post), on)
         else:
             hot_pre, hot_post = hot_keys(pre, KEY), hot_keys(post, KEY)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cadreflow.functions.records import record_values
 from cadreflow.operators.codec import dead_letters, decode, encode
 from cadreflow.operators.joins import lookup_join
-from cadreflow.operators.sequences import block_width, with_previous
+from cadreflow.operators.sequences import offset_cuts, with_previous
 from cadreflow.operators.sizing import spread
 from cadreflow.schemas import (
     BIGINT,
@@ -82,7 +82,7 @@ class ChangeFilter(Curation):
         columns = [KEY, "msg_offset", "msg_time", record_values().alias("record")]
         with cached(keyed.select(*columns)) as arrived:
             sequence = _continue_from(last_seen, arrived) if last_seen.exists() else arrived
-            changes = with_previous(sequence, block_width(arrived)).where(
+            changes = with_previous(sequence, offset_cuts(arrived)).where(
                 "msg_offset IS NOT NULL AND NOT record <=> previous"
             )
             fields = changes.select("msg_offset", "msg_time", KEY, "record.*")

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -98,3 +99,16 @@ def failing_after(owner: type, method: str, calls: int = 1):
         patch.setattr(owner, method, dying)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+def dying_once_per_task(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed some of them on."""
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("stopped on purpose")
+            yield batch.slice(len(batch) // 2)
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from cadreflow.operators import joins, sequences
+from cadreflow.operators import joins
 from cadreflow.schemas import TABLE_SCHEMAS
 from cadreflow.sources.database import Database
 from cadreflow.sources.folders import Folder
@@ -18,7 +18,8 @@ from tests.builders import spark_settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task may run twice, as it does on a cluster that has lost an executor.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -27,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.driver.extraJavaOptions", "-Duser.timezone=America/New_York")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -57,7 +59,6 @@ def work(spark, tmp_path):
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcast, hot keys, many partitions."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(sequences, "MIN_BLOCK_WIDTH", 1)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

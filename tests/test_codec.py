@@ -80,6 +80,16 @@ def test_lenient_and_strict_reading(spark, value, field, decoded, reasons):
     assert rows_of(validate(messages), "reasons") == [(reasons,)]
 
 
+def test_an_outsized_value_does_not_cost_its_message(spark):
+    outsized = {
+        "pretestscore": "9" * 5000,
+        "unknown": "[" * 5000 + "]" * 5000,
+        "k" * 40_000: '"' + "x" * 1_000_000 + '"',
+    }
+    values = [f'{{"staffid": 1, "{key}": {value}}}' for key, value in outsized.items()]
+    assert rows_of(decode(topic(spark, values)), "staffid", "pretestscore") == [(1, None)] * 3
+
+
 def test_every_message_is_either_accepted_or_rejected(spark):
     values = [*NOT_OBJECTS, *ODD_OBJECTS]
     validated = validate(topic(spark, values))

@@ -112,6 +112,13 @@ def test_settings_become_client_options(spark):
     assert "sword" not in repr(broker)
 
 
+def test_further_client_properties_are_passed_on(spark):
+    with spark_settings(spark, LOGIN | {"spark.cadreflow.kafka.client.ssl.key.password": "tuna"}):
+        broker = Broker.configured(spark)
+    assert broker.options() == CLIENT_OPTIONS | {"kafka.ssl.key.password": "tuna"}
+    assert "tuna" not in repr(broker)
+
+
 def test_a_mounted_secret_takes_precedence(spark, tmp_path):
     (tmp_path / "secret").write_text("from file\n")
     mounted = {"spark.cadreflow.kafka.passwordFile": str(tmp_path / "secret")}

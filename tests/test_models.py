@@ -1,4 +1,4 @@
-"""Results that SQL cannot state: checked by brute force, by their error bounds or on held-out rows."""
+"""Results that SQL cannot state: checked by brute force, error bounds or held-out rows."""
 
 import math
 import random
@@ -17,7 +17,7 @@ from cadreflow.models.estimates import (
     approx_hot_staff,
     approx_people_reached,
 )
-from cadreflow.models.matching import fuzzy_trainee_matching
+from cadreflow.models.matching import INTACT_END, RULES, fuzzy_trainee_matching
 from cadreflow.models.post_score import post_score_model
 from cadreflow.schemas import ASSESSMENTS, RAW_TOPIC, REPORTING_TABLE
 from cadreflow.sources.tables import read_table
@@ -64,7 +64,8 @@ def test_hot_staff_are_found_among_more_ids_than_the_sketch_tracks(spark, empty_
     messages = [message(*numbered) for numbered in enumerate(ids)]
     messages += [message(-1, None), raw_message(-2, "{")]
     found = rows_of(approx_hot_staff(spark, {RAW_TOPIC: frame(spark, RAW_TOPIC, messages)}))
-    assert found == [(n, pytest.approx(size, abs=200), 40_000) for n, size in ((1, 13_000), (2, 400))]
+    hot = {1: 13_000, 2: 400}
+    assert found == [(n, pytest.approx(size, abs=200), 40_000) for n, size in hot.items()]
     assert approx_hot_staff(spark, empty_dir).count() == 0
 
 
@@ -187,6 +188,70 @@ def test_matching_finds_planted_repeats_and_little_else(spark):
     assert len(found & planted) >= 0.99 * len(found)
 
 
+def meet_rule(one, other, rule):
+    def shortened(text):
+        return {text[:at] + text[at + 1 :] for at in range(len(text) + 1)}
+
+    if not all(one[trait] is not None and one[trait] == other[trait] for trait in rule.same):
+        return False
+    if rule.slip is None:
+        return True
+    a, b, n = one[rule.slip], other[rule.slip], INTACT_END[rule.slip]
+    ends = [(a, b), (a[::-1], b[::-1])] if a and b else []
+    return any(x[:n] == y[:n] and shortened(x[n:]) & shortened(y[n:]) for x, y in ends)
+
+
+def people_joined_by(links, size):
+    person = list(range(size))
+    for one, other in links:
+        kept, merged = sorted((person[one], person[other]))
+        person = [kept if each == merged else each for each in person]
+    return person
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_matching_joins_the_same_people_as_a_comparison_of_all_pairs(spark):
+    dice = random.Random(4)
+
+    def text(alphabet, longest):
+        return "".join(dice.choices(alphabet, k=dice.choice([0, 1, *[longest - 1, longest] * 9])))
+
+    traits = [
+        {
+            "card": text("12", 12) or None,
+            "given_name": text("ab", 5) or None,
+            "surname": text("ab", 5) or None,
+            "facility": dice.choice([1, 1, 2, None]),
+            "sex": dice.choice(["f", "f", "m", None]),
+            "age": dice.choice(["30", "31", None]),
+        }
+        for _ in range(700)
+    ]
+    columns = ("nrc", "first_name", "last_name", "facility_id", "sex", "age")
+    rows = [dict(zip(columns, each.values()), id=n) for n, each in enumerate(traits)]
+    for each in traits:
+        names = (each["given_name"], each["surname"])
+        each["names"] = sorted(names) if all(names) else None
+
+    source = {"registration": frame(spark, "registration", rows)}
+    links = fuzzy_trainee_matching(spark, source, min_confidence=0).collect()
+    for rule in RULES:
+        pairs = combinations(range(len(rows)), 2)
+        expected = {(a, b) for a, b in pairs if meet_rule(traits[a], traits[b], rule)}
+        found = {(r.matched_staffid, r.staffid) for r in links if rule.name in r.rules.split(",")}
+        assert found and found <= expected
+        assert people_joined_by(found, len(rows)) == people_joined_by(expected, len(rows))
+
+
+def test_matching_distrusts_a_card_number_that_many_strangers_give(spark):
+    dice = random.Random(6)
+    given_names = ["".join(dice.choices(string.ascii_lowercase, k=8)) for _ in range(50_000)]
+    crowd = [invented_person(dice, given_names) | {"nrc": "123456789012"} for _ in range(60)]
+    rows = frame(spark, "registration", [r | {"id": n} for n, r in enumerate([*crowd, crowd[7]])])
+    matches = fuzzy_trainee_matching(spark, {"registration": rows})
+    assert rows_of(matches, "staffid", "matched_staffid") == [(60, 7)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_matching_links_a_crowd_of_copies_once_each(spark):
     demo = {"first_name": "Demo", "last_name": "Account", "nrc": "123456789012", "facility_id": 1}

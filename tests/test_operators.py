@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cadreflow.operators.components import connected_components
 from cadreflow.operators.groups import in_shared_groups
 from cadreflow.operators.joins import hot_keys, left_join_all, lookup_join, salted_join
-from cadreflow.operators.numbering import POSITION, number_rows
-from cadreflow.operators.sequences import versions, with_previous
-from tests.builders import rows_of
+from cadreflow.operators.numbering import POSITION, number_as_arranged, number_rows
+from cadreflow.operators.sequences import offset_cuts, versions, with_previous
+from tests.builders import dying_once_per_task, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -79,6 +79,13 @@ def test_identical_rows_are_numbered_by_many_tasks(spark):
     assert len(numbered.inputFiles()) >= 4
 
 
+def test_row_numbers_survive_tasks_that_die_halfway(spark):
+    arranged = spark.range(4000).repartitionByRange(8, "id").sortWithinPartitions("id")
+    numbered, total = number_as_arranged(dying_once_per_task(arranged))
+    assert total == 4000
+    assert rows_of(numbered, "id", POSITION) == [(n, n) for n in range(4000)]
+
+
 def test_a_weighted_row_takes_as_many_positions_as_it_weighs(spark):
     weights = [1, 3, 2**33, 1, 5] * 20
     table = spark.createDataFrame(list(enumerate(weights)), "a int, w long")
@@ -106,7 +113,7 @@ def test_each_row_gets_the_record_before_it(spark, log, width):
     for staffid, offset, _, record in log:
         expected.append((offset, last.get(staffid)))
         last[staffid] = record
-    paired = with_previous(spark.createDataFrame(log, LOG_SCHEMA), width)
+    paired = with_previous(spark.createDataFrame(log, LOG_SCHEMA), range(-300, 300, width))
     assert rows_of(paired, "msg_offset", "previous") == expected
 
 
@@ -119,10 +126,18 @@ def test_versions_are_the_runs_of_equal_records(spark, log, width):
             _, offset, time, record = run[0]
             end = following[0][1] if following else None
             expected.append((staffid, record, number, offset, time, end, len(run)))
-    found = versions(spark.createDataFrame(log, LOG_SCHEMA), width).collect()
+    found = versions(spark.createDataFrame(log, LOG_SCHEMA), range(-300, 300, width)).collect()
     assert sorted(map(tuple, found), key=lambda row: (row[0], row[2])) == expected
 
 
+def test_a_busy_id_is_divided_however_its_offsets_are_spaced(spark):
+    offset = "CASE WHEN id < 2000 THEN id WHEN id < 3990 THEN id * 100000 ELSE id << 50 END"
+    log = spark.range(4000).selectExpr("1 AS staffid", f"{offset} AS msg_offset", "id AS record")
+    paired = with_previous(log, offset_cuts(log))
+    assert paired.where("previous = record - 1").count() == 3999
+    assert largest_partition(paired) < 1200
+
+
 def test_components_of_long_chains_hubs_and_a_random_graph(spark):
     dice = random.Random(13)
     edges = [*pairwise(range(200)), *pairwise(dice.sample(range(200, 400), 200))]

@@ -13,7 +13,7 @@ from cadreflow.sources.keyed_table import KeyedTable
 from cadreflow.sources.layout import read_arranged, write_arranged
 from cadreflow.sources.tables import SourceError, read_table
 from cadreflow.sources.workspace import materialize, save, shared_folder
-from tests.builders import frame, rows_of
+from tests.builders import dying_once_per_task, frame, rows_of
 
 SCHEMA = schema_of({"k": BIGINT, "v": TEXT, "born": TEXT})
 
@@ -42,6 +42,12 @@ def test_a_failed_write_leaves_no_rows(spark, work):
     assert work.append(spark.range(8), BatchId("job", 0)) == 8
 
 
+def test_tasks_that_run_again_add_and_count_their_rows_once(spark, work):
+    rows = spark.range(0, 800, 1, 8)
+    assert work.append(dying_once_per_task(rows), BatchId("job", 0)) == 800
+    assert rows_of(work.read(rows.schema)) == rows_of(rows)
+
+
 def test_saving_never_overwrites(spark, work):
     save(spark.range(3), work)
     with pytest.raises(Exception, match="already exists"):
