@@ -12,6 +12,7 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cadreflow import commands
@@ -41,7 +42,7 @@ _OPTIONS = {
     "work": {"help": "folder for progress, the quarantine and topics that aren't given"},
     "output": {"help": "folder to write to"},
     "result": {"help": "new folder for the result as Parquet (default: show its first rows)"},
-    "tables": {"nargs": "+", "default": SOURCE_TABLES, "help": "default: all nine"},
+    "tables": {"nargs": "+", "default": SOURCE_TABLES, "help": "NAME[=TABLE] (default: all nine)"},
     "page-size": {"type": positive_number, "default": PAGE_SIZE, "help": "rows per page"},
     "batch-size": {"type": positive_number, "help": "messages per batch"},
     "clock": {"type": datetime.fromisoformat, "help": "time to stamp (default: the present)"},
@@ -80,6 +81,7 @@ _COMMANDS = {
     commands.create_table: ("table", "source integer-age"),
     commands.create_indexes: ("table", ""),
     commands.compact: ("table", ""),
+    commands.list_obsolete: ("table", ""),
     commands.watch: ("", ""),
     commands.run: ("", ""),
 }
@@ -121,6 +123,7 @@ def _add_jobs(run: ArgumentParser) -> None:
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="cadreflow", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page meanwhile")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     added = {}
     for command, options in _COMMANDS.items():
@@ -139,9 +142,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--stop-on-error consumes what is there and ends, so it cannot --follow")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("cadreflow").getOrCreate()
+    builder = SparkSession.builder.appName("cadreflow").config("spark.ui.enabled", args.spark_ui)
+    spark = builder.getOrCreate()
     try:
         return args.command(spark, args) or 0
-    except SourceError as problem:
+    except (SourceError, AnalysisException) as problem:
         log.error("%s", problem)
         return commands.EXIT_BAD_INPUT

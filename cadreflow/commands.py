@@ -137,9 +137,13 @@ def create_indexes(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a reporting table's batches into a snapshot, and list the folders no longer needed."""
-    table = ReportingTable(Folder(spark, args.table))
-    table.compact()
-    print(*table.obsolete_paths(), sep="\n")
+    ReportingTable(Folder(spark, args.table)).compact()
+    list_obsolete(spark, args)
+
+
+def list_obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a reporting table, or the table of a live view, no longer needs."""
+    print(*ReportingTable(Folder(spark, args.table)).obsolete_paths(), sep="\n")
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:

@@ -12,9 +12,10 @@ so it ranks matches well but is not a calibrated probability.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadreflow.functions.records import labels_that_hold
@@ -35,6 +36,11 @@ class Rule:
     same: tuple[str, ...]
     slip: str | None = None
 
+    @property
+    def traits(self) -> tuple[str, ...]:
+        """All traits that the rule compares."""
+        return self.same if self.slip is None else (*self.same, self.slip)
+
 
 # The trait "names" is both names, in either order.
 RULES = (
@@ -67,7 +73,7 @@ _FIXED_CHANCES = {"sex": 1 / 2, "age": 1 / 30}
 def _traits(registration: DataFrame) -> DataFrame:
     sex = clean_label("sex")
     years = F.regexp_extract("age", r"\A *0*([1-9][0-9])(?:\.[0-9]+| years?)? *\z", 1)
-    return registration.select(
+    traits = registration.select(
         "id",
         card_number("nrc").alias("card"),
         name_letters("first_name").alias("given_name"),
@@ -75,9 +81,9 @@ def _traits(registration: DataFrame) -> DataFrame:
         F.col("facility_id").cast("string").alias("facility"),
         F.when(sex.isin("f", "female", "m", "male"), F.left(sex, F.lit(1))).alias("sex"),
         years.try_cast("int").alias("age"),
-    ).withColumn(
-        "names", F.least(full_name("given_name", "surname"), full_name("surname", "given_name"))
     )
+    both_orders = full_name("given_name", "surname"), full_name("surname", "given_name")
+    return traits.withColumn("names", F.least(*both_orders))
 
 
 def _with_chances(traits: DataFrame) -> DataFrame:
@@ -114,29 +120,30 @@ def _with_chances(traits: DataFrame) -> DataFrame:
     )
 
 
+def _cuts(rule: Rule) -> Column:
+    """Rows that cut the rule's slipping trait into an ``intact`` end and the ``rest``."""
+    if rule.slip is None:
+        return F.expr("stack(1, '', '') AS (intact, rest)")
+    text, kept = rule.slip, INTACT_END[rule.slip]
+    at_start = f"'^' || left({text}, {kept}), substr({text}, {kept + 1})"
+    at_end = f"right({text}, {kept}) || '$', left({text}, length({text}) - {kept})"
+    return F.expr(f"stack(2, {at_start}, {at_end}) AS (intact, rest)")
+
+
 def _blocks(traits: DataFrame, rule: Rule) -> DataFrame:
     """Rows of (id, rule, confidence, block, rest). Only rows of one block can meet the rule.
 
     A block is the hash of all that must be equal, and ``rest`` is the text that may hold a slip.
     """
-    number, compared, cuts = RULES.index(rule), rule.same, "1, '', ''"
-    if text := rule.slip:
-        compared, n = (*rule.same, text), INTACT_END[text]
-        cuts = (
-            f"2, '^' || left({text}, {n}), substr({text}, {n + 1}), "
-            f"right({text}, {n}) || '$', left({text}, length({text}) - {n})"
-        )
-    strangers = " * ".join(["people", *(f"{trait}_chance" for trait in compared)])
-    return (
-        traits.dropna(subset=compared)
-        .selectExpr("*", f"stack({cuts}) AS (intact, rest)")
-        .selectExpr(
-            "id",
-            f"{number} AS rule",
-            f"{REPEAT_RATE}D / ({REPEAT_RATE}D + {strangers}) AS confidence",
-            f"xxhash64({number}, {', '.join(rule.same)}, intact) AS block",
-            "rest",
-        )
+    number = F.lit(RULES.index(rule))
+    strangers = math.prod((F.col(f"{name}_chance") for name in rule.traits), start=F.col("people"))
+    cut = traits.dropna(subset=rule.traits).select("*", _cuts(rule))
+    return cut.select(
+        "id",
+        number.alias("rule"),
+        (REPEAT_RATE / (REPEAT_RATE + strangers)).alias("confidence"),
+        F.xxhash64(number, *rule.same, "intact").alias("block"),
+        "rest",
     )
 
 
@@ -146,14 +153,11 @@ def _marks(blocks: DataFrame) -> DataFrame:
     Most blocks have one holder, or the same rest throughout, and so need no such variants.
     """
     spelling = F.xxhash64("rest")
-    shared = in_shared_groups(blocks, "block", varied=F.min(spelling) < F.max(spelling))
-    return shared.selectExpr(
-        "*", "explode(sequence(0, if(varied, length(rest), 0))) AS left_out"
-    ).selectExpr(
-        "id",
-        "rule",
-        "confidence",
-        "xxhash64(block, if(left_out = 0, rest, overlay(rest, '', left_out, 1))) AS mark",
+    variant = F.expr("if(left_out = 0, rest, overlay(rest, '', left_out, 1))")
+    return (
+        in_shared_groups(blocks, "block", varied=F.min(spelling) < F.max(spelling))
+        .withColumn("left_out", F.expr("explode(sequence(0, if(varied, length(rest), 0)))"))
+        .select("id", "rule", "confidence", F.xxhash64("block", variant).alias("mark"))
     )
 
 

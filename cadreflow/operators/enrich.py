@@ -12,6 +12,7 @@ from cadreflow.functions.scoring import Marking, paper_score
 from cadreflow.functions.text import full_name
 from cadreflow.functions.times import quarter_label, year_label
 from cadreflow.operators.joins import (
+    NO_HOT_KEYS,
     HotKeys,
     hottest,
     left_join_all,
@@ -31,7 +32,6 @@ from cadreflow.schemas import (
     Assessment,
     Lookup,
 )
-from cadreflow.sources.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -107,48 +107,59 @@ def _busy_staff(tables: Tables) -> dict[str, HotKeys]:
     return busy
 
 
-def with_attempts(staff: DataFrame, tables: Tables, marking: Marking = Marking.EXACT) -> DataFrame:
-    """Repeat each staff id's row for every combination of its papers, with their dates and scores.
+def paper_results(
+    tables: Tables, marking: Marking = Marking.EXACT, details: DataFrame | None = None
+) -> DataFrame:
+    """Each registration's id and date, with every combination of its papers' dates and scores.
 
-    A test that wasn't taken has a null date and the score 0.
+    A test that wasn't taken has a null date and the score 0. `details` adds its other columns; it
+    has the same id and date for every registration.
     """
+    results = tables["registration"].selectExpr(f"id AS {KEY}", "reg_date")
     scored = {test.table: attempts(tables[test.table], test, marking) for test in ASSESSMENTS}
     if all(is_tiny(tables[name]) for name in PAPER_TABLES):
+        results = results if details is None else details
         for papers in scored.values():
-            staff = staff.join(F.broadcast(papers), KEY, "left")
+            results = results.join(F.broadcast(papers), KEY, "left")
     else:
         busy = _busy_staff(tables)
-        staff = left_join_all(staff, [(scored[name], busy[name]) for name in PAPER_TABLES], KEY)
-    return staff.fillna(0, list(SCORE_FIELDS))
+        sides = [(scored[name], busy[name]) for name in PAPER_TABLES]
+        if details is not None:
+            # Each sort-merge join copies every row that passes, so the wide table goes last.
+            sides.append((details.drop("reg_date"), NO_HOT_KEYS))
+        results = left_join_all(results, sides, KEY)
+    return results.fillna(0, list(SCORE_FIELDS))
 
 
 def training_records(tables: Tables, marking: Marking = Marking.EXACT) -> DataFrame:
     """The 28-column record of each registration, once for every combination of its papers."""
-    records = joined_profiles(tables, lambda staff: with_attempts(staff, tables, marking))
+    records = joined_profiles(tables, lambda staff: paper_results(tables, marking, staff))
     return records.selectExpr(*FIELDS)
 
 
-def with_latest_attempts(staff: DataFrame, scored: Mapping[Assessment, DataFrame]) -> DataFrame:
-    """Add each test's latest result and number of attempts to a table with one row per staff id.
+def latest_results(registration: DataFrame, scored: Mapping[Assessment, DataFrame]) -> DataFrame:
+    """Per registration, each test's latest date and score, and the number of attempts.
 
     `scored` holds the `attempts` of each test. Of two at the same time the higher score counts.
     """
+    results = registration.selectExpr(f"id AS {KEY}")
     for test, papers in scored.items():
         count = f"{test.prefix}attempts"
         latest = papers.groupBy(KEY).agg(
             F.max(F.struct(test.date, test.score)).alias("latest"), F.count("*").alias(count)
         )
-        joined = staff.join(shuffled(latest.select(KEY, "latest.*", count)), KEY, "left")
-        staff = joined.fillna(0, [test.score, count])
-    return staff
+        joined = results.join(shuffled(latest.select(KEY, "latest.*", count)), KEY, "left")
+        results = joined.fillna(0, [test.score, count])
+    return results
 
 
 def restricted_to(tables: Tables, ids: DataFrame) -> Tables:
-    """The source tables with only the registrations whose ``id`` is among `ids`.
+    """The source tables with only the registrations whose ``id`` is in the stored table `ids`.
 
     If the ids are few enough to broadcast, other people's papers are also dropped at the scan.
     """
-    ids, narrowed = materialize(ids.select("id")), ("registration",)
     if fits_broadcast(ids):
         ids, narrowed = F.broadcast(ids), ("registration", *PAPER_TABLES)
+    else:
+        ids, narrowed = shuffled(ids), ("registration",)
     return {**tables, **{name: tables[name].join(ids, "id", "left_semi") for name in narrowed}}

@@ -15,7 +15,7 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cadreflow.operators.sizing import fits_broadcast, parts_for_all_tasks
+from cadreflow.operators.sizing import fits_broadcast, parts_for_all_tasks, shuffle_partitions
 
 # The number of parts into which the rows of each hot key are divided.
 HotKeys = Mapping[Hashable, int]
@@ -43,9 +43,11 @@ def shuffled(rows: DataFrame) -> DataFrame:
 
 def hottest(sizes: DataFrame) -> list[Row]:
     """Of a table with each key's ``size``, the rows of the hot keys, with their ``parts``."""
-    most_parts = parts_for_all_tasks(sizes.sparkSession)
-    parts = F.least(F.ceil(F.col("size") / HOT_KEY_ROWS), F.lit(most_parts))
-    hot = sizes.where(F.col("size") > HOT_KEY_ROWS).withColumn("parts", parts)
+    spark = sizes.sparkSession
+    # The bar rises on a very large cluster, or its many tasks would report too many candidates.
+    most_rows = max(HOT_KEY_ROWS, shuffle_partitions(spark))
+    parts = F.least(F.ceil(F.col("size") / most_rows), F.lit(parts_for_all_tasks(spark)))
+    hot = sizes.where(F.col("size") > most_rows).withColumn("parts", parts)
     return hot.orderBy(F.desc("size")).take(MAX_HOT_KEYS)
 
 

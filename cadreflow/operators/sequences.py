@@ -22,23 +22,25 @@ from cadreflow.operators.sizing import parts_for_all_tasks
 from cadreflow.schemas import KEY
 from cadreflow.sources.workspace import materialize
 
-# More blocks than this would need a large quantile sketch and balance the tasks no better.
-_MOST_BLOCKS = 8192
+_DRAWS_PER_BLOCK = 10
 
 
-def offset_cuts(messages: DataFrame) -> list[float]:
-    """Offsets that divide `messages` into blocks of about equal size. Reads only that column."""
-    blocks = min(_MOST_BLOCKS, parts_for_all_tasks(messages.sparkSession))
-    shares = [number / blocks for number in range(1, blocks)]
-    return messages.approxQuantile("msg_offset", shares, relativeError=0.25 / blocks)
+def offset_cuts(messages: DataFrame) -> list[int]:
+    """Offsets that divide `messages` into blocks of about equal size. Reads only that column.
+
+    As in Spark's range partitioning, they come from a draw of fixed size. No result depends on it.
+    """
+    draws = _DRAWS_PER_BLOCK * parts_for_all_tasks(messages.sparkSession)
+    drawn = messages.select("msg_offset").sample(draws / max(draws, messages.count()), seed=0)
+    return sorted(row.msg_offset for row in drawn.collect())[_DRAWS_PER_BLOCK::_DRAWS_PER_BLOCK]
 
 
-def _in_blocks(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
-    splits = [-math.inf, *sorted(set(cuts) or {0}), math.inf]
+def _in_blocks(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    splits = [-math.inf, *sorted({float(cut) for cut in cuts} or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol="msg_offset", outputCol="_block").transform(rows)
 
 
-def with_previous(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
+def with_previous(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """Add ``previous``, the record of the staff id's row before; null for its first row.
 
     A row with a null offset comes before all others, which suits a stored starting state.
@@ -53,7 +55,7 @@ def with_previous(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     return local.where(~at_end).unionByName(ends).drop("_block", "_next")
 
 
-def versions(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
+def versions(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """Collapse each run of equal records of a staff id into one row. `rows` also have msg_time.
 
     Returns staffid, record, version_no, from_offset, from_time, to_offset and messages, where
@@ -80,7 +82,7 @@ def versions(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     return joined_ends.select(*columns).unionByName(middles.select(*columns))
 
 
-def _runs_within_blocks(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
+def _runs_within_blocks(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """One row per piece: the part of a run that lies in one block."""
     block = Window.partitionBy(KEY, "_block")
     in_block = block.orderBy("msg_offset")

@@ -34,9 +34,14 @@ def is_tiny(rows: DataFrame) -> bool:
     return _PACKING * estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parts_for_all_tasks(spark: SparkSession) -> int:
-    """Into how many parts to divide a hot group so that they reach every shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts to divide a hot group so that, once hashed, they reach every task."""
+    return 4 * shuffle_partitions(spark)
 
 
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cadreflow.functions.scoring import (
     paper_replies,
     paper_score,
 )
-from cadreflow.operators.enrich import with_latest_attempts
+from cadreflow.operators.enrich import latest_results
 from cadreflow.operators.joins import union_all
 from cadreflow.schemas import ASSESSMENTS, KEY, PAPER_TABLES, Assessment
 from cadreflow.sources.tables import Source, read_tables
@@ -61,7 +61,7 @@ def latest_attempt_scores(spark: SparkSession, source: Source) -> DataFrame:
         )
         for test in ASSESSMENTS
     }
-    return with_latest_attempts(tables["registration"].selectExpr(f"id AS {KEY}"), scored)
+    return latest_results(tables["registration"], scored)
 
 
 def score_collation_difference(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,12 +14,7 @@ from cadreflow.functions.records import differing_fields, labels_that_hold, reco
 from cadreflow.functions.scoring import Marking
 from cadreflow.functions.text import strict_integer
 from cadreflow.functions.times import time_literal
-from cadreflow.operators.enrich import (
-    attempts,
-    derived_columns,
-    joined_profiles,
-    with_latest_attempts,
-)
+from cadreflow.operators.enrich import attempts, derived_columns, joined_profiles, latest_results
 from cadreflow.operators.joins import shuffled
 from cadreflow.operators.sizing import spread
 from cadreflow.schemas import (
@@ -91,7 +86,8 @@ def source_target_reconcile(
     """The staff who are missing from the table, left over in it, or out of date there."""
     tables = read_tables(spark, source, (*SOURCE_TABLES, REPORTING_TABLE))
     scored = {test: attempts(tables[test.table], test, marking) for test in ASSESSMENTS}
-    expected = joined_profiles(tables, lambda staff: with_latest_attempts(staff, scored))
+    results = shuffled(latest_results(tables["registration"], scored))
+    expected = joined_profiles(tables, lambda staff: staff.join(results, KEY))
     both = expected.select(KEY, record_values().alias("expected")).join(
         tables[REPORTING_TABLE].select(KEY, record_values().alias("stored")), KEY, "full"
     )

@@ -56,9 +56,12 @@ class Folder:
     def _parent(self) -> Folder:
         return Folder(self.spark, self.uri.rpartition("/")[0])
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -75,9 +78,14 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names inside the folder, without hidden ones. A lone file lists itself."""
-        if not self.exists():
+        entries = self._files.listStatus(self._location) if self.exists() else ()
+        if not entries:
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The JVM prints all paths as "{a,b}". A call per name would slow a long-running stream.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = paths[0].getParent().toString().rstrip("/")
+        found = f",{listing}".split(f",{parent}/")[1:]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def temporary_child(self) -> Folder:

@@ -34,6 +34,9 @@ PRODUCER_OPTIONS = {
     "kafka.linger.ms": "25",
 }
 
+# Without a batch size, a long backlog is still consumed in steps that fit on the executors.
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+
 
 def _jaas_string(text: str) -> str:
     escapes = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}
@@ -121,8 +124,9 @@ class KafkaTopic:
         return _as_messages(self._records(self.spark.read))
 
     def stream(self, batch_size: int | None = None, *, in_order: bool = False) -> DataFrame:
-        limit = {} if batch_size is None else {"maxOffsetsPerTrigger": batch_size}
-        return _as_messages(self._records(self.spark.readStream.options(**limit)))
+        limit = batch_size or self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", limit)
+        return _as_messages(self._records(reader))
 
     def has_single_order(self) -> bool:
         partitions = self._records(self.spark.read).select("partition").distinct()

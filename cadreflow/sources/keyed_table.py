@@ -141,9 +141,9 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, so that reads have nothing to merge."""
-        commits = self._commits()
-        if commits and commits[-1].kind != _SNAPSHOT:
-            self._restate(commits[-1], _SNAPSHOT, self._current().hint("rebalance", self.key))
+        rows, last = self._current(), self._commits()[-1]
+        if last.kind != _SNAPSHOT:
+            self._restate(last, _SNAPSHOT, rows.hint("rebalance", self.key))
 
     def obsolete_paths(self) -> list[str]:
         """The folders that later ones replace. They can go once no running read needs them."""

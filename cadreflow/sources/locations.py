@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,6 +43,7 @@ class Inputs(Mapping[str, DataFrame]):
         self._spark, self._source = spark, source
         self._live = {name: location for name, location in live.items() if location}
         self._opened: dict[str, DataFrame] = {}
+        self._opening = Lock()
         self._names = set(self._live)
         if source:
             self._names.update(SOURCE_TABLES if source.startswith(JDBC_SCHEME) else TABLE_SCHEMAS)
@@ -55,8 +57,10 @@ class Inputs(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
+        # One table at a time, so that parallel callers keep within the limit on connections.
+        with self._opening:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
         return self._opened[name]
 
     def _open(self, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The reporting table after each way of running the consumer, in DuckDB SQL."""
 
-from cadreflow.operators.codec_sql import FIELD_LIST, accepted_sql, validated_sql
+from cadreflow.operators.codec_sql import FIELD_LIST, accepted_sql, integer_sql, validated_sql
 
 _CLOCK = "TIMESTAMP '2025-12-01'"
 
@@ -27,6 +27,14 @@ REPLAYED_TABLE_SQL = upserted_sql(CURATED_ACCEPTED_SQL, updated="TIMESTAMP '2025
 
 BYPASS_TABLE_SQL = upserted_sql(accepted_sql("training_raw"), "(FROM capacity_building LIMIT 0)")
 
+_AGE = integer_sql("sent.age", "INTEGER")
+INTEGER_AGE_TABLE_SQL = upserted_sql(
+    f"""SELECT * REPLACE ({_AGE} AS age) FROM ({validated_sql("training_curated")}) sent
+        WHERE (reasons IS NULL OR reasons = 'length:age')
+          AND (sent.age ISNULL OR {_AGE} NOTNULL)""",
+    "(SELECT * REPLACE (0 AS age) FROM capacity_building LIMIT 0)",
+)
+
 HALTED_TABLE_SQL = upserted_sql(f"""
     WITH batched AS (
         SELECT *, (row_number() OVER (ORDER BY msg_offset) - 1) // 100 AS batch

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -29,12 +30,16 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_enrichment_shuffles_each_large_table_once_and_no_replies(spark, sample_dir, plan_of):
+def test_enrichment_shuffles_each_column_once_by_id_and_no_replies(spark, sample_dir, plan_of):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(enrich_registrations(spark, sample_dir))
     assert "Broadcast" not in plan
     exchanges = re.findall(r"^\(\d+\) Exchange\n(.*)\n(.*)", plan, re.MULTILINE)
-    assert sum("hashpartitioning(staffid" in arguments for _, arguments in exchanges) == 5
+    by_staff = [columns for columns, how in exchanges if "hashpartitioning(staffid" in how]
+    shuffled = Counter(name for columns in by_staff for name in re.findall(r"(\w+)#", columns))
+    # Registration goes in two halves, its dates and its text, beside the four tests.
+    assert shuffled.pop("staffid") == 6
+    assert set(shuffled.values()) == {1}
     assert not any("question_" in columns for columns, _ in exchanges)
 
 
@@ -44,7 +49,8 @@ def test_papers_over_the_limit_are_not_broadcast_however_few_columns_remain(
     limit = Path(sample_dir, "pre_test.parquet").stat().st_size - 1
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
         plan = plan_of(enrich_registrations(spark, sample_dir))
-    assert (steps(plan, "BroadcastHashJoin"), steps(plan, "SortMergeJoin")) == (4, 4)
+    # The lookups are broadcast. The four tests and the registration's text are not.
+    assert (steps(plan, "BroadcastHashJoin"), steps(plan, "SortMergeJoin")) == (4, 5)
 
 
 def test_small_lookups_are_broadcast(spark, sample_dir, plan_of):

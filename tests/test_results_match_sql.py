@@ -52,6 +52,7 @@ STATED_IN_SQL = {
     consumer.upsert_until_failure: consumer_sql.HALTED_TABLE_SQL,
     consumer.replay_backfill: consumer_sql.REPLAYED_TABLE_SQL,
     consumer.bypass_upsert: consumer_sql.BYPASS_TABLE_SQL,
+    consumer.integer_age_upsert: consumer_sql.INTEGER_AGE_TABLE_SQL,
     chain.raw_to_target_stream: chain_sql.TABLE_FROM_RAW_SQL,
     chain.source_to_target: chain_sql.TABLE_FROM_SOURCE_SQL,
     monitors.stream_ingest_windows: monitors_sql.INGEST_WINDOWS_SQL,

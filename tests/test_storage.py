@@ -28,6 +28,15 @@ def upsert(table, writer, number, *rows):
     return table.upsert(changes, BatchId(writer, number), offset="at")
 
 
+def test_a_folder_lists_its_visible_names_whatever_they_hold(spark, tmp_path):
+    folder, names = Folder(spark, str(tmp_path / "a, b")), ["100%", "a,b", "c d", "{é}"]
+    assert folder.names() == []
+    for name in [*names, "_draft", ".hidden"]:
+        (folder / name).create()
+    assert folder.names() == names
+    assert (folder / "a,b").names() == []
+
+
 def test_a_batch_is_appended_once_however_often_it_is_repeated(spark, work):
     rows = spark.range(5)
     assert [work.append(rows, BatchId("job", number)) for number in (0, 0, 1)] == [5, 0, 5]
