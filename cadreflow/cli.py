@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -134,12 +134,22 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _conflict(args: Namespace) -> str | None:
+    if args.command is commands.consume and args.stop_on_error and args.follow:
+        return "--stop-on-error consumes what is there and ends, so it cannot --follow"
+    if args.command is commands.export:
+        has_statement = (args.statement or "").strip() or args.statement_file
+        if has_statement and (args.since_table or args.differing_from or args.loose_marking):
+            return "a statement chooses and marks its own rows, so it takes no option for that"
+    return None
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.command is commands.consume and args.stop_on_error and args.follow:
-        parser.error("--stop-on-error consumes what is there and ends, so it cannot --follow")
+    if conflict := _conflict(args):
+        parser.error(conflict)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     builder = SparkSession.builder.appName("cadreflow").config("spark.ui.enabled", args.spark_ui)

@@ -123,7 +123,8 @@ def create_table(spark: SparkSession, args: Namespace) -> None:
     definition = INTEGER_AGE_SCHEMA if args.integer_age else REPORTING_SCHEMA
     rows = None
     if args.source:
-        rows = conform(stored_table(spark, args.source, REPORTING_TABLE), definition, args.source)
+        stored = stored_table(spark, Inputs(spark, args.source), REPORTING_TABLE)
+        rows = conform(stored, definition, REPORTING_TABLE)
     open_table(spark, args.table, definition).create(rows)
 
 
