@@ -1,4 +1,7 @@
-"""Results that SQL cannot state: checked by brute force, error bounds or held-out rows."""
+"""Results that SQL cannot state: checked by brute force, error bounds or held-out rows.
+
+All people and card numbers here are made up for the tests.
+"""
 
 import math
 import random
