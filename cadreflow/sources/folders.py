@@ -121,18 +121,28 @@ class Folder:
         """Add one batch to the table in this folder. Adding the same batch again does nothing."""
         return self.publish(self.part(batch).name, rows)
 
-    def write_json(self, value: object) -> None:
-        """Store a small value as a new file at this path."""
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file at this path, where there must be none yet."""
         draft = self._parent / f"_draft-{uuid4().hex}"
         with closing(self._files.create(draft._location, False)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         if self.exists() or not self._files.rename(draft._location, self._location):
             raise OSError(f"cannot create {self.path}")
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        with closing(self._files.open(self._location)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_json(self, value: object) -> None:
+        """Store a small value as a new file at this path."""
+        self.write_bytes(json.dumps(value).encode())
+
     def read_json(self) -> object:
         """The value that `write_json` stored at this path."""
-        with closing(self._files.open(self._location)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(self.read_bytes())
 
     def read(self, schema: StructType) -> DataFrame:
         """All Parquet data below the path, which may also be a single file."""
