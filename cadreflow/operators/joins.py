@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
 from types import MappingProxyType
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ NO_HOT_KEYS: HotKeys = MappingProxyType({})
 HOT_KEY_ROWS = 1000
 MAX_HOT_KEYS = 1000
 
+# Random, so that it is not the name of any column of the caller's.
+_SALT = f"_salt_{uuid4().hex[:8]}"
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of `parts`, with columns matched by name."""
@@ -68,16 +72,22 @@ def _parts(key: str, hot: HotKeys) -> Column:
     return parts.otherwise(1)
 
 
+def _hashable(rows: DataFrame) -> list[str]:
+    """The quoted names of the columns that hold no map or variant."""
+    usable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return ["`{}`".format(name.replace("`", "``")) for name in usable]
+
+
 def _with_salt(rows: DataFrame, key: str, divided: HotKeys, copied: HotKeys) -> DataFrame:
     own_part = F.lit(0)
     if divided:
         # The partition id separates identical rows. Unlike a random number, a retry repeats it.
-        scattered, parts = F.hash(*rows.columns, F.spark_partition_id()), _parts(key, divided)
+        scattered, parts = F.hash(*_hashable(rows), F.spark_partition_id()), _parts(key, divided)
         own_part = F.when(parts > 1, F.pmod(scattered, parts)).otherwise(0)
-    rows = rows.withColumn("_salt", own_part)
+    rows = rows.withColumn(_SALT, own_part)
     if copied:
-        last_part = F.col("_salt") + _parts(key, copied) - 1
-        rows = rows.withColumn("_salt", F.explode(F.sequence("_salt", last_part)))
+        last_part = F.col(_SALT) + _parts(key, copied) - 1
+        rows = rows.withColumn(_SALT, F.explode(F.sequence(_SALT, last_part)))
     return rows
 
 
@@ -86,8 +96,8 @@ def _join_salted(
 ) -> DataFrame:
     """Join sides that have their salt. A left row's copy that meets an empty part is dropped."""
     if how == "inner" or not hot_right:
-        return left.join(shuffled(right), [*on, "_salt"], how)
-    joined = left.join(shuffled(right.withColumn("_matched", F.lit(True))), [*on, "_salt"], how)
+        return left.join(shuffled(right), [*on, _SALT], how)
+    joined = left.join(shuffled(right.withColumn("_matched", F.lit(True))), [*on, _SALT], how)
     return joined.where(F.col("_matched") | (_parts(on[0], hot_right) == 1)).drop("_matched")
 
 
@@ -113,7 +123,7 @@ def salted_join(
         return left.join(shuffled(right), list(on), how)
     left = _with_salt(left, on[0], divided=hot_left, copied=hot_right)
     right = _with_salt(right, on[0], divided=hot_right, copied=hot_left)
-    return _join_salted(left, right, on, how, hot_right).drop("_salt")
+    return _join_salted(left, right, on, how, hot_right).drop(_SALT)
 
 
 def left_join_all(
@@ -132,7 +142,7 @@ def left_join_all(
     for other, divided in others:
         copied = {value: parts for value, parts in hot.items() if value not in divided}
         rows = _join_salted(rows, _with_salt(other, key, divided, copied), [key], "left", divided)
-    return rows.drop("_salt")
+    return rows.drop(_SALT)
 
 
 def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
@@ -152,3 +162,8 @@ def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """`with_lookups` for a single lookup."""
     return with_lookups(rows, {key: lookup}, how)
+
+
+def unique_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left `lookup_join` for `rows` that have each key once, so that none can be hot."""
+    return rows.join((F.broadcast if fits_broadcast(lookup) else shuffled)(lookup), key, "left")

@@ -11,6 +11,9 @@ _BYTES_WORTH_A_TASK = 256 << 10
 # About how many times larger a row of a few numbers is in a hash table than in a Parquet file.
 _PACKING = 5
 
+# The room that a key and a number or two take in a broadcast.
+_KEY_ROW_BYTES = 32
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: file sizes for stored tables, very large if unknown."""
@@ -21,17 +24,26 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within ``spark.sql.autoBroadcastJoinThreshold``.
+def _stored_bytes(rows: DataFrame) -> int:
+    """Like `estimated_bytes`, but never less than the inputs: a projection's estimate is a guess."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = (leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
+    return max(estimated_bytes(rows), sum(int(str(size)) for size in inputs))
 
-    Ask this of a stored table with all its columns, for which the estimate is the true file size.
-    """
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the tables behind `rows` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _stored_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def is_tiny(rows: DataFrame) -> bool:
     """Like `fits_broadcast` with a margin, for tables of short rows that Parquet packs tightly."""
-    return _PACKING * estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    return _PACKING * _stored_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def keys_fit_broadcast(spark: SparkSession, keys: int) -> bool:
+    """Like `fits_broadcast`, for a known number of keys."""
+    return keys * _KEY_ROW_BYTES <= _broadcast_limit(spark)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
