@@ -7,7 +7,8 @@ work stays linear even if a third of all rows share a mark.
 
 The confidence weighs the chance of a repeated sign-up against the number of strangers expected to
 share the same values, going by how common each value is. It takes the traits to be independent,
-so it ranks matches well but is not a calibrated probability.
+so it ranks matches well but is not a calibrated probability. A card number is issued only once, so
+an identical one is judged by how many different people give it, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -53,10 +54,10 @@ RULES = (
     Rule("near_surname_at_facility", ("given_name", "facility", "sex"), slip="surname"),
 )
 
-# Two texts differ by a slip if they start or end with this many equal characters, and their rests
-# are equal after each has lost at most one. In a text of more than twice this length, that covers
-# any one character changed, added, dropped or swapped with its neighbour.
-INTACT_END = {"card": 4, "given_name": 2, "surname": 2}
+# Two texts differ by a slip if they are equal after each has lost at most one character. That
+# covers any one character changed, added, dropped or swapped with its neighbour, at any length. No
+# such slip touches both ends of a long text, so those are first grouped by either end of this size.
+_END = 4
 
 # The assumed share of registrations that repeat another in the way that a rule describes.
 REPEAT_RATE = 0.01
@@ -105,14 +106,12 @@ def _with_chances(traits: DataFrame) -> DataFrame:
         for trait in _COUNTED
     }
     if_rare = {f"{trait}_chance": min(1.0, _OWN_SPELLINGS / people) for trait in _COUNTED}
-    by_accident = _NEAR_MISSES / F.pow(10, F.length("card"))
     return (
         with_lookups(traits, shares)
         .fillna(if_rare | {"card_chance": 0.0})
         .withColumns(
             {
                 "people": F.lit(people),
-                "card_chance": F.col("card_chance") + by_accident,
                 "names_chance": F.col("given_name_chance") * F.col("surname_chance"),
                 **{f"{trait}_chance": F.lit(chance) for trait, chance in _FIXED_CHANCES.items()},
             }
@@ -120,14 +119,29 @@ def _with_chances(traits: DataFrame) -> DataFrame:
     )
 
 
+def _strangers(rule: Rule) -> Column:
+    """How many other people are expected to meet `rule` with a row by chance."""
+    people, possible_cards = F.col("people"), F.pow(10, F.length("card"))
+    chances = {trait: F.col(f"{trait}_chance") for trait in rule.traits}
+    if rule.traits == ("card",):
+        # A number of very few digits is likelier made up than issued.
+        return people * chances["card"] + _OWN_SPELLINGS / possible_cards
+    if rule.slip == "card":
+        chances["card"] += _NEAR_MISSES / possible_cards
+    return math.prod(chances.values(), start=people)
+
+
 def _cuts(rule: Rule) -> Column:
-    """Rows that cut the rule's slipping trait into an ``intact`` end and the ``rest``."""
+    """Rows that cut the slipping trait into an ``intact`` end, empty if short, and the ``rest``."""
     if rule.slip is None:
         return F.expr("stack(1, '', '') AS (intact, rest)")
-    text, kept = rule.slip, INTACT_END[rule.slip]
-    at_start = f"'^' || left({text}, {kept}), substr({text}, {kept + 1})"
-    at_end = f"right({text}, {kept}) || '$', left({text}, length({text}) - {kept})"
-    return F.expr(f"stack(2, {at_start}, {at_end}) AS (intact, rest)")
+    # A text of just this length is cut both ways, to meet shorter as well as longer ones.
+    text, border = rule.slip, 2 * _END + 1
+    whole = f"'', if(length({text}) <= {border}, {text}, NULL)"
+    long = f"if(length({text}) >= {border}, {text}, NULL)"
+    at_start = f"'^' || left({text}, {_END}), substr({long}, {_END + 1})"
+    at_end = f"right({text}, {_END}) || '$', left({long}, length({text}) - {_END})"
+    return F.expr(f"stack(3, {whole}, {at_start}, {at_end}) AS (intact, rest)")
 
 
 def _blocks(traits: DataFrame, rule: Rule) -> DataFrame:
@@ -135,9 +149,8 @@ def _blocks(traits: DataFrame, rule: Rule) -> DataFrame:
 
     A block is the hash of all that must be equal, and ``rest`` is the text that may hold a slip.
     """
-    number = F.lit(RULES.index(rule))
-    strangers = math.prod((F.col(f"{name}_chance") for name in rule.traits), start=F.col("people"))
-    cut = traits.dropna(subset=rule.traits).select("*", _cuts(rule))
+    number, strangers = F.lit(RULES.index(rule)), _strangers(rule)
+    cut = traits.dropna(subset=rule.traits).select("*", _cuts(rule)).where("rest IS NOT NULL")
     return cut.select(
         "id",
         number.alias("rule"),

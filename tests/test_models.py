@@ -7,6 +7,7 @@ import math
 import random
 import string
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -20,7 +21,7 @@ from cadreflow.models.estimates import (
     approx_hot_staff,
     approx_people_reached,
 )
-from cadreflow.models.matching import INTACT_END, RULES, fuzzy_trainee_matching
+from cadreflow.models.matching import RULES, fuzzy_trainee_matching
 from cadreflow.models.post_score import post_score_model
 from cadreflow.schemas import ASSESSMENTS, RAW_TOPIC, REPORTING_TABLE
 from cadreflow.sources.tables import read_table
@@ -191,17 +192,24 @@ def test_matching_finds_planted_repeats_and_little_else(spark):
     assert len(found & planted) >= 0.99 * len(found)
 
 
-def meet_rule(one, other, rule):
-    def shortened(text):
-        return {text[:at] + text[at + 1 :] for at in range(len(text) + 1)}
+@cache
+def edit_distance(a, b):
+    """Characters changed, added, dropped or swapped with their neighbour."""
+    if not a or not b:
+        return len(a + b)
+    if a[0] == b[0]:
+        return edit_distance(a[1:], b[1:])
+    steps = [(1, 1), (1, 0), (0, 1), *[(2, 2)] * (a[:2] == b[1::-1])]
+    return 1 + min(edit_distance(a[i:], b[j:]) for i, j in steps)
 
+
+def meet_rule(one, other, rule, edits):
     if not all(one[trait] is not None and one[trait] == other[trait] for trait in rule.same):
         return False
     if rule.slip is None:
         return True
-    a, b, n = one[rule.slip], other[rule.slip], INTACT_END[rule.slip]
-    ends = [(a, b), (a[::-1], b[::-1])] if a and b else []
-    return any(x[:n] == y[:n] and shortened(x[n:]) & shortened(y[n:]) for x, y in ends)
+    a, b = one[rule.slip], other[rule.slip]
+    return bool(a and b) and edit_distance(a, b) <= edits
 
 
 def people_joined_by(links, size):
@@ -217,7 +225,7 @@ def test_matching_joins_the_same_people_as_a_comparison_of_all_pairs(spark):
     dice = random.Random(4)
 
     def text(alphabet, longest):
-        return "".join(dice.choices(alphabet, k=dice.choice([0, 1, *[longest - 1, longest] * 9])))
+        return "".join(dice.choices(alphabet, k=dice.randint(0, longest)))
 
     traits = [
         {
@@ -240,10 +248,32 @@ def test_matching_joins_the_same_people_as_a_comparison_of_all_pairs(spark):
     links = fuzzy_trainee_matching(spark, source, min_confidence=0).collect()
     for rule in RULES:
         pairs = combinations(range(len(rows)), 2)
-        expected = {(a, b) for a, b in pairs if meet_rule(traits[a], traits[b], rule)}
+        expected = {(a, b) for a, b in pairs if meet_rule(traits[a], traits[b], rule, edits=1)}
         found = {(r.matched_staffid, r.staffid) for r in links if rule.name in r.rules.split(",")}
-        assert found and found <= expected
-        assert people_joined_by(found, len(rows)) == people_joined_by(expected, len(rows))
+        # A character dropped from each side is a slip too, which makes two edits.
+        assert found and all(meet_rule(traits[a], traits[b], rule, edits=2) for a, b in found)
+        person = people_joined_by(found, len(rows))
+        assert all(person[a] == person[b] for a, b in expected)
+
+
+@pytest.mark.parametrize("size", [1000, 100_000])
+def test_a_rare_card_and_a_short_misspelt_name_link_at_any_size(spark, size):
+    colleague = {"last_name": "Mwale", "facility_id": 5, "sex": "M"}
+    planted = [
+        {"id": -4, "nrc": "123456789", "first_name": "Ann"},
+        {"id": -3, "nrc": "123456789", "first_name": "Beatrice"},
+        {"id": -2, "first_name": "John", **colleague},
+        {"id": -1, "first_name": "Jhon", **colleague},
+    ]
+    crowd = spark.range(size).selectExpr(
+        "id",
+        "string(200000000 + 7919 * id) AS nrc",
+        "translate(string(id), '0123456789', 'abcdefghij') AS last_name",
+        "id % 100 AS facility_id",
+    )
+    rows = frame(spark, "registration", planted).unionByName(crowd, allowMissingColumns=True)
+    matches = fuzzy_trainee_matching(spark, {"registration": rows})
+    assert rows_of(matches, "staffid", "matched_staffid") == [(-3, -4), (-1, -2)]
 
 
 def test_matching_distrusts_a_card_number_that_many_strangers_give(spark):
