@@ -3,10 +3,14 @@
 By default ``from_json`` accepts single quotes and NaN, returns what it could read of a damaged
 text, and ignores whatever follows the first value. The expressions here accept exactly one
 well-formed value, and still parse each text only once.
+
+The parser also rounds fractions to doubles and refuses very long keys. The rare text that has
+either gets them wrapped as strings before it is parsed, and unwrapped afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -37,51 +41,104 @@ _SEAL = f"seal_{uuid4().hex}"
 # A space after a quote is legal inside and outside a string, and no other value starts with one.
 _STRING_TAG = " "
 
+# Spark's parser takes keys of up to 50,000 UTF-16 units, of which a character may need two.
+_LONG_KEY = 20_000
+
+# A wrapped number is "<mark>1.5<mark>". A long "key" becomes "<key mark>":"key","<value mark>".
+_NUMBER_MARK, _KEY_MARK, _VALUE_MARK = (f"{_SEAL}_{name}" for name in ("number", "key", "value"))
+_WRAPPING = f'"?{_NUMBER_MARK}"?|"{_KEY_MARK}":|,"{_VALUE_MARK}"'
+
+# Each pattern resumes where its last match ended and skips whole strings, so it never looks inside
+# one. Possessive repeats keep a long text from overflowing the stack.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAY_HAVE_FRACTION = r"[-.eE][-+]?[0-9]++\s*+[,\]}]"
+_NEXT_FRACTION = (
+    rf'\G((?:{_STRING}|(?!-0)-?[0-9]++(?![.eE])|[^-"0-9]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_NEXT_LONG_KEY = (
+    rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,{_LONG_KEY}}}+"|{_STRING}(?!\s*+:))*+)({_STRING})'
+)
+
 
-def _parse_whole(text: Column, kind: str, seal_key: str | None) -> Column:
+def _parse_whole(
+    text: Column, kind: str, seal_key: str | None, unwrap: Callable[[Column, Column], Column]
+) -> Column:
     """Parse `text` as the SQL type `kind`; null unless it is exactly one value of that type.
 
     The text is parsed as the first element of an array whose second element is a seal. The seal
     is found in its place only if the text was one complete value with nothing after it. For an
-    object type the seal is stored under `seal_key`.
+    object type the seal is stored under `seal_key`. `unwrap` gets the parsed value and whether
+    anything in it was wrapped, and makes the result.
     """
     seal = f'{{"{seal_key}":"{_SEAL}"}}' if seal_key else f'"{_SEAL}"'
-    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
-    parsed = F.from_json(envelope, f"{_SEAL} array<{kind}>, damaged string", _STANDARD)
+
+    def enveloped(inner: Column, wrapped: str) -> Column:
+        return F.concat(F.lit(f'{{"{_SEAL}":['), inner, F.lit(f',{seal}],"wrapped":{wrapped}}}'))
+
+    safe = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    safe = F.regexp_replace(safe, _NEXT_LONG_KEY, f'$1"{_KEY_MARK}":$2,"{_VALUE_MARK}"')
+    at_risk = (F.octet_length(text) > _LONG_KEY) | text.rlike(_MAY_HAVE_FRACTION)
+    envelope = F.when(at_risk, enveloped(safe, "true")).otherwise(enveloped(text, "false"))
+    shape = f"{_SEAL} array<{kind}>, wrapped boolean, damaged string"
 
     def content(result: Column) -> Column:
-        second = F.get(result[_SEAL], 1)
+        first, second = F.get(result[_SEAL], 0), F.get(result[_SEAL], 1)
         sealed = (second[seal_key] if seal_key else second) == _SEAL
-        return F.when(result["damaged"].isNull() & sealed, F.get(result[_SEAL], 0))
+        return F.when(result["damaged"].isNull() & sealed, unwrap(first, result["wrapped"]))
 
-    # Binding the result to a lambda variable keeps its three uses from parsing three times.
-    return F.get(F.transform(F.array(parsed), content), 0)
+    # Binding the result to a lambda variable keeps its several uses from parsing several times.
+    return F.get(F.transform(F.array(F.from_json(envelope, shape, _STANDARD)), content), 0)
+
+
+def _unwrapped(text: Column) -> Column:
+    return F.regexp_replace(text, _WRAPPING, "")
 
 
 def object_fields(text: Column, names: tuple[str, ...]) -> Column:
     """The named members of a JSON object as a struct of text; null if `text` is no such object.
 
     Keys match exactly and the last of a repeated key wins. Strings are unescaped; other values
-    become their compact JSON.
+    become their compact JSON, in which each number is spelt as it was sent and emoji are escaped.
     """
+
+    def unwrap(fields: Column, wrapped: Column) -> Column:
+        restored = F.struct(*(_unwrapped(fields[name]).alias(name) for name in names))
+        return F.when(wrapped, restored).otherwise(fields)
+
     members = ", ".join(f"`{name}`: string" for name in names)
-    return _parse_whole(text, f"struct<{members}>", names[0])
+    return _parse_whole(text, f"struct<{members}>", names[0], unwrap)
 
 
 def is_json_value(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any kind."""
     is_null_literal = F.btrim(text, F.lit(" \t\r\n")).eqNullSafe("null")
-    return is_null_literal | _parse_whole(text, "string", None).isNotNull()
+    value = _parse_whole(text, "string", None, lambda parsed, wrapped: parsed)
+    return is_null_literal | value.isNotNull()
 
 
 def tagged_members(text: Column) -> Column:
-    """The members of a JSON object as a map, repeated keys included; null if `text` is no object.
+    """Each ``key`` and ``value`` of a JSON object, repeats included; null if `text` is no object.
 
     Every string starts with a tag, which tells "7" from 7: read keys and values with `untagged`
     and `json_kind`.
     """
+
+    def unwrap(members: Column, wrapped: Column) -> Column:
+        def restored(member: Column, place: Column) -> Column:
+            moved_key = F.get(F.map_values(members), place - 1)
+            key = F.when(member["key"] == _VALUE_MARK, moved_key).otherwise(member["key"])
+            return F.struct(key.alias("key"), _unwrapped(member["value"]).alias("value"))
+
+        entries = F.map_entries(members)
+        own = F.filter(F.transform(entries, restored), lambda member: member["key"] != _KEY_MARK)
+        return F.when(wrapped, own).otherwise(entries)
+
     tagged = F.replace(text, F.lit('"'), F.lit(f'"{_STRING_TAG}'))
-    return _parse_whole(tagged, "map<string, string>", "seal")
+    # A quote that is spelt by its number needs the tag too, as `untagged` strips one after each.
+    by_number = F.regexp_replace(tagged, r"(?<!\\)(?:\\\\)*+\\u0022", f"$0{_STRING_TAG}")
+    tagged = F.when(text.contains("u0022"), by_number).otherwise(tagged)
+    return _parse_whole(tagged, "map<string, string>", "seal", unwrap)
 
 
 def untagged(tagged: Column) -> Column:

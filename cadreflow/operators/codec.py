@@ -17,7 +17,7 @@ from cadreflow.functions.json_text import (
     untagged,
 )
 from cadreflow.functions.text import strict_integer
-from cadreflow.schemas import FIELDS, INTEGER_FIELDS, KEY, MESSAGE_COLUMNS, RECORD_TYPES
+from cadreflow.schemas import FIELDS, INTEGER_FIELDS, KEY, MESSAGE_COLUMNS, PARTITION, RECORD_TYPES
 
 
 def computed_once(value: Column) -> Column:
@@ -29,9 +29,10 @@ def computed_once(value: Column) -> Column:
 
 
 def encode(rows: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """One message per row, holding its `fields`. The rows bring msg_offset and msg_time."""
+    """One message per row, holding its `fields`. The rows bring their time and their place."""
     value = json_object(StructType([rows.schema[name] for name in fields]))
-    return rows.select("msg_offset", "msg_time", value.alias("msg_value"))
+    partition = [PARTITION] if PARTITION in rows.columns else []
+    return rows.select("msg_offset", "msg_time", value.alias("msg_value"), *partition)
 
 
 def parse(messages: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
@@ -48,19 +49,19 @@ def members(messages: DataFrame) -> DataFrame:
     objects = messages.select(
         "msg_offset", computed_once(tagged_members(F.col("msg_value"))).alias("object")
     )
-    keys = F.map_keys("object")
+    keys = F.col("object.key")
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     return (
         objects.where("object IS NOT NULL")
         .withColumns({"size": F.size(keys), "backwards": F.when(has_repeats, F.reverse(keys))})
         .selectExpr("msg_offset", "size", "backwards", "posexplode_outer(object)")
-        .where("backwards IS NULL OR array_position(backwards, key) = size - pos")
+        .where("backwards IS NULL OR array_position(backwards, col.key) = size - pos")
         .select(
             "msg_offset",
             F.expr("size = 0 OR pos = size - 1").alias("closes"),
-            untagged(F.col("key")).alias("field_name"),
-            untagged(F.col("value")).alias("text"),
-            json_kind(F.col("value")).alias("json_kind"),
+            untagged(F.col("col.key")).alias("field_name"),
+            untagged(F.col("col.value")).alias("text"),
+            json_kind(F.col("col.value")).alias("json_kind"),
         )
     )
 
@@ -70,6 +71,11 @@ def integer_field(name: str) -> Column:
     return strict_integer(F.col(f"body.{name}"), RECORD_TYPES[name])
 
 
+def with_key(messages: DataFrame) -> DataFrame:
+    """Add the staff id as `decode` finds it, but keep every message: a dropped one has null."""
+    return parse(messages, (KEY,)).withColumn(KEY, integer_field(KEY)).drop("body")
+
+
 def decode(messages: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
     """Add the `fields` of each message as columns, leniently.
 

@@ -173,6 +173,10 @@ REGISTRATION_SCHEMA = schema_of(
 MESSAGE_SCHEMA = schema_of({"msg_offset": BIGINT, "msg_time": TIME, "msg_value": TEXT})
 MESSAGE_COLUMNS = tuple(MESSAGE_SCHEMA.names)
 
+# A topic may have several partitions, each with offsets of its own. Otherwise all is partition 0.
+PARTITION = "partition_no"
+TOPIC_SCHEMA = StructType([*MESSAGE_SCHEMA, StructField(PARTITION, INT)])
+
 # The reporting table has two definitions, which differ only in the type of age.
 _REPORTING_TYPES = RECORD_TYPES | {"inserted_at": TIME, "updated_at": TIME}
 REPORTING_SCHEMA = schema_of(_REPORTING_TYPES)

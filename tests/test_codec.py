@@ -84,12 +84,43 @@ def test_an_outsized_value_does_not_cost_its_message(spark):
     outsized = {
         "pretestscore": "9" * 5000,
         "unknown": "[" * 5000 + "]" * 5000,
-        "k" * 40_000: '"' + "x" * 1_000_000 + '"',
+        "k" * 60_000: '"' + "x" * 1_000_000 + '"',
     }
     values = [f'{{"staffid": 1, "{key}": {value}}}' for key, value in outsized.items()]
     assert rows_of(decode(topic(spark, values)), "staffid", "pretestscore") == [(1, None)] * 3
 
 
+def test_numbers_and_nested_keys_in_text_fields_keep_their_spelling(spark):
+    long_key = "é" * 60_000
+    spellings = ["123456700.5", "12345678901234567890.5", "1e999", "-0", "-0.50E+01", "-7"]
+    spellings += ['[1.10,"1.10",{"a\\"2.50,":2e3}]', f'{{"{long_key}":0.10,"b":"{long_key}"}}']
+    values = [f'{{"staffid": 1, "sex": "1.50]", "nrc": {each} }}' for each in spellings]
+    found = rows_of(decode(topic(spark, values)), "msg_offset", "staffid", "sex", "nrc")
+    assert found == [(n, 1, "1.50]", each) for n, each in enumerate(spellings)]
+
+
+def test_emoji_in_a_nested_value_come_out_escaped_but_whole(spark):
+    nested = {"😀" * 30_000: "😀"}
+    [(text,)] = rows_of(decode(frame(spark, RAW_TOPIC, [message(0, 1, nrc=nested)])), "nrc")
+    assert text.isascii() and json.loads(text) == nested
+
+
+def test_a_very_long_key_makes_no_dead_letter_and_hides_no_damage(spark):
+    key = "k" * 60_000
+    values = [f'{{"{key}": 1}}', f'[{{"{key}": 1}}]', f'["{key}": 1]', f'{{"a": "{key}": 1}}']
+    letters = rows_of(dead_letters(topic(spark, [*values, "{1.5: 2}"])), "msg_offset", "cause")
+    assert letters == [(1, "not_object"), (2, "malformed"), (3, "malformed"), (4, "malformed")]
+
+
+def test_keys_are_reported_as_they_were_sent(spark):
+    value = rf'{{"a\u0022 b": 1e999, "\\u0022 c": "1.5", "{"k" * 60_000}": [0.5]}}'
+    drift = message_schema_drift(
+        spark, {RAW_TOPIC: topic(spark, [value]), CURATED_TOPIC: topic(spark, [])}
+    )
+    kinds = dict(rows_of(drift, "field_name", "json_kind"))
+    assert kinds == {'a" b': "number", r"\u0022 c": "string", "k" * 60_000: "array"}
+
+
 def test_every_message_is_either_accepted_or_rejected(spark):
     values = [*NOT_OBJECTS, *ODD_OBJECTS]
     validated = validate(topic(spark, values))
