@@ -95,9 +95,13 @@ class Setting(NamedTuple):
 
 
 def job_settings(job: Callable) -> Iterator[Setting]:
-    """The job's optional parameters that can be given as text, going by its type hints."""
+    """The job's optional parameters that can be given as text, going by its type hints.
+
+    A job's own default clock is a fixed one for trial runs. Here it is the present.
+    """
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         kind, *_ = get_args(hints[name]) or (hints[name],)
         if parameter.default is not parameter.empty and kind in _PARSERS:
-            yield Setting(name, _PARSERS[kind], parameter.default)
+            default = datetime.now() if name == "clock" else parameter.default
+            yield Setting(name, _PARSERS[kind], default)

@@ -35,6 +35,8 @@ _OPTIONS = {
     "topic": {"help": "folder or kafka:NAME"},
     "raw-topic": {"help": "folder or kafka:NAME"},
     "curated-topic": {"help": "folder or kafka:NAME"},
+    "new-topic": {"help": "folder or kafka:NAME, without messages"},
+    "partitions": {"type": positive_number, "default": 8, "help": "partitions of the new topic"},
     "table": {"help": "the reporting table: a folder or a jdbc: URL"},
     "progress": {"help": "folder in which the job saves how far it has read"},
     "quarantine": {"help": "folder for rejected messages (default: inside --progress)"},
@@ -47,8 +49,14 @@ _OPTIONS = {
     "batch-size": {"type": positive_number, "help": "messages per batch"},
     "clock": {"type": datetime.fromisoformat, "help": "time to stamp (default: the present)"},
     "follow": {"metavar": "INTERVAL", "help": "keep running, with a batch every INTERVAL"},
-    "statement": {"help": "Spark SQL to export instead of the training records"},
+    "statement": {"help": "SQL to export instead of the records; a jdbc: source runs it itself"},
     "statement-file": {"help": "file with such a statement, used if --statement is blank"},
+    "split-by": {"help": "integer column by which connections share a database's result"},
+    "order-by": {"nargs": "+", "default": (), "help": "columns that order a split result"},
+    "financialyear": {"help": "year label, such as 2025"},
+    "isocode": {"help": "province code, such as LSK"},
+    "start": {"type": datetime.fromisoformat, "help": "earliest registration date"},
+    "end": {"type": datetime.fromisoformat, "help": "first registration date that is left out"},
     "since-table": {"help": "export only what is newer than this reporting table"},
     "differing-from": {"help": "export only what this reporting table lacks or has wrong"},
     "loose-marking": {"action": "store_true", "help": "ignore case and trailing spaces in replies"},
@@ -62,7 +70,8 @@ _OPTIONS = {
 _COMMANDS = {
     commands.export: (
         "source topic",
-        "page-size statement statement-file since-table differing-from loose-marking clock",
+        "page-size statement statement-file split-by order-by since-table differing-from "
+        "loose-marking clock",
     ),
     commands.curate: (
         "raw-topic curated-topic progress",
@@ -76,10 +85,14 @@ _COMMANDS = {
         "work table",
         "source raw-topic curated-topic page-size batch-size clock follow",
     ),
+    commands.lag: ("topic table progress", ""),
+    commands.redrive: ("topic table progress", "quarantine clock"),
+    commands.repartition: ("topic new-topic", "partitions"),
     commands.reset: ("progress", ""),
     commands.land: ("source output", "tables"),
     commands.create_table: ("table", "source integer-age"),
     commands.create_indexes: ("table", ""),
+    commands.find: ("table", "financialyear isocode start end result"),
     commands.compact: ("table", ""),
     commands.list_obsolete: ("table", ""),
     commands.watch: ("", ""),
@@ -135,8 +148,6 @@ def build_parser() -> ArgumentParser:
 
 
 def _conflict(args: Namespace) -> str | None:
-    if args.command is commands.consume and args.stop_on_error and args.follow:
-        return "--stop-on-error consumes what is there and ends, so it cannot --follow"
     if args.command is commands.export:
         has_statement = (args.statement or "").strip() or args.statement_file
         if has_statement and (args.since_table or args.differing_from or args.loose_marking):

@@ -5,12 +5,13 @@ from __future__ import annotations
 from argparse import Namespace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cadreflow.catalog import BATCH_JOBS, SOURCE_VIEWS, TOPIC_VIEWS, job_settings
 from cadreflow.functions.scoring import Marking
-from cadreflow.plans.custom_export import choose_statement, export_statement
+from cadreflow.plans.custom_export import choose_statement, export_from_database, export_statement
 from cadreflow.plans.export import due_since_last_load, export_records, out_of_date_in
+from cadreflow.plans.topic_care import repartition_topic
 from cadreflow.schemas import (
     CURATED_TOPIC,
     INTEGER_AGE_SCHEMA,
@@ -20,7 +21,7 @@ from cadreflow.schemas import (
     SOURCE_TABLES,
 )
 from cadreflow.settings import STRICT_BATCH_SIZE
-from cadreflow.sources.database import Database, land_tables
+from cadreflow.sources.database import JDBC_SCHEME, Database, land_tables
 from cadreflow.sources.database_table import DatabaseTable
 from cadreflow.sources.folders import Folder
 from cadreflow.sources.locations import Inputs, open_table
@@ -29,9 +30,11 @@ from cadreflow.sources.tables import SourceError, conform, read_tables, stored_t
 from cadreflow.sources.topics import open_topic
 from cadreflow.sources.workspace import save
 from cadreflow.streaming.chain import Chain
-from cadreflow.streaming.consumer import Consumer, StrictConsumer
+from cadreflow.streaming.consumer import Consumer
 from cadreflow.streaming.curation import ChangeFilter, Curation
 from cadreflow.streaming.job import reset_progress
+from cadreflow.streaming.redrive import redrive_quarantine
+from cadreflow.streaming.strict_consumer import StrictConsumer
 
 EXIT_BAD_INPUT = 2
 EXIT_HALTED = 3
@@ -41,7 +44,13 @@ def export(spark: SparkSession, args: Namespace) -> None:
     """Publish the training records, or the result of a statement, to a topic."""
     source, topic = Inputs(spark, args.source), open_topic(spark, args.topic)
     clock = args.clock or datetime.now()
-    if statement := choose_statement(args.statement, args.statement_file):
+    statement = choose_statement(args.statement, args.statement_file)
+    if statement is not None and args.source.startswith(JDBC_SCHEME):
+        database = Database.configured(spark, args.source, "source")
+        sent = export_from_database(
+            database, statement, topic, clock, args.page_size, args.split_by, args.order_by
+        )
+    elif statement is not None:
         sent = export_statement(spark, source, statement, topic, clock, args.page_size)
     else:
         marking = Marking.IGNORE_CASE_AND_PADDING if args.loose_marking else Marking.EXACT
@@ -68,26 +77,51 @@ def curate(spark: SparkSession, args: Namespace) -> None:
     ).run(args.follow)
 
 
-def consume(spark: SparkSession, args: Namespace) -> int | None:
-    """Upsert a topic into the reporting table. Name the raw topic to bypass curation."""
-    shared = {
+def _consumer_places(spark: SparkSession, args: Namespace) -> dict:
+    return {
         "topic": open_topic(spark, args.topic),
         "table": open_table(spark, args.table),
         "progress": Folder(spark, args.progress),
-        "create_table": not args.no_create_table,
-        "clock": args.clock,
     }
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> Folder:
+    return Folder(spark, args.quarantine or f"{args.progress}/quarantine")
+
+
+def consume(spark: SparkSession, args: Namespace) -> int | None:
+    """Upsert a topic into the reporting table. Name the raw topic to bypass curation."""
+    shared = _consumer_places(spark, args)
+    shared |= {"create_table": not args.no_create_table, "clock": args.clock}
     if args.stop_on_error:
-        halt = StrictConsumer(**shared, batch_size=args.batch_size or STRICT_BATCH_SIZE).run()
+        strict = StrictConsumer(**shared, batch_size=args.batch_size or STRICT_BATCH_SIZE)
+        halt = strict.run(args.follow)
         print(f"halted at offset {halt.msg_offset}: {halt.reasons}" if halt else "no bad message")
         return EXIT_HALTED if halt else None
-    quarantine = Folder(spark, args.quarantine or f"{args.progress}/quarantine")
-    consumer = Consumer(**shared, quarantine=quarantine, batch_size=args.batch_size)
+    consumer = Consumer(**shared, quarantine=_quarantine(spark, args), batch_size=args.batch_size)
     consumer.run(args.follow)
     print(f"{consumer.upserted} rows upserted, {consumer.quarantined} messages quarantined")
     return None
 
 
+def lag(spark: SparkSession, args: Namespace) -> None:
+    """Show how far a stop-on-error consumer has committed, and which message blocks it."""
+    for name, value in StrictConsumer(**_consumer_places(spark, args)).lag()._asdict().items():
+        print(f"{name}: {value}")
+
+
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Apply a stopped consumer's quarantined messages, with their faulty fields left empty."""
+    consumer = Consumer(**_consumer_places(spark, args), quarantine=_quarantine(spark, args))
+    print(redrive_quarantine(consumer, args.clock or datetime.now()))
+
+
+def repartition(spark: SparkSession, args: Namespace) -> None:
+    """Copy a topic into a new one with several partitions, keyed by staff id."""
+    topics = open_topic(spark, args.topic), open_topic(spark, args.new_topic)
+    print(f"{repartition_topic(*topics, args.partitions)} messages copied")
+
+
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Make a stopped job read from the earliest message again, for a backfill."""
     reset_progress(Folder(spark, args.progress))
@@ -132,10 +166,16 @@ def create_indexes(spark: SparkSession, args: Namespace) -> None:
     """Index a reporting table in a database by year, province code and registration date."""
     table = open_table(spark, args.table)
     if not isinstance(table, DatabaseTable):
-        raise SourceError("a table in a folder has no indexes; run target_layout_read instead")
+        raise SourceError("a table in a folder needs no indexes; compact keeps it arranged")
     print(f"indexes added on: {', '.join(table.create_indexes()) or 'none'}")
 
 
+def find(spark: SparkSession, args: Namespace) -> None:
+    """Read a reporting table in a folder by year, province or date, even while it is loaded."""
+    wanted = {name: getattr(args, name) for name in ("financialyear", "isocode", "start", "end")}
+    _deliver(ReportingTable(Folder(spark, args.table)).find(**wanted), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a reporting table's batches into a snapshot, and list the folders no longer needed."""
     ReportingTable(Folder(spark, args.table)).compact()
@@ -168,8 +208,11 @@ def run(spark: SparkSession, args: Namespace) -> None:
     topics = {RAW_TOPIC: args.raw_topic, CURATED_TOPIC: args.curated_topic}
     inputs = Inputs(spark, args.source, **topics, **{REPORTING_TABLE: args.table})
     job = BATCH_JOBS[args.job]
-    result = job(spark, inputs, **{s.name: getattr(args, s.name) for s in job_settings(job)})
+    _deliver(job(spark, inputs, **{s.name: getattr(args, s.name) for s in job_settings(job)}), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.result:
-        save(result, Folder(spark, args.result))
+        save(result, Folder(result.sparkSession, args.result))
     else:
         result.show(truncate=60)

@@ -60,6 +60,18 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reasons").isNotNull()).select(*QUARANTINE_SCHEMA.names)
 
 
+def repaired(validated: DataFrame) -> DataFrame:
+    """The messages from `validate` that have a usable key, with every faulty field as null."""
+    texts = (field.name for field in validated.schema if field.dataType == TEXT)
+    # What did not convert is null already.
+    fitting = {
+        name: F.when(F.char_length(name) <= TEXT_LIMITS[name], F.col(name))
+        for name in texts
+        if name in TEXT_LIMITS
+    }
+    return validated.where(F.col(KEY).isNotNull()).withColumns(fitting)
+
+
 def without_accepted_text(validated: DataFrame) -> DataFrame:
     """Keep msg_value, which is most of a row's size, only where the quarantine needs it."""
     return validated.withColumn("msg_value", F.expr("if(reasons IS NULL, NULL, msg_value)"))

@@ -28,7 +28,7 @@ from cadreflow.schemas import (
 from cadreflow.settings import TRIAL_CLOCK
 from cadreflow.sources.folders import Folder
 from cadreflow.sources.layout import read_arranged, write_arranged
-from cadreflow.sources.tables import Source, read_table, read_tables
+from cadreflow.sources.tables import Source, SourceError, read_table, read_tables
 from cadreflow.sources.workspace import materialize, output_folder, save
 
 
@@ -56,7 +56,7 @@ def target_layout_read(
     """Store the table arranged for reads by year, province and date, and serve one such read."""
     copy = output_folder(spark, output, "arranged_table")
     write_arranged(read_table(spark, source, REPORTING_TABLE), copy)
-    return read_arranged(copy, financialyear, isocode, start, end)
+    return read_arranged(copy, financialyear=financialyear, isocode=isocode, start=start, end=end)
 
 
 def target_test_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -148,9 +148,12 @@ def target_prune_deleted(
     """Write the table without the staff deleted at the source, and archive and return their rows.
 
     An upsert never deletes, so such people would be counted for ever. Only ids are shuffled to
-    find them, and the table's rows only if they are too many to broadcast.
+    find them, and the table's rows only if they are too many to broadcast. A source without any
+    registration is far likelier a failed copy than the truth, and is refused.
     """
     table, registration = read_tables(spark, source, (REPORTING_TABLE, "registration")).values()
+    if registration.isEmpty() and not table.isEmpty():
+        raise SourceError("registration is empty, so pruning would archive the whole table")
     work = output_folder(spark, output, "pruned_table")
     registered = shuffled(registration.selectExpr(f"id AS {KEY}"))
     deleted = materialize(table.select(KEY).join(registered, KEY, "left_anti"))

@@ -11,12 +11,19 @@ from pyspark.sql import SparkSession
 PAGE_SIZE = 5000
 STRICT_BATCH_SIZE = 100
 
+_BATCH_MESSAGES_PER_CORE = 250_000
+
 # Runs on a copy of the reporting table stamp this time, so that two of them can be compared.
 TRIAL_CLOCK = datetime(2025, 12, 1)
 
 PREFIX = "spark.cadreflow"
 
 
+def default_batch_size(spark: SparkSession) -> int:
+    """So many messages keep all cores busy, and still fit on the executors once decoded."""
+    return spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+
+
 def require_positive(**sizes: int | None) -> None:
     """Refuse a size or number below 1 before a job starts. None stands for its default."""
     for name, size in sizes.items():

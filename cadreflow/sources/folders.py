@@ -14,15 +14,21 @@ from pyspark.sql.types import StructType
 
 # Without a batch size, a micro-batch takes at most this much per core. A long backlog is then
 # committed in steps, and what a batch caches or shuffles fits on the executors.
-_BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_BYTES_PER_CORE = 64 << 20
+
+# About how much room a message, registration or paper takes in a Parquet file.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class BatchId:
-    """Names one write of one job, so that a sink can recognise the write when it is repeated."""
+    """Names one write of one job, so that a sink can recognise the write when it is repeated.
+
+    A write without a `number` is one that does no harm if repeated, and is never skipped.
+    """
 
     writer: str
-    number: int
+    number: int | None
 
     @classmethod
     def fresh(cls, job: str) -> BatchId:
@@ -148,28 +154,26 @@ class Folder:
         """All Parquet data below the path, which may also be a single file."""
         return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
+    def read_batches(self, schema: StructType, writer: str) -> DataFrame:
+        """The rows that `writer` has appended."""
+        own = (self / name for name in self.names() if name.startswith(f"batch={writer}."))
+        return self.spark.read.schema(schema).parquet(*(part.path for part in own))
+
     def stream(
         self, schema: StructType, batch_size: int | None = None, *, undivided: bool = False
     ) -> DataFrame:
         """The Parquet data below the path, as a stream of the files that are there or arrive.
 
-        A micro-batch holds whole files: as many as have about `batch_size` rows, judged by the
-        files present at the start, and at least one. If `undivided`, it holds all that are new.
+        A micro-batch holds whole files: as many as have about `batch_size` rows, judged by their
+        bytes, and at least one. If `undivided`, it holds all that are new.
         """
         # Files are stamped when drafted, so one may appear long after younger ones.
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if not undivided:
-            options |= self._batch_limit(schema, batch_size)
+            ample = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+            options["maxBytesPerTrigger"] = batch_size * _ROW_BYTES if batch_size else ample
         reader = self.spark.readStream.schema(schema).options(**options)
         if self._files.isFile(self._location):
             # The file source takes a lone file only when it is named by a pattern.
             return reader.parquet((self._parent / f"{{{self.name}}}").path)
         return reader.parquet(self.path)
-
-    def _batch_limit(self, schema: StructType, batch_size: int | None) -> dict[str, int]:
-        if batch_size is None:
-            cores = self.spark.sparkContext.defaultParallelism
-            return {"maxBytesPerTrigger": cores * _BATCH_BYTES_PER_CORE}
-        present = self.read(schema)
-        files = batch_size * len(present.inputFiles()) // max(1, present.count())
-        return {"maxFilesPerTrigger": max(1, files)}

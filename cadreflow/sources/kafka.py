@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cadreflow.schemas import KEY
-from cadreflow.settings import PREFIX, secret, setting, settings_under
+from cadreflow.operators.codec import with_key
+from cadreflow.schemas import KEY, PARTITION
+from cadreflow.settings import PREFIX, default_batch_size, secret, setting, settings_under
+from cadreflow.sources.backlog import Backlog
 from cadreflow.sources.folders import BatchId
 
 CONNECTOR = "kafka"
@@ -34,9 +36,6 @@ PRODUCER_OPTIONS = {
     "kafka.linger.ms": "25",
 }
 
-# Without a batch size, a long backlog is still consumed in steps that fit on the executors.
-_BATCH_MESSAGES_PER_CORE = 1_000_000
-
 
 def _jaas_string(text: str) -> str:
     escapes = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}
@@ -124,31 +123,33 @@ class KafkaTopic:
         return _as_messages(self._records(self.spark.read))
 
     def stream(self, batch_size: int | None = None, *, in_order: bool = False) -> DataFrame:
-        limit = batch_size or self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        limit = batch_size or default_batch_size(self.spark)
         reader = self.spark.readStream.option("maxOffsetsPerTrigger", limit)
         return _as_messages(self._records(reader))
 
-    def has_single_order(self) -> bool:
-        partitions = self._records(self.spark.read).select("partition").distinct()
-        return partitions.count() <= 1
+    def backlog(self, micro_batch: DataFrame) -> Backlog:
+        return Backlog(micro_batch)
+
+    def may_have_partitions(self) -> bool:
+        return True
+
+    def parts_by_others(self, writer: str) -> int:
+        return 0
 
     def next_offset(self) -> int:
         """Always 0: the publisher's offsets only set the order, the broker assigns its own."""
         return 0
 
     def publish(self, messages: DataFrame, batch: BatchId) -> None:
-        keyed = messages.withColumn("key", F.get_json_object("msg_value", f"$.{KEY}"))
+        keyed = with_key(messages).withColumn("key", F.col(KEY).cast("string"))
         # Kafka keeps the order of a key only if one producer sends all its messages.
         sender = F.coalesce("key", F.col("msg_offset").cast("string"))
-        (
-            keyed.repartition(sender)
-            .sortWithinPartitions("msg_offset")
-            .select("key", F.col("msg_value").alias("value"))
-            .write.format(CONNECTOR)
-            .options(**(PRODUCER_OPTIONS | self.broker.options()), topic=self.name)
-            .mode("append")
-            .save()
-        )
+        in_order = keyed.repartition(sender).sortWithinPartitions("msg_offset")
+        self._send(in_order.select("key", F.col("msg_value").alias("value")))
+
+    def _send(self, records: DataFrame) -> None:
+        options = PRODUCER_OPTIONS | self.broker.options()
+        records.write.save(format=CONNECTOR, mode="append", topic=self.name, **options)
 
     def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.format(CONNECTOR).load(
@@ -164,4 +165,5 @@ def _as_messages(records: DataFrame) -> DataFrame:
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("msg_time"),
         F.col("value").cast("string").alias("msg_value"),
+        F.col("partition").alias(PARTITION),
     )

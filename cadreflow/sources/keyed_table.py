@@ -1,83 +1,90 @@
 """Upserts on plain Parquet, which has no MERGE.
 
-A keyed table is a snapshot followed by batches of changed rows, each in its own folder. An upsert
-writes only its batch, whatever the size of the table, and a read joins the changes to the
-snapshot. Nothing is overwritten or removed, so readers are never disturbed. One job writes to a
-table at a time.
+A keyed table is a snapshot followed by batches of changed rows, each in its own folder, and a
+journal that names the folders in use. An upsert writes only its batch, whatever the size of the
+table. A read takes the snapshot without the changed keys and adds the changed rows, so its filters
+reach the scans of both. Nothing is overwritten or removed, so readers are never disturbed. One job
+writes to a table at a time.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadreflow.operators.sizing import estimated_bytes, fits_broadcast
+from cadreflow.operators.joins import shuffled
+from cadreflow.operators.sizing import estimated_bytes, keys_fit_broadcast
 from cadreflow.schemas import BIGINT, schema_of
+from cadreflow.sources.extents import holding_any, merge_start, read_files, stored_extents
 from cadreflow.sources.folders import BatchId, Folder
+from cadreflow.sources.journal import Journal
+from cadreflow.sources.layout import Layout, SortedBy
 from cadreflow.sources.tables import SourceError, conform
 
 # The newest row is the greatest in these columns. An era is a series of batches from one writer:
 # within it the higher offset wins, in whichever batch it came. Offsets of different writers are
 # unrelated (another topic, or the same one replayed), so a later era always wins.
 _PRECEDENCE = schema_of({"_era": BIGINT, "_offset": BIGINT, "_commit": BIGINT})
+_RANK = f"struct({', '.join(_PRECEDENCE.names)})"
 
-# What a folder holds: all rows, the path of a table with all rows, one batch of changes, or all
-# changes since the snapshot.
-_SNAPSHOT, _LINK, _CHANGES, _MERGED = "snapshot", "link", "changes", "merged"
+# What a part is: a folder with all rows, another table with all rows, or a folder of changes.
+_SNAPSHOT, _LINK, _CHANGES = "snapshot", "link", "changes"
 
 # Until the changes reach this share of the snapshot's size, rewriting the snapshot isn't worth it.
 _FEW_CHANGES = 0.1
 
 
-@dataclass(frozen=True)
-class _Commit:
-    number: int
-    kind: str
-    era: int
-    batch: BatchId
+class _Part(NamedTuple):
+    """Rows with one of each key, written by the commit `number`, and the ranks that they span."""
 
-    @classmethod
-    def named(cls, name: str) -> _Commit:
-        number, kind, era, batch = name.split(".", 3)
-        writer, batch_number = batch.rsplit(".", 1)
-        return cls(int(number), kind, int(era), BatchId(writer, int(batch_number)))
-
-    @classmethod
-    def after(cls, commits: list[_Commit], kind: str, batch: BatchId) -> _Commit:
-        if not commits:
-            return cls(0, kind, 0, batch)
-        last = commits[-1]
-        era = last.era if last.batch.writer == batch.writer else last.era + 1
-        return cls(last.number + 1, kind, era, batch)
+    kind: str
+    name: str
+    number: int
+    rows: int | None = None
+    first_era: int = 0
+    last_era: int = 0
+    lowest_offset: int = 0
+    highest_offset: int = 0
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.era}.{self.batch}"
+    def may_outrank(self, later: _Part) -> bool:
+        return self.last_era >= later.first_era and self.highest_offset > later.lowest_offset
 
 
-def _from_last(commits: list[_Commit], kind: str) -> list[_Commit]:
-    places = [at for at, commit in enumerate(commits) if commit.kind == kind]
-    return commits[max(places, default=0) :]
+class _Version(NamedTuple):
+    """The table after a commit: its parts, the writer of each era, and each writer's last batch."""
 
+    number: int = -1
+    parts: Sequence[_Part] = ()
+    eras: Sequence[str] = ()
+    batches: Sequence[tuple[str, int]] = ()
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The commits that a read needs: the snapshot, then the changes."""
-    current = _from_last(commits, _SNAPSHOT)
-    return current[:1] + _from_last(current[1:], _MERGED)
+    def has(self, batch: BatchId) -> bool:
+        last = dict(self.batches).get(batch.writer)
+        return None not in (last, batch.number) and batch.number <= last
 
+    def followed_by(self, batch: BatchId) -> _Version:
+        same_era = self.eras and self.eras[-1] == batch.writer
+        batches = dict(self.batches) | ({} if batch.number is None else {batch.writer: batch.number})
+        eras = self.eras if same_era else [*self.eras, batch.writer]
+        return _Version(self.number + 1, self.parts, eras, list(batches.items()))
 
-def _are_few(changes: DataFrame, snapshot: DataFrame) -> bool:
-    return estimated_bytes(changes) < _FEW_CHANGES * estimated_bytes(snapshot)
+    def eras_of(self, writer: str) -> list[int]:
+        return [era for era, name in enumerate(self.eras) if name == writer]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per `key`. The `keep_first` columns keep the value first written.
 
-    Every `compact_after` batches are merged, into the snapshot only if they are large beside it.
+    Beyond `compact_after` parts the latest are merged, into the snapshot only if they are large
+    beside it. Each writer must number its batches in ascending order.
     """
 
     folder: Folder
@@ -85,17 +92,20 @@ class KeyedTable:
     key: str
     keep_first: tuple[str, ...] = ()
     compact_after: int = 32
+    layout: Layout = Layout()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._commits())
+        return bool(self._version().parts)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Make the table, empty or holding `rows`. An existing table is left as it is."""
         if self.exists():
             return
         if rows is None:
-            (self.folder / _Commit.after([], _SNAPSHOT, BatchId.fresh("create")).name).create()
+            empty = self._new_folder(_SNAPSHOT, 0)
+            empty.create()
+            self._start_with(_Part(_SNAPSHOT, empty.name, 0, rows=0))
         else:
             self.overwrite(rows, BatchId.fresh("create"))
 
@@ -105,12 +115,11 @@ class KeyedTable:
         The original is never written to. Its files must stay as they are until `compact` has run.
         """
         if not self.exists():
-            link = _Commit.after([], _LINK, BatchId.fresh("create"))
-            (self.folder / link.name).write_json(original.uri)
+            self._start_with(_Part(_LINK, original.uri, 0))
 
     def has(self, batch: BatchId) -> bool:
         """Whether `batch` is committed."""
-        return any(commit.batch == batch for commit in self._commits())
+        return self._version().has(batch)
 
     def upsert(self, changes: DataFrame, batch: BatchId, offset: str | None = None) -> int:
         """Insert or replace rows, all or nothing, and return the number of keys written.
@@ -118,121 +127,166 @@ class KeyedTable:
         Of several rows with one key, that with the highest `offset` column wins. Without `offset`
         the keys must be unique. A batch that is already committed is skipped.
         """
-        earlier = self._commits()
-        if any(commit.batch == batch for commit in earlier):
+        before = self._version()
+        if before.has(batch):
             return 0
-        commit = _Commit.after(earlier, _CHANGES, batch)
-        stamped = self._stamp(changes, commit, offset)
-        written = self.folder.publish(commit.name, self._newest(stamped) if offset else stamped)
-        live = _live([*earlier, commit])
-        if len(live) > max(1, self.compact_after):
-            self._merge_batches(live)
-        return written
+        version = before.followed_by(batch)
+        stamped = self._stamp(changes, len(version.eras) - 1, version.number, offset)
+        part = self._write(_CHANGES, self._newest(stamped) if offset else stamped, version)
+        version = self._commit(version, [*before.parts, part])
+        if len(version.parts) > max(2, self.compact_after):
+            self._merge_batches(version)
+        return part.rows
 
     def overwrite(self, rows: DataFrame, batch: BatchId) -> None:
         """Make `rows` the whole content of the table, unless `batch` is already committed."""
-        if not self.has(batch):
-            commit = _Commit.after(self._commits(), _SNAPSHOT, batch)
-            self.folder.publish(commit.name, self._stamp(rows, commit))
+        if not (before := self._version()).has(batch):
+            version = before.followed_by(batch)
+            stamped = self._stamp(rows, len(version.eras) - 1, version.number)
+            self._commit(version, [self._write(_SNAPSHOT, stamped, version)])
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `keys`, only those whose key is in that table."""
+        """The current rows; with `keys`, only those whose key is in that table.
+
+        A table that is `SortedBy` its key then opens only the files that can hold them.
+        """
         return self._current(keys).selectExpr(*self.schema.names)
 
+    def read_with_offsets(self, writer: str, offset: str) -> DataFrame:
+        """The current rows, each with the `offset` at which `writer` wrote it, or else null."""
+        own = F.col("_era").isin(self._version().eras_of(writer))
+        rows = self._current().withColumn(offset, F.when(own, F.col("_offset")))
+        return rows.selectExpr(*self.schema.names, offset)
+
+    def not_superseded(self, changes: DataFrame, writer: str, offset: str) -> DataFrame:
+        """Those of `writer`'s belated `changes` that would replace nothing newer."""
+        own, era = self._version().eras_of(writer), F.col("_era")
+        stored = self._current(changes.select(self.key)).select(self.key, "_era", "_offset")
+        by_later_writer = era > min(own) if own else F.lit(False)
+        newer = F.when(era.isin(own), F.col("_offset") >= F.col(offset)).otherwise(by_later_writer)
+        compared = changes.join(shuffled(stored), self.key, "left")
+        return compared.where(era.isNull() | ~newer).drop("_era", "_offset")
+
     def compact(self) -> None:
         """Store the current rows as a snapshot, so that reads have nothing to merge."""
-        rows, last = self._current(), self._commits()[-1]
-        if last.kind != _SNAPSHOT:
-            self._restate(last, _SNAPSHOT, rows.hint("rebalance", self.key))
+        before, rows = self._version(), self._current()
+        if before.parts[-1].kind != _SNAPSHOT:
+            self._restate(before, 0, _SNAPSHOT, rows.hint("rebalance", self.key))
 
     def obsolete_paths(self) -> list[str]:
         """The folders that later ones replace. They can go once no running read needs them."""
-        commits = self._commits()
-        live = _live(commits)
-        return self._paths([commit for commit in commits if commit not in live])
-
-    def _commits(self) -> list[_Commit]:
-        try:
-            return [_Commit.named(name) for name in self.folder.names()]
-        except ValueError:
-            problem = f"{self.folder.path} holds something other than a keyed table"
-            raise SourceError(problem) from None
-
-    def _paths(self, commits: list[_Commit]) -> list[str]:
-        return [(self.folder / commit.name).path for commit in commits]
-
-    def _merge_batches(self, live: list[_Commit]) -> None:
-        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
-        if _are_few(changes, snapshot):
-            self._restate(live[-1], _MERGED, self._newest(changes))
-        else:
-            self.compact()
-
-    def _restate(self, last: _Commit, kind: str, rows: DataFrame) -> None:
-        """Commit rows that the table holds already, so the writer and its era stay the same."""
-        self.folder.publish(replace(last, number=last.number + 1, kind=kind).name, rows)
-
-    def _stamp(self, rows: DataFrame, commit: _Commit, offset: str | None = None) -> DataFrame:
-        return rows.selectExpr(
-            *self.schema.names,
-            f"{commit.era}L AS _era",
-            f"{offset or '0L'} AS _offset",
-            f"{commit.number}L AS _commit",
+        version = self._version()
+        live = {part.name for part in version.parts}
+        # A folder with a higher number may belong to a write that is under way.
+        past = (name for name in self.folder.names() if int(name[:10]) <= version.number)
+        return [(self.folder / name).path for name in past if name not in live]
+
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self.folder / "_versions")
+
+    def _version(self) -> _Version:
+        if saved := self._journal.last():
+            return _Version(**saved | {"parts": [_Part(*part) for part in saved["parts"]]})
+        if not (self.folder / "_versions").exists() and self.folder.names():
+            raise SourceError(f"{self.folder.path} holds something other than a keyed table")
+        return _Version()
+
+    def _commit(self, version: _Version, parts: Sequence[_Part]) -> _Version:
+        version = version._replace(parts=parts)
+        self._journal.append(version._asdict(), version.number)
+        return version
+
+    def _start_with(self, part: _Part) -> None:
+        self._commit(_Version().followed_by(BatchId.fresh("create")), [part])
+
+    def _new_folder(self, kind: str, number: int) -> Folder:
+        # This marks the table's folder as one, should the first write be cut short.
+        (self.folder / "_versions").create()
+        return self.folder / f"{number:010d}.{kind}.{uuid4().hex[:12]}"
+
+    def _write(self, kind: str, rows: DataFrame, version: _Version) -> _Part:
+        folder = self._new_folder(kind, version.number)
+        measured = self.layout.write(
+            rows,
+            folder,
+            kind == _SNAPSHOT,
+            size=F.count("*"),
+            first_era=F.min("_era"),
+            last_era=F.max("_era"),
+            lowest_offset=F.min("_offset"),
+            highest_offset=F.max("_offset"),
         )
+        size = measured.pop("size", 0)
+        return _Part(kind, folder.name, version.number, size, **(measured if size else {}))
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader, first = self.folder.spark.read, commits[0]
-        if first.kind == _LINK:
-            original = (self.folder / first.name).read_json()
-            return self._stamp(conform(reader.parquet(original), self.schema, original), first)
-        stored = StructType([*self.schema, *_PRECEDENCE])
-        return reader.schema(stored).parquet(*self._paths(commits))
+    def _merge_batches(self, version: _Version) -> None:
+        snapshot, changes = version.parts[:1], version.parts[1:]
+        few = _FEW_CHANGES * estimated_bytes(self._scan(snapshot))
+        if estimated_bytes(self._scan(changes)) >= few:
+            self.compact()
+        else:
+            start = merge_start([part.rows for part in changes])
+            self._restate(version, 1 + start, _CHANGES, self._newest(self._scan(changes[start:])))
+
+    def _restate(self, before: _Version, start: int, kind: str, rows: DataFrame) -> None:
+        """Replace the parts from `start` on by what they hold, so the writer and its era stay."""
+        version = before._replace(number=before.number + 1)
+        self._commit(version, [*before.parts[:start], self._write(kind, rows, version)])
+
+    def _stamp(self, rows: DataFrame, era: int, commit: int, offset: str | None = None) -> DataFrame:
+        rank = (f"{era}L AS _era", f"{offset or '0L'} AS _offset", f"{commit}L AS _commit")
+        return rows.selectExpr(*self.schema.names, *rank)
+
+    def _scan(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
+        spark, folders = self.folder.spark, [self.folder / part.name for part in parts]
+        stored = StructType([*self.schema, *_PRECEDENCE, *self.layout.helpers])
+        if parts[0].kind == _LINK:
+            original = conform(spark.read.parquet(parts[0].name), self.schema, parts[0].name)
+            rows = self.layout.with_helpers(self._stamp(original, era=0, commit=0))
+        elif keys is not None and self.layout == SortedBy(self.key):
+            extents = [each for part in folders for each in stored_extents(part, stored, self.key)]
+            rows = read_files(spark, stored, holding_any(extents, keys.select(self.key)))
+        else:
+            rows = spark.read.schema(stored).parquet(*(part.path for part in folders))
+        return rows if keys is None else rows.join(keys, self.key, "left_semi")
 
     def _current(self, keys: DataFrame | None = None) -> DataFrame:
-        live = _live(self._commits())
-        if not live:
+        if not (parts := self._version().parts):
             raise SourceError(f"there is no table at {self.folder.path}")
-
-        def wanted(commits: list[_Commit]) -> DataFrame:
-            rows = self._scan(commits)
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
-
-        snapshot = wanted(live[:1])
-        if len(live) == 1:
+        base, *later = parts
+        snapshot, later = self._scan([base], keys), [part for part in later if part.rows]
+        if not later:
             return snapshot
-        batches = wanted(live[1:])
-        changes = batches if len(live) == 2 else self._newest(batches)
-        if not (self.folder / live[0].name).names():
-            return changes
-        if not (fits_broadcast(batches) and _are_few(batches, snapshot)):
-            return self._overlay(snapshot, changes)
-        # With few changes, the untouched rows need no shuffle and filters reach their scan.
-        touched = F.broadcast(batches.select(self.key))
-        changed = self._overlay(snapshot.join(touched, self.key, "left_semi"), changes)
-        return snapshot.join(touched, self.key, "left_anti").unionByName(changed)
-
-    @property
-    def _replaced(self) -> list[str]:
-        stored = (*self.schema.names, *_PRECEDENCE.names)
-        return [name for name in stored if name not in (self.key, *self.keep_first)]
+        few = keys_fit_broadcast(self.folder.spark, sum(part.rows for part in later))
+        joined = F.broadcast if few else shuffled
+        changed = changes = self._scan(later, keys)
+        replaced = changes.select(self.key)
+        touched = snapshot.join(joined(replaced), self.key, "left_semi")
+
+        # Who wins is settled on the narrow columns, which leaves the rows free to be filtered.
+        contested = any(map(base.may_outrank, later))
+        if contested or len(later) > 1:
+            rivals = changes.unionByName(touched) if contested else changes
+            winners = rivals.groupBy(self.key).agg(F.expr(f"max({_RANK})._commit AS _commit"))
+            changed = changes.join(joined(winners), [self.key, "_commit"], "left_semi")
+            if contested:
+                replaced = winners.where(F.col("_commit") > base.number).select(self.key)
+        if self.keep_first and (len(later) > 1 or base.rows != 0):
+            # Spark drops this join from a read that asks for none of these columns.
+            firsts = changes.unionByName(touched).groupBy(self.key).agg(*self._first_values())
+            changed = changed.drop(*self.keep_first).join(joined(firsts), self.key, "left")
+        if base.rows == 0:
+            return changed
+        return snapshot.join(joined(replaced), self.key, "left_anti").unionByName(changed)
+
+    def _first_values(self) -> list:
+        return [F.min_by(name, "_commit").alias(name) for name in self.keep_first]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """The newest row of each key. Each task reduces its own rows before the shuffle."""
-        values, precedence = ", ".join(self._replaced), ", ".join(_PRECEDENCE.names)
-        newest = F.expr(f"max_by(struct({values}), struct({precedence})) AS newest")
-        kept = (F.min_by(name, "_commit").alias(name) for name in self.keep_first)
-        folded = rows.groupBy(self.key).agg(newest, *kept)
+        stored = (*self.schema.names, *_PRECEDENCE.names)
+        values = ", ".join(name for name in stored if name not in (self.key, *self.keep_first))
+        newest = F.expr(f"max_by(struct({values}), {_RANK}) AS newest")
+        folded = rows.groupBy(self.key).agg(newest, *self._first_values())
         return folded.select(self.key, "newest.*", *self.keep_first)
-
-    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """The newer row of each key, from two tables that have at most one each."""
-        old, new = (
-            f"struct({', '.join(f'{side}.{name}' for name in _PRECEDENCE.names)})"
-            for side in ("old", "new")
-        )
-        # The missing side of the outer join is all null, and null sorts first inside a struct.
-        takes_new = dict.fromkeys(self._replaced, f"{new} > {old}")
-        takes_new |= dict.fromkeys(self.keep_first, "old._commit IS NULL")
-        chosen = (f"if({test}, new.{n}, old.{n}) AS {n}" for n, test in takes_new.items())
-        both = snapshot.alias("old").join(changes.alias("new"), self.key, "full")
-        return both.selectExpr(self.key, *chosen)

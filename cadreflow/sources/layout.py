@@ -1,14 +1,11 @@
-"""A copy of the reporting table on which reads by year, province or date skip most data.
-
-Folders divide it by year label and province code, and the files are sorted by registration date.
-The stored columns stay in the files, because folder names cannot tell null from empty text.
-"""
+"""Ways to arrange a table's files so that its usual reads skip most of them."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -16,8 +13,76 @@ from cadreflow.functions.times import time_literal
 from cadreflow.schemas import KEY, REPORTING_SCHEMA, TEXT, schema_of
 from cadreflow.sources.folders import Folder
 
-# Parquet skips row groups by a date column, but Spark gives it no filter on times without zone.
-_HELPERS = schema_of({"reg_day": DateType(), "year_folder": TEXT, "code_folder": TEXT})
+# A lookup reads whole files, so a sorted table has small ones.
+SORTED_FILE_ROWS = 500_000
+
+
+class Layout:
+    """Rows stored as they come. Other layouts sort them, and may store `helpers` beside them."""
+
+    helpers = StructType()
+
+    def with_helpers(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the helper columns, which follow from their other values."""
+        return rows
+
+    def write(self, rows: DataFrame, folder: Folder, whole: bool, **measures: Column) -> dict:
+        """Write a new folder with a `whole` table or a batch, and return its `measures`."""
+        arranged, observed = self._arranged(self.with_helpers(rows), whole), Observation()
+        if measures:
+            arranged = arranged.observe(observed, *(c.alias(n) for n, c in measures.items()))
+        self._writer(arranged, whole).parquet(folder.path, mode="errorifexists")
+        return observed.get if measures else {}
+
+    def _arranged(self, rows: DataFrame, whole: bool) -> DataFrame:
+        return rows
+
+    def _writer(self, rows: DataFrame, whole: bool) -> DataFrameWriter:
+        return rows.write
+
+
+@dataclass(frozen=True)
+class SortedBy(Layout):
+    """Each file holds its own range of the numeric `column`."""
+
+    column: str
+
+    def _arranged(self, rows: DataFrame, whole: bool) -> DataFrame:
+        # The input partition divides a value that has too many rows for one task.
+        ranged = rows.withColumn("_origin", F.spark_partition_id())
+        ranged = ranged.repartitionByRange(self.column, "_origin").drop("_origin")
+        return ranged.sortWithinPartitions(self.column)
+
+    def _writer(self, rows: DataFrame, whole: bool) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", SORTED_FILE_ROWS)
+
+
+class ForReports(Layout):
+    """The reporting table, sorted by year label, province code and registration date.
+
+    A whole table also gets a folder for each label and code. The stored columns stay in the files,
+    because folder names cannot tell null from empty text.
+    """
+
+    # Parquet skips row groups by a date column, but Spark gives it no filter on times without zone.
+    helpers = schema_of({"reg_day": DateType(), "year_folder": TEXT, "code_folder": TEXT})
+
+    def with_helpers(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {
+                "reg_day": F.to_date("reg_date"),
+                "year_folder": _folder_name(F.col("financialyear")),
+                "code_folder": _folder_name(F.col("isocode")),
+            }
+        )
+
+    def _arranged(self, rows: DataFrame, whole: bool) -> DataFrame:
+        order = ["year_folder", "code_folder", "reg_date", KEY]
+        # Range partitioning divides a large province among many tasks.
+        return (rows.repartitionByRange(*order) if whole else rows).sortWithinPartitions(*order)
+
+    def _writer(self, rows: DataFrame, whole: bool) -> DataFrameWriter:
+        return rows.write.partitionBy("year_folder", "code_folder") if whole else rows.write
 
 
 def _folder_name(label: Column) -> Column:
@@ -25,37 +90,35 @@ def _folder_name(label: Column) -> Column:
     return F.when(label.rlike(r"\A[A-Z0-9]{1,4}\z"), label).otherwise("other")
 
 
-def write_arranged(table: DataFrame, folder: Folder) -> None:
-    """Write the copy. Range partitioning divides a large province among many tasks."""
-    order = ["year_folder", "code_folder", "reg_date", KEY]
-    helpers = {
-        "reg_day": F.to_date("reg_date"),
-        "year_folder": _folder_name(F.col("financialyear")),
-        "code_folder": _folder_name(F.col("isocode")),
-    }
-    arranged = table.withColumns(helpers).repartitionByRange(*order).sortWithinPartitions(*order)
-    arranged.write.mode("errorifexists").partitionBy(*order[:2]).parquet(folder.path)
-
-
-def read_arranged(
-    folder: Folder,
+def report_filter(
     financialyear: str | None = None,
     isocode: str | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
-) -> DataFrame:
-    """The rows with the given labels that registered from `start` up to, but not at, `end`."""
-    rows = folder.spark.read.schema(StructType([*REPORTING_SCHEMA, *_HELPERS])).parquet(folder.path)
-    for column, helper, wanted in (
+) -> Column:
+    """Rows of `ForReports` with these labels that registered from `start` up to, not at, `end`."""
+    wanted = F.lit(True)
+    for column, helper, label in (
         ("financialyear", "year_folder", financialyear),
         ("isocode", "code_folder", isocode),
     ):
-        if wanted is not None:
-            in_folder = F.col(helper) == _folder_name(F.lit(wanted))
-            rows = rows.where(in_folder & (F.col(column) == wanted))
+        if label is not None:
+            wanted &= (F.col(helper) == _folder_name(F.lit(label))) & (F.col(column) == label)
     day, moment = F.col("reg_day"), F.col("reg_date")
     if start is not None:
-        rows = rows.where((day >= F.to_date(time_literal(start))) & (moment >= time_literal(start)))
+        wanted &= (day >= F.to_date(time_literal(start))) & (moment >= time_literal(start))
     if end is not None:
-        rows = rows.where((day <= F.to_date(time_literal(end))) & (moment < time_literal(end)))
-    return rows.drop(*_HELPERS.names)
+        wanted &= (day <= F.to_date(time_literal(end))) & (moment < time_literal(end))
+    return wanted
+
+
+def write_arranged(table: DataFrame, folder: Folder) -> None:
+    """Write a plain Parquet copy of the reporting table in the layout `ForReports`."""
+    ForReports().write(table, folder, whole=True)
+
+
+def read_arranged(folder: Folder, **wanted: str | datetime | None) -> DataFrame:
+    """The rows of such a copy that the `report_filter` of `wanted` selects."""
+    stored = StructType([*REPORTING_SCHEMA, *ForReports.helpers])
+    rows = folder.spark.read.schema(stored).parquet(folder.path)
+    return rows.where(report_filter(**wanted)).drop(*ForReports.helpers.names)

@@ -8,7 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadreflow.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from cadreflow.schemas import PARTITION, TOPIC_SCHEMA
+from cadreflow.sources.backlog import Backlog, FileBacklog
+from cadreflow.sources.extents import FILE, located
 from cadreflow.sources.folders import BatchId, Folder
 from cadreflow.sources.kafka import Broker, KafkaTopic
 from cadreflow.sources.tables import read_table, table_folder
@@ -23,16 +25,22 @@ class Topic(Protocol):
         """Make the topic if it is absent."""
 
     def read(self) -> DataFrame:
-        """Every message that the topic holds now."""
+        """Every message that the topic holds now, with its partition."""
 
     def stream(self, batch_size: int | None = None, *, in_order: bool = False) -> DataFrame:
         """The messages from the earliest on, about `batch_size` at a time.
 
-        With `in_order` the batches follow each staff id's offsets, even if that makes them larger.
+        With `in_order` the micro-batches follow the offsets, and must be read through `backlog`.
         """
 
-    def has_single_order(self) -> bool:
-        """Whether the offsets order all messages, and not only those of each staff id."""
+    def backlog(self, micro_batch: DataFrame) -> Backlog:
+        """The messages of one micro-batch of `stream`."""
+
+    def may_have_partitions(self) -> bool:
+        """False if the topic is known to have one order of offsets for all its messages."""
+
+    def parts_by_others(self, writer: str) -> int:
+        """A number that is 0 while `writer` is free to choose offsets, and grows as others do."""
 
     def next_offset(self) -> int:
         """The offset from which a publisher should number new messages."""
@@ -51,14 +59,26 @@ class FolderTopic:
         self.folder.create()
 
     def read(self) -> DataFrame:
-        return self.folder.read(MESSAGE_SCHEMA)
+        return self.folder.read(TOPIC_SCHEMA).fillna({PARTITION: 0})
 
     def stream(self, batch_size: int | None = None, *, in_order: bool = False) -> DataFrame:
-        # Any file may hold any offsets, so only a batch of all new files keeps the order.
-        return self.folder.stream(MESSAGE_SCHEMA, batch_size, undivided=in_order)
+        if in_order:
+            # Any file may hold any offsets, so the stream only tells which all the new ones have.
+            return located(self.folder.stream(TOPIC_SCHEMA, undivided=True), "msg_offset")
+        return self.folder.stream(TOPIC_SCHEMA, batch_size).fillna({PARTITION: 0})
+
+    def backlog(self, micro_batch: DataFrame) -> Backlog:
+        return (FileBacklog if FILE in micro_batch.columns else Backlog)(micro_batch)
+
+    def may_have_partitions(self) -> bool:
+        """Going by the columns of its first file. An empty topic may yet become anything."""
+        if not self.folder.names():
+            return True
+        stored = self.folder.spark.read.parquet(self.folder.path, recursiveFileLookup=True)
+        return PARTITION in stored.columns
 
-    def has_single_order(self) -> bool:
-        return True
+    def parts_by_others(self, writer: str) -> int:
+        return sum(writer not in name for name in self.folder.names())
 
     def next_offset(self) -> int:
         if not self.folder.names():
@@ -67,7 +87,7 @@ class FolderTopic:
         return 0 if last is None else last + 1
 
     def publish(self, messages: DataFrame, batch: BatchId) -> None:
-        self.folder.append(messages.select(*MESSAGE_COLUMNS), batch)
+        self.folder.append(messages, batch)
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:

@@ -7,23 +7,33 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cadreflow.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+_own_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach.
+
+    Only a session on one machine may do without the setting. It then gets a folder of its own,
+    which is removed when the application ends.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cadreflow-"))
-        path = context.getCheckpointDir()
+        if context not in _own_folders:
+            machine = Folder(spark, f"file://{tempfile.gettempdir()}")
+            _own_folders[context] = machine.temporary_child().path
+        path = _own_folders[context]
     return Folder(spark, path) / "cadreflow"
 
 

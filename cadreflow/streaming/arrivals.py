@@ -29,15 +29,14 @@ from cadreflow.schemas import (
     schema_of,
 )
 from cadreflow.sources.folders import BatchId, Folder
+from cadreflow.sources.sorted_log import SortedLog
 from cadreflow.sources.tables import read_tables, table_folder
-from cadreflow.sources.workspace import output_folder
-from cadreflow.streaming.job import StreamJob, current_pass
+from cadreflow.sources.workspace import cached, output_folder
+from cadreflow.streaming.job import StreamJob
 
 _PAIR_FIELDS = (KEY, PRE_TEST.date, PRE_TEST.score, POST_TEST.date, POST_TEST.score)
 _PAIR_SCHEMA = schema_of({name: RECORD_TYPES[name] for name in _PAIR_FIELDS} | {"gain": INT})
-_SEEN_SCHEMA = schema_of(
-    {KEY: BIGINT, "sat": TIME, "score": INT, "test": TEXT, "day": INT, "arrived_in": BIGINT}
-)
+_SEEN_SCHEMA = schema_of({KEY: BIGINT, "sat": TIME, "score": INT, "test": TEXT, "day": INT})
 
 
 @dataclass(kw_only=True)
@@ -71,8 +70,8 @@ class PaperMatcher(StreamJob):
     """Pair each pre-test with the same person's post-tests of the `max_days` days after it.
 
     Either paper may come first and however late, so no watermark could ever clear the state of a
-    stream-stream join. The scored papers are kept as a table beside the checkpoint instead, and
-    each batch is joined to the days of it that are in reach, with its own hot ids salted.
+    stream-stream join. The scored papers are kept as a table beside the checkpoint instead, sorted
+    by day. Each batch opens only the files within reach of its own days, and salts its hot ids.
     """
 
     data_dir: str
@@ -89,18 +88,21 @@ class PaperMatcher(StreamJob):
         return self._arriving(PRE_TEST).unionByName(self._arriving(POST_TEST))
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        seen = current_pass(self.progress) / "papers"
-        seen.append(rows.withColumn("arrived_in", F.lit(batch.number).cast(BIGINT)), batch)
-        new = seen.part(batch).read(_SEEN_SCHEMA)
-        first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
-        if first_day is None:
+        seen = SortedLog(self.checkpoint() / "papers", _SEEN_SCHEMA, "day")
+        if seen.has(batch):
             return
-        in_reach = F.col("day").between(first_day - self.max_days, last_day + self.max_days)
-        known = seen.read(_SEEN_SCHEMA).where(in_reach)
-        pairs = [self._pairs(new, known)]
-        if batch.number > 0:
-            pairs.append(self._pairs(known.where(F.col("arrived_in") < batch.number), new))
-        self.output.append(union_all(pairs), batch)
+        with cached(rows) as new:
+            # Counting also fills the cache, whose true size then guides the joins.
+            if not new.count():
+                return
+            reach = F.sequence(F.col("day") - self.max_days, F.col("day") + self.max_days)
+            earlier = seen.read(new.select("day").distinct().select(F.explode(reach)))
+            pairs = [self._pairs(new, new.unionByName(earlier))]
+            if earlier.inputFiles():
+                pairs.append(self._pairs(earlier, new))
+            self.output.append(union_all(pairs), batch)
+            # The papers go last: until they are written, a repeat finds the same pairs.
+            seen.append(new, batch)
 
     def _arriving(self, test: Assessment) -> DataFrame:
         folder = table_folder(self.output.spark, self.data_dir, test.table)

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadreflow.plans.export import export_records
-from cadreflow.schemas import RAW_TOPIC, SOURCE_TABLES
+from cadreflow.schemas import CURATED_TOPIC, RAW_TOPIC, SOURCE_TABLES
 from cadreflow.settings import PAGE_SIZE, TRIAL_CLOCK
-from cadreflow.sources.folders import Folder
+from cadreflow.sources.folders import BatchId, Folder
 from cadreflow.sources.reporting_table import RecordStore, ReportingTable
-from cadreflow.sources.tables import Source, read_tables
+from cadreflow.sources.tables import Source, read_table, read_tables
 from cadreflow.sources.topics import FolderTopic, Topic, stored_topic
 from cadreflow.sources.workspace import output_folder
 from cadreflow.streaming.consumer import Consumer
@@ -96,3 +97,32 @@ def source_to_target(
     table = ReportingTable.copied_from(source, work / "table")
     Chain.within(work, table, clock=clock).load(tables)
     return table.read()
+
+
+def backlog_catch_up(
+    spark: SparkSession, data_dir: str, output: str | None = None, clock: datetime = TRIAL_CLOCK
+) -> DataFrame:
+    """Load copies of the table and of two topics that still hold a backlog, with a new export.
+
+    ``origin`` says where each row's record came from: the export, the raw or the curated backlog,
+    or the stored table. Run again with the same `output`, it completes a load that was stopped.
+    """
+    tables = read_tables(spark, data_dir, SOURCE_TABLES)
+    work = output_folder(spark, output, "catch_up")
+    table = ReportingTable.copied_from(data_dir, work / "table")
+    chain = Chain.within(work, table, clock=clock)
+    backlog_end = {}
+    for name, copy in ((RAW_TOPIC, chain.curation.raw), (CURATED_TOPIC, chain.curation.curated)):
+        copy.publish(read_table(spark, data_dir, name), BatchId("backlog", 0))
+        backlog_end[name] = stored_topic(spark, data_dir, name).next_offset()
+    chain.load(tables)
+
+    offset = F.col("msg_offset")
+    origin = (
+        F.when(offset.isNull(), "stored")
+        .when(offset < backlog_end[CURATED_TOPIC], "curated")
+        .when(offset < backlog_end[RAW_TOPIC] + chain.curation.renumbering().shift, "raw")
+        .otherwise("export")
+    )
+    loaded = table.read_with_offsets(chain.consumer.checkpoint().name, "msg_offset")
+    return loaded.withColumn("origin", origin).drop("msg_offset")

@@ -1,13 +1,25 @@
 """The reporting table after the chained stages, in DuckDB SQL."""
 
-from cadreflow.operators.codec_sql import accepted_sql, recoded_sql
+from cadreflow.operators.codec_sql import FIELD_LIST, accepted_sql, recoded_sql
 from cadreflow.operators.enrich_sql import LATEST_RECORDS_SQL
 from cadreflow.schemas import TEXT_LIMITS
-from cadreflow.streaming.consumer_sql import upserted_sql
+from cadreflow.streaming.consumer_sql import CURATED_ACCEPTED_SQL, upserted_sql
 
-TABLE_FROM_RAW_SQL = upserted_sql(accepted_sql(f"({recoded_sql('training_raw')})"))
+_RAW_ACCEPTED = accepted_sql(f"({recoded_sql('training_raw')})")
+TABLE_FROM_RAW_SQL = upserted_sql(_RAW_ACCEPTED)
 
 _FITS = " AND ".join(f"coalesce(length({name}), 0) <= {most}" for name, most in TEXT_LIMITS.items())
-TABLE_FROM_SOURCE_SQL = upserted_sql(
-    f"SELECT *, 0 AS msg_offset FROM ({LATEST_RECORDS_SQL}) WHERE {_FITS}"
+_EXPORT_ACCEPTED = f"SELECT *, 0 AS msg_offset FROM ({LATEST_RECORDS_SQL}) WHERE {_FITS}"
+TABLE_FROM_SOURCE_SQL = upserted_sql(_EXPORT_ACCEPTED)
+
+_OLDEST_FIRST = {"curated": CURATED_ACCEPTED_SQL, "raw": _RAW_ACCEPTED, "export": _EXPORT_ACCEPTED}
+_QUEUED = " UNION ALL ".join(
+    f"SELECT {FIELD_LIST}, '{origin}' AS origin, [{rank}, msg_offset] AS msg_offset FROM ({sql})"
+    for rank, (origin, sql) in enumerate(_OLDEST_FIRST.items())
 )
+CAUGHT_UP_TABLE_SQL = f"""
+WITH queued AS ({_QUEUED})
+SELECT t.*, coalesce(origin, 'stored') AS origin
+FROM ({upserted_sql("FROM queued")}) t
+LEFT JOIN (SELECT staffid, arg_max(origin, msg_offset) AS origin FROM queued GROUP BY staffid)
+USING (staffid)"""

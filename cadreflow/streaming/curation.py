@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadreflow.functions.records import record_values
 from cadreflow.operators.codec import dead_letters, decode, encode
-from cadreflow.operators.joins import lookup_join
+from cadreflow.operators.joins import shuffled
 from cadreflow.operators.sequences import offset_cuts, with_previous
 from cadreflow.operators.sizing import spread
 from cadreflow.schemas import (
@@ -26,16 +26,25 @@ from cadreflow.schemas import (
 )
 from cadreflow.sources.folders import BatchId, Folder
 from cadreflow.sources.keyed_table import KeyedTable
+from cadreflow.sources.layout import SortedBy
+from cadreflow.sources.tables import SourceError
 from cadreflow.sources.topics import FolderTopic, Topic, stored_topic
 from cadreflow.sources.workspace import cached, output_folder
-from cadreflow.streaming.job import StreamJob, current_pass
+from cadreflow.streaming.topic_job import TopicJob
 
 _SENT_VALUES = schema_of({name: INT if name in SCORE_FIELDS else TEXT for name in VALUE_FIELDS})
 _LAST_SEEN_SCHEMA = schema_of({KEY: BIGINT, "msg_offset": BIGINT, "record": _SENT_VALUES})
 
 
+class Renumbering(NamedTuple):
+    """Raw offsets from `lowest` on become curated offsets by adding `shift`."""
+
+    lowest: int | None = None
+    shift: int = 0
+
+
 @dataclass(kw_only=True)
-class Curation(StreamJob):
+class Curation(TopicJob):
     """Decode each raw message leniently and publish it again. No message can stop the job.
 
     What isn't a JSON object is dropped, or kept in the `dropped` folder if one is given.
@@ -44,12 +53,14 @@ class Curation(StreamJob):
     raw: Topic
     curated: Topic
     dropped: Folder | None = None
-    needs_order: ClassVar[bool] = False
+
+    @property
+    def source(self) -> Topic:
+        return self.raw
 
     def open(self) -> DataFrame:
-        self.raw.create()
         self.curated.create()
-        return self.raw.stream(self.batch_size, in_order=self.needs_order)
+        return super().open()
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         messages = spread(rows, "msg_offset")
@@ -57,7 +68,26 @@ class Curation(StreamJob):
             self.dropped.append(dead_letters(messages).hint("rebalance"), batch)
         self._pass_on(decode(messages), batch)
 
+    def renumbering(self) -> Renumbering:
+        """Messages keep their offsets in a topic of their own, and else go above all in it.
+
+        The answer is saved, and holds until another pass or publisher adds to the curated topic.
+        """
+        checkpoint = self.checkpoint()
+        if not (others := self.curated.parts_by_others(checkpoint.name)):
+            return Renumbering()
+        saved = checkpoint / f"renumbering-{others}.json"
+        if not saved.exists():
+            lowest = self.raw.read().agg(F.min("msg_offset")).first()[0] or 0
+            saved.write_json(Renumbering(lowest, self.curated.next_offset() - lowest))
+        return Renumbering(*saved.read_json())
+
     def _pass_on(self, records: DataFrame, batch: BatchId) -> None:
+        (lowest, shift), offset = self.renumbering(), F.col("msg_offset")
+        if lowest is not None:
+            refusal = F.raise_error(f"a message arrived below offset {lowest}; reset the curation")
+            moved = F.when(offset >= lowest, offset + shift).otherwise(refusal)
+            records = records.withColumn("msg_offset", moved)
         self.curated.publish(encode(records), batch)
 
 
@@ -68,35 +98,43 @@ class ChangeFilter(Curation):
     Each id's last record is kept beside the checkpoint, in a table and not in a per-key state
     function, so that the messages of a very busy id are compared in parallel.
 
-    Batches follow the offsets. Should a publisher add a message below an offset that its staff id
-    has already passed, it is superseded and held back, which leaves the reporting table the same.
+    Batches follow the offsets. A message that a publisher adds below an offset which its staff id
+    has already passed would undo earlier decisions, so it stops the job. A reset takes it in.
     """
 
     needs_order = True
 
     def _pass_on(self, records: DataFrame, batch: BatchId) -> None:
-        last_seen = KeyedTable(current_pass(self.progress) / "last_seen", _LAST_SEEN_SCHEMA, KEY)
+        state = self.checkpoint() / "last_seen"
+        last_seen = KeyedTable(state, _LAST_SEEN_SCHEMA, KEY, layout=SortedBy(KEY))
         if last_seen.has(batch):
             return
-        keyed = records.where(F.col(KEY).isNotNull())
-        columns = [KEY, "msg_offset", "msg_time", record_values().alias("record")]
-        with cached(keyed.select(*columns)) as arrived:
-            sequence = _continue_from(last_seen, arrived) if last_seen.exists() else arrived
-            changes = with_previous(sequence, offset_cuts(arrived)).where(
-                "msg_offset IS NOT NULL AND NOT record <=> previous"
-            )
-            fields = changes.select("msg_offset", "msg_time", KEY, "record.*")
-            self.curated.publish(encode(fields), batch)
+        keyed = records.where(F.col(KEY).isNotNull()).withColumn("record", record_values())
+        with cached(keyed.drop("msg_value", *VALUE_FIELDS)) as arrived:
+            if last_seen.exists():
+                firsts = arrived.groupBy(KEY).agg(F.min("msg_offset").alias("first"))
+                with cached(last_seen.read(keys=firsts)) as known:
+                    _refuse_late_messages(firsts, known)
+                    self._pass_changes(arrived, known, batch)
+            else:
+                self._pass_changes(arrived, arrived.limit(0), batch)
             last_seen.upsert(arrived, batch, offset="msg_offset")
 
-
-def _continue_from(last_seen: KeyedTable, arrived: DataFrame) -> DataFrame:
-    """The messages newer than what is remembered, led by each id's remembered record."""
-    known = last_seen.read(keys=arrived.select(KEY).distinct())
-    newer = lookup_join(arrived, known.selectExpr(KEY, "msg_offset AS seen"), KEY).where(
-        "seen IS NULL OR msg_offset > seen"
-    )
-    return newer.drop("seen").unionByName(known.drop("msg_offset"), allowMissingColumns=True)
+    def _pass_changes(self, arrived: DataFrame, known: DataFrame, batch: BatchId) -> None:
+        sequence = arrived.unionByName(known.drop("msg_offset"), allowMissingColumns=True)
+        changes = with_previous(sequence, offset_cuts(arrived)).where(
+            "msg_offset IS NOT NULL AND NOT record <=> previous"
+        )
+        super()._pass_on(changes.select("*", "record.*"), batch)
+
+
+def _refuse_late_messages(firsts: DataFrame, known: DataFrame) -> None:
+    passed = shuffled(known.select(KEY, "msg_offset"))
+    if late := firsts.join(passed, KEY).where("first <= msg_offset").first():
+        raise SourceError(
+            f"offset {late['first']} of staff id {late[KEY]} arrived after offset "
+            f"{late.msg_offset}; reset the job to compare the whole topic again"
+        )
 
 
 def _published(job: type[Curation | ChangeFilter], data_dir: str, work: Folder) -> DataFrame:

@@ -27,7 +27,7 @@ def reset_progress(progress: Folder) -> Folder:
     a new one. A job that runs in another application cannot be seen here: stop it first.
     """
     earlier = _passes(progress)
-    if any(query.name in earlier for query in progress.spark.streams.active):
+    if any(str(query.name).startswith(tuple(earlier)) for query in progress.spark.streams.active):
         raise RuntimeError(f"stop the job that uses {progress.path} before resetting it")
     checkpoint = progress / f"{_PASS}{len(earlier) + 1:05d}-{uuid4().hex[:12]}"
     checkpoint.create()
@@ -63,16 +63,23 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Write one micro-batch of the stream."""
 
+    def checkpoint(self) -> Folder:
+        """Where this pass keeps its progress and state. Its name is the writer of its batches."""
+        return current_pass(self.progress)
+
+    def _write_micro_batch(self, rows: DataFrame, micro_batch: BatchId) -> None:
+        self.write_batch(rows, micro_batch)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start in the background and look for input every `interval`, such as "10 seconds".
 
         Without an interval the job takes what is there, the last short batch included, and ends.
         """
-        checkpoint = current_pass(self.progress)
+        checkpoint = self.checkpoint()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
         def write(rows: DataFrame, number: int) -> None:
-            self.write_batch(rows, BatchId(checkpoint.name, number))
+            self._write_micro_batch(rows, BatchId(checkpoint.name, number))
 
         return (
             self.open()

@@ -17,7 +17,7 @@ from cadreflow.sources.folders import BatchId, Folder
 from cadreflow.sources.keyed_table import KeyedTable
 from cadreflow.sources.topics import Topic, stored_topic
 from cadreflow.sources.workspace import output_folder
-from cadreflow.streaming.job import StatefulJob, current_pass
+from cadreflow.streaming.job import StatefulJob
 
 _WINDOW_SCHEMA = schema_of(
     {
@@ -97,7 +97,7 @@ class ExportRunMonitor(StatefulJob):
 
     @property
     def _slices(self) -> KeyedTable:
-        return KeyedTable(current_pass(self.progress) / "slices", _SLICE_SCHEMA, "slice_start")
+        return KeyedTable(self.checkpoint() / "slices", _SLICE_SCHEMA, "slice_start")
 
     def read(self) -> DataFrame:
         """The runs after the last batch."""

@@ -13,9 +13,10 @@ from cadreflow.operators.validation import accepted, validate
 from cadreflow.schemas import BIGINT, CURATED_TOPIC, INT, KEY, TEXT, schema_of
 from cadreflow.sources.folders import BatchId, Folder
 from cadreflow.sources.keyed_table import KeyedTable
+from cadreflow.sources.layout import SortedBy
 from cadreflow.sources.topics import Topic, stored_topic
 from cadreflow.sources.workspace import cached, output_folder
-from cadreflow.streaming.job import StreamJob
+from cadreflow.streaming.topic_job import TopicJob
 
 _REGION = schema_of({"financialyear": TEXT, "isocode": TEXT})
 _STANDING = schema_of({"msg_offset": BIGINT, "region": _REGION, "post_score": INT})
@@ -32,20 +33,24 @@ _TOTALS_SCHEMA = schema_of(
 
 
 @dataclass(kw_only=True)
-class RegionTotals(StreamJob):
+class RegionTotals(TopicJob):
     """Keep totals over each staff id's current record.
 
     The job remembers where it has counted each person. A newer record takes them out of that
-    group and adds them to its own, so a batch sums only its own people. A message that is sent
-    again or out of order changes nothing.
+    group and adds them to its own, so a batch reads and sums only its own people. A message that
+    is sent again or out of order changes nothing.
     """
 
     topic: Topic
     output: Folder
 
+    @property
+    def source(self) -> Topic:
+        return self.topic
+
     @property
     def _people(self) -> KeyedTable:
-        return KeyedTable(self.output / "people", _PEOPLE_SCHEMA, KEY)
+        return KeyedTable(self.output / "people", _PEOPLE_SCHEMA, KEY, layout=SortedBy(KEY))
 
     @property
     def _totals(self) -> KeyedTable:
@@ -58,7 +63,7 @@ class RegionTotals(StreamJob):
     def open(self) -> DataFrame:
         self._people.create()
         self._totals.create()
-        return self.topic.stream(self.batch_size)
+        return super().open()
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         if self._people.has(batch):

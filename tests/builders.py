@@ -67,6 +67,16 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_read(rows: DataFrame, column: str) -> int:
+    """Compute `rows`, and count the files that were opened for `column`."""
+    with spark_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    wanted = (s for s in scans if "Scan" in s.nodeName() and column in s.schema().fieldNames())
+    return sum(scan.metrics().apply("numFiles").value() for scan in wanted)
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]):
     """Change the session's settings for the length of a block."""

@@ -23,7 +23,8 @@ from cadreflow.sources.reporting_table import ReportingTable
 from cadreflow.sources.topics import open_topic
 from cadreflow.streaming.chain import Chain
 from cadreflow.streaming.chain_sql import TABLE_FROM_SOURCE_SQL
-from cadreflow.streaming.consumer import StrictConsumer
+from cadreflow.streaming.consumer import Consumer
+from cadreflow.streaming.strict_consumer import StrictConsumer
 from tests.builders import DAY_ONE, rows_of, spark_settings
 from tests.comparison import assert_matches_sql
 
@@ -102,7 +103,7 @@ def connector(spark, tmp_path_factory):
     spark.dataSource.register(StandIn)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("cadreflow.sources.kafka.CONNECTOR", StandIn.name())
-        yield
+        yield Path(root)
 
 
 def test_settings_become_client_options(spark):
@@ -148,18 +149,18 @@ def test_contradictory_settings_are_refused(settings):
         Broker("host", **settings)
 
 
-def test_without_a_broker_the_check_says_that_it_used_folders(spark, awkward_dir):
-    assert rows_of(secured_topic_access(spark, awkward_dir)) == [
-        (topic, "folder", None, None, 450, 450, 0, 0)
-        for topic in ("training_curated", "training_raw")
-    ]
+def test_without_a_broker_the_move_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="kafka.servers"):
+        secured_topic_access(spark, awkward_dir)
 
 
-@pytest.mark.usefixtures("connector")
-def test_both_topics_make_the_trip_only_with_the_right_login(spark, awkward_dir):
-    with spark_settings(spark, LOGIN):
-        trips = rows_of(secured_topic_access(spark, awkward_dir).drop("topic"))
-    assert trips == [("kafka", "SASL_SSL", "SCRAM-SHA-256", 450, 450, 0, 0)] * 2
+def test_both_topics_move_once_and_only_with_the_right_login(spark, awkward_dir, connector):
+    before = set(connector.iterdir())
+    for written in (True, False):
+        with spark_settings(spark, LOGIN):
+            trips = rows_of(secured_topic_access(spark, awkward_dir, "a", "b"))
+        assert trips == [(n, "SASL_SSL", "SCRAM-SHA-256", written, 450, 450, 0, 0) for n in "ab"]
+    assert {file.stem for file in set(connector.iterdir()) - before} == {"a", "b"}
     with spark_settings(spark, LOGIN | {"spark.cadreflow.kafka.password": "wrong"}):
         with pytest.raises(Exception, match="login refused"):
             secured_topic_access(spark, awkward_dir)
@@ -173,5 +174,14 @@ def test_each_staff_id_keeps_its_order_through_partitioned_topics(spark, awkward
     Chain.within(work, table, raw, curated, DAY_ONE).load(awkward_dir)
     assert_matches_sql(table.read(), TABLE_FROM_SOURCE_SQL, awkward_dir)
 
-    with pytest.raises(ValueError, match="single partition"):
+    with pytest.raises(Exception, match="needs a topic with a single partition"):
         StrictConsumer(topic=curated, table=table, progress=work / "strict").run()
+
+
+def test_keyless_messages_of_one_id_on_two_partitions_are_refused(spark, work, connector):
+    for partition in (0, 1):
+        (connector / f"keyless.{partition}").write_bytes(pickle.dumps(['{"staffid": 7}']))
+    with spark_settings(spark, LOGIN):
+        topic = open_topic(spark, "kafka:keyless")
+    with pytest.raises(Exception, match="staff id 7 has messages in partitions 0 and 1"):
+        Consumer.within(work, topic, ReportingTable(work / "table")).run()

@@ -1,5 +1,7 @@
 """What the maintenance jobs write, beyond the rows that they return."""
 
+import pytest
+
 from cadreflow.plans.table_care import (
     source_target_reconcile,
     target_age_migration,
@@ -57,6 +59,14 @@ def test_pruning_moves_exactly_the_deleted_staff_to_the_archive(spark, awkward_d
     assert disagreeing.where("status = 'extra'").isEmpty()
 
 
+def test_pruning_refuses_a_source_without_registrations(spark, awkward_dir, work):
+    tables = read_tables(spark, awkward_dir, ("registration", REPORTING_TABLE))
+    tables["registration"] = tables["registration"].limit(0)
+    with pytest.raises(ValueError, match="registration is empty"):
+        target_prune_deleted(spark, tables, work.path)
+    assert not work.exists()
+
+
 def test_a_compacted_topic_loads_the_same_table_and_cannot_shrink_again(spark, awkward_dir, work):
     compacted = FolderTopic(work / "compacted")
     kept = topic_compaction(spark, awkward_dir, compacted.folder.path)

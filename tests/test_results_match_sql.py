@@ -31,8 +31,13 @@ from cadreflow.streaming import (
     consumer_sql,
     curation,
     curation_sql,
+    live_reads,
+    live_reads_sql,
     monitors,
     monitors_sql,
+    redrive,
+    redrive_sql,
+    strict_consumer,
     totals,
     totals_sql,
 )
@@ -49,12 +54,15 @@ STATED_IN_SQL = {
     curation.curate_stream: curation_sql.CURATED_RECORDS_SQL,
     curation.stream_changes_only: curation_sql.CHANGED_RECORDS_SQL,
     consumer.upsert_stream: consumer_sql.UPSERTED_TABLE_SQL,
-    consumer.upsert_until_failure: consumer_sql.HALTED_TABLE_SQL,
+    strict_consumer.upsert_until_failure: consumer_sql.HALTED_TABLE_SQL,
+    live_reads.live_table_reads: live_reads_sql.READS_PER_BATCH_SQL,
+    redrive.quarantine_redrive: redrive_sql.REDRIVEN_TABLE_SQL,
     consumer.replay_backfill: consumer_sql.REPLAYED_TABLE_SQL,
     consumer.bypass_upsert: consumer_sql.BYPASS_TABLE_SQL,
     consumer.integer_age_upsert: consumer_sql.INTEGER_AGE_TABLE_SQL,
     chain.raw_to_target_stream: chain_sql.TABLE_FROM_RAW_SQL,
     chain.source_to_target: chain_sql.TABLE_FROM_SOURCE_SQL,
+    chain.backlog_catch_up: chain_sql.CAUGHT_UP_TABLE_SQL,
     monitors.stream_ingest_windows: monitors_sql.INGEST_WINDOWS_SQL,
     monitors.stream_export_runs: monitors_sql.EXPORT_RUNS_SQL,
     totals.stream_region_totals: totals_sql.REGION_TOTALS_SQL,

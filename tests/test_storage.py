@@ -1,5 +1,6 @@
 """Folders, keyed tables and the arranged copy of the reporting table."""
 
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 
 from cadreflow.schemas import BIGINT, REPORTING_TABLE, TEXT, schema_of
 from cadreflow.sources.folders import BatchId, Folder
+from cadreflow.sources.journal import Journal
 from cadreflow.sources.keyed_table import KeyedTable
-from cadreflow.sources.layout import read_arranged, write_arranged
+from cadreflow.sources.layout import SortedBy, read_arranged, write_arranged
+from cadreflow.sources.reporting_table import ReportingTable
+from cadreflow.sources.sorted_log import SortedLog
 from cadreflow.sources.tables import SourceError, read_table
 from cadreflow.sources.workspace import materialize, save, shared_folder
-from tests.builders import dying_once_per_task, frame, rows_of
+from tests.builders import DAY_ONE, dying_once_per_task, files_read, frame, rows_of
 
 SCHEMA = schema_of({"k": BIGINT, "v": TEXT, "born": TEXT})
 
@@ -185,3 +189,72 @@ def test_reads_of_the_arranged_copy_skip_unrelated_rows(spark, work, as_if_large
     assert found_and_scanned(read_arranged(work, isocode="EP")) == (1000, 1000)
     found, scanned = found_and_scanned(read_arranged(work, end=first + timedelta(days=10)))
     assert found == 10 and scanned < 800
+
+
+def test_filters_reach_the_live_table_while_changes_are_pending(spark, work, as_if_large, capsys):
+    codes, table = ("LSK", "EP", "NP", "SP"), ReportingTable(work)
+    rows = [
+        {"staffid": n, "isocode": codes[n % 4], "financialyear": str(2024 + n // 200)}
+        for n in range(400)
+    ]
+    table.create(frame(spark, REPORTING_TABLE, rows))
+    for number, (code, ids) in enumerate([("EP", range(100)), ("LSK", [1, 2])]):
+        moved = frame(spark, REPORTING_TABLE, [rows[n] | {"isocode": code} for n in ids])
+        table.apply(moved.selectExpr("*", f"{number}L AS msg_offset"), BatchId("a", number), DAY_ONE)
+
+    filtered = table.read().where("financialyear = '2024' AND isocode = 'LSK'")
+    filtered.explain("formatted")
+    scans = [s for s in capsys.readouterr().out.split("\n\n") if "ReadSchema" in s and "sex" in s]
+    assert len(scans) == 2
+    assert all("EqualTo(financialyear,2024)" in s and "EqualTo(isocode,LSK)" in s for s in scans)
+
+    found = table.find(financialyear="2024", isocode="LSK")
+    snapshot_files = sum(".snapshot." in file for file in found.inputFiles())
+    assert files_read(table.read(), "sex") - files_read(found, "sex") >= snapshot_files - 2 >= 6
+    assert rows_of(found) == rows_of(filtered)
+    assert rows_of(found, "staffid") == [(n,) for n in (1, 2, *range(100, 200, 4))]
+
+
+def test_a_batch_never_lists_the_commits_before_it(table, monkeypatch):
+    table.create()
+    monkeypatch.setattr(Folder, "names", lambda folder: pytest.fail(f"listed {folder.path}"))
+    for number in range(4):
+        upsert(table, "a", number, (1, str(number), None, number))
+    assert rows_of(table.read(), "v") == [("3",)]
+
+
+def test_a_journal_finds_its_last_entry_and_refuses_a_second_writer(work):
+    for number in range(20):
+        assert (len(Journal(work)), Journal(work).last()) == (number, number - 1 if number else None)
+        Journal(work).append(number)
+    with pytest.raises(OSError):
+        Journal(work).append("rival", 19)
+
+
+def test_any_series_of_batches_and_merges_equals_a_dictionary(spark, work):
+    dice, table = random.Random(1), KeyedTable(work, SCHEMA, "k", ("born",), 3, SortedBy("k"))
+    table.create(spark.range(30_000).selectExpr("id AS k", "md5(string(id)) AS v", "'' AS born"))
+    wanted, era, last_writer = {}, 0, None
+    for number, writer in enumerate("aaaabbaaaa"):
+        era, last_writer = era + (writer != last_writer), writer
+        keys = dice.sample(range(-4, 4), 4)
+        rows = [(k, f"{k}@{number}", str(number), dice.randrange(-9, 9)) for k in keys]
+        upsert(table, writer, number, *rows)
+        for k, v, born, offset in rows:
+            rank, _, born = wanted.get(k, ((0, 0), None, born if k < 0 else ""))
+            if (era, offset) >= rank:
+                wanted[k] = ((era, offset), v, born)
+        if number in (1, 7):
+            table.compact()
+        found = table.read(keys=spark.sql(f"SELECT explode(array({str([*wanted])[1:-1]})) AS k"))
+        assert rows_of(found) == sorted((k, v, born) for k, (_, v, born) in wanted.items())
+
+
+def test_a_sorted_log_merges_its_parts_and_loses_no_row(spark, work):
+    log = SortedLog(work, schema_of({"id": BIGINT}), "id", most_parts=2)
+    for number in range(5):
+        log.append(spark.range(number, 10), BatchId("a", number))
+    everything = log.read(spark.range(10))
+    assert everything.count() == 40 and len(everything.inputFiles()) <= 2
+    assert log.has(BatchId("a", 4)) and not log.has(BatchId("a", 5))
+    assert log.read(spark.range(50, 60)).inputFiles() == []
