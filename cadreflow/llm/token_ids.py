@@ -8,46 +8,32 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cadreflow.llm.arrays import binary_array, offsets_of, ranges
 from cadreflow.llm.tasks import text_slices
 
-# The library's result for a string is far larger than the string, so it gets few at a time.
-_BYTES_PER_CALL = 1 << 14
+# The library's result for a string is far larger than the string, so it gets little at a time.
+_BYTES_PER_CALL = 1 << 16
+_WORDS_PER_STRING = 256
+
+# About 50 MB. The words met first are kept, since the frequent ones are among them.
+_WORDS_REMEMBERED = 1 << 20
 
 
 class TextEncoder:
     """Gives the ids that the library gives for whole texts, without special tokens added."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(self._tokenizer)
-
-    @property
-    def highest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self.highest_id = max(tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in one array, and the offsets that divide it."""
-        if not self._by_word:
-            return self._encode_each(texts)
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        data, ends = b"".join(encoded), offsets_of(list(map(len, encoded)))
-        cuts = _word_cuts(np.frombuffer(data, np.uint8), ends)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, offsets = self._encode_each(words.dictionary.cast(pa.large_string()))
-        entries = words.indices.to_numpy()
-        lengths = np.diff(offsets)[entries]
-        text_offsets = offsets_of(lengths)[np.searchsorted(cuts, ends)]
-        return ids[ranges(offsets[entries], lengths)], text_offsets
-
-    def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.zeros(0, np.uint32)], []
-        for part in text_slices(strings, _BYTES_PER_CALL):
-            batch = strings[part].to_pylist()
+        for part in text_slices(texts, _BYTES_PER_CALL):
+            batch = texts[part].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
@@ -55,35 +41,86 @@ class TextEncoder:
         return np.concatenate(ids), offsets_of(lengths)
 
 
+class WordEncoder(TextEncoder):
+    """The same ids for a byte-level vocabulary, from remembering those of each word."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
+        for token, number in tokenizer.get_vocab().items():
+            self._token_bytes[number] = len(token)
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
+        self._memory = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), offsets_of([])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, ends = _end_to_end(texts)
+        cuts = np.flatnonzero(_word_starts(data, ends))
+        known, ids, offsets = self._memory
+        words = pa.concat_arrays([known, binary_array(data, cuts)]).dictionary_encode()
+        new_ids, new_offsets = self._encode_words(words.dictionary[len(known) :])
+        offsets, ids = np.append(offsets[:-1], len(ids) + new_offsets), np.append(ids, new_ids)
+        kept = min(_WORDS_REMEMBERED, len(words.dictionary))
+        self._memory = words.dictionary[:kept], ids[: offsets[kept]], offsets[: kept + 1]
+
+        entries = words.indices[len(known) :].to_numpy()
+        lengths = np.diff(offsets).take(entries)
+        text_offsets = offsets_of(lengths)[np.searchsorted(cuts, ends)]
+        return ids.take(ranges(offsets.take(entries), lengths)), text_offsets
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library is faster on long strings, so words are joined where that alters nothing."""
+        data, ends = _end_to_end(words)
+        apart, joints = np.ones(len(ends), bool), ends[1:-1]
+        apart[1:-1] = (data[joints] != 0x20) | ~_is_visible(data[joints - 1])
+        apart[::_WORDS_PER_STRING] = True
+        ids, _ = super().encode(binary_array(data, ends[apart]).cast(pa.large_string()))
+        return ids, np.searchsorted(offsets_of(self._token_bytes.take(ids)), ends)
+
+
 @lru_cache(maxsize=2)
 def load_encoder(definition: str) -> TextEncoder:
     """The encoder for a tokenizer's JSON text. A worker keeps it between tasks."""
-    return TextEncoder(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return (WordEncoder if _encodes_words_apart(tokenizer) else TextEncoder)(tokenizer)
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether nothing in the tokenizer reaches across the cuts of `_word_cuts`."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    """Whether tokens spell out the bytes of a text, and nothing reaches across `_word_starts`."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not getattr(tokenizer.model, "dropout", None)
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 
-def _word_cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The ends of texts, and each space beside a visible ASCII character.
+def _end_to_end(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    encoded = strings.cast(pa.large_binary()).to_pylist()
+    return np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)
+
+
+def _word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A mask of the `ends` of texts, and of each space beside a visible ASCII character.
 
     The byte-level pattern starts a new piece at such a space whatever else surrounds it.
     """
-    visible = np.zeros(len(data) + 1, bool)
-    visible[:-1] = (data > 0x20) & (data < 0x7F)
+    visible = np.append(_is_visible(data), False)
     follows_visible = np.roll(visible, 1)
     # The first character of a text is no neighbour of a space that ends the text before it.
     visible[ends] = False
-    cut = np.append(data == 0x20, False) & (follows_visible | np.roll(visible, -1))
-    cut[ends] = True
-    return np.flatnonzero(cut)
+    starts = np.append(data == 0x20, False) & (follows_visible | np.roll(visible, -1))
+    starts[ends] = True
+    return starts
