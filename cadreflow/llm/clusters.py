@@ -32,12 +32,6 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[members], nodes[root[members]]
 
 
-def crowded_buckets(entries: DataFrame, limit: int) -> DataFrame:
-    """A stored table of each ``bucket`` that has more than `limit` entries, with its ``size``."""
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    return materialize(sizes.where(F.col("size") > limit))
-
-
 def lowest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its group's lowest node, ``root``, and id, ``component_id``.
 

@@ -4,7 +4,8 @@ Each different vector gets a sketch: on which side of 256 random hyperplanes it
 2002). Every hash table buckets the vectors by its own random choice of those signs. Only the
 sketches travel to the buckets; a vector itself follows only where a bucket holds a partner whose
 sketch is close. A pair is examined in the first table that it shares, so it is counted once. Tasks
-report link counts and spanning stars, never the pairs of a group.
+report link counts and spanning stars, never the pairs of a group. The tight core of a large group
+is known to be linked throughout, so its pairs are not even examined.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadreflow.llm.arrays import list_array, runs
-from cadreflow.llm.clusters import crowded_buckets, lowest_reachable, spanning_stars
+from cadreflow.llm.clusters import lowest_reachable, spanning_stars
 from cadreflow.llm.tasks import Batches, map_arrays, map_groups
+from cadreflow.llm.vectors import NO_CLIQUE, as_matrix, clique_of, crowd_centres, scaled_matrix
 from cadreflow.operators.joins import lookup_join, shuffled
 from cadreflow.sources.workspace import materialize
 
@@ -79,8 +81,8 @@ def embedding_groups(
     ``component_id`` is the lowest id that links lead to, and the row with that id is ``kept``.
 
     Equal vectors are searched once. A bucket of more than `block_size` different vectors is cut
-    into blocks, whose pairs go to separate tasks: nothing is skipped, so the work for a group of
-    near but unequal copies grows with the square of its size.
+    into blocks, whose pairs go to separate tasks. The work for a large group of near copies grows
+    with its size, times the number of its members that lie outside its core.
 
     A row links with nothing if its id, `within` value or vector is null, or if the vector is empty,
     zero or has a null or non-finite component. Vectors of different lengths never link. Repeated
@@ -93,12 +95,14 @@ def embedding_groups(
     largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     tables = HashTables.plan(threshold, miss_rate, largest, seed)
 
-    entries = "tile long, table int, side int, node long"
+    sketched, cliques = _with_cliques(nodes, tables, threshold, crowd=block_size // 2)
+    entries = "tile long, table int, side int, node long, clique int"
     screen = partial(_screen_tiles, tables=tables)
-    wanted = map_groups(_tiles(nodes, tables, block_size), "tile", screen, entries)
+    wanted = map_groups(_tiles(sketched, tables, block_size), "tile", screen, entries)
     loaded = wanted.join(shuffled(nodes.drop("content", "id")), "node")
     verify = partial(_verify_tiles, tables=tables, threshold=threshold)
-    found = materialize(map_groups(loaded, "tile", verify, "a long, b long, links long"))
+    verified = map_groups(loaded, "tile", verify, "a long, b long, links long")
+    found = materialize(verified.unionByName(cliques))
 
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = counts.join(shuffled(lowest_reachable(nodes, found)), "node")
@@ -156,61 +160,82 @@ def _hyperplanes(dimensions: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, dimensions]).standard_normal((dimensions, HYPERPLANES))
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _scaled(vectors: pa.ListArray) -> np.ndarray:
-    """Doubles near 1, so that no square overflows. Powers of two scale them without error."""
-    values = _matrix(vectors).astype(np.float64)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-
-
 def _sketches(vectors: pa.ListArray, seed: int) -> Iterator[pa.Array]:
     lengths = pc.list_value_length(vectors).to_numpy()
     signs = np.zeros((len(vectors), HYPERPLANES), bool)
     for length in np.unique(lengths).tolist():
         alike = lengths == length
-        signs[alike] = _scaled(vectors.filter(alike)) @ _hyperplanes(length, seed) > 0
+        signs[alike] = scaled_matrix(vectors.filter(alike)) @ _hyperplanes(length, seed) > 0
     yield list_array(np.packbits(signs).view(np.int64), np.full(len(vectors), _SKETCH_WORDS))
 
 
-def _tiles(nodes: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
+def _bucketed(nodes: DataFrame, masks: np.ndarray) -> DataFrame:
+    """Each node once for the ``table`` of each mask, with its ``bucket`` there."""
+    listed = ", ".join(f"array({'L, '.join(map(str, mask))}L)" for mask in masks.tolist())
+    signs = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(_SKETCH_WORDS))
+    masked = nodes.selectExpr("*", f"posexplode(array({listed})) AS (table, mask)")
+    return masked.withColumn("bucket", F.expr(f"xxhash64(scope, table, {signs})")).drop("mask")
+
+
+def _with_cliques(
+    nodes: DataFrame, tables: HashTables, threshold: float, crowd: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sketches with their ``clique``, and what `_verify_tiles` would find inside those."""
+    columns = ("node", "scope", "sketch", "copies")
+    if centres := crowd_centres(_bucketed(nodes, tables.masks[:1]), crowd):
+        marked = materialize(nodes.select(*columns, clique_of(centres, threshold).alias("clique")))
+    else:
+        marked = nodes.select(*columns, F.lit(NO_CLIQUE).alias("clique"))
+    members = marked.where(F.col("clique") != NO_CLIQUE)
+    wholes = members.groupBy("clique").agg(F.min("node").alias("b"), F.sum("copies").alias("rows"))
+    joined = members.join(F.broadcast(wholes), "clique")
+    return marked.drop("copies"), joined.selectExpr("node AS a", "b", "rows - copies AS links")
+
+
+def _tiles(sketched: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
     """The sketches by ``tile``: a bucket, or a pair of blocks of a crowded one.
 
-    The two blocks of a tile are its ``side`` -1 and 1. A block paired with itself is side 0.
+    The two blocks of a tile are its ``side`` -1 and 1. A block paired with itself is side 0. The
+    largest clique of a bucket, its core, has the last blocks, and those meet only the others.
     """
-    masks = ", ".join(f"array({'L, '.join(map(str, mask))}L)" for mask in tables.masks.tolist())
-    signs = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(_SKETCH_WORDS))
-    entries = nodes.selectExpr("*", f"posexplode(array({masks})) AS (table, mask)").selectExpr(
-        "node", "sketch", "table", f"xxhash64(scope, table, {signs}) AS bucket"
-    )
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    entries, clique = _bucketed(sketched, tables.masks), F.col("clique")
+    largest = F.max(F.when(clique != NO_CLIQUE, F.struct("count", "clique"))).alias("core")
+    sizes = entries.groupBy("bucket", "clique").count().groupBy("bucket")
+    crowded = sizes.agg(F.sum("count").alias("size"), largest).where(F.col("size") > block_size)
+
+    core_size = F.coalesce("core.count", F.lit(0))
+    core_blocks = F.ceil(core_size / block_size)
+    loose_blocks = F.coalesce(F.ceil((F.col("size") - core_size) / block_size), F.lit(1))
+    in_core, draw, other = clique == F.col("core.clique"), F.xxhash64("node"), F.col("other")
+    own = F.when(in_core, loose_blocks + F.pmod(draw, core_blocks))
+    own = own.otherwise(F.pmod(draw, loose_blocks))
+    partners = loose_blocks + F.when(in_core, 0).otherwise(core_blocks)
     return (
-        lookup_join(entries, crowded_buckets(entries, block_size), "bucket")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup_join(entries, materialize(crowded), "bucket")
+        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .select(
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             "table",
             F.signum(own - other).cast("int").alias("side"),
             "node",
+            "clique",
             "sketch",
         )
     )
 
 
 def _candidates(tile: pa.RecordBatch, tables: HashTables) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows whose sketches are close and share no earlier table."""
-    sketches, side = _matrix(tile["sketch"]).view(np.uint64), tile["side"].to_numpy()
+    """The pairs of rows whose sketches are close, and that share no clique or earlier table."""
+    sketches, side = as_matrix(tile["sketch"]).view(np.uint64), tile["side"].to_numpy()
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     differences = np.zeros((len(left), len(right)), np.uint16)
     for word in sketches.T:
         differences += np.bitwise_count(word[left, None] ^ word[right])
     row, column = np.nonzero(differences <= tables.most_differences)
     a, b = left[row], right[column]
-    once = (side[a] != 0) | (a < b)
-    a, b = a[once], b[once]
+    clique = tile["clique"].to_numpy()
+    new = ((side[a] != 0) | (a < b)) & ((clique[a] != clique[b]) | (clique[a] == NO_CLIQUE))
+    a, b = a[new], b[new]
     for mask in tables.masks[: tile["table"][0].as_py()].view(np.uint64):
         if not len(a):
             break
@@ -240,7 +265,7 @@ def _verify_tiles(batch: pa.RecordBatch, tables: HashTables, threshold: float) -
         # Tiles are known by a hash, which two scopes could share.
         for rows in _shared_runs(tile.sort_by("scope"), "scope"):
             a, b = _candidates(rows, tables)
-            vectors = _scaled(rows["vector"])
+            vectors = scaled_matrix(rows["vector"])
             products = vectors @ vectors.T
             close = products[a, b] / np.sqrt(products[a, a] * products[b, b]) >= threshold
             a, b = a[close], b[close]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cadreflow.llm.clusters import crowded_buckets, lowest_reachable, spanning_stars
+from cadreflow.llm.clusters import lowest_reachable, spanning_stars
 from cadreflow.llm.tasks import Batches, map_groups, map_texts, or_empty, spare_name
 from cadreflow.operators.joins import lookup_join, shuffled, union_all
 from cadreflow.sources.workspace import materialize
@@ -160,7 +160,8 @@ def _small_buckets(nodes: DataFrame, radius: int, limit: int) -> DataFrame:
         pairs = (f"{m}L, array({'L, '.join(map(str, covering_masks(radius, m)))}L)" for m in masks)
         finer = pending.selectExpr("node", f"explode(map({', '.join(pairs)})[mask]) AS mask")
         entries = finer.withColumn("bucket", F.expr("xxhash64(mask, node & mask)"))
-        crowded = crowded_buckets(entries, limit)
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > limit))
         if crowded.isEmpty():
             return union_all([*settled, entries])
         marked = lookup_join(entries, crowded, "bucket")

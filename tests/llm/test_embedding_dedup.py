@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cadreflow.llm import embedding_dedup
 from cadreflow.llm.embedding_dedup import HYPERPLANES, HashTables, embedding_groups
 from tests.builders import rows_of
 from tests.llm.texts import cluttered, lowest_relatives, table
@@ -23,7 +24,7 @@ def all_pairs_groups(vectors, labels, threshold):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowd_a_chain_and_exact_copies_are_linked_as_by_all_pairs(spark):
     dice = np.random.default_rng(1)
-    crowd = dice.normal(size=24) + 0.25 * dice.normal(size=(150, 24))
+    crowd = dice.normal(size=24) + dice.uniform(0, 0.35, (150, 1)) * dice.normal(size=(150, 24))
     angles = 0.3 * np.arange(18)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 22)))
     vectors = np.vstack([crowd, chain, crowd[[0] * 40 + [1, 2]], dice.normal(size=(200, 24))])
@@ -35,6 +36,24 @@ def test_a_crowd_a_chain_and_exact_copies_are_linked_as_by_all_pairs(spark):
     assert rows_of(groups) == all_pairs_groups(vectors, labels, 0.93)
 
 
+def test_a_third_of_all_rows_as_near_copies_costs_no_pairs(spark, monkeypatch):
+    dice = np.random.default_rng(3)
+    vectors = dice.normal(size=(9000, 32))
+    vectors[:3000] = vectors[-1] + 0.03 * vectors[:3000]
+    tiles, per_table = embedding_dedup._tiles, []
+
+    def counted(sketched, tables, block_size):
+        entries = tiles(sketched, tables, block_size)
+        per_table.append(entries.where("clique >= 0").count() / len(tables.masks))
+        return entries
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted)
+    rows = table(spark, VECTORS, enumerate(vectors.tolist()))
+    linked = embedding_groups(rows).where("n_links > 0")
+    assert Counter(rows_of(linked, "n_links", "component_id")) == {(3000, 0): 3001}
+    assert 0 < per_table[0] <= 3001
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     def at_cosine(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
