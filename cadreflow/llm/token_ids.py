@@ -18,8 +18,8 @@ from cadreflow.llm.tasks import text_slices
 _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_STRING = 256
 
-# About 50 MB. The words met first are kept, since the frequent ones are among them.
-_WORDS_REMEMBERED = 1 << 20
+# About 25 MB. The words met first are kept, since the frequent ones are among them.
+_WORDS_REMEMBERED = 400_000
 
 
 class TextEncoder:

@@ -42,8 +42,8 @@ from cadreflow.sources.workspace import save
 _HEADER, _FOOTER = struct.Struct("<QI"), struct.Struct("<I")
 _FRAME_BYTES = _HEADER.size + _FOOTER.size
 
-# Large slices hold fewer different words for their size, and only those are encoded.
-_ENCODING_BYTES = 8 * SLICE_BYTES
+# Each slice is matched against all remembered words, so a small one would not pay.
+_ENCODING_BYTES = 4 * SLICE_BYTES
 _TOKENS_PER_READER = 32 << 20
 
 
