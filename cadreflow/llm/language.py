@@ -81,11 +81,13 @@ class LanguageModel:
 
     def _log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """By language and word, relative to the language that suits the word best."""
-        found = character_ngrams(words, self.orders)
-        buckets = found.buckets(self.bits)
-        sums = [np.bincount(found.string, p[buckets], len(words)) for p in self.log_probabilities]
+        sums = np.zeros((len(self.languages), len(words)))
+        for found in character_ngrams(words, self.orders):
+            firsts = np.flatnonzero(np.diff(found.string, prepend=-1))
+            terms = self.log_probabilities.take(found.buckets(self.bits), axis=1)
+            sums[:, found.string[firsts]] += np.add.reduceat(terms, firsts, axis=1)
         # Each order of n-grams describes the same letters again.
-        averaged = np.array(sums) / len(self.orders)
+        averaged = sums / len(self.orders)
         return np.maximum(averaged - averaged.max(axis=0), -_STRONGEST_EVIDENCE)
 
 
@@ -159,9 +161,9 @@ def _count_ngrams(batches: Batches, orders: tuple[int, ...], bits: int) -> Batch
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in text_slices(texts, 4 * SLICE_BYTES):
                 words = split_words(texts[part], _WORD_CHARACTERS)
-                found = character_ngrams(words.vocabulary, orders)
-                uses = np.bincount(words.entry)[found.string]
-                totals[language.as_py()] += np.bincount(found.buckets(bits), uses, 1 << bits)
+                uses, counts = np.bincount(words.entry), totals[language.as_py()]
+                for found in character_ngrams(words.vocabulary, orders):
+                    counts += np.bincount(found.buckets(bits), uses[found.string], len(counts))
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
         names = pa.repeat(language, len(seen))

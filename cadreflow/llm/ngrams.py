@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cadreflow.llm.arrays import code_points, owners
+from cadreflow.llm.arrays import code_points, offsets_of
 
 # 2^64 divided by the golden ratio. Multiplying by it spreads every input bit over the high bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# Hashes take about a hundred times the room of their text, so few exist at a time.
+_CHARACTERS_AT_ONCE = 1 << 15
+
 
 class Words(NamedTuple):
     """The words of some texts in order: each one's `text` and its `entry` in the `vocabulary`."""
@@ -29,6 +32,10 @@ class Ngrams(NamedTuple):
     string: np.ndarray
     hashes: np.ndarray
 
+    @classmethod
+    def joined(cls, portions: Iterable[Ngrams]) -> Ngrams:
+        return cls(*map(np.concatenate, zip(*portions)))
+
     def buckets(self, bits: int) -> np.ndarray:
         """The hashes reduced to `bits` bits."""
         return (self.hashes >> np.uint64(64 - bits)).astype(np.int64)
@@ -45,18 +52,20 @@ def split_words(texts: pa.Array, characters: str) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy().astype(np.int64), text.to_numpy())
 
 
-def character_ngrams(strings: pa.Array, orders: Sequence[int], seed: int = 1) -> Ngrams:
-    """The n-grams of each string, with a space before and after it, for each n of `orders`."""
-    codes = code_points(f" {'  '.join(strings.to_pylist())} " if len(strings) else "")
-    string = owners(pc.utf8_length(strings).to_numpy() + 2)
-    hashes = np.zeros((len(orders), len(codes)), np.uint64)
-    inside = np.zeros(hashes.shape, bool)
-    rolling = np.full(len(codes), seed, np.uint64) * _MIXER
-    for order in range(1, min(max(orders), len(codes)) + 1):
-        count = len(codes) - order + 1
-        rolling = (rolling[:count] ^ codes[order - 1 :]) * _MIXER
-        if order in orders:
-            row = orders.index(order)
-            hashes[row, :count] = rolling
-            inside[row, :count] = string[:count] == string[order - 1 :]
-    return Ngrams(np.repeat(string, inside.sum(axis=0)), hashes.T[inside.T])
+def character_ngrams(strings: pa.Array, orders: Sequence[int], seed: int = 1) -> Iterator[Ngrams]:
+    """The n-grams of each string, with a space before and after it, for each n of `orders`.
+
+    They come in one or more portions of bounded size, however long a string is.
+    """
+    longest = max(orders)
+    codes = code_points(f" {'  '.join(strings.to_pylist())} " + " " * longest)
+    offsets = offsets_of(pc.utf8_length(strings).to_numpy() + 2)
+    for start in range(0, max(1, offsets[-1]), _CHARACTERS_AT_ONCE):
+        places = np.arange(start, min(start + _CHARACTERS_AT_ONCE, offsets[-1]))
+        string = np.searchsorted(offsets, places, "right") - 1
+        rolling, hashes = np.full(len(places), seed, np.uint64) * _MIXER, {}
+        for shift in range(longest):
+            hashes[shift + 1] = rolling = (rolling ^ codes[start + shift :][: len(places)]) * _MIXER
+        inside = (offsets[string + 1] - places)[:, None] >= orders
+        table = np.column_stack([hashes[order] for order in orders])
+        yield Ngrams(string.repeat(inside.sum(axis=1)), table[inside])

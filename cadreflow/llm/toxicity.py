@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadreflow.llm.arrays import distinct, list_array, offsets_of, ranges
-from cadreflow.llm.ngrams import Words, character_ngrams, split_words
+from cadreflow.llm.ngrams import Ngrams, Words, character_ngrams, split_words
 from cadreflow.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts, text_slices
 from cadreflow.llm.training import SparseMatrix, fit_logistic, labelled_texts, sigmoid
 from cadreflow.sources.workspace import cached
@@ -84,7 +84,8 @@ def fit_toxicity(
         return ToxicityModel(orders, ngrams, ratios, np.zeros(len(ngrams)), -np.inf)
     features = _scaled(table["present"].combine_chunks(), ratios)
     weights, intercept = fit_logistic(features, toxic, lasso=lasso, ridge=ridge, steps=300)
-    return ToxicityModel(orders, ngrams, ratios, weights, intercept)
+    used = weights != 0
+    return ToxicityModel(orders, ngrams[used], ratios[used], weights[used], intercept)
 
 
 def _telling_ngrams(
@@ -121,7 +122,7 @@ def _count_ngrams(batches: Batches, orders: tuple[int, ...]) -> Batches:
     for batch in batches:
         for part in text_slices(batch["text"]):
             words = split_words(batch["text"][part], _WORD_CHARACTERS)
-            found = character_ngrams(words.vocabulary, orders)
+            found = Ngrams.joined(character_ngrams(words.vocabulary, orders))
             coded = pa.array(found.hashes.view(np.int64)).dictionary_encode()
             text, ngram = _once_per_text(words, found.string, coded.indices.to_numpy())
             is_toxic = batch["label"][part].to_numpy().astype(np.int64)[text]
@@ -133,9 +134,11 @@ def _count_ngrams(batches: Batches, orders: tuple[int, ...]) -> Batches:
 def _features_present(texts: pa.Array, orders: tuple[int, ...], ngrams: np.ndarray) -> pa.Array:
     """For each text, the places in `ngrams` of those that it holds."""
     words = split_words(texts, _WORD_CHARACTERS)
-    found = character_ngrams(words.vocabulary, orders)
-    places = pc.index_in(found.hashes, pa.array(ngrams)).fill_null(-1).to_numpy()
-    text, feature = _once_per_text(words, found.string[places >= 0], places[places >= 0])
+    known, pairs = pa.array(ngrams), []
+    for found in character_ngrams(words.vocabulary, orders):
+        places = pc.index_in(found.hashes, known).fill_null(-1).to_numpy()
+        pairs.append(distinct(found.string[places >= 0] << 32 | places[places >= 0]))
+    text, feature = _once_per_text(words, *np.divmod(np.concatenate(pairs), 1 << 32))
     return list_array(feature.astype(np.int32), np.bincount(text, minlength=len(texts)))
 
 

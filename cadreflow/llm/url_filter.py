@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadreflow.llm.ngrams import character_ngrams
+from cadreflow.llm.ngrams import Ngrams, character_ngrams
 from cadreflow.llm.tasks import SLICE_BYTES, map_texts, or_empty
 from cadreflow.llm.training import (
     SparseMatrix,
@@ -140,7 +140,7 @@ def _features(addresses: pa.Array, orders: tuple[int, ...], bits: int) -> Sparse
     """Host and path are hashed and scaled apart, so that a long path cannot drown the host."""
     parts, entries = pc.split_pattern(addresses, "#"), []
     for place in (0, 1):
-        found = character_ngrams(pc.list_element(parts, place), orders, seed=place + 1)
+        found = Ngrams.joined(character_ngrams(pc.list_element(parts, place), orders, place + 1))
         values = np.bincount(found.string)[found.string] ** -0.5
         entries.append((found.string, found.buckets(bits), values))
     return SparseMatrix(*map(np.concatenate, zip(*entries)), (len(addresses), 1 << bits))

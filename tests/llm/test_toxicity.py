@@ -54,9 +54,9 @@ def test_odd_texts_are_harmless_and_repeats_tie(spark, model):
 def test_features_are_scaled_by_log_count_ratios(spark):
     labelled = [(1, "ab", 1), (2, "aab", 1), (3, "abb", 1), (4, "abbb", 1)]
     labelled += [(n, "b" * n, 0) for n in range(5, 9)]
-    model = fitted(spark, labelled, orders=(1,))
+    model = fitted(spark, labelled, orders=(1,), lasso=0)
     # With one added, the counts of "a", "b" and the space are 5, 5, 5 if toxic and else 1, 5, 5.
-    assert model.ngrams.tolist() == [character_ngrams(pa.array(["a"]), (1,)).hashes[1]]
+    assert model.ngrams.tolist() == [next(character_ngrams(pa.array(["a"]), (1,))).hashes[1]]
     assert model.ratios == pytest.approx([np.log((5 / 15) / (1 / 11))])
 
 

@@ -4,8 +4,10 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from cadreflow.llm.ngrams import character_ngrams, split_words
+from cadreflow.llm import ngrams
+from cadreflow.llm.ngrams import Ngrams, character_ngrams, split_words
 from cadreflow.llm.training import bounded_sample, fit_logistic, in_fold, labelled_texts, sigmoid
 from tests.builders import rows_of
 from tests.llm.texts import table
@@ -35,9 +37,11 @@ def test_the_bound_on_examples_holds_even_if_all_texts_share_an_id(spark):
     assert labelled_texts(docs, labels, "mark", 20, "id", "body").count() == 20
 
 
-def test_equal_ngrams_and_only_those_share_a_hash():
+@pytest.mark.parametrize("portion", [3, 1000])
+def test_equal_ngrams_and_only_those_share_a_hash(monkeypatch, portion):
+    monkeypatch.setattr(ngrams, "_CHARACTERS_AT_ONCE", portion)
     strings = ["abab", "", "b", "é😀ab"]
-    found = character_ngrams(pa.array(strings), (2, 4))
+    found = Ngrams.joined(character_ngrams(pa.array(strings), (2, 4)))
     spelt = [
         (number, f" {string} "[at : at + n])
         for number, string in enumerate(strings)
