@@ -23,11 +23,13 @@ from cadreflow.sources.tables import Source, stored_table
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.7
 
+_ID_COLUMNS = {"documents": "doc_id", "pages": "page_id"}
+
 
 def corpus_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One table. If it is small and has fewer files than there are cores, it is divided first."""
+    """The documents or pages. A small table in fewer files than cores is divided first."""
     rows = stored_table(spark, source, name)
-    divided = spread(rows, rows.columns[0])
+    divided = spread(rows, _ID_COLUMNS[name])
     if divided is rows or len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
         return rows
     return divided

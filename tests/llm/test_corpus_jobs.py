@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cadreflow.llm import corpus, queries
+from cadreflow.llm.__main__ import main
 from tests.builders import rows_of
 from tests.llm.texts import ODD_TEXTS, cluttered, documents, insulting, junk, prose, table
 
@@ -126,3 +127,9 @@ def test_digests_of_known_documents(spark):
     pieces = rows_of(queries.piece_round_trip(spark, source))
     assert pieces == [(0, 2, *digests[:2]), (1, 4, *digests[2:])]
     assert rows_of(queries.simhash_duplicates(spark, source))[0] == (0, "0" * 16, 0)
+
+
+def test_the_command_line_stores_a_result(spark, planted, work):
+    main(["benchmark_leaks", planted, work.path])
+    leaked = spark.read.parquet(work.path).where("contaminated")
+    assert rows_of(leaked, "doc_id") == [(n,) for n in range(LEAK, 1000, 10)]

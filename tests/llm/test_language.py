@@ -35,7 +35,8 @@ def test_unseen_texts_get_their_one_language_however_rare_it_is(spark, model):
 
 def test_the_proportions_of_a_long_mixed_text_count_its_end_too(spark, model):
     dice, words = random.Random(3), {"aa": 20_000, "cc": 60_000, "bb": 120_000}
-    [found] = identified(spark, model, [" ".join(prose(dice, n, lang) for lang, n in words.items())])
+    text = " ".join(prose(dice, count, lang) for lang, count in words.items())
+    [found] = identified(spark, model, [text])
     assert [lang for lang, _ in found.mixture] == ["bb", "cc", "aa"]
     assert [share for _, share in found.mixture] == pytest.approx([0.6, 0.3, 0.1], abs=0.01)
 
@@ -55,8 +56,8 @@ def test_the_estimated_proportions_are_the_likeliest():
 
 def test_a_text_without_letters_is_undetermined(spark, model):
     texts = [*ODD_TEXTS, "\N{COMBINING ACUTE ACCENT}"] * 2
-    found = identified(spark, model, texts)
-    assert [each == UNKNOWN for each in found] == [not any(map(str.isalpha, t or "")) for t in texts]
+    known = [found != UNKNOWN for found in identified(spark, model, texts)]
+    assert known == [any(map(str.isalpha, text or "")) for text in texts]
     assert identified(spark, model, [None, ""]) == [UNKNOWN] * 2
     assert identified(spark, model, []) == []
 

@@ -33,7 +33,8 @@ def model(spark):
 
 
 def test_statistics_of_a_known_text(spark):
-    known, *nothing = values(spark, text_statistics("text"), ["Éa b. 7%!\nb.\nb.\n", None, "", "\n"])
+    texts = ["Éa b. 7%!\nb.\nb.\n", None, "", "\n"]
+    known, *nothing = values(spark, text_statistics("text"), texts)
     assert known.asDict() == pytest.approx(
         {
             "words": 5,

@@ -27,7 +27,8 @@ def examples(seed, count):
 
 def judged(spark, model, urls, columns, rules=()):
     pages = cluttered(table(spark, "page_id long, url string", enumerate(urls)))
-    return [row[1:] for row in rows_of(judge_urls(pages, model, rules), "page_id", *columns.split())]
+    verdicts = judge_urls(pages, model, rules)
+    return [row[1:] for row in rows_of(verdicts, "page_id", *columns.split())]
 
 
 @pytest.fixture(scope="module")
