@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cadreflow.functions.regions import province_code
@@ -98,22 +98,30 @@ def combinations() -> Column:
     return F.expr(" * ".join(f"greatest({name}, 1L)" for name in PAPER_TABLES))
 
 
-def _busy_staff(tables: Tables) -> dict[str, HotKeys]:
-    """The ids with too many records for one task, under the test that has most of their papers."""
-    busy = {name: {} for name in PAPER_TABLES}
-    for counts in hottest(paper_counts(tables).withColumn("size", combinations())):
+def busy_staff(tables: Tables) -> list[Row]:
+    """The `paper_counts` of the ids with too many records for one task, and their ``parts``."""
+    return hottest(paper_counts(tables).withColumn("size", combinations()))
+
+
+def _by_fullest_test(busy: Iterable[Row]) -> dict[str, HotKeys]:
+    """The busy ids, each under the test that has most of its papers."""
+    divided = {name: {} for name in PAPER_TABLES}
+    for counts in busy:
         fullest = max(PAPER_TABLES, key=counts.asDict().get)
-        busy[fullest][counts[KEY]] = min(counts.parts, counts[fullest])
-    return busy
+        divided[fullest][counts[KEY]] = min(counts.parts, counts[fullest])
+    return divided
 
 
 def paper_results(
-    tables: Tables, marking: Marking = Marking.EXACT, details: DataFrame | None = None
+    tables: Tables,
+    marking: Marking = Marking.EXACT,
+    details: DataFrame | None = None,
+    busy: Iterable[Row] | None = None,
 ) -> DataFrame:
     """Each registration's id and date, with every combination of its papers' dates and scores.
 
     A test that wasn't taken has a null date and the score 0. `details` adds its other columns; it
-    has the same id and date for every registration.
+    has the same id and date for every registration. `busy` spares counting the `busy_staff` again.
     """
     results = tables["registration"].selectExpr(f"id AS {KEY}", "reg_date")
     scored = {test.table: attempts(tables[test.table], test, marking) for test in ASSESSMENTS}
@@ -122,8 +130,8 @@ def paper_results(
         for papers in scored.values():
             results = results.join(F.broadcast(papers), KEY, "left")
     else:
-        busy = _busy_staff(tables)
-        sides = [(scored[name], busy[name]) for name in PAPER_TABLES]
+        divided = _by_fullest_test(busy_staff(tables) if busy is None else busy)
+        sides = [(scored[name], divided[name]) for name in PAPER_TABLES]
         if details is not None:
             # Each sort-merge join copies every row that passes, so the wide table goes last.
             sides.append((details.drop("reg_date"), NO_HOT_KEYS))
