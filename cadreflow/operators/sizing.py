@@ -25,7 +25,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _stored_bytes(rows: DataFrame) -> int:
-    """Like `estimated_bytes`, but never less than the inputs: a projection's estimate is a guess."""
+    """Like `estimated_bytes`, but at least the inputs' size: that of a projection is a guess."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     inputs = (leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
     return max(estimated_bytes(rows), sum(int(str(size)) for size in inputs))

@@ -15,7 +15,7 @@ from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,7 +71,9 @@ class _Version(NamedTuple):
 
     def followed_by(self, batch: BatchId) -> _Version:
         same_era = self.eras and self.eras[-1] == batch.writer
-        batches = dict(self.batches) | ({} if batch.number is None else {batch.writer: batch.number})
+        batches = dict(self.batches)
+        if batch.number is not None:
+            batches[batch.writer] = batch.number
         eras = self.eras if same_era else [*self.eras, batch.writer]
         return _Version(self.number + 1, self.parts, eras, list(batches.items()))
 
@@ -234,7 +236,9 @@ class KeyedTable:
         version = before._replace(number=before.number + 1)
         self._commit(version, [*before.parts[:start], self._write(kind, rows, version)])
 
-    def _stamp(self, rows: DataFrame, era: int, commit: int, offset: str | None = None) -> DataFrame:
+    def _stamp(
+        self, rows: DataFrame, era: int, commit: int, offset: str | None = None
+    ) -> DataFrame:
         rank = (f"{era}L AS _era", f"{offset or '0L'} AS _offset", f"{commit}L AS _commit")
         return rows.selectExpr(*self.schema.names, *rank)
 
@@ -280,7 +284,7 @@ class KeyedTable:
             return changed
         return snapshot.join(joined(replaced), self.key, "left_anti").unionByName(changed)
 
-    def _first_values(self) -> list:
+    def _first_values(self) -> list[Column]:
         return [F.min_by(name, "_commit").alias(name) for name in self.keep_first]
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -159,8 +159,9 @@ class StrictConsumer(TableLoader):
                 batch = BatchId(self.checkpoint().name, last)
                 upserted = self._apply(accepted(validated.where(offset <= last)), batch)
                 log.info("%d rows upserted, up to offset %d", upserted, last)
-                committed, before = position.committed + good - left_over, before.where(offset > last)
+                committed = position.committed + good - left_over
                 position = position._replace(offset=last, committed=committed)
+                before = before.where(offset > last)
             if not halt:
                 position = position._replace(waiting=self._set_aside(before) if left_over else None)
         position = position._replace(halt=halt and tuple(halt))

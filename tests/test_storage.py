@@ -200,7 +200,8 @@ def test_filters_reach_the_live_table_while_changes_are_pending(spark, work, as_
     table.create(frame(spark, REPORTING_TABLE, rows))
     for number, (code, ids) in enumerate([("EP", range(100)), ("LSK", [1, 2])]):
         moved = frame(spark, REPORTING_TABLE, [rows[n] | {"isocode": code} for n in ids])
-        table.apply(moved.selectExpr("*", f"{number}L AS msg_offset"), BatchId("a", number), DAY_ONE)
+        records = moved.selectExpr("*", f"{number}L AS msg_offset")
+        table.apply(records, BatchId("a", number), DAY_ONE)
 
     filtered = table.read().where("financialyear = '2024' AND isocode = 'LSK'")
     filtered.explain("formatted")
@@ -224,9 +225,10 @@ def test_a_batch_never_lists_the_commits_before_it(table, monkeypatch):
 
 
 def test_a_journal_finds_its_last_entry_and_refuses_a_second_writer(work):
-    for number in range(20):
-        assert (len(Journal(work)), Journal(work).last()) == (number, number - 1 if number else None)
+    assert Journal(work).last() is None
+    for number in range(1, 21):
         Journal(work).append(number)
+        assert len(Journal(work)) == Journal(work).last() == number
     with pytest.raises(OSError):
         Journal(work).append("rival", 19)
 

@@ -139,7 +139,8 @@ def test_an_overwrite_is_stale_only_if_strictly_older(run):
     later = SENT + timedelta(hours=1)
     messages = [
         *(message(1, 1, later, sex="x"), message(2, 1, later, sex="new"), message(3, 1, sex="old")),
-        *(message(4, 2, later, reg_date="2025-01-01"), message(5, 2, reg_date="2025-01-01T00:00:00")),
+        message(4, 2, later, reg_date="2025-01-01"),
+        message(5, 2, reg_date="2025-01-01T00:00:00"),
         *(message(6, 3, sex="a"), message(7, 3, sex="b")),
         *(message(8, 4, later), message(9, 4, reg_date="rejected")),
     ]
@@ -150,8 +151,8 @@ def test_an_overwrite_is_stale_only_if_strictly_older(run):
 
 
 def test_each_kept_message_counts_once_per_field(run):
-    values = ["{}", "[]", '{"staffid": "7", "age": 34}', '{"staffid": 1, "staffid": 1.5, "Age": ""}']
-    values.append('{"staffid": 7, "age": null}')
+    values = ["{}", "[]", '{"staffid": "7", "age": 34}', '{"staffid": 7, "age": null}']
+    values.append('{"staffid": 1, "staffid": 1.5, "Age": ""}')
     messages = [raw_message(*numbered) for numbered in enumerate(values)]
     loss = run(message_audits.curation_field_loss, training_raw=messages)
     assert rows_of(loss.where("absent < 4")) == [("age", 2, 1, 0, 1, 0), ("staffid", 1, 0, 1, 1, 1)]
@@ -181,7 +182,8 @@ def test_rejections_by_reason_staff_batch_and_stage(run):
     ]
     batches = run(message_audits.upsert_batch_log, {"batch_size": 5}, training_curated=messages)
     assert rows_of(batches) == [(1, 1, 6, 5, 2, 2, 2), (2, 8, 9, 2, 2, 8, 0)]
-    stages = run(message_audits.stage_counts, training_raw=messages, capacity_building=staff({}, {}))
+    stored = staff({}, {})
+    stages = run(message_audits.stage_counts, training_raw=messages, capacity_building=stored)
     assert rows_of(stages) == [(7, 1, 2, 1, 2, 1, 4)]
 
 
