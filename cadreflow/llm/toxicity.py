@@ -21,14 +21,14 @@ from cadreflow.llm.arrays import distinct, list_array, offsets_of, ranges
 from cadreflow.llm.ngrams import Ngrams, Words, character_ngrams, split_words
 from cadreflow.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts, text_slices
 from cadreflow.llm.training import SparseMatrix, fit_logistic, labelled_texts, sigmoid
-from cadreflow.sources.workspace import cached
 
 _WORD_CHARACTERS = r"\pL\pM\pN"
 
 # A feature must be at least e times as frequent in toxic texts as in others.
 _LEAST_RATIO = 1.0
 
-# The most entries that the training matrix may have. It is the only thing that is collected.
+# Bounds on what training collects: counted n-grams, and entries of the matrix of features.
+_CANDIDATES = 500_000
 _MATRIX_ENTRIES = 5_000_000
 
 
@@ -70,7 +70,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of the `docs` that `labels` mark with 0 or 1.
 
-    Spark counts the n-grams and picks the `max_features` most telling. Null ids and labels are
+    Spark counts the n-grams, and the `max_features` most telling are used. Null ids and labels are
     ignored, copies of a text count once, and of conflicting labels 1 wins. Without a toxic example
     every text scores 0.
     """
@@ -92,43 +92,40 @@ def _telling_ngrams(
     examples: DataFrame, orders: tuple[int, ...], limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and ratios of the n-grams whose lean to toxic texts is least likely chance."""
-    count = partial(_count_ngrams, orders=orders)
-    partial_counts = map_batches(examples, count, "ngram long, toxic int, other int")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "other")]
     # An n-gram of a single text says nothing about any other.
-    shared = partial_counts.groupBy("ngram").agg(*sums).where("toxic + other > 1")
-    with cached(shared) as counts:
-        toxic, other = F.col("toxic") + 1, F.col("other") + 1
-        all_toxic, all_other = counts.agg(F.sum(toxic), F.sum(other)).first()
-        if all_toxic is None:
-            return np.zeros(0, np.uint64), np.zeros(0)
-        ratio = F.log(toxic / all_toxic) - F.log(other / all_other)
-        # Half the G statistic of the n-gram's two counts against its overall rate.
-        rate = (toxic + other) / (all_toxic + all_other)
-        surprise = toxic * F.log(toxic / all_toxic / rate) + other * F.log(other / all_other / rate)
-        best = (
-            counts.where(ratio >= _LEAST_RATIO)
-            .orderBy(surprise.desc(), "ngram")
-            .limit(limit)
-            .select("ngram", ratio.alias("ratio"), F.expr("toxic + other AS texts"))
-            .toArrow()
-        )
-    best = best.filter(np.cumsum(best["texts"].to_numpy()) <= _MATRIX_ENTRIES)
-    return best["ngram"].to_numpy().view(np.uint64), best["ratio"].to_numpy()
-
-
-def _count_ngrams(batches: Batches, orders: tuple[int, ...]) -> Batches:
-    """In how many toxic and other texts each n-gram occurs, slice by slice."""
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            words = split_words(batch["text"][part], _WORD_CHARACTERS)
+    recurring = _text_counts(examples.where("label = 1"), orders).where("texts > 1")
+    candidates = recurring.orderBy(F.desc("texts"), "ngram").limit(_CANDIDATES).toArrow()
+    ngrams = candidates["ngram"].combine_chunks()
+    elsewhere = _text_counts(examples.where("label = 0"), orders, among=ngrams).toArrow()
+    toxic, other = candidates["texts"].to_numpy() + 1.0, np.ones(len(ngrams))
+    other[pc.index_in(elsewhere["ngram"], ngrams).to_numpy()] += elsewhere["texts"].to_numpy()
+
+    rate = (toxic + other) / (toxic.sum() + other.sum())
+    toxic_lift, other_lift = np.log(toxic / toxic.sum() / rate), np.log(other / other.sum() / rate)
+    ratios = toxic_lift - other_lift
+    # By the G statistic of an n-gram's two counts against its overall rate.
+    best = np.argsort(-toxic * toxic_lift - other * other_lift, kind="stable")
+    best = best[ratios[best] >= _LEAST_RATIO][:limit]
+    best = best[np.cumsum((toxic + other)[best]) <= _MATRIX_ENTRIES]
+    return ngrams.to_numpy().view(np.uint64)[best], ratios[best]
+
+
+def _text_counts(
+    examples: DataFrame, orders: tuple[int, ...], among: pa.Array | None = None
+) -> DataFrame:
+    """In how many ``texts`` each ``ngram`` occurs; if `among` is given, only for those."""
+
+    def count(batches: Batches) -> Batches:
+        for texts in (b["text"][part] for b in batches for part in text_slices(b["text"])):
+            words = split_words(texts, _WORD_CHARACTERS)
             found = Ngrams.joined(character_ngrams(words.vocabulary, orders))
             coded = pa.array(found.hashes.view(np.int64)).dictionary_encode()
-            text, ngram = _once_per_text(words, found.string, coded.indices.to_numpy())
-            is_toxic = batch["label"][part].to_numpy().astype(np.int64)[text]
-            counts = np.bincount(2 * ngram + is_toxic, minlength=2 * len(coded.dictionary))
-            other, toxic = counts.astype(np.int32).reshape(-1, 2).T
-            yield pa.record_batch({"ngram": coded.dictionary, "toxic": toxic, "other": other})
+            _, ngram = _once_per_text(words, found.string, coded.indices.to_numpy())
+            counts = pa.record_batch({"ngram": coded.dictionary, "texts": np.bincount(ngram)})
+            yield counts if among is None else counts.filter(pc.is_in(coded.dictionary, among))
+
+    by_slice = map_batches(examples, count, "ngram long, texts long")
+    return by_slice.groupBy("ngram").agg(F.sum("texts").alias("texts"))
 
 
 def _features_present(texts: pa.Array, orders: tuple[int, ...], ngrams: np.ndarray) -> pa.Array:
