@@ -13,7 +13,7 @@ from cadreflow.operators.joins import lookup_join, shuffled
 from cadreflow.operators.sizing import estimated_bytes
 from cadreflow.sources.workspace import materialize
 
-# How many links a task contracts at a time, and about how much room they take when stored.
+# How many links a task reduces at a time, and about how much room they take when stored.
 _LINKS_AT_ONCE = 1 << 19
 _STORED_BYTES_PER_TASK = 8 << 20
 
@@ -36,18 +36,18 @@ def lowest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its group's lowest node, ``root``, and id, ``component_id``.
 
     `nodes` has the ``id`` of each ``node``, and `links` is a stored table of nodes ``a`` and ``b``.
-    Each task first contracts its own share of the links, which saves the distributed search steps.
+    Each task first reduces its share of the links to stars, which shortens the shared search.
     """
     tasks = 1 + estimated_bytes(links) // _STORED_BYTES_PER_TASK
     shares = links.select("a", "b").coalesce(tasks)
-    stars = connected_components(map_batches(shares, _contract, "a long, b long"))
+    stars = connected_components(map_batches(shares, _reduce_to_stars, "a long, b long"))
     members = stars.unionByName(stars.selectExpr("root AS node", "root").distinct())
     members = materialize(members.join(shuffled(nodes.select("node", "id")), "node"))
     lowest = materialize(members.groupBy("root").agg(F.min("id").alias("component_id")))
     return lookup_join(members, lowest, "root").select("node", "root", "component_id")
 
 
-def _contract(batches: Batches) -> Batches:
+def _reduce_to_stars(batches: Batches) -> Batches:
     def stars_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         links = pa.concat_batches(held)
         stars = spanning_stars(links["a"].to_numpy(), links["b"].to_numpy())

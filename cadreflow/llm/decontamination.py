@@ -23,7 +23,7 @@ def with_leaks(
     item_text: str = "text",
     output: str = "leaks",
     tolerance: Tolerance = Tolerance(),
-    index_characters: int = 2_000_000,
+    index_characters: int = 1_000_000,
 ) -> DataFrame:
     """`docs` with the array `output` of the places where they copy an item of `benchmark`.
 

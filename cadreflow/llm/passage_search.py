@@ -32,13 +32,14 @@ _BANDS_AT_ONCE = 1 << 12
 class Tolerance:
     """What counts as a copy, measured on lower-cased words with one space between them.
 
-    An item is cut into passages of `length` characters that overlap by half. A passage may be
-    found with `error_rate` edits per character, but with fewer than one for every `q` characters,
-    which keeps the filter exact. A shorter item is one passage, and one under `min_length` is too
-    common to show that anything was copied.
+    An item is cut into passages of `length` characters, of which one starts every `stride`. A
+    passage may be found with `error_rate` edits per character, but with fewer than one for every
+    `q` characters, which keeps the filter exact. A shorter item is one passage, and one under
+    `min_length` is too common to show that anything was copied.
     """
 
     length: int = 64
+    stride: int = 16
     error_rate: float = 0.1
     q: int = 8
     min_length: int = 24
@@ -46,6 +47,8 @@ class Tolerance:
     def __post_init__(self) -> None:
         if not (1 < self.q <= self.min_length <= self.length and 0 <= self.error_rate < 1):
             raise ValueError("need 1 < q <= min_length <= length and 0 <= error_rate < 1")
+        if not 0 < self.stride <= self.length:
+            raise ValueError("need 0 < stride <= length")
 
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed in a passage of that `length`."""
@@ -107,7 +110,7 @@ class PassageIndex:
     """The passages of some items, and where each q-gram occurs in them."""
 
     def __init__(self, items: Sequence[str], tolerance: Tolerance) -> None:
-        folded, stride = _Folded(items), tolerance.length // 2
+        folded, stride = _Folded(items), tolerance.stride
         lengths = folded.ends - folded.starts
         spare = np.maximum(lengths - tolerance.length, 0)
         self._tolerance, self._codes = tolerance, folded.codes

@@ -72,6 +72,12 @@ def test_copies_are_found_where_they_are_and_clean_texts_are_left(spark, as_if_l
     assert found[3][0].coverage < 0.5 and found[5:] == [[]] * len(clean)
 
 
+def test_any_seventy_characters_of_an_item_are_found():
+    item = ITEMS[0].replace(".", "")
+    excerpts = [item[start : start + 70] for start in range(len(item) - 69)]
+    assert all(PassageIndex([item], Tolerance()).search(excerpts))
+
+
 def test_repetitive_text_is_one_leak():
     [leaks] = PassageIndex(["ha " * 30], Tolerance()).search(["ha " * 5000])
     assert [(leak.item, leak.edits) for leak in leaks] == [(0, 0)]
