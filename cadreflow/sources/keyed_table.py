@@ -173,7 +173,7 @@ class KeyedTable:
         """Store the current rows as a snapshot, so that reads have nothing to merge."""
         before, rows = self._version(), self._current()
         if before.parts[-1].kind != _SNAPSHOT:
-            self._restate(before, 0, _SNAPSHOT, rows.hint("rebalance", self.key))
+            self._restate(before, 0, _SNAPSHOT, rows)
 
     def obsolete_paths(self) -> list[str]:
         """The folders that later ones replace. They can go once no running read needs them."""

@@ -21,6 +21,7 @@ class Layout:
     """Rows stored as they come. Other layouts sort them, and may store `helpers` beside them."""
 
     helpers = StructType()
+    order = ()
 
     def with_helpers(self, rows: DataFrame) -> DataFrame:
         """`rows` with the helper columns, which follow from their other values."""
@@ -28,13 +29,15 @@ class Layout:
 
     def write(self, rows: DataFrame, folder: Folder, whole: bool, **measures: Column) -> dict:
         """Write a new folder with a `whole` table or a batch, and return its `measures`."""
-        arranged, observed = self._arranged(self.with_helpers(rows), whole), Observation()
+        rows, observed = self._divided(self.with_helpers(rows), whole), Observation()
         if measures:
-            arranged = arranged.observe(observed, *(c.alias(n) for n, c in measures.items()))
-        self._writer(arranged, whole).parquet(folder.path, mode="errorifexists")
+            rows = rows.observe(observed, *(each.alias(name) for name, each in measures.items()))
+        # The sort comes last, where the writer sees it and adds none of its own.
+        rows = rows.sortWithinPartitions(*self.order) if self.order else rows
+        self._writer(rows, whole).parquet(folder.path, mode="errorifexists")
         return observed.get if measures else {}
 
-    def _arranged(self, rows: DataFrame, whole: bool) -> DataFrame:
+    def _divided(self, rows: DataFrame, whole: bool) -> DataFrame:
         return rows
 
     def _writer(self, rows: DataFrame, whole: bool) -> DataFrameWriter:
@@ -47,11 +50,14 @@ class SortedBy(Layout):
 
     column: str
 
-    def _arranged(self, rows: DataFrame, whole: bool) -> DataFrame:
+    @property
+    def order(self) -> tuple[str]:
+        return (self.column,)
+
+    def _divided(self, rows: DataFrame, whole: bool) -> DataFrame:
         # The input partition divides a value that has too many rows for one task.
         ranged = rows.withColumn("_origin", F.spark_partition_id())
-        ranged = ranged.repartitionByRange(self.column, "_origin").drop("_origin")
-        return ranged.sortWithinPartitions(self.column)
+        return ranged.repartitionByRange(self.column, "_origin").drop("_origin")
 
     def _writer(self, rows: DataFrame, whole: bool) -> DataFrameWriter:
         return rows.write.option("maxRecordsPerFile", SORTED_FILE_ROWS)
@@ -66,6 +72,7 @@ class ForReports(Layout):
 
     # Parquet skips row groups by a date column, but Spark gives it no filter on times without zone.
     helpers = schema_of({"reg_day": DateType(), "year_folder": TEXT, "code_folder": TEXT})
+    order = ("year_folder", "code_folder", "reg_date", KEY)
 
     def with_helpers(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
@@ -76,10 +83,9 @@ class ForReports(Layout):
             }
         )
 
-    def _arranged(self, rows: DataFrame, whole: bool) -> DataFrame:
-        order = ["year_folder", "code_folder", "reg_date", KEY]
+    def _divided(self, rows: DataFrame, whole: bool) -> DataFrame:
         # Range partitioning divides a large province among many tasks.
-        return (rows.repartitionByRange(*order) if whole else rows).sortWithinPartitions(*order)
+        return rows.repartitionByRange(*self.order) if whole else rows
 
     def _writer(self, rows: DataFrame, whole: bool) -> DataFrameWriter:
         return rows.write.partitionBy("year_folder", "code_folder") if whole else rows.write
