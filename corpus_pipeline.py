@@ -11,6 +11,7 @@ text as the empty one, and returns no rows for no rows.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from cadreflow.llm.simhash import drop_near_duplicates
 from cadreflow.llm.tasks import or_empty, spare_name
 from cadreflow.sources.folders import Folder
 from cadreflow.sources.tables import Source, stored_table
-from cadreflow.sources.workspace import save, scratch_folder
+from cadreflow.sources.workspace import scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
@@ -73,20 +76,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: Source, output: str | None = None) -> DataFrame:
     """Apply the `STAGES` to ``documents``. Each is written as Parquet and read by the next.
 
-    The tables go into `output`, or else into the shared folder until the application ends.
+    The tables go into `output`, or else into the shared folder until the application ends. Each
+    appears whole or not at all, so a run that was stopped resumes when given the same `output`.
     """
     folder = Folder(spark, output) if output else scratch_folder(spark)
     docs = corpus.corpus_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
-        docs = save(stage(spark, docs, sf_dir), folder / f"{number}-{name}")
+        result = folder / f"{number}-{name}"
+        if not result.exists():
+            log.info("%s: %d rows", name, folder.publish(result.name, stage(spark, docs, sf_dir)))
+        docs = spark.read.parquet(result.path)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
     encoded = run(builder.getOrCreate(), arguments.corpus, arguments.output)
     documents, tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
