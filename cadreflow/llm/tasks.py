@@ -45,9 +45,9 @@ def supply_package(spark: SparkSession) -> None:
 
 
 def or_empty(text: Column | str) -> Column:
-    """A text column in which null has become the empty text."""
+    """A text column in which null has become the empty text, and broken UTF-8 U+FFFD."""
     column = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(column.cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

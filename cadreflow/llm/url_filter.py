@@ -118,15 +118,14 @@ def judge_urls(
     Repeated rows stay. Columns with the names of the new ones are replaced.
     """
     host, path, score = url_host(url), url_path(url), model.score(url)
-    name = F.lit(None).cast("string")
-    verdict = F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW)
-    for rule in sorted(rules, key=lambda r: (len(r.name), len(r.host), r.verdict == BLOCK)):
+    name = verdict = F.when(F.lit(False), "")
+    for rule in sorted(rules, key=lambda r: (-len(r.name), -len(r.host), r.verdict != BLOCK)):
         if rule.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"the rule for {rule.name} must say {ALLOW} or {BLOCK}")
         on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
         fits = on_host & F.col("path").startswith(rule.path)
-        name = F.when(fits, rule.name).otherwise(name)
-        verdict = F.when(fits, rule.verdict).otherwise(verdict)
+        name, verdict = name.when(fits, rule.name), verdict.when(fits, rule.verdict)
+    verdict = verdict.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW)
     scored = pages.withColumns({"host": host, "path": path, "score": score})
     return scored.withColumns({"rule": name, "verdict": verdict})
 

@@ -77,6 +77,10 @@ def test_each_stage_removes_just_its_own_kind(spark, planted, work):
     decoded = encoded.where("lossless").select("doc_id", corpus.piece_tokenizer(spark).decode())
     assert rows_of(decoded) == rows_of(kept, "doc_id", "text")
 
+    # With all stages stored, another run needs neither labels nor the benchmark.
+    resumed = corpus_pipeline.run(spark, {"documents": documents(spark, [])}, work.path)
+    assert resumed.count() == kept.count()
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, planted, work, name, stage):
@@ -116,6 +120,28 @@ def test_held_out_labels_have_no_say(spark, planted, job):
     assert [row[2] for row in again] == pytest.approx([row[2] for row in honest])
 
 
+@pytest.mark.parametrize(
+    ("job", "truth", "right", "accuracy"),
+    [
+        (queries.toxicity_scores, "labels", "predicted = toxic", 0.93),
+        (queries.quality_scores, "labels", "predicted = quality", 0.95),
+        (queries.document_languages, "documents", "lang_pred = lang", 0.98),
+    ],
+    ids=["toxicity", "quality", "language"],
+)
+def test_accuracy_on_held_out_sample_documents(spark, sample_dir, job, truth, right, accuracy):
+    known = spark.read.parquet(f"{sample_dir}/{truth}.parquet")
+    judged = job(spark, sample_dir).where("held_out").join(known, "doc_id")
+    assert judged.selectExpr(f"avg(int({right}))").first()[0] >= accuracy
+
+
+def test_broken_utf8_is_read_as_replacement_characters(spark):
+    broken = spark.sql("SELECT 0L AS doc_id, string(X'6120FF') AS text")
+    mended = documents(spark, ["a \N{REPLACEMENT CHARACTER}"])
+    one, other = (queries.piece_round_trip(spark, {"documents": docs}) for docs in (broken, mended))
+    assert rows_of(one) == rows_of(other)
+
+
 def test_digests_of_known_documents(spark):
     source = {"documents": documents(spark, [None, "a b"])}
     assert rows_of(queries.token_record_audit(spark, source)) == [
