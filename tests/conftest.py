@@ -14,6 +14,16 @@ from cadreflow.sources.folders import Folder
 from tests.awkward import awkward_tables
 from tests.builders import spark_settings, write_tables
 
+# Thousands of tiny jobs spend their time on compiling, call-site notes and marker files.
+QUICK_ON_SMALL_TABLES = {
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": "org.apache.spark.sql.execution.streaming"
+    ".checkpointing.FileSystemBasedCheckpointFileManager",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,6 +39,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.extraJavaOptions", "-Duser.timezone=America/New_York")
+        .config(map=QUICK_ON_SMALL_TABLES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
