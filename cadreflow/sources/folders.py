@@ -94,9 +94,9 @@ class Folder:
         found = f",{listing}".split(f",{parent}/")[1:]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def temporary_child(self) -> Folder:
+    def temporary_child(self) -> TemporaryFolder:
         """Make a new folder with a random name, which is removed when the application ends."""
-        child = self / uuid4().hex
+        child = TemporaryFolder(self.spark, (self / uuid4().hex).path)
         child.create()
         child._files.deleteOnExit(child._location)
         return child
@@ -177,3 +177,12 @@ class Folder:
             # The file source takes a lone file only when it is named by a pattern.
             return reader.parquet((self._parent / f"{{{self.name}}}").path)
         return reader.parquet(self.path)
+
+
+class TemporaryFolder(Folder):
+    """A folder from `temporary_child`. Only such a folder is ever removed."""
+
+    def remove(self) -> None:
+        """Remove it before the application ends."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

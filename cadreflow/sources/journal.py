@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from cadreflow.sources.folders import Folder
 
+# How long each journal was when this application last looked.
+_known_lengths: dict[str, int] = {}
+
 
+@dataclass(frozen=True)
 class Journal:
-    """Entries are numbered files. The latest is found by probing, never by listing them all."""
+    """Entries are numbered files, and all but the latest may be removed.
+
+    An application lists them once. From then on it only asks whether there is a next one.
+    """
 
-    def __init__(self, folder: Folder) -> None:
-        self._folder, self._known = folder, 0
+    folder: Folder
 
     def __len__(self) -> int:
-        step = 1
-        while step:
-            if self._entry(self._known + step - 1).exists():
-                self._known, step = self._known + step, 2 * step
-            else:
-                step //= 2
-        return self._known
+        count = _known_lengths.get(self.folder.path, 0)
+        if not count or not self._entry(count - 1).exists():
+            count = max((int(name[:10]) + 1 for name in self.folder.names()), default=0)
+        while self._entry(count).exists():
+            count += 1
+        _known_lengths[self.folder.path] = count
+        return count
 
     def last(self):
         """The latest entry, or None if there is none."""
@@ -27,7 +35,9 @@ class Journal:
 
     def append(self, value: object, number: int | None = None) -> None:
         """Add an entry, whole or not at all. It fails if another writer has taken `number`."""
-        self._entry(len(self) if number is None else number).write_json(value)
+        number = len(self) if number is None else number
+        self._entry(number).write_json(value)
+        _known_lengths[self.folder.path] = number + 1
 
     def _entry(self, number: int) -> Folder:
-        return self._folder / f"{number:010d}.json"
+        return self.folder / f"{number:010d}.json"

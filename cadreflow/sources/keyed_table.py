@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -183,7 +182,7 @@ class KeyedTable:
         past = (name for name in self.folder.names() if int(name[:10]) <= version.number)
         return [(self.folder / name).path for name in past if name not in live]
 
-    @cached_property
+    @property
     def _journal(self) -> Journal:
         return Journal(self.folder / "_versions")
 

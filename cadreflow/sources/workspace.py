@@ -6,17 +6,19 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from cadreflow.sources.folders import Folder
+from cadreflow.sources.folders import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
 
 _own_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -51,8 +53,22 @@ def save(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder for intermediate results, removed when the application ends."""
-    return (shared_folder(spark) / "scratch").temporary_child()
+    """A new folder for intermediate results, removed when its scope or the application ends."""
+    folder = (shared_folder(spark) / "scratch").temporary_child()
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes, so that a stream doesn't pile them up."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadreflow.settings import require_positive
 from cadreflow.sources.folders import BatchId, Folder
+from cadreflow.sources.workspace import scratch_scope
 
 _PASS = "pass-"
 
@@ -79,7 +80,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
         def write(rows: DataFrame, number: int) -> None:
-            self._write_micro_batch(rows, BatchId(checkpoint.name, number))
+            with scratch_scope():
+                self._write_micro_batch(rows, BatchId(checkpoint.name, number))
 
         return (
             self.open()

@@ -16,7 +16,13 @@ from cadreflow.sources.layout import SortedBy, read_arranged, write_arranged
 from cadreflow.sources.reporting_table import ReportingTable
 from cadreflow.sources.sorted_log import SortedLog
 from cadreflow.sources.tables import SourceError, read_table
-from cadreflow.sources.workspace import materialize, save, shared_folder
+from cadreflow.sources.workspace import (
+    materialize,
+    save,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from tests.builders import DAY_ONE, dying_once_per_task, files_read, frame, rows_of
 
 SCHEMA = schema_of({"k": BIGINT, "v": TEXT, "born": TEXT})
@@ -233,6 +239,19 @@ def test_a_journal_finds_its_last_entry_and_refuses_a_second_writer(work):
         Journal(work).append("rival", 19)
 
 
+def test_a_journal_needs_only_its_latest_entry(work):
+    (work / "0000000041.json").write_json("latest")
+    assert (len(Journal(work)), Journal(work).last()) == (42, "latest")
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+        save(spark.range(1), inside / "rows")
+    assert before.exists() and not inside.exists()
+
+
 def test_any_series_of_batches_and_merges_equals_a_dictionary(spark, work):
     dice, table = random.Random(1), KeyedTable(work, SCHEMA, "k", ("born",), 3, SortedBy("k"))
     table.create(spark.range(30_000).selectExpr("id AS k", "md5(string(id)) AS v", "'' AS born"))
