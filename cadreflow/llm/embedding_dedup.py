@@ -25,7 +25,7 @@ from cadreflow.llm.arrays import list_array, runs
 from cadreflow.llm.clusters import lowest_reachable, spanning_stars
 from cadreflow.llm.tasks import Batches, map_arrays, map_groups
 from cadreflow.llm.vectors import NO_CLIQUE, as_matrix, clique_of, crowd_centres, scaled_matrix
-from cadreflow.operators.joins import lookup_join, shuffled
+from cadreflow.operators.joins import lookup_join, shuffled, union_all
 from cadreflow.sources.workspace import materialize
 
 HYPERPLANES = 256
@@ -35,6 +35,10 @@ _SKETCH_WORDS = HYPERPLANES // 64
 _BUCKET_SIZE = 128
 _FEWEST_SIGNS, _MOST_TABLES = 6, 4096
 
+# A large input needs hundreds of tables. Taking them in passes keeps each shuffle in proportion
+# to the input, and a lost executor then costs part of one pass only.
+_TABLES_PER_PASS = 24
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -96,9 +100,7 @@ def embedding_groups(
     tables = HashTables.plan(threshold, miss_rate, largest, seed)
 
     sketched, cliques = _with_cliques(nodes, tables, threshold, crowd=block_size // 2)
-    entries = "tile long, table int, side int, node long, clique int"
-    screen = partial(_screen_tiles, tables=tables)
-    wanted = map_groups(_tiles(sketched, tables, block_size), "tile", screen, entries)
+    wanted = union_all(_screened_passes(sketched, tables, block_size))
     loaded = wanted.join(shuffled(nodes.drop("content", "id")), "node")
     verify = partial(_verify_tiles, tables=tables, threshold=threshold)
     verified = map_groups(loaded, "tile", verify, "a long, b long, links long")
@@ -169,11 +171,12 @@ def _sketches(vectors: pa.ListArray, seed: int) -> Iterator[pa.Array]:
     yield list_array(np.packbits(signs).view(np.int64), np.full(len(vectors), _SKETCH_WORDS))
 
 
-def _bucketed(nodes: DataFrame, masks: np.ndarray) -> DataFrame:
-    """Each node once for the ``table`` of each mask, with its ``bucket`` there."""
-    listed = ", ".join(f"array({'L, '.join(map(str, mask))}L)" for mask in masks.tolist())
+def _bucketed(nodes: DataFrame, tables: HashTables, first: int, count: int) -> DataFrame:
+    """Each node once for each of `count` tables, with the ``table`` and its ``bucket`` there."""
+    masks = enumerate(tables.masks[first : first + count].tolist(), first)
+    listed = ", ".join(f"{table}, array({'L, '.join(map(str, mask))}L)" for table, mask in masks)
     signs = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(_SKETCH_WORDS))
-    masked = nodes.selectExpr("*", f"posexplode(array({listed})) AS (table, mask)")
+    masked = nodes.selectExpr("*", f"explode(map({listed})) AS (table, mask)")
     return masked.withColumn("bucket", F.expr(f"xxhash64(scope, table, {signs})")).drop("mask")
 
 
@@ -182,7 +185,7 @@ def _with_cliques(
 ) -> tuple[DataFrame, DataFrame]:
     """The sketches with their ``clique``, and what `_verify_tiles` would find inside those."""
     columns = ("node", "scope", "sketch", "copies")
-    if centres := crowd_centres(_bucketed(nodes, tables.masks[:1]), crowd):
+    if centres := crowd_centres(_bucketed(nodes, tables, first=0, count=1), crowd):
         marked = materialize(nodes.select(*columns, clique_of(centres, threshold).alias("clique")))
     else:
         marked = nodes.select(*columns, F.lit(NO_CLIQUE).alias("clique"))
@@ -192,13 +195,24 @@ def _with_cliques(
     return marked.drop("copies"), joined.selectExpr("node AS a", "b", "rows - copies AS links")
 
 
-def _tiles(sketched: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
-    """The sketches by ``tile``: a bucket, or a pair of blocks of a crowded one.
+def _screened_passes(
+    sketched: DataFrame, tables: HashTables, block_size: int
+) -> Iterator[DataFrame]:
+    """For each pass over some of the tables, the stored entries that `_screen_tiles` leaves."""
+    screen = partial(_screen_tiles, tables=tables)
+    entries = "tile long, table int, side int, node long, clique int"
+    for first in range(0, len(tables.masks), _TABLES_PER_PASS):
+        tiles = _tiles(_bucketed(sketched, tables, first, _TABLES_PER_PASS), block_size)
+        yield materialize(map_groups(tiles, "tile", screen, entries))
+
+
+def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
+    """The entries by ``tile``: a bucket, or a pair of blocks of a crowded one.
 
     The two blocks of a tile are its ``side`` -1 and 1. A block paired with itself is side 0. The
     largest clique of a bucket, its core, has the last blocks, and those meet only the others.
     """
-    entries, clique = _bucketed(sketched, tables.masks), F.col("clique")
+    clique = F.col("clique")
     largest = F.max(F.when(clique != NO_CLIQUE, F.struct("count", "clique"))).alias("core")
     sizes = entries.groupBy("bucket", "clique").count().groupBy("bucket")
     crowded = sizes.agg(F.sum("count").alias("size"), largest).where(F.col("size") > block_size)

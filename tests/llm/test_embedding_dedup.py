@@ -22,7 +22,8 @@ def all_pairs_groups(vectors, labels, threshold):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_crowd_a_chain_and_exact_copies_are_linked_as_by_all_pairs(spark):
+def test_a_crowd_a_chain_and_exact_copies_are_linked_as_by_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_TABLES_PER_PASS", 10)
     dice = np.random.default_rng(1)
     crowd = dice.normal(size=24) + dice.uniform(0, 0.35, (150, 1)) * dice.normal(size=(150, 24))
     angles = 0.3 * np.arange(18)
@@ -40,18 +41,18 @@ def test_a_third_of_all_rows_as_near_copies_costs_no_pairs(spark, monkeypatch):
     dice = np.random.default_rng(3)
     vectors = dice.normal(size=(9000, 32))
     vectors[:3000] = vectors[-1] + 0.03 * vectors[:3000]
-    tiles, per_table = embedding_dedup._tiles, []
+    into_tiles, growth = embedding_dedup._tiles, []
 
-    def counted(sketched, tables, block_size):
-        entries = tiles(sketched, tables, block_size)
-        per_table.append(entries.where("clique >= 0").count() / len(tables.masks))
-        return entries
+    def counted(entries, block_size):
+        tiles = into_tiles(entries, block_size)
+        growth.append(tiles.where("clique >= 0").count() / entries.where("clique >= 0").count())
+        return tiles
 
     monkeypatch.setattr(embedding_dedup, "_tiles", counted)
     rows = table(spark, VECTORS, enumerate(vectors.tolist()))
     linked = embedding_groups(rows).where("n_links > 0")
     assert Counter(rows_of(linked, "n_links", "component_id")) == {(3000, 0): 3001}
-    assert 0 < per_table[0] <= 3001
+    assert 0 < max(growth) <= 1
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
