@@ -11,16 +11,14 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cadreflow.llm.arrays import binary_array, offsets_of, ranges
+from cadreflow.llm.arrays import binary_array, offsets_of
 from cadreflow.llm.tasks import text_slices
+from cadreflow.llm.word_memory import Encoded, WordMemory, end_to_end
 
 # The library's result for a string is far larger than the string, so it gets little at a time.
 _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_STRING = 256
 
-# About 25 MB. The words met first are kept, since the frequent ones are among them.
-_WORDS_REMEMBERED = 400_000
-
 
 class TextEncoder:
     """Gives the ids that the library gives for whole texts, without special tokens added."""
@@ -29,7 +27,7 @@ class TextEncoder:
         self._tokenizer = tokenizer
         self.highest_id = max(tokenizer.get_vocab().values())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all `texts` in one array, and the offsets that divide it."""
         ids, lengths = [np.zeros(0, np.uint32)], []
         for part in text_slices(texts, _BYTES_PER_CALL):
@@ -51,26 +49,15 @@ class WordEncoder(TextEncoder):
             self._token_bytes[number] = len(token)
         for number, added in tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
-        self._memory = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), offsets_of([])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, ends = _end_to_end(texts)
-        cuts = np.flatnonzero(_word_starts(data, ends))
-        known, ids, offsets = self._memory
-        words = pa.concat_arrays([known, binary_array(data, cuts)]).dictionary_encode()
-        new_ids, new_offsets = self._encode_words(words.dictionary[len(known) :])
-        offsets, ids = np.append(offsets[:-1], len(ids) + new_offsets), np.append(ids, new_ids)
-        kept = min(_WORDS_REMEMBERED, len(words.dictionary))
-        self._memory = words.dictionary[:kept], ids[: offsets[kept]], offsets[: kept + 1]
-
-        entries = words.indices[len(known) :].to_numpy()
-        lengths = np.diff(offsets).take(entries)
-        text_offsets = offsets_of(lengths)[np.searchsorted(cuts, ends)]
-        return ids.take(ranges(offsets.take(entries), lengths)), text_offsets
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self._memory = WordMemory(self._encode_words)
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        data, ends = end_to_end(texts)
+        return self._memory.encode(data, ends, np.flatnonzero(_word_starts(data, ends)))
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
         """The library is faster on long strings, so words are joined where that alters nothing."""
-        data, ends = _end_to_end(words)
+        data, ends = end_to_end(words)
         apart, joints = np.ones(len(ends), bool), ends[1:-1]
         apart[1:-1] = (data[joints] != 0x20) | ~_is_visible(data[joints - 1])
         apart[::_WORDS_PER_STRING] = True
@@ -103,11 +90,6 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _end_to_end(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    encoded = strings.cast(pa.large_binary()).to_pylist()
-    return np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
-
-
 def _is_visible(data: np.ndarray) -> np.ndarray:
     return (data > 0x20) & (data < 0x7F)
 
