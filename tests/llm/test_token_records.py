@@ -3,6 +3,7 @@
 import json
 import random
 import struct
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -62,7 +63,7 @@ def test_checksums_of_every_length():
 
 @pytest.mark.parametrize("changes", [{}, {"normalizer": {"type": "Prepend", "prepend": "x"}}])
 def test_encoding_by_words_equals_encoding_whole_texts(vocabulary, changes, monkeypatch):
-    monkeypatch.setattr(token_ids, "_WORDS_REMEMBERED", 5000)
+    monkeypatch.setattr(token_ids, "WordMemory", partial(token_ids.WordMemory, most_words=5000))
     dice = random.Random(2)
     parts = [*"    \n\tab1.é😀'\xa0\x1c\x85\N{EM SPACE}", "'s", "'ll", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(12))) for _ in range(20_000)]
