@@ -3,14 +3,16 @@
 A text is normalised here, through the model's compiled character map, so that the source byte of
 every character is known. The ``sentencepiece`` library then cuts the normalised text into pieces
 with its own normalisation switched off, and each piece is projected back to a span of bytes. The
-ids are those that the library gives for the original text.
+ids are those that the library gives for the original text. For a byte-pair model it sees each
+different word only once: no merge can join two characters that stand side by side in no piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +22,20 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cadreflow.llm.arrays import bounded_slices, list_array, offsets_of
-from cadreflow.llm.normalizer import CharacterMap, Normalizer
-from cadreflow.llm.tasks import SLICE_BYTES, map_arrays, map_texts
+from cadreflow.llm.normalizer import SPACE_MARK, Aligned, CharacterMap, Normalizer
+from cadreflow.llm.tasks import SLICE_BYTES, map_arrays, map_texts, text_slices
+from cadreflow.llm.word_memory import Encoded, WordMemory, end_to_end
 from cadreflow.sources.folders import Folder
 
 # Field numbers in a model file: of the model, a piece, its training options and its normaliser.
 _PIECE, _TRAINING, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_KIND = 1, 3
-_SPACE_GOES_LAST = 24
+_MODEL_KIND, _SPACE_GOES_LAST, _FALLS_BACK_ON_BYTES = 3, 24, 35
 _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES = 2, 3, 4
 
-# Two of the kinds of piece.
-_USER_DEFINED, _BYTE = 4, 6
+# Three of the kinds of piece, and one kind of model.
+_USER_DEFINED, _UNUSED, _BYTE = 4, 5, 6
+_BYTE_PAIRS = 2
 
 # Appended to a model, these fields override its normaliser: no map, no added or removed spaces.
 _NO_NORMALIZATION = bytes(
@@ -68,14 +72,15 @@ class PieceTokenizer:
         def encode_texts(texts: pa.Array) -> pa.Array:
             codec = _load_codec(self.model)
             sources = texts.cast(pa.large_binary()).to_pylist()
-            ids, offsets = zip(*(codec.encode(source, marks) for source in sources))
+            ids, offsets = zip(*codec.encode(sources, marks))
             fields = {"ids": _int_lists(ids), "offsets": _int_lists(offsets)}
             if decoded:
                 fields["decoded"] = pa.array(map(codec.decode, ids), pa.string())
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
         result = "ids array<int>, offsets array<int>" + (", decoded string" if decoded else "")
-        return map_texts(text, encode_texts, result)
+        # Each slice is matched against all remembered words, so a small one would not pay.
+        return map_texts(text, encode_texts, result, 2 * SLICE_BYTES)
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text that the ids stand for. Null ids are skipped, and a null array is empty."""
@@ -94,12 +99,50 @@ def _int_lists(arrays: tuple[np.ndarray, ...]) -> pa.ListArray:
     return list_array(np.concatenate(arrays, dtype=np.int32), list(map(len, arrays)))
 
 
+class _TextCutter:
+    """Cuts normalised texts into pieces."""
+
+    def __init__(self, model: bytes) -> None:
+        self.library = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for part in text_slices(texts, SLICE_BYTES // 16):
+            lists = self.library.encode(texts[part].to_pylist(), num_threads=1)
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            lengths.extend(map(len, lists))
+        return np.concatenate(ids), offsets_of(lengths)
+
+
+class _WordCutter(_TextCutter):
+    """The same pieces word by word. A word ends between any two bytes that no piece joins."""
+
+    def __init__(self, model: bytes, pieces: Iterable[str]) -> None:
+        super().__init__(model)
+        self._memory = WordMemory(super().encode)
+        # UTF-8 has no byte 0xFF, so it keeps the pieces apart.
+        mark, listed = SPACE_MARK.encode(), b"\xff".join(piece.encode() for piece in pieces)
+        spelt = np.frombuffer(listed.replace(mark, b" "), np.uint8)
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[spelt[:-1], spelt[1:]] = True
+        # A mark in the text joins whatever a space does, and no character is ever divided.
+        self._joined[:, mark[0]] |= self._joined[:, ord(" ")]
+        self._joined[mark[-1]] |= self._joined[ord(" ")]
+        self._joined[:, 0x80:0xC0] = True
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        data, ends = end_to_end(texts)
+        apart = np.ones(len(data) + 1, bool)
+        apart[1:-1] = ~self._joined[data[:-1], data[1:]]
+        apart[ends] = True
+        return self._memory.encode(data, ends, np.flatnonzero(apart))
+
+
 class _Codec:
     """A model as a task uses it."""
 
     def __init__(self, model: bytes) -> None:
         self._library = SentencePieceProcessor(model_proto=model)
-        self._cutter = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
         pieces, options = [], {_TRAINING: {}, _NORMALIZER: {}}
         for number, value in _message_fields(model):
             if number == _PIECE:
@@ -107,6 +150,13 @@ class _Codec:
                 pieces.append((piece[_PIECE_TEXT].decode(), piece.get(_PIECE_KIND)))
             elif number in options:
                 options[number].update(_message_fields(value))
+        # Runs of unknown characters, and the undoing of unused pieces, reach across words.
+        by_words = (
+            options[_TRAINING].get(_MODEL_KIND) == _BYTE_PAIRS
+            and options[_TRAINING].get(_FALLS_BACK_ON_BYTES)
+            and all(kind != _UNUSED for _, kind in pieces)
+        )
+        self._cutter = _WordCutter(model, dict(pieces)) if by_words else _TextCutter(model)
         self._normalizer = Normalizer(
             CharacterMap(options[_NORMALIZER].get(_CHARACTER_MAP, b"")),
             protected=tuple(text for text, kind in pieces if kind == _USER_DEFINED),
@@ -122,13 +172,21 @@ class _Codec:
         begin, end = self._library.bos_id(), self._library.eos_id()
         self._begin, self._end = (np.array([i] * (i >= 0), np.int32) for i in (begin, end))
 
-    def encode(self, source: bytes, marks: bool) -> tuple[np.ndarray, np.ndarray]:
-        text, origins = self._normalizer.normalize(source)
-        ids = np.array(self._cutter.encode(text), np.int32)
-        characters = self._characters[ids]
-        characters[:-1] -= self._continues_character[ids[1:]]
-        if len(unknown := np.flatnonzero(ids == self._cutter.unk_id())):
-            spelt = self._cutter.encode(text, out_type=str)
+    def encode(self, sources: list[bytes], marks: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each source, its ids and their offsets in it."""
+        normalized = list(map(self._normalizer.normalize, sources))
+        ids, ends = self._cutter.encode(pa.array((n.text for n in normalized), pa.large_string()))
+        for aligned, own in zip(normalized, np.split(ids.view(np.int32), ends[1:-1])):
+            yield self._with_offsets(own, aligned, marks)
+
+    def _with_offsets(
+        self, ids: np.ndarray, aligned: Aligned, marks: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        text, origins = aligned
+        characters = self._characters.take(ids)
+        characters[:-1] -= self._continues_character.take(ids[1:])
+        if len(unknown := np.flatnonzero(ids == self._library.unk_id())):
+            spelt = self._cutter.library.encode(text, out_type=str)
             characters[unknown] = [len(spelt[place]) for place in unknown]
         offsets = origins[offsets_of(characters)]
         if not marks:

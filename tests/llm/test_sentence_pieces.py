@@ -75,6 +75,17 @@ def test_spans_tile_the_text_and_decoding_restores_it(spark, tokenizer):
         assert decoded == library.decode(ids) == source.decode().replace("▁", " ")
 
 
+@pytest.mark.parametrize("added", [b"", piece("a▁a", 1) + piece("b▁the", 4)], ids=["plain", "wide"])
+def test_cutting_word_by_word_divides_no_piece(spark, tokenizer, added):
+    model, dice = tokenizer.model + added, random.Random(3)
+    library = SentencePieceProcessor(model_proto=model)
+    pieces = library.id_to_piece([*range(library.get_piece_size())])
+    texts = ["".join(dice.choices(pieces, k=40)) for _ in range(2000)] + ["a a b the", "a▁a"]
+    texts += [text.replace("▁", " ") for text in texts]
+    found = encoded(spark, PieceTokenizer(model), texts, marks=False)
+    assert [each.ids for each in found] == library.encode(texts)
+
+
 def test_stored_ids_can_be_decoded_on_their_own(spark, tokenizer):
     rows = table(spark, "n int, ids array<long>", enumerate([None, [], [1, 264, None, 287, 2]]))
     assert rows_of(rows.select("n", tokenizer.decode())) == [(0, ""), (1, ""), (2, "a b")]
