@@ -38,7 +38,25 @@ class Ngrams(NamedTuple):
 
     def buckets(self, bits: int) -> np.ndarray:
         """The hashes reduced to `bits` bits."""
-        return (self.hashes >> np.uint64(64 - bits)).astype(np.int64)
+        return (self.hashes >> np.uint64(64 - bits)).view(np.int64)
+
+
+class NgramIndex:
+    """Different known `hashes`. A table of their leading bits rules out most others in one step."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._places = np.argsort(hashes)
+        self._sorted, self._bits = hashes[self._places], len(hashes).bit_length() + 5
+        self._occupied = np.zeros(1 << self._bits, bool)
+        self._occupied[hashes >> np.uint64(64 - self._bits)] = True
+
+    def find(self, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
+        """For each known one of `ngrams`, its string and its place among the hashes."""
+        likely = np.flatnonzero(self._occupied.take(ngrams.buckets(self._bits)))
+        hashes = ngrams.hashes[likely]
+        ranks = np.searchsorted(self._sorted, hashes)
+        known = self._sorted.take(ranks, mode="clip") == hashes
+        return ngrams.string[likely[known]], self._places[ranks[known]]
 
 
 def split_words(texts: pa.Array, characters: str) -> Words:

@@ -8,6 +8,7 @@ speak for toxicity are used, so no amount of harmless text around an insult hide
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadreflow.llm.arrays import distinct, list_array, offsets_of, ranges
-from cadreflow.llm.ngrams import Ngrams, Words, character_ngrams, split_words
+from cadreflow.llm.ngrams import NgramIndex, Ngrams, Words, character_ngrams, split_words
 from cadreflow.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts, text_slices
 from cadreflow.llm.training import SparseMatrix, fit_logistic, labelled_texts, sigmoid
 
@@ -51,8 +52,8 @@ class ToxicityModel:
         return map_texts(text, self._scores, "double", 4 * SLICE_BYTES)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        features = _scaled(_features_present(texts, self.orders, self.ngrams), self.ratios)
-        return pa.array(sigmoid(features @ self.weights + self.intercept))
+        present = _features_present(texts, self.orders, NgramIndex(self.ngrams))
+        return pa.array(sigmoid(_scaled(present, self.ratios) @ self.weights + self.intercept))
 
 
 def fit_toxicity(
@@ -76,7 +77,7 @@ def fit_toxicity(
     """
     examples = labelled_texts(docs, labels, label, max_examples, id_column, text)
     ngrams, ratios = _telling_ngrams(examples, orders, max_features)
-    present = partial(_features_present, orders=orders, ngrams=ngrams)
+    present = partial(_features_present, orders=orders, known=NgramIndex(ngrams))
     table = examples.select("label", map_texts("text", present, "array<int>").alias("present"))
     table = table.toArrow()
     toxic = table["label"].to_numpy()
@@ -95,10 +96,9 @@ def _telling_ngrams(
     # An n-gram of a single text says nothing about any other.
     recurring = _text_counts(examples.where("label = 1"), orders).where("texts > 1")
     candidates = recurring.orderBy(F.desc("texts"), "ngram").limit(_CANDIDATES).toArrow()
-    ngrams = candidates["ngram"].combine_chunks()
-    elsewhere = _text_counts(examples.where("label = 0"), orders, among=ngrams).toArrow()
-    toxic, other = candidates["texts"].to_numpy() + 1.0, np.ones(len(ngrams))
-    other[pc.index_in(elsewhere["ngram"], ngrams).to_numpy()] += elsewhere["texts"].to_numpy()
+    ngrams = candidates["ngram"].to_numpy().view(np.uint64)
+    toxic = candidates["texts"].to_numpy() + 1.0
+    other = _known_counts(examples.where("label = 0"), orders, ngrams) + 1.0
 
     rate = (toxic + other) / (toxic.sum() + other.sum())
     toxic_lift, other_lift = np.log(toxic / toxic.sum() / rate), np.log(other / other.sum() / rate)
@@ -107,34 +107,48 @@ def _telling_ngrams(
     best = np.argsort(-toxic * toxic_lift - other * other_lift, kind="stable")
     best = best[ratios[best] >= _LEAST_RATIO][:limit]
     best = best[np.cumsum((toxic + other)[best]) <= _MATRIX_ENTRIES]
-    return ngrams.to_numpy().view(np.uint64)[best], ratios[best]
+    return ngrams[best], ratios[best]
 
 
-def _text_counts(
-    examples: DataFrame, orders: tuple[int, ...], among: pa.Array | None = None
-) -> DataFrame:
-    """In how many ``texts`` each ``ngram`` occurs; if `among` is given, only for those."""
+def _small_slices(batches: Batches) -> Iterator[pa.Array]:
+    """Counting keeps many n-grams for each character, so it takes little text at a time."""
+    return (b["text"][part] for b in batches for part in text_slices(b["text"], SLICE_BYTES // 4))
+
+
+def _text_counts(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
+    """In how many ``texts`` each ``ngram`` occurs."""
 
     def count(batches: Batches) -> Batches:
-        for texts in (b["text"][part] for b in batches for part in text_slices(b["text"])):
+        for texts in _small_slices(batches):
             words = split_words(texts, _WORD_CHARACTERS)
             found = Ngrams.joined(character_ngrams(words.vocabulary, orders))
             coded = pa.array(found.hashes.view(np.int64)).dictionary_encode()
             _, ngram = _once_per_text(words, found.string, coded.indices.to_numpy())
-            counts = pa.record_batch({"ngram": coded.dictionary, "texts": np.bincount(ngram)})
-            yield counts if among is None else counts.filter(pc.is_in(coded.dictionary, among))
+            yield pa.record_batch({"ngram": coded.dictionary, "texts": np.bincount(ngram)})
 
     by_slice = map_batches(examples, count, "ngram long, texts long")
     return by_slice.groupBy("ngram").agg(F.sum("texts").alias("texts"))
 
 
-def _features_present(texts: pa.Array, orders: tuple[int, ...], ngrams: np.ndarray) -> pa.Array:
-    """For each text, the places in `ngrams` of those that it holds."""
+def _known_counts(examples: DataFrame, orders: tuple[int, ...], ngrams: np.ndarray) -> np.ndarray:
+    """In how many texts each of `ngrams` occurs. Each task adds up its own before the shuffle."""
+
+    def count(batches: Batches) -> Batches:
+        known, totals = NgramIndex(ngrams), np.zeros(len(ngrams), np.int64)
+        for texts in _small_slices(batches):
+            np.add.at(totals, _features_present(texts, orders, known).flatten().to_numpy(), 1)
+        yield pa.record_batch({"place": np.flatnonzero(totals), "texts": totals[totals > 0]})
+
+    by_task = map_batches(examples, count, "place long, texts long")
+    summed = by_task.groupBy("place").agg(F.sum("texts").alias("texts")).toArrow()
+    return np.bincount(summed["place"].to_numpy(), summed["texts"].to_numpy(), len(ngrams))
+
+
+def _features_present(texts: pa.Array, orders: tuple[int, ...], known: NgramIndex) -> pa.Array:
+    """For each text, the places of the `known` n-grams that it holds."""
     words = split_words(texts, _WORD_CHARACTERS)
-    known, pairs = pa.array(ngrams), []
-    for found in character_ngrams(words.vocabulary, orders):
-        places = pc.index_in(found.hashes, known).fill_null(-1).to_numpy()
-        pairs.append(distinct(found.string[places >= 0] << 32 | places[places >= 0]))
+    finds = map(known.find, character_ngrams(words.vocabulary, orders))
+    pairs = [distinct(entry << 32 | place) for entry, place in finds]
     text, feature = _once_per_text(words, *np.divmod(np.concatenate(pairs), 1 << 32))
     return list_array(feature.astype(np.int32), np.bincount(text, minlength=len(texts)))
 

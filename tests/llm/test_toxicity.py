@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cadreflow.llm.ngrams import character_ngrams
+from cadreflow.llm.ngrams import NgramIndex, Ngrams, character_ngrams
 from cadreflow.llm.toxicity import fit_toxicity
 from tests.builders import rows_of
 from tests.llm.texts import ODD_TEXTS, cluttered, documents, insulting, physical_plan, prose, table
@@ -65,5 +65,19 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, labelled):
     assert scores(spark, fitted(spark, labelled), ["grobnax", None]) == [0, 0]
 
 
+def test_toxic_examples_that_share_nothing_give_every_text_their_rate(spark):
+    model = fitted(spark, [(1, "grobnax", 1), (2, "kalomi", 0), (3, "", 0), (4, "tunesi", 0)])
+    assert scores(spark, model, ["grobnax", None]) == pytest.approx([0.25, 0.25], abs=1e-3)
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_the_index_finds_exactly_the_known_ngrams(size):
+    drawn = np.random.default_rng(4).integers(0, 2**64, 10_000, np.uint64)
+    # Neighbours share their leading bits, so only the full comparison tells them apart.
+    hashes = np.concatenate([drawn, drawn + 1, drawn - 1])
+    strings, places = NgramIndex(drawn[:size]).find(Ngrams(np.arange(len(hashes)), hashes))
+    assert strings.tolist() == places.tolist() == [*range(size)]
+
+
 def test_scoring_needs_no_shuffle(spark, model):
     assert "Exchange" not in physical_plan(documents(spark, ["a"]).where(model.score() < 0.5))
