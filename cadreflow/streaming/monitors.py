@@ -16,7 +16,7 @@ from cadreflow.schemas import BIGINT, KEY, RAW_TOPIC, TIME, schema_of
 from cadreflow.sources.folders import BatchId, Folder
 from cadreflow.sources.keyed_table import KeyedTable
 from cadreflow.sources.topics import Topic, stored_topic
-from cadreflow.sources.workspace import output_folder
+from cadreflow.sources.workspace import cached, output_folder
 from cadreflow.streaming.job import StatefulJob
 
 _WINDOW_SCHEMA = schema_of(
@@ -84,6 +84,7 @@ class ExportRunMonitor(StatefulJob):
 
     The stream sums the messages in time slices as long as the gap, inside which no run can end.
     After each batch the slices are merged into runs, so a late message may unite two of them.
+    Each month is merged apart, and only its first and last run then meet those of other months.
     """
 
     topic: Topic
@@ -124,11 +125,19 @@ class ExportRunMonitor(StatefulJob):
     def write_result(self, rows: DataFrame, batch: BatchId) -> None:
         slices = self._slices
         slices.upsert(rows, batch)
+        dated = slices.read().withColumn("month", F.trunc("run_start", "month"))
+        with cached(self._merged(dated, "month")) as runs:
+            gap = F.make_dt_interval(secs=F.lit(self.gap_seconds))
+            before, after = F.col("run_start") - gap, F.col("run_end") + gap
+            inside = F.trunc(before, "month") == F.trunc(after, "month")
+            united = self._merged(runs.where(~inside))
+            self._table.overwrite(runs.where(inside).unionByName(united), batch)
+
+    def _merged(self, spans: DataFrame, *keys: str) -> DataFrame:
         length = F.expr("CAST(run_end - run_start AS DECIMAL(18, 6))")
         reach = F.make_interval(secs=length + self.gap_seconds)
-        runs = (
-            slices.read()
-            .groupBy(F.session_window("run_start", reach))
+        return (
+            spans.groupBy(*keys, F.session_window("run_start", reach))
             .agg(
                 F.min("run_start").alias("run_start"),
                 F.max("run_end").alias("run_end"),
@@ -136,8 +145,8 @@ class ExportRunMonitor(StatefulJob):
                 F.min("first_offset").alias("first_offset"),
                 F.max("last_offset").alias("last_offset"),
             )
+            .select(*_RUN_SCHEMA.names)
         )
-        self._table.overwrite(runs, batch)
 
 
 def _watch(job: type[IngestMonitor | ExportRunMonitor], data_dir: str, work: Folder) -> DataFrame:
