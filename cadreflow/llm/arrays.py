@@ -32,6 +32,11 @@ def runs(values: np.ndarray) -> Iterator[slice]:
         yield from (slice(*ends) for ends in pairwise([0, *changes.tolist(), len(values)]))
 
 
+def shared_runs(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
+    """The stretches of two or more rows with the same `key`."""
+    return (batch[run] for run in runs(batch[key].to_numpy()) if run.stop - run.start > 1)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose `sizes`, without the last of each, add up to less than `limit`."""
     return runs(offsets_of(sizes)[:-1] // limit)

@@ -10,9 +10,7 @@ is known to be linked throughout, so its pairs are not even examined.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
@@ -21,49 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadreflow.llm.arrays import list_array, runs
+from cadreflow.llm.arrays import list_array, shared_runs
 from cadreflow.llm.clusters import lowest_reachable, spanning_stars
+from cadreflow.llm.sign_tables import HYPERPLANES, SKETCH_WORDS, HashTables
 from cadreflow.llm.tasks import Batches, map_arrays, map_groups
 from cadreflow.llm.vectors import NO_CLIQUE, as_matrix, clique_of, crowd_centres, scaled_matrix
 from cadreflow.operators.joins import lookup_join, shuffled, union_all
 from cadreflow.sources.workspace import materialize
 
-HYPERPLANES = 256
-_SKETCH_WORDS = HYPERPLANES // 64
-
-# Tables take as many signs as leave about this many unrelated vectors in a bucket.
-_BUCKET_SIZE = 128
-_FEWEST_SIGNS, _MOST_TABLES = 6, 4096
-
 # A large input needs hundreds of tables. Taking them in passes keeps each shuffle in proportion
 # to the input, and a lost executor then costs part of one pass only.
-_TABLES_PER_PASS = 24
-
-
-@dataclass(frozen=True)
-class HashTables:
-    """The signs that each table reads, and in how many a pair worth verifying may differ."""
-
-    masks: np.ndarray
-    most_differences: int
-
-    @classmethod
-    def plan(cls, threshold: float, miss_rate: float, vectors: int, seed: int) -> HashTables:
-        """The fewest tables that miss a pair exactly at `threshold` no more often than allowed."""
-        signs = max(_FEWEST_SIGNS, math.ceil(math.log2(max(1, vectors / _BUCKET_SIZE))))
-        flip, n = math.acos(threshold) / math.pi, HYPERPLANES
-        # By the number of differing signs: its probability, and that of then sharing a bucket.
-        counts = range(n + 1)
-        chance = np.array([math.comb(n, d) * flip**d * (1 - flip) ** (n - d) for d in counts])
-        shared = np.array([math.comb(n - d, signs) / math.comb(n, signs) for d in counts])
-        most_differences = int(np.searchsorted(np.cumsum(chance), 1 - miss_rate / 100))
-        shared[most_differences + 1 :] = 0
-        enough = (t for t in range(1, _MOST_TABLES) if chance @ (1 - shared) ** t <= miss_rate)
-        if (tables := next(enough, None)) is None:
-            raise ValueError(f"sign hashing cannot reach this miss rate at a cosine of {threshold}")
-        unshuffled = np.tile(np.arange(n) < signs, (tables, 1))
-        chosen = np.random.default_rng(seed).permuted(unshuffled, axis=1)
-        return cls(np.packbits(chosen, axis=1).view(np.int64), most_differences)
+_SHUFFLES_PER_PASS = 24
 
 
 def embedding_groups(
@@ -168,16 +134,7 @@ def _sketches(vectors: pa.ListArray, seed: int) -> Iterator[pa.Array]:
     for length in np.unique(lengths).tolist():
         alike = lengths == length
         signs[alike] = scaled_matrix(vectors.filter(alike)) @ _hyperplanes(length, seed) > 0
-    yield list_array(np.packbits(signs).view(np.int64), np.full(len(vectors), _SKETCH_WORDS))
-
-
-def _bucketed(nodes: DataFrame, tables: HashTables, first: int, count: int) -> DataFrame:
-    """Each node once for each of `count` tables, with the ``table`` and its ``bucket`` there."""
-    masks = enumerate(tables.masks[first : first + count].tolist(), first)
-    listed = ", ".join(f"{table}, array({'L, '.join(map(str, mask))}L)" for table, mask in masks)
-    signs = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(_SKETCH_WORDS))
-    masked = nodes.selectExpr("*", f"explode(map({listed})) AS (table, mask)")
-    return masked.withColumn("bucket", F.expr(f"xxhash64(scope, table, {signs})")).drop("mask")
+    yield list_array(np.packbits(signs).view(np.int64), np.full(len(vectors), SKETCH_WORDS))
 
 
 def _with_cliques(
@@ -185,7 +142,7 @@ def _with_cliques(
 ) -> tuple[DataFrame, DataFrame]:
     """The sketches with their ``clique``, and what `_verify_tiles` would find inside those."""
     columns = ("node", "scope", "sketch", "copies")
-    if centres := crowd_centres(_bucketed(nodes, tables, first=0, count=1), crowd):
+    if centres := crowd_centres(tables.entries(nodes, range(1)), crowd):
         marked = materialize(nodes.select(*columns, clique_of(centres, threshold).alias("clique")))
     else:
         marked = nodes.select(*columns, F.lit(NO_CLIQUE).alias("clique"))
@@ -201,8 +158,8 @@ def _screened_passes(
     """For each pass over some of the tables, the stored entries that `_screen_tiles` leaves."""
     screen = partial(_screen_tiles, tables=tables)
     entries = "tile long, table int, side int, node long, clique int"
-    for first in range(0, len(tables.masks), _TABLES_PER_PASS):
-        tiles = _tiles(_bucketed(sketched, tables, first, _TABLES_PER_PASS), block_size)
+    for numbers in tables.passes(_SHUFFLES_PER_PASS):
+        tiles = _tiles(tables.promising_entries(sketched, numbers, block_size), block_size)
         yield materialize(map_groups(tiles, "tile", screen, entries))
 
 
@@ -239,33 +196,14 @@ def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
 
 
 def _candidates(tile: pa.RecordBatch, tables: HashTables) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows whose sketches are close, and that share no clique or earlier table."""
-    sketches, side = as_matrix(tile["sketch"]).view(np.uint64), tile["side"].to_numpy()
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    differences = np.zeros((len(left), len(right)), np.uint16)
-    for word in sketches.T:
-        differences += np.bitwise_count(word[left, None] ^ word[right])
-    row, column = np.nonzero(differences <= tables.most_differences)
-    a, b = left[row], right[column]
-    clique = tile["clique"].to_numpy()
-    new = ((side[a] != 0) | (a < b)) & ((clique[a] != clique[b]) | (clique[a] == NO_CLIQUE))
-    a, b = a[new], b[new]
-    for mask in tables.masks[: tile["table"][0].as_py()].view(np.uint64):
-        if not len(a):
-            break
-        apart = ((sketches[a] ^ sketches[b]) & mask).any(axis=1)
-        a, b = a[apart], b[apart]
-    return a, b
-
-
-def _shared_runs(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
-    return (batch[run] for run in runs(batch[key].to_numpy()) if run.stop - run.start > 1)
+    clique, side = tile["clique"].to_numpy(), tile["side"].to_numpy()
+    return tables.candidates(tile["table"][0].as_py(), as_matrix(tile["sketch"]), clique, side)
 
 
 def _screen_tiles(batch: pa.RecordBatch, tables: HashTables) -> Batches:
     """The entries that have a candidate in their tile, and whose vectors are needed there."""
     wanted = [batch[:0]]
-    for tile in _shared_runs(batch, "tile"):
+    for tile in shared_runs(batch, "tile"):
         a, b = _candidates(tile, tables)
         if len(a):
             wanted.append(tile.take(np.union1d(a, b)))
@@ -275,9 +213,9 @@ def _screen_tiles(batch: pa.RecordBatch, tables: HashTables) -> Batches:
 def _verify_tiles(batch: pa.RecordBatch, tables: HashTables, threshold: float) -> Batches:
     """For each linked node ``a`` of a tile: its lowest relative there and the rows it links to."""
     found = []
-    for tile in _shared_runs(batch, "tile"):
+    for tile in shared_runs(batch, "tile"):
         # Tiles are known by a hash, which two scopes could share.
-        for rows in _shared_runs(tile.sort_by("scope"), "scope"):
+        for rows in shared_runs(tile.sort_by("scope"), "scope"):
             a, b = _candidates(rows, tables)
             vectors = scaled_matrix(rows["vector"])
             products = vectors @ vectors.T

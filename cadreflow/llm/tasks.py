@@ -109,13 +109,13 @@ def map_groups(
     def over_groups(batches: Batches) -> Batches:
         unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            batch = pa.concat_batches([*unfinished, batch])
             keys = batch[key].to_numpy()
             last_group = np.searchsorted(keys, keys[-1])
-            if last_group:
-                yield from compute(batch[:last_group])
-            unfinished = [batch[last_group:]]
-        for batch in unfinished:
-            yield from compute(batch)
+            if last_group or (unfinished and unfinished[0][key][0].as_py() != keys[-1]):
+                yield from compute(pa.concat_batches([*unfinished, batch[:last_group]]))
+                unfinished = []
+            unfinished.append(batch[last_group:])
+        if unfinished:
+            yield from compute(pa.concat_batches(unfinished))
 
     return map_batches(rows.repartition(key).sortWithinPartitions(key), over_groups, schema)

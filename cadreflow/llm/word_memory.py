@@ -32,7 +32,7 @@ class WordMemory:
         self._known = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), offsets_of([])
 
     def encode(self, data: np.ndarray, ends: np.ndarray, cuts: np.ndarray) -> Encoded:
-        """The ids of the texts that `ends` mark in `data`. `cuts` mark their words, and the ends."""
+        """The ids of the texts that `ends` mark in `data`. `cuts` mark words and ends alike."""
         known, ids, offsets = self._known
         words = pa.concat_arrays([known, binary_array(data, cuts)]).dictionary_encode()
         new_ids, new_offsets = self._encode_words(words.dictionary[len(known) :])

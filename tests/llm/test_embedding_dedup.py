@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cadreflow.llm import embedding_dedup
-from cadreflow.llm.embedding_dedup import HYPERPLANES, HashTables, embedding_groups
-from tests.builders import rows_of
+from cadreflow.llm import embedding_dedup, sign_tables
+from cadreflow.llm.embedding_dedup import embedding_groups
+from cadreflow.llm.sign_tables import HYPERPLANES, HashTables
+from tests.builders import rows_of, spark_settings
 from tests.llm.texts import cluttered, lowest_relatives, table
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -21,9 +22,20 @@ def all_pairs_groups(vectors, labels, threshold):
     return [(n, counts[n], root, n == root) for n, root in lowest.items()]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_crowd_a_chain_and_exact_copies_are_linked_as_by_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "_TABLES_PER_PASS", 10)
+@pytest.fixture(params=["single tables", "families of tables"])
+def in_passes(request, spark, monkeypatch):
+    """Several passes, with buckets that span batches. Families need a plan as for many vectors."""
+    monkeypatch.setattr(embedding_dedup, "_SHUFFLES_PER_PASS", 10)
+    if request.param == "families of tables":
+        monkeypatch.setattr(embedding_dedup, "_SHUFFLES_PER_PASS", 50)
+        monkeypatch.setattr(sign_tables, "_BUCKET_SIZE", 0.25)
+        monkeypatch.setattr(sign_tables, "_FAMILY_BUCKET_LIMIT", 90)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        yield
+
+
+@pytest.mark.usefixtures("as_if_large", "in_passes")
+def test_a_crowd_a_chain_and_exact_copies_are_linked_as_by_all_pairs(spark):
     dice = np.random.default_rng(1)
     crowd = dice.normal(size=24) + dice.uniform(0, 0.35, (150, 1)) * dice.normal(size=(150, 24))
     angles = 0.3 * np.arange(18)
@@ -84,3 +96,10 @@ def test_the_tables_keep_their_miss_rate_at_any_size(vectors):
     differences = np.packbits(flipped, axis=1).view(np.int64)
     shares_a_bucket = np.any([~(differences & mask).any(axis=1) for mask in tables.masks], axis=0)
     assert np.mean(shares_a_bucket & (flipped.sum(axis=1) <= tables.most_differences)) > 0.987
+
+
+def test_ten_million_vectors_are_shuffled_for_few_of_their_tables():
+    tables = HashTables.plan(0.93, 1e-4, 10**7, seed=0)
+    assert len(tables.masks) > 120 and len(np.unique(tables.common, axis=0)) < 30
+    assert np.array_equal(tables.masks & tables.common, tables.common)
+    assert [n for numbers in tables.passes(20) for n in numbers] == [*range(len(tables.masks))]
