@@ -79,8 +79,7 @@ class PieceTokenizer:
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
         result = "ids array<int>, offsets array<int>" + (", decoded string" if decoded else "")
-        # Each slice is matched against all remembered words, so a small one would not pay.
-        return map_texts(text, encode_texts, result, 2 * SLICE_BYTES)
+        return map_texts(text, encode_texts, result, SLICE_BYTES // 2)
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text that the ids stand for. Null ids are skipped, and a null array is empty."""
@@ -119,7 +118,8 @@ class _WordCutter(_TextCutter):
 
     def __init__(self, model: bytes, pieces: Iterable[str]) -> None:
         super().__init__(model)
-        self._memory = WordMemory(super().encode)
+        # Each slice is matched against all remembered words, so small slices call for few.
+        self._memory = WordMemory(super().encode, most_words=100_000)
         # UTF-8 has no byte 0xFF, so it keeps the pieces apart.
         mark, listed = SPACE_MARK.encode(), b"\xff".join(piece.encode() for piece in pieces)
         spelt = np.frombuffer(listed.replace(mark, b" "), np.uint8)
