@@ -3,7 +3,8 @@
 Two registrations match if they meet one of the `RULES` and their shared values are rare enough.
 Each rule is turned into marks, such that all holders of a mark match one another. Linking each
 holder to the first therefore joins the same people as a comparison of all pairs would, and the
-work stays linear even if a third of all rows share a mark.
+work stays linear even if a third of all rows share a mark. The marks are many, so they are made and
+compared inside the task that holds their block. Only those of crowded blocks are shuffled.
 
 The confidence weighs the chance of a repeated sign-up against the number of strangers expected to
 share the same values, going by how common each value is. It takes the traits to be independent,
@@ -14,14 +15,16 @@ an identical one is judged by how many different people give it, whatever the si
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadreflow.functions.records import labels_that_hold
 from cadreflow.functions.text import card_number, clean_label, full_name, name_letters
-from cadreflow.operators.groups import in_shared_groups
+from cadreflow.operators.groups import gather_groups, in_gathered_groups, in_shared_groups
 from cadreflow.operators.joins import union_all, with_lookups
 from cadreflow.operators.sizing import spread
 from cadreflow.schemas import KEY
@@ -74,7 +77,7 @@ _FIXED_CHANCES = {"sex": 1 / 2, "age": 1 / 30}
 def _traits(registration: DataFrame) -> DataFrame:
     sex = clean_label("sex")
     years = F.regexp_extract("age", r"\A *0*([1-9][0-9])(?:\.[0-9]+| years?)? *\z", 1)
-    traits = registration.select(
+    return registration.select(
         "id",
         card_number("nrc").alias("card"),
         name_letters("first_name").alias("given_name"),
@@ -83,8 +86,6 @@ def _traits(registration: DataFrame) -> DataFrame:
         F.when(sex.isin("f", "female", "m", "male"), F.left(sex, F.lit(1))).alias("sex"),
         years.try_cast("int").alias("age"),
     )
-    both_orders = full_name("given_name", "surname"), full_name("surname", "given_name")
-    return traits.withColumn("names", F.least(*both_orders))
 
 
 def _with_chances(traits: DataFrame) -> DataFrame:
@@ -99,15 +100,19 @@ def _with_chances(traits: DataFrame) -> DataFrame:
     )
     common = materialize(holders.where(f"count > {_OWN_SPELLINGS} OR trait = 'everyone'"))
     people = common.where("trait = 'everyone'").agg(F.sum("count")).first()[0] or 1
-    shares = {
-        trait: common.where(F.col("trait") == trait).selectExpr(
-            f"value AS {trait}", f"count / {people} AS {trait}_chance"
+    # Stored apart, each is broadcast or not by its own size, and not by that of all four.
+    counts = {
+        trait: materialize(
+            common.where(F.col("trait") == trait).selectExpr(
+                f"value AS {trait}", f"count AS {trait}_holders"
+            )
         )
         for trait in _COUNTED
     }
     if_rare = {f"{trait}_chance": min(1.0, _OWN_SPELLINGS / people) for trait in _COUNTED}
     return (
-        with_lookups(traits, shares)
+        materialize(with_lookups(traits, counts))
+        .withColumns({f"{trait}_chance": F.col(f"{trait}_holders") / people for trait in _COUNTED})
         .fillna(if_rare | {"card_chance": 0.0})
         .withColumns(
             {
@@ -160,17 +165,25 @@ def _blocks(traits: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
-def _marks(blocks: DataFrame) -> DataFrame:
-    """Rows of (id, rule, confidence, mark), for each way to leave a character out of the rest.
+def _links(blocks: DataFrame, in_groups: Callable[..., DataFrame]) -> DataFrame:
+    """Rows of (id, matched_staffid, rule, confidence), from each holder of a mark to the first.
 
-    Most blocks have one holder, or the same rest throughout, and so need no such variants.
+    A mark is a block with one way to leave a character out of the rest. Most blocks have one
+    holder, or the same rest throughout, and so need no such variants.
     """
     spelling = F.xxhash64("rest")
     variant = F.expr("if(left_out = 0, rest, overlay(rest, '', left_out, 1))")
+    marks = (
+        in_groups(blocks, "block", one=F.min(spelling), other=F.max(spelling))
+        .withColumn("left_out", F.expr("explode(sequence(0, if(one < other, length(rest), 0)))"))
+        .select("id", "rule", "confidence", "block", F.xxhash64("block", variant).alias("mark"))
+    )
+    first = {"matched_staffid": F.min("id"), "matched_confidence": F.min_by("confidence", "id")}
+    confidence = F.least("confidence", "matched_confidence").alias("confidence")
     return (
-        in_shared_groups(blocks, "block", varied=F.min(spelling) < F.max(spelling))
-        .withColumn("left_out", F.expr("explode(sequence(0, if(varied, length(rest), 0)))"))
-        .select("id", "rule", "confidence", F.xxhash64("block", variant).alias("mark"))
+        in_groups(marks, "mark", **first)
+        .where("id > matched_staffid")
+        .select("id", "matched_staffid", "rule", confidence)
     )
 
 
@@ -183,20 +196,18 @@ def fuzzy_trainee_matching(
     made the link. To group the links into people, pass them to `connected_components`.
     """
     traits = materialize(_traits(spread(read_table(spark, source, "registration"), "id")))
-    traits = materialize(_with_chances(traits))
+    both_orders = full_name("given_name", "surname"), full_name("surname", "given_name")
+    traits = _with_chances(traits).withColumn("names", F.least(*both_orders))
     blocks = union_all(_blocks(traits, rule) for rule in RULES)
-    holders = in_shared_groups(
-        materialize(_marks(blocks.where(F.col("confidence") >= min_confidence))),
-        "mark",
-        matched_staffid=F.min("id"),
-        matched_confidence=F.min_by("confidence", "id"),
-    )
+    gathered, crowded = gather_groups(blocks.where(F.col("confidence") >= min_confidence), "block")
+    links = _links(gathered, partial(in_gathered_groups, within="block"))
+    if crowded is not None:
+        links = links.unionByName(_links(crowded, in_shared_groups))
     met = {rule.name: f"getbit(rules, {number}) = 1" for number, rule in enumerate(RULES)}
     return (
-        holders.where("id > matched_staffid")
-        .groupBy(F.col("id").alias(KEY), "matched_staffid")
+        links.groupBy(F.col("id").alias(KEY), "matched_staffid")
         .agg(
-            F.max(F.least("confidence", "matched_confidence")).alias("confidence"),
+            F.max("confidence").alias("confidence"),
             F.expr("bit_or(shiftleft(1, rule)) AS rules"),
         )
         .withColumn("rules", labels_that_hold(met))

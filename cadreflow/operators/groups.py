@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadreflow.operators.joins import hottest, salted_join
-from cadreflow.operators.sizing import fits_broadcast
+from cadreflow.operators.sizing import fits_broadcast, parts_for_all_tasks
 from cadreflow.sources.workspace import materialize
 
+# Keys are counted by the bucket of their hash, so that a task reports this many counts at most.
+_BUCKETS = 4096
+
+# A task can sort so many short rows in memory, even after each has become several.
+_ROWS_PER_TASK = 500_000
+
 
 def in_shared_groups(rows: DataFrame, key: str, **facts: Column) -> DataFrame:
     """The rows that share their `key` with another, with the group's ``size`` and its `facts`.
@@ -23,3 +29,30 @@ def in_shared_groups(rows: DataFrame, key: str, **facts: Column) -> DataFrame:
         return keyed.join(F.broadcast(groups), key)
     hot = {row[key]: row.parts for row in hottest(groups.select(key, "size"))}
     return salted_join(keyed, groups, [key], "inner", hot_left=hot)
+
+
+def gather_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """Divide short `rows` into those of ordinary groups, and those that may be part of a crowd.
+
+    Each group lies wholly on one side. The first side is shuffled by `key`, so any number of
+    windows within its groups need no further shuffle. The second is stored, and is for
+    `in_shared_groups`. It is None if there is no crowd. `rows` are computed up to three times.
+    """
+    spark = rows.sparkSession
+    buckets = max(_BUCKETS, parts_for_all_tasks(spark))
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    sizes = materialize(rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("size")))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    full = [row.bucket for row in hottest(sizes.where(F.col("size") > 2 * total / buckets))]
+    tasks = max(spark.sparkContext.defaultParallelism, total // _ROWS_PER_TASK)
+    if not full:
+        return rows.repartition(tasks, key), None
+    crowded = bucket.isin(full)
+    return rows.where(~crowded).repartition(tasks, key), materialize(rows.where(crowded))
+
+
+def in_gathered_groups(rows: DataFrame, key: str, *, within: str, **facts: Column) -> DataFrame:
+    """`in_shared_groups` without a shuffle, for groups `within` those of `gather_groups`."""
+    group = Window.partitionBy(*dict.fromkeys((within, key)))
+    known = {name: fact.over(group) for name, fact in {"size": F.count("*"), **facts}.items()}
+    return rows.where(F.col(key).isNotNull()).withColumns(known).where("size > 1")

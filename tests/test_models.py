@@ -5,6 +5,7 @@ All people and card numbers here are made up for the tests.
 
 import math
 import random
+import re
 import string
 from collections import Counter
 from functools import cache
@@ -291,3 +292,17 @@ def test_matching_links_a_crowd_of_copies_once_each(spark):
     rows = frame(spark, "registration", [demo | {"id": n} for n in range(500)])
     matches = fuzzy_trainee_matching(spark, {"registration": rows})
     assert rows_of(matches, "staffid", "matched_staffid") == [(n, 0) for n in range(1, 500)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_matching_shuffles_ordinary_blocks_once_and_none_of_their_marks(spark, capsys):
+    dice = random.Random(8)
+    given_names = ["".join(dice.choices(string.ascii_lowercase, k=6)) for _ in range(400)]
+    people = [invented_person(dice, given_names) for _ in range(100)]
+    repeat = people[3] | {"nrc": with_a_slip(dice, people[3]["nrc"], string.digits)}
+    rows = frame(spark, "registration", [r | {"id": n} for n, r in enumerate([*people, repeat])])
+    matches = fuzzy_trainee_matching(spark, {"registration": rows})
+    matches.explain()
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", capsys.readouterr().out)
+    assert keys == ["id", "block"]
+    assert rows_of(matches, "staffid", "matched_staffid") == [(100, 3)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadreflow.operators.components import connected_components
-from cadreflow.operators.groups import in_shared_groups
+from cadreflow.operators.groups import gather_groups, in_gathered_groups, in_shared_groups
 from cadreflow.operators.joins import hot_keys, left_join_all, lookup_join, salted_join
 from cadreflow.operators.numbering import POSITION, number_as_arranged, number_rows
 from cadreflow.operators.sequences import offset_cuts, versions, with_previous
@@ -53,6 +53,18 @@ def test_rows_get_the_facts_of_their_group_and_a_large_group_is_divided(spark):
     assert largest_partition(shared) < 900
 
 
+def test_ordinary_groups_are_gathered_whole_and_a_crowd_is_set_aside(spark):
+    rows = spark.range(3000).withColumn("k", F.expr("if(id < 2000, 0, id div 3)"))
+    gathered, crowded = gather_groups(rows, "k")
+    assert crowded.where("k = 0").count() == 2000
+    assert gathered.count() == 3000 - crowded.count() > 900
+    last = {"last": F.max("id")}
+    ordinary = in_gathered_groups(gathered, "k", within="k", **last)
+    both = ordinary.unionByName(in_shared_groups(crowded, "k", **last))
+    columns = ("id", "size", "last")
+    assert rows_of(both, *columns) == rows_of(in_shared_groups(rows, "k", **last), *columns)
+
+
 @pytest.mark.parametrize("hot", [1, None])
 def test_a_lookup_join_divides_a_hot_key_among_the_tasks(spark, hot):
     key = F.when(F.col("id") < 2000, hot).otherwise(F.col("id"))
