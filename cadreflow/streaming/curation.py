@@ -12,7 +12,6 @@ from cadreflow.functions.records import record_values
 from cadreflow.operators.codec import dead_letters, decode, encode
 from cadreflow.operators.joins import shuffled
 from cadreflow.operators.sequences import offset_cuts, with_previous
-from cadreflow.operators.sizing import spread
 from cadreflow.schemas import (
     BIGINT,
     FIELDS,
@@ -30,7 +29,7 @@ from cadreflow.sources.layout import SortedBy
 from cadreflow.sources.tables import SourceError
 from cadreflow.sources.topics import FolderTopic, Topic, stored_topic
 from cadreflow.sources.workspace import cached, output_folder
-from cadreflow.streaming.topic_job import TopicJob
+from cadreflow.streaming.topic_job import TopicJob, spread_batch
 
 _SENT_VALUES = schema_of({name: INT if name in SCORE_FIELDS else TEXT for name in VALUE_FIELDS})
 _LAST_SEEN_SCHEMA = schema_of({KEY: BIGINT, "msg_offset": BIGINT, "record": _SENT_VALUES})
@@ -63,7 +62,7 @@ class Curation(TopicJob):
         return super().open()
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        messages = spread(rows, "msg_offset")
+        messages = spread_batch(rows)
         if self.dropped is not None:
             self.dropped.append(dead_letters(messages).hint("rebalance"), batch)
         self._pass_on(decode(messages), batch)
