@@ -20,6 +20,7 @@ from cadreflow.operators.joins import (
     union_all,
     with_lookups,
 )
+from cadreflow.operators.packing import packed, unpacked
 from cadreflow.operators.sizing import fits_broadcast, is_tiny
 from cadreflow.schemas import (
     ASSESSMENTS,
@@ -60,15 +61,20 @@ def _with_names(staff: DataFrame, tables: Tables, lookups: Iterable[Lookup]) ->
     return with_lookups(staff, names)
 
 
-def joined_profiles(tables: Tables, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def joined_profiles(
+    tables: Tables, join: Callable[[DataFrame], DataFrame], *, pack: bool = False
+) -> DataFrame:
     """The registrations, put through a `join` by staff id, with their names, periods and code.
 
     What needs no shuffle of its own is added after `join`, so that its shuffle needn't carry it.
+    With `pack` the texts are shuffled as one value, which suits a caller that reads all of them.
     """
     small = [lookup for lookup in LOOKUPS if fits_broadcast(tables[lookup.table])]
     large = [lookup for lookup in LOOKUPS if lookup not in small]
-    staff = _with_names(staff_details(tables["registration"]), tables, large)
-    return _with_names(join(staff), tables, small).withColumns(derived_columns())
+    staff = staff_details(tables["registration"])
+    texts = [name for name, kind in staff.dtypes if pack and kind == "string"]
+    joined = join(_with_names(packed(staff, texts), tables, large))
+    return _with_names(unpacked(joined, texts), tables, small).withColumns(derived_columns())
 
 
 def staff_profiles(tables: Tables) -> DataFrame:
