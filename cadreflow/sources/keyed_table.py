live_table_reads: compare a table's keys once for all reads

Symptom: With many changes pending, each selective read of the reporting table worked out the current rows again, and scanned the changes twice to restore an inserted_at that it never showed.
Evidence: For 300,000 stored rows and 300,000 messages, each of the four batches ran nine stages over the same shuffled keys and scanned the snapshot's keys twice.
Fix: One window per key marks both the winning changes and the replaced snapshot rows, and all reads share that broadcast. find() takes the wanted columns and skips restoring inserted_at if it is not among them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1504 -> 1209 s, shuffle 2.37 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 4.93 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 4428 -> 3372 s, shuffle 10.61 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 28.08 -> 26.94 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1639 -> 1013 s, shuffle 2.37 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 4.93 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -276,7 +276,8 @@ class KeyedTable:
             rows = spark.read.schema(stored).parquet(*(part.path for part in folders))
         return rows if keys is None else rows.join(keys, self.key, "left_semi")
 
-    def _current(self, keys: DataFrame | None = None) -> DataFrame:
+    def _current(self, keys: DataFrame | None = None, unread: Sequence[str] = ()) -> DataFrame:
+        """The current rows. Those `keep_first` columns that stay `unread` need not be restored."""
         if not (parts := self._version().parts):
             raise SourceError(f"there is no table at {self.folder.path}")
         base, *later = parts
@@ -288,7 +289,8 @@ class KeyedTable:
         if not few and keys is None and (len(later) > 1 or base.rows != 0):
             size += snapshot.count() if base.rows is None else base.rows
             if bits_fit_broadcast(spark, size):
-                return self._current_by_place(base, snapshot, self._scan(later))
+                keep_first = () if {*self.keep_first} <= {*unread} else self.keep_first
+                return self._current_by_place(base, snapshot, self._scan(later), keep_first)
         joined = F.broadcast if few else shuffled
         changed = changes = self._scan(later, keys)
         replaced = changes.select(self.key)
@@ -310,29 +312,38 @@ class KeyedTable:
             return changed
         return snapshot.join(joined(replaced), self.key, "left_anti").unionByName(changed)
 
-    def _current_by_place(self, base: _Part, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    def _current_by_place(
+        self, base: _Part, snapshot: DataFrame, changes: DataFrame, keep_first: Sequence[str]
+    ) -> DataFrame:
         """The current rows when the changed keys are too many to broadcast."""
         snapshot, changes = with_places(snapshot), with_places(changes)
         rivals = changes.unionByName(snapshot).where(F.col(self.key).isNotNull())
-        winners = rivals.groupBy(self.key).agg(
-            F.max(F.struct(*_PRECEDENCE.names, *PLACE, *self.keep_first)).alias("_newest"),
-            F.min(F.struct("_commit", *self.keep_first)).alias("_first"),
+        # A key has one row in each part, so its window is small however many changes it has had.
+        rank, of_key = F.struct(*_PRECEDENCE.names, *PLACE), Window.partitionBy(self.key)
+        compared = rivals.repartition(self.key).withColumns(
+            {
+                "_newest": F.max(rank).over(of_key),
+                "_first": F.min(F.struct("_commit", *keep_first)).over(of_key),
+            }
         )
-        winners = winners.where(F.col("_newest._commit") > base.number)
+        changed = compared.where(F.col("_newest._commit") > base.number)
+        wins, replaced = rank == F.col("_newest"), F.col("_commit") <= base.number
         complete = F.lit(True)
-        for name in self.keep_first:
-            complete &= F.col("_newest")[name].eqNullSafe(F.col("_first")[name])
-
-        current = [at_places(changes, winners.where(complete).select("_newest.*"))]
-        if self.keep_first:
-            heirs = winners.where(~complete)
-            rows = at_places(changes, heirs.select("_newest.*")).drop(*self.keep_first)
-            firsts = heirs.select(self.key, "_first.*").drop("_commit")
+        for name in keep_first:
+            complete &= F.col(name).eqNullSafe(F.col("_first")[name])
+
+        # Changes and snapshot lie in different files, so one broadcast serves the scans of both.
+        marked = changed.where((wins & complete) | replaced)
+        current = [at_places(changes, marked)]
+        if keep_first:
+            heirs = changed.where(wins & ~complete)
+            rows = at_places(changes, heirs).drop(*keep_first)
+            # With its keys known to be unique, Spark drops this join from a read that needs none.
+            firsts = heirs.groupBy(self.key).agg(F.min("_first").alias("_first"))
+            firsts = firsts.select(self.key, "_first.*").drop("_commit")
             current.append(rows.join(shuffled(firsts), self.key, "left"))
         if base.rows != 0:
-            keys = winners.where(F.col("_first._commit") <= base.number).select(self.key)
-            replaced = snapshot.select(self.key, *PLACE).join(shuffled(keys), self.key)
-            current.append(outside_places(snapshot, replaced))
+            current.append(outside_places(snapshot, marked))
         return union_all(current)
 
     def _newest_of_batch(self, rows: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ class ServingConsumer(Consumer):
         super().write_batch(rows, batch)
         number = F.lit(batch.number + 1).cast(BIGINT).alias("batch_no")
         found = (
-            self.table.find(**wanted).select(number, F.lit(name).alias("read_by"), *_SHOWN)
+            self.table.find(_SHOWN, **wanted).select(number, F.lit(name).alias("read_by"), *_SHOWN)
             for name, wanted in self.reads.items()
         )
         self.answers.append(union_all(found), batch)
