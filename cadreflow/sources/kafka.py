@@ -136,6 +136,9 @@ class KafkaTopic:
     def parts_by_others(self, writer: str) -> int:
         return 0
 
+    def first_offset(self) -> int:
+        return self.read().agg(F.min("msg_offset")).first()[0] or 0
+
     def next_offset(self) -> int:
         """Always 0: the publisher's offsets only set the order, the broker assigns its own."""
         return 0

@@ -77,7 +77,7 @@ class Curation(TopicJob):
             return Renumbering()
         saved = checkpoint / f"renumbering-{others}.json"
         if not saved.exists():
-            lowest = self.raw.read().agg(F.min("msg_offset")).first()[0] or 0
+            lowest = self.raw.first_offset()
             saved.write_json(Renumbering(lowest, self.curated.next_offset() - lowest))
         return Renumbering(*saved.read_json())
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadreflow.operators.codec import decode
-from cadreflow.operators.sizing import spread
+from cadreflow.operators.sizing import file_bytes_per_task, spread
 from cadreflow.schemas import BIGINT, INT, KEY, PARTITION, schema_of
 from cadreflow.settings import default_batch_size
 from cadreflow.sources.folders import BatchId
@@ -32,7 +32,8 @@ def spread_batch(messages: DataFrame) -> DataFrame:
     if divided is messages:
         return messages
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    sizes = [size for _, size in messages.groupBy(F.spark_partition_id()).count().collect()]
+    if (sizes := file_bytes_per_task(messages)) is None:
+        sizes = [size for _, size in messages.groupBy(F.spark_partition_id()).count().collect()]
     return messages if cores * max(sizes, default=0) <= 2 * sum(sizes) else divided
 
 
